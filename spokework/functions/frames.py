@@ -1,0 +1,56 @@
+"""Small helpers for building and running DataFrames."""
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from typing import TypeVar
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+Result = TypeVar("Result")
+
+CONCURRENT_JOBS = 8
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few Python rows as a frame whose size the planner knows and that needs no Python task."""
+    records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks should share work that is heavy although its input rows are small.
+
+    Stating the number keeps adaptive execution from merging such tasks by their input size.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several frames, with columns matched by name."""
+    return reduce(DataFrame.unionByName, frames)
+
+
+def select_once(frame: DataFrame, keep: Sequence[str], columns: Mapping[str, Column]) -> DataFrame:
+    """Select `keep` and add costly columns so that each is computed once per row.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into it,
+    which would parse a line or a document again for every mention. It leaves generators alone,
+    so the columns are produced by a one-row generator.
+    """
+    row = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return frame.select(*keep, F.inline(F.array(row)))
+
+
+def in_parallel(
+    spark: SparkSession, job: Callable[[str], Result], names: Iterable[str]
+) -> dict[str, Result]:
+    """Run one independent Spark job per name side by side, so that small jobs fill idle cores."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
+        return {name: future.result() for name, future in running.items()}

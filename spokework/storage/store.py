@@ -1,0 +1,98 @@
+"""The folder that holds a system's loaded trips and its dimension tables.
+
+    <root>/trip_loads/version=000001/table=trips/start_month=2015-09-01/*.parquet
+                                     table=dockless_trips/start_month=…
+                                     table=rejected_lines/…
+                                     table=loaded_files/
+                                     table=station_sightings/
+    <root>/stations/version=000001/*.parquet        (likewise every other table)
+
+Trips are only ever appended, one load at a time. A load's docked and dockless trips, its rejected
+lines and the record of its files share one commit marker, so they cannot get out of step.
+"""
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from spokework.functions.clock import month_start
+from spokework.functions.frames import local_frame
+from spokework.operators.stations import station_sightings
+from spokework.schemas import DATE, TABLES
+from spokework.storage import files
+from spokework.storage.snapshots import Snapshot
+from spokework.storage.versions import Version, Versions
+
+_BY_MONTH = ("trips", "dockless_trips")
+_APPENDED = (*_BY_MONTH, "rejected_lines", "loaded_files", "station_sightings")
+
+
+class Store:
+    """Reads and writes the tables under one root. A new store has empty trip tables."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.loads = Versions(spark, f"{self.root}/trip_loads")
+
+    def read(self, name: str) -> DataFrame:
+        """A table's current rows. Trips carry `start_month`; filter on it to skip other months."""
+        if name in _APPENDED:
+            return self._scan_loads(name, list(self.loads.newest_first()))
+        return self._snapshot(name).read()
+
+    def read_or_empty(self, name: str) -> DataFrame:
+        """Like `read`, but a declared table that was never written has no rows."""
+        return self.read(name) if self.holds(name) else local_frame(self.spark, [], TABLES[name])
+
+    def holds(self, name: str) -> bool:
+        """Whether a table can be read."""
+        return name in _APPENDED or self._snapshot(name).exists()
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table other than the trip tables, and return it as stored."""
+        if name in _APPENDED:
+            raise ValueError(f"{name} can only be appended to")
+        return self._snapshot(name).replace(rows)
+
+    def last_trip_id(self) -> int:
+        """The highest id handed out so far."""
+        latest = self.loads.latest()
+        return latest.facts["last_id"] if latest else 0
+
+    def append_load(self, rows: DataFrame, loaded_files: DataFrame | None = None) -> None:
+        """Append rows to the tables named in their `target` column, all or nothing.
+
+        The stations that the new trips mention are summarized along with them, so refreshing the
+        station table never has to read the trips of earlier loads.
+        """
+        last_id, highest = self.last_trip_id(), Observation()
+        with self.loads.new() as load:
+            (
+                rows.observe(highest, F.greatest(F.max("id"), F.lit(last_id)).alias("id"))
+                .withColumnRenamed("target", "table")
+                .withColumn("start_month", month_start("start_time"))
+                .write.partitionBy("table", "start_month")
+                .parquet(load.path)
+            )
+            load.facts["last_id"] = highest.get["id"]
+            sightings = station_sightings(self._scan_loads("trips", [load]))
+            sightings.write.parquet(f"{load.path}/table=station_sightings")
+            if loaded_files is not None:
+                loaded_files.write.parquet(f"{load.path}/table=loaded_files")
+
+    def adopt_trips(self, trips: DataFrame) -> None:
+        """Start the store from docked trips that were loaded elsewhere, keeping their ids."""
+        if self.loads.latest() is not None:
+            raise ValueError("Only a store without trips can adopt some, or ids could collide")
+        by_month = trips.withColumn("start_month", month_start("start_time"))
+        self.append_load(by_month.hint("rebalance", "start_month").withColumn("target", F.lit("trips")))
+
+    def _snapshot(self, name: str) -> Snapshot:
+        return Snapshot(self.spark, f"{self.root}/{name}", TABLES.get(name))
+
+    def _scan_loads(self, name: str, loads: list[Version]) -> DataFrame:
+        month = [StructField("start_month", DATE)] if name in _BY_MONTH else []
+        folders = (f"{load.path}/table={name}" for load in loads)
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        return self.loads.scan(present, StructType([*TABLES[name], *month]))
