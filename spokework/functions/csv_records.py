@@ -1,12 +1,16 @@
 """Strict CSV parsing in column expressions.
 
 Spark's CSV reader repairs bad quoting silently, drops blank lines and cannot say why a record
-failed. The loaders must account for every line, so they parse lines here, still inside the JVM.
-A field is either bare (no quote or comma) or wholly quoted with inner quotes doubled. A bare
-empty field and any field `\\N` are null, and nothing is trimmed.
+failed, whereas the loaders must account for every line. So each line is first matched against one
+pattern for its whole layout, and only then handed to `from_csv`. The few lines that do not match
+are examined further to find the reason.
+
+A field is either bare (no quote or comma) or wholly quoted with inner quotes doubled. A bare empty
+field and any field `\\N` are null, and nothing is trimmed.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -19,44 +23,49 @@ from spokework.functions.frames import select_once
 
 NULL_MARKER = r"\N"
 
-# Possessive quantifiers keep matching linear and free of recursion on very long lines.
-_FIELD = r'(?:"[^"]*+")++|[^",]*+'
-_WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+# `from_csv` ends a record at this character and carries the rest over into the next row. It is
+# therefore swapped for a line feed, which no line contains, while the line is split.
+_RECORD_END = "\uffff"
+
+# Naming that character as the second escape takes the role from NUL, which has it by default.
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": _RECORD_END, "nullValue": NULL_MARKER}
 
-_INTEGER = r"\A-?[0-9]++\z"
-_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+# Possessive quantifiers keep matching linear and free of recursion on very long lines.
+_ANY_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_INTEGER = "-?[0-9]++"
+_NUMBER = _INTEGER + r"(?:\.[0-9]++)?"
 _YEAR = "(?!0000)[0-9]{4}"
 _ISO_DATE = _YEAR + "-[0-9]{2}-[0-9]{2}"
 _ISO_TIME = _ISO_DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
-_SLASH_TIME = "([0-9]{1,2})/([0-9]{1,2})/(" + _YEAR + ") ([0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)"
+_SLASH_TIME = "[0-9]{1,2}/[0-9]{1,2}/" + _YEAR + " [0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?"
 
 
 class Kind(NamedTuple):
     """How to read one kind of field.
 
     Attributes:
-        convert: Text to value; null if the text is not acceptable.
-        failure: The reason given to a line whose non-null text converts to null.
+        form: The pattern that a non-null field must match; None for free text.
+        convert: Well-formed text to its value; null if it is out of range, like February 30.
+        failure: The reason given to a line whose field fails either step.
     """
 
+    form: str | None
     convert: Callable[[Column], Column]
     failure: str | None
 
 
 def rounded_int(text: Column) -> Column:
-    """Number text rounded half away from zero; null for anything else or beyond 32 bits."""
-    return F.when(text.rlike(_NUMBER), text).try_cast("decimal(10,0)").try_cast("int")
+    """Number text rounded half away from zero; null for other text or beyond 32 bits."""
+    return text.try_cast("decimal(10,0)").try_cast("int")
 
 
 def _time(text: Column) -> Column:
-    iso = F.when(text.rlike(rf"\A{_ISO_TIME}\z"), text).when(
-        text.rlike(rf"\A{_SLASH_TIME}\z"), F.regexp_replace(text, _SLASH_TIME, "$3-$1-$2 $4")
-    )
-    return iso.try_cast(schemas.WALL_CLOCK)
+    year_first = F.regexp_replace(text, r"\A([0-9]+)/([0-9]+)/([0-9]+)", "$3-$1-$2")
+    return F.when(text.contains("/"), year_first).otherwise(text).try_cast(schemas.WALL_CLOCK)
 
 
 def _finite_double(text: Column) -> Column:
-    value = F.when(text.rlike(_NUMBER), text).try_cast("double")
+    value = text.try_cast("double")
     return F.when(F.abs(value) < float("inf"), value)
 
 
@@ -64,18 +73,14 @@ def _int_text(text: Column) -> Column:
     return F.when(text.isin("", "NULL") | rounded_int(text).isNotNull(), text)
 
 
-def _cast_if(pattern: str, data_type) -> Callable[[Column], Column]:
-    return lambda text: F.when(text.rlike(pattern), text).try_cast(data_type)
-
-
-TEXT = Kind(lambda text: text, None)
-TIME = Kind(_time, "time")
-DATE = Kind(_cast_if(rf"\A{_ISO_DATE}\z", schemas.DATE), "time")
-DOUBLE = Kind(_finite_double, "number")
-LONG = Kind(_cast_if(_INTEGER, schemas.LONG), "number")
-COORDINATE = Kind(_cast_if(_NUMBER, schemas.COORDINATE), "number")
-# Kept as text, but it must be '', 'NULL' or something that `rounded_int` accepts.
-INT_TEXT = Kind(_int_text, "number")
+TEXT = Kind(None, lambda text: F.replace(text, F.lit("\n"), F.lit(_RECORD_END)), None)
+TIME = Kind(f"{_ISO_TIME}|{_SLASH_TIME}", _time, "time")
+DATE = Kind(_ISO_DATE, lambda text: text.try_cast(schemas.DATE), "time")
+DOUBLE = Kind(_NUMBER, _finite_double, "number")
+LONG = Kind(_INTEGER, lambda text: text.try_cast(schemas.LONG), "number")
+COORDINATE = Kind(_NUMBER, lambda text: text.try_cast(schemas.COORDINATE), "number")
+# Kept as text, but it must be a number that `rounded_int` accepts, 'NULL' or empty.
+INT_TEXT = Kind(f"{_NUMBER}|NULL|", _int_text, "number")
 
 
 def parse_records(
@@ -93,50 +98,55 @@ def parse_records(
         layouts: The field order for each value of a `layout` column, so that files of several
             layouts are parsed in one pass. Fields that a layout lacks are null.
     """
-
-    def by_layout(choose: Callable[[Sequence[str]], int | None]) -> Column:
-        if layouts is None:
-            return F.lit(choose(list(kinds)))
-        choices = (F.when(F.col("layout") == key, choose(names)) for key, names in layouts.items())
-        return F.coalesce(*choices)
-
-    def raw_field(name: str) -> Column:
-        return F.get("_fields", by_layout(lambda names: names.index(name) if name in names else None))
-
-    texts = (
-        lines.withColumn("_fields", _split_fields(F.col("line_text")))
-        .withColumns({f"_raw_{name}": raw_field(name) for name in kinds})
-        .withColumns({f"_text_{name}": _field_text(F.col(f"_raw_{name}")) for name in kinds})
-    )
-    typed = texts.withColumns(
-        {name: kind.convert(F.col(f"_text_{name}")) for name, kind in kinds.items()}
+    line, flaw = F.col("line_text"), F.col("_flaw")
+    flaws, splits, sources = [], {}, {name: [] for name in kinds}
+    for layout, names in (layouts or {"only": list(kinds)}).items():
+        applies = F.col("layout") == layout if layouts else F.lit(True)
+        flaws.append(F.when(applies, _flaw_of_form(line, [kinds[name] for name in names])))
+        splittable = applies & (flaw.isNull() | (flaw == "number"))
+        splits[f"_{layout}"] = F.when(splittable, _split(line, names))
+        for name in names:
+            sources[name].append(F.col(f"_{layout}")[name])
+
+    texts = {name: F.coalesce(*fields) for name, fields in sources.items()}
+    typed = (
+        lines.withColumn("_flaw", F.coalesce(*flaws))
+        .withColumns(splits)
+        .withColumns({name: kind.convert(texts[name]) for name, kind in kinds.items()})
     )
 
-    reason = F.when(F.col("_fields").isNull(), "quoting")
-    reason = reason.when(F.size("_fields") != by_layout(len), "field_count")
-    for failure in ("time", "number"):
-        unreadable = [
-            F.col(f"_text_{name}").isNotNull() & F.col(name).isNull()
-            for name, kind in kinds.items()
-            if kind.failure == failure
-        ]
-        reason = reason.when(reduce(or_, unreadable, F.lit(False)), failure)
+    def out_of_range(failure: str) -> Column:
+        names = (name for name, kind in kinds.items() if kind.failure == failure)
+        lost = (texts[name].isNotNull() & F.col(name).isNull() for name in names)
+        return F.when(reduce(or_, lost, F.lit(False)), failure)
+
+    reason = F.coalesce(out_of_range("time"), flaw, out_of_range("number"))
     results = {name: F.col(name) for name in kinds} | {"reason": reason}
     return select_once(typed, lines.columns, results)
 
 
-def _split_fields(line: Column) -> Column:
-    """A line's fields with their quotes still on; null if a quote is unclosed or misplaced."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED), quoted_fields
+def _flaw_of_form(line: Column, kinds: Sequence[Kind]) -> Column:
+    """What is wrong with a line that can be seen without converting it; null if nothing is."""
+    return (
+        F.when(line.rlike(_line_pattern(kinds, ("time", "number"))), None)
+        .when(line.rlike(_line_pattern(kinds, ("time",))), "number")
+        .when(line.rlike(_line_pattern(kinds, ())), "time")
+        .when(line.rlike(rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD})*+\z"), "field_count")
+        .otherwise("quoting")
     )
 
 
-def _field_text(raw: Column) -> Column:
-    inner = raw.substr(F.lit(2), F.length(raw) - 2)
-    return (
-        F.when(raw.isin("", NULL_MARKER, f'"{NULL_MARKER}"'), None)
-        .when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(raw)
-    )
+def _line_pattern(kinds: Sequence[Kind], checked: Collection[str]) -> str:
+    def field(kind: Kind) -> str:
+        if kind.failure not in checked:
+            return _ANY_FIELD
+        value = f"(?:{kind.form}|{re.escape(NULL_MARKER)})"
+        return f'(?:{value}|"{value}"|)'
+
+    return r"\A" + ",".join(map(field, kinds)) + r"\z"
+
+
+def _split(line: Column, names: Sequence[str]) -> Column:
+    all_text = ", ".join(f"{name} string" for name in names)
+    masked = F.replace(line, F.lit(_RECORD_END), F.lit("\n"))
+    return F.from_csv(masked, all_text, _DIALECT)

@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokework.functions.joins import join_matching_nulls
+from spokework.functions.joins import as_lookup, join_matching_nulls
 
 # Bins grow with the magnitude of their values, each spanning about 0.1%, so that outliers
 # cannot create many of them.
@@ -20,17 +20,17 @@ def exact_quantiles(
     """Per group: `count`, `mean` and the array `quantiles` of the non-null values.
 
     Quantiles interpolate linearly between neighbors, like Spark's `percentile`. That function
-    holds a whole group's values in one task's memory. Here a histogram first locates the few
-    bins that contain the wanted positions, and only their distinct values are sorted.
+    holds a whole group's values in one task's memory. Here a first pass builds a histogram, which
+    locates the few bins with the wanted positions. A second pass keeps only the rows in those
+    bins, and only their distinct values are shuffled and sorted.
 
     Without keys there is always one row, whose quantiles are null if there are no values.
     """
-    number = F.col("_value")
-    weights = (
-        rows.filter(F.col(value).isNotNull())
-        .groupBy(*keys, F.col(value).alias("_value"))
-        .agg(F.count("*").alias("_weight"))
-        .withColumn("_bin", F.floor(F.signum(number) * F.log1p(F.abs(number)) * BINS_PER_E_FOLD))
+    number = F.col(value)
+    values = rows.filter(number.isNotNull()).select(
+        *keys,
+        number.alias("_value"),
+        F.floor(F.signum(number) * F.log1p(F.abs(number)) * BINS_PER_E_FOLD).alias("_bin"),
     )
 
     # Positions count from 0 and may fall between two values.
@@ -39,11 +39,14 @@ def exact_quantiles(
         (F.ceil(position) >= F.col("_before")) & (F.floor(position) < F.col("_through"))
         for position in positions
     ]
-    bins = _histogram(weights, keys).filter(reduce(or_, wanted)).drop("_through")
+    bins = as_lookup(_histogram(values, keys).filter(reduce(or_, wanted)).drop("_through"))
 
     in_bin = Window.partitionBy(*keys, "_bin").orderBy("_value")
-    candidates = join_matching_nulls(weights, bins, [*keys, "_bin"]).withColumn(
-        "_through", F.col("_before") + F.sum("_weight").over(in_bin)
+    candidates = (
+        join_matching_nulls(values, bins, [*keys, "_bin"])
+        .groupBy(*bins.columns, "_value")
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_through", F.col("_before") + F.sum("_copies").over(in_bin))
     )
     return candidates.groupBy(*keys).agg(
         F.coalesce(F.max("count"), F.lit(0)).alias("count"),
@@ -52,13 +55,13 @@ def exact_quantiles(
     )
 
 
-def _histogram(weights: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each bin with the range of positions it covers, and its group's count and mean."""
     group = Window.partitionBy(*keys)
     through = F.sum("_size").over(group.orderBy("_bin"))
     count = F.sum("_size").over(group)
-    bins = weights.groupBy(*keys, "_bin").agg(
-        F.sum("_weight").alias("_size"), F.sum(F.col("_weight") * F.col("_value")).alias("_sum")
+    bins = values.groupBy(*keys, "_bin").agg(
+        F.count("*").alias("_size"), F.sum("_value").alias("_sum")
     )
     return bins.select(
         *keys,

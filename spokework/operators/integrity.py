@@ -26,6 +26,23 @@ def repeated_keys(table: DataFrame, rule: str, key: Sequence[str]) -> DataFrame:
     return _offenders(repeated, F.lit(rule), key, F.col("rows") - 1)
 
 
+def repeated_rides(trips: DataFrame) -> DataFrame:
+    """Rides stored under several ids, each named by its lowest id.
+
+    Rides are compared by a 128-bit fingerprint of everything but the id, which spares shuffling
+    the whole table. The chance of any false match among a trillion rides is about 1e-15.
+    """
+    content = [F.col(name) for name in TRIPS.fieldNames() if name != "id"]
+    # Hashing skips nulls, so which columns are null is hashed too.
+    nulls = sum(column.isNull().cast("int") * (1 << bit) for bit, column in enumerate(content))
+    repeated = (
+        trips.groupBy(*(F.xxhash64(F.lit(seed), nulls, *content) for seed in (1, 2)))
+        .agg(F.min("id").alias("id"), F.count("*").alias("rows"))
+        .filter(F.col("rows") > 1)
+    )
+    return _offenders(repeated, F.lit("trip_content"), ["id"], F.col("rows") - 1)
+
+
 def missing_values(table: DataFrame, rule: str, required: str, key: Sequence[str]) -> DataFrame:
     """The keys of rows in which a required column is null."""
     incomplete = _count_rows(table.filter(F.col(required).isNull()), key)
@@ -61,11 +78,10 @@ def repeated_legs(legs: DataFrame) -> DataFrame:
 def find_offenders(tables: dict[str, DataFrame]) -> DataFrame:
     """The offenders against all `RULES`, given the tables that it names."""
     trips, stations = tables["trips"], tables["stations"]
-    content = [name for name in TRIPS.fieldNames() if name != "id"]
     return union_all(
         [
             repeated_keys(trips, "trip_id", ["id"]),
-            repeated_keys(trips, "trip_content", content),
+            repeated_rides(trips),
             unresolved_stations(trips, stations),
             repeated_keys(stations, "station_id", ["normalized_id"]),
             missing_values(stations, "station_name", "station_name", ["normalized_id"]),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokework.functions import csv_records as csv
-from spokework.functions.frames import local_frame
+from spokework.functions.frames import local_frame, select_once
 from spokework.functions.station_ids import CUTOVER
 from spokework.schemas import REJECTED_LINES, TEXT, record
 from spokework.sources.text import read_lines
@@ -57,7 +57,7 @@ LAYOUTS = {
 _IN_MONTH_FOLDER = r"\A20[^/]*tripdata/[^/]*/[^/]*\.csv\z"
 _AT_THE_TOP = r"\A2024[^/]*tripdata[^/]*\.csv\z"
 _SECOND_COPY = r"\A(2013|2018)-bikeshare-tripdata/\1[^/]*-bikeshare-tripdata[^/]*\.csv\z"
-_YEAR_AND_MONTH = "([0-9]{4})-?([0-9]{2})"
+_YEAR_AND_MONTH = "[0-9]{4}-?[0-9]{2}"
 
 
 def is_second_copy(path: Column) -> Column:
@@ -67,9 +67,8 @@ def is_second_copy(path: Column) -> Column:
 
 def layout_of(path: Column, cutover: date = CUTOVER) -> Column:
     """'legacy' or 'modern' for a loadable path, null for any other."""
-    year, month = _year_and_month(path)
-    modern = year * 100 + month >= cutover.year * 100 + cutover.month
-    by_date = F.when(modern, "modern").when(~modern, "legacy")
+    modern = _year_and_month(path) >= cutover.strftime("%Y%m")
+    by_date = F.get(F.lit(["legacy", "modern"]), modern.cast("int"))
     return F.when(path.rlike(_IN_MONTH_FOLDER), by_date).when(path.rlike(_AT_THE_TOP), "modern")
 
 
@@ -81,13 +80,12 @@ def count_data_lines(lines: DataFrame) -> DataFrame:
 def trip_file_manifest(lines: DataFrame, cutover: date = CUTOVER) -> DataFrame:
     """Every file with its date, size and layout, and a `status`: load, duplicate or ignored."""
     path = F.col("file_path")
-    year, month = _year_and_month(path)
-    layout = layout_of(path, cutover)
+    dated, layout = _year_and_month(path), layout_of(path, cutover)
     status = F.when(layout.isNotNull(), "load").when(is_second_copy(path), "duplicate")
     return count_data_lines(lines).select(
         path,
-        year.alias("file_year"),
-        month.alias("file_month"),
+        dated.substr(1, 4).cast("int").alias("file_year"),
+        dated.substr(5, 2).cast("int").alias("file_month"),
         status.otherwise("ignored").alias("status"),
         layout.alias("layout"),
         "data_lines",
@@ -96,9 +94,8 @@ def trip_file_manifest(lines: DataFrame, cutover: date = CUTOVER) -> DataFrame:
 
 def parse_trip_lines(lines: DataFrame, cutover: date = CUTOVER) -> DataFrame:
     """Every data line of the loadable files with its typed `FIELDS`, and `reason` if invalid."""
-    data = lines.withColumn("layout", layout_of(F.col("file_path"), cutover)).filter(
-        (F.col("line_number") > 1) & F.col("layout").isNotNull()
-    )
+    laid_out = select_once(lines, lines.columns, {"layout": layout_of(F.col("file_path"), cutover)})
+    data = laid_out.filter((F.col("line_number") > 1) & F.col("layout").isNotNull())
     return csv.parse_records(data, FIELDS, LAYOUTS).drop("layout")
 
 
@@ -127,6 +124,7 @@ def read_trip_files(spark: SparkSession, folder: str, cutover: date = CUTOVER) -
     return valid_records(parse_trip_lines(lines, cutover))
 
 
-def _year_and_month(path: Column) -> tuple[Column, Column]:
-    year, month = (F.regexp_extract(path, _YEAR_AND_MONTH, part).try_cast("int") for part in (1, 2))
-    return year, month
+def _year_and_month(path: Column) -> Column:
+    """The first year and month in a path, as six digits; null if it has none."""
+    first = F.get(F.regexp_extract_all(path, F.lit(_YEAR_AND_MONTH), 0), 0)
+    return F.replace(first, F.lit("-"))

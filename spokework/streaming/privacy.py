@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokework.functions.joins import as_lookup
 from spokework.operators import privacy
 from spokework.schemas import DATE, DOUBLE, LONG, record
 from spokework.streaming.job import StreamJob
@@ -28,16 +29,16 @@ class DailyUniqueness(StreamJob):
             return
         hour = F.col("truncated_to_hour")
         groups = privacy.lookalike_groups_hourly(batch.dropna(subset="start_time"))
-        groups = groups.select("*", F.to_date(hour).alias("date"), month_key(hour))
-        with self.history.adding(groups, batch_id) as new:
-            dates, months = new.agg(F.collect_set("date"), F.collect_set("month")).first()
-            earlier = self.history.read(months, new.schema).filter(F.col("date").isin(dates))
+        with self.history.adding(groups.select("*", month_key(hour)), batch_id) as arrival:
+            date = F.to_date(hour).alias("date")
+            touched = as_lookup(arrival.rows.select(date).distinct())
+            earlier = arrival.earlier.select("*", date).join(touched, "date", "left_semi")
             sizes = (
-                new.unionByName(earlier)
-                .groupBy("date", hour, *privacy.TRAITS)
+                arrival.rows.unionByName(earlier.drop("date"))
+                .groupBy(hour, *privacy.TRAITS)
                 .agg(F.sum("trips").alias("trips"))
             )
-            self.table.apply(privacy.uniqueness(sizes, "date"))
+            self.table.apply(privacy.uniqueness(sizes, date))
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""

@@ -44,14 +44,11 @@ class BikeTransports(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.history.includes(batch_id):
             return
-        with self.history.adding(batch, batch_id) as new:
-            months = new.agg(F.collect_set("month")).first()[0]
+        with self.history.adding(batch, batch_id) as (new, months, same_months):
             month_ends = self.month_ends.read_or_empty()
-            neighbors = (
-                self.history.read(months, _RIDES)
-                .unionByName(month_ends.filter(~F.col("month").isin(months)))
-                .join(as_lookup(new.select("bike_id").distinct()), "bike_id", "left_semi")
-            )
+            nearby = same_months.unionByName(month_ends.filter(~F.col("month").isin(months)))
+            bikes = as_lookup(new.select("bike_id").distinct())
+            neighbors = nearby.join(bikes, "bike_id", "left_semi")
             self.table.apply(_changed_links(new, neighbors))
             self.month_ends.replace(_first_and_last(new.unionByName(month_ends)))
 

@@ -1,7 +1,8 @@
 """Stored tables that a micro-batch can update by writing only what it changes."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from pyspark.sql.types import StructType
 from spokework.functions.clock import month_start
 from spokework.functions.ordering import first_per_key
 from spokework.schemas import BOOLEAN, INT, record
-from spokework.storage import files
 from spokework.storage.versions import Version, Versions
 
 
@@ -58,19 +58,27 @@ class UpsertTable:
 
 
 def month_key(time: Column | str) -> Column:
-    """The `month` column by which a `History` is partitioned; 'unknown' for a null time."""
+    """The `month` column by which a `History` is looked up; 'unknown' for a null time."""
     return F.coalesce(month_start(time).cast("string"), F.lit("unknown")).alias("month")
 
 
+class Arrival(NamedTuple):
+    """A batch's `rows`, the `months` they fall in, and the `earlier` rows of those months."""
+
+    rows: DataFrame
+    months: list[str]
+    earlier: DataFrame
+
+
 class History:
-    """Everything that earlier batches brought, kept on storage by month.
+    """Everything that earlier batches brought, kept on storage and looked up by month.
 
-    It stands in for streaming state where late rows can touch any of the past: state would grow
-    in the executors forever, whereas here a batch reads back only the months it concerns.
+    It stands in for streaming state where a late row can touch any of the past: state would grow
+    in the executors forever. Each batch notes its months and is sorted by them, so a lookup opens
+    only the batches concerned and Parquet statistics skip their other months.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
         self.versions = Versions(spark, root)
 
     def includes(self, batch_id: int) -> bool:
@@ -79,20 +87,16 @@ class History:
         return latest is not None and latest.facts["batch_id"] >= batch_id
 
     @contextmanager
-    def adding(self, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """Store rows that have a `month_key`, and yield them. They join the history afterwards."""
+    def adding(self, rows: DataFrame, batch_id: int) -> Iterator[Arrival]:
+        """Store rows that have a `month_key`. They join the history when the block has finished."""
         with self.versions.new() as version:
-            version.facts["batch_id"] = batch_id
-            rows.hint("rebalance", "month").write.partitionBy("month").parquet(version.path)
-            yield self.versions.scan([version.path], rows.schema)
-
-    def read(self, months: Iterable[str], schema: StructType) -> DataFrame:
-        """The rows of some months."""
-        wanted = {f"month={month}" for month in months}
-        folders = [
-            f"{version.path}/{name}"
-            for version in self.versions.newest_first()
-            for name in files.children(self.spark, version.path)
-            if name in wanted
-        ]
-        return self.versions.scan(folders, schema)
+            rows.sortWithinPartitions("month").write.parquet(version.path)
+            stored = self.versions.scan([version.path], rows.schema)
+            months = sorted(month for (month,) in stored.select("month").distinct().collect())
+            version.facts.update(batch_id=batch_id, months=months)
+            yield Arrival(stored, months, self._read(months, rows.schema))
+
+    def _read(self, months: list[str], schema: StructType) -> DataFrame:
+        batches = self.versions.newest_first()
+        concerned = [batch.path for batch in batches if set(batch.facts["months"]) & set(months)]
+        return self.versions.scan(concerned, schema).filter(F.col("month").isin(months))
