@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokework import schemas
-from spokework.functions.frames import select_once
+from spokework.frames import select_once
 
 NULL_MARKER = r"\N"
 

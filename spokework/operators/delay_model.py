@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokework.functions.frames import local_frame
+from spokework.frames import local_frame
 from spokework.functions.statistics import invert_gram, t_test
 from spokework.operators.speed import CHART_ABOVE, distance_tenths
 from spokework.schemas import DOUBLE, LONG, TEXT, record
@@ -102,9 +102,10 @@ def fit_delay_model(riders: DataFrame) -> DelayModel:
     inverse, unique = invert_gram(squares[:-1, :-1])
     center, with_delay, total = np.array(means[:-1]), squares[:-1, -1], squares[-1, -1]
     slopes = inverse @ with_delay
+    intercept, intercept_factor = means[-1] - center @ slopes, 1 / trips + center @ inverse @ center
     return DelayModel(
-        estimates=tuple(map(float, (means[-1] - center @ slopes, *slopes))),
-        variance_factors=tuple(map(float, (1 / trips + center @ inverse @ center, *np.diag(inverse)))),
+        estimates=(float(intercept), *slopes.tolist()),
+        variance_factors=(float(intercept_factor), *np.diag(inverse).tolist()),
         trips=trips,
         total_squares=float(total),
         residual_squares=max(float(total - slopes @ with_delay), 0.0),

@@ -1,4 +1,4 @@
-"""Key and reference checks for tables whose file format enforces none.
+"""Checks of unique keys, required values and station ids, none of which Parquet enforces.
 
 A check returns its offenders: rows of `rule`, `key` (as JSON), the number of `rows` with that key
 and how many `violations` they amount to.
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokework.functions.frames import union_all
+from spokework.frames import union_all
 from spokework.schemas import PAIR, TRIPS
 
 RULES = {
@@ -118,7 +118,9 @@ def _count_rows(table: DataFrame, key: Sequence[str]) -> DataFrame:
     return table.groupBy(*key).agg(F.count("*").alias("rows"))
 
 
-def _offenders(counts: DataFrame, rule: Column, key: Sequence[str], violations: Column) -> DataFrame:
+def _offenders(
+    counts: DataFrame, rule: Column, key: Sequence[str], violations: Column
+) -> DataFrame:
     described = F.to_json(F.struct(*key), {"ignoreNullFields": "false"})
     return counts.select(
         rule.alias("rule"), described.alias("key"), "rows", violations.alias("violations")

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokework.functions.frames import local_frame
+from spokework.frames import local_frame
 from spokework.functions.statistics import Minimum, invert_gram, minimize_squares, t_test
 from spokework.schemas import BOOLEAN, DOUBLE, LONG, TEXT, record
 from spokework.study import STUDY, Study

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from spokework.functions.frames import task_count
+from spokework.frames import task_count
 from spokework.functions.statistics import minimize_squares
 from spokework.operators.ridership_model import (
     INPUTS,
@@ -92,8 +92,9 @@ def station_ridership_models(
     def fit_station(rows: pa.Table) -> pa.Table:
         at = np.searchsorted(dates, rows["date"].to_numpy())
         series = np.bincount(at - at.min(), weights=rows["trips"].to_numpy())
-        result = {"station_id": rows["station_id"][0], "days": len(series), "trips": int(series.sum())}
-        if result["days"] < min_days or result["trips"] < min_trips:
+        days, trips = len(series), int(series.sum())
+        result = {"station_id": rows["station_id"][0].as_py(), "days": days, "trips": trips}
+        if days < min_days or trips < min_trips:
             result["status"] = "too_little_data"
         else:
             result |= _fit_series(inputs[at.min() : at.max() + 1], series, system)
@@ -112,7 +113,7 @@ def station_ridership_models(
 
 
 def _fit_series(inputs: np.ndarray, series: np.ndarray, system: dict[str, float]) -> dict:
-    """Penalized least squares for one station. The penalty enters as one extra residual per term."""
+    """Penalized least squares for one station. The penalty is one more residual per term."""
     expected = curve(inputs, rescaled(system, 1))[0]
     share = series.sum() / expected.sum()
     prior = rescaled(system, share)

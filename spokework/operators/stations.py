@@ -122,5 +122,8 @@ def station_traffic(stations: DataFrame, trips: DataFrame) -> DataFrame:
         F.count_if(F.col("end") == 0).alias("trips_started"),
         F.count_if(F.col("end") == 1).alias("trips_ended"),
     )
-    described = stations.drop("latitude", "longitude", "point", "ntacode")
-    return described.join(counts, "normalized_id", "left").fillna(0, ["trips_started", "trips_ended"])
+    return (
+        stations.drop("latitude", "longitude", "point", "ntacode")
+        .join(counts, "normalized_id", "left")
+        .fillna(0, ["trips_started", "trips_ended"])
+    )

@@ -8,8 +8,8 @@ covers holes, islands and enclaves, and leaves borders outside. Where zones over
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokework.frames import select_once
 from spokework.functions.clock import month_start, seconds_between
-from spokework.functions.frames import select_once
 from spokework.functions.joins import as_lookup
 from spokework.functions.quantiles import exact_quantiles
 from spokework.operators.cleaning import is_docked
@@ -61,9 +61,8 @@ def _cell_size(zones: DataFrame) -> float:
 
 def _edges_by_cell(zones: DataFrame, cell: float) -> DataFrame:
     """Each edge, pointing north, in every cell of its zone from which a ray could reach it."""
-    ring = F.col("ring")
-    edge_count = F.greatest(F.size(ring) - 1, F.lit(0))
-    ends = F.arrays_zip(F.slice(ring, 1, edge_count).alias("a"), F.slice(ring, 2, edge_count).alias("b"))
+    sides = F.greatest(F.size("ring") - 1, F.lit(0))
+    ends = F.arrays_zip(F.slice("ring", 1, sides).alias("a"), F.slice("ring", 2, sides).alias("b"))
     rising = F.col("a.y") <= F.col("b.y")
     low = F.when(rising, F.col("a")).otherwise(F.col("b"))
     high = F.when(rising, F.col("b")).otherwise(F.col("a"))
@@ -85,7 +84,9 @@ def _edges_by_cell(zones: DataFrame, cell: float) -> DataFrame:
     )
 
 
-def map_stations_to_geos(stations: DataFrame, tracts: DataFrame, taxi_zones: DataFrame) -> DataFrame:
+def map_stations_to_geos(
+    stations: DataFrame, tracts: DataFrame, taxi_zones: DataFrame
+) -> DataFrame:
     """Stations with their geography refreshed, plus `in_tract` and `in_taxi_zone`.
 
     A station that no zone of a layer holds keeps what it had for that layer.

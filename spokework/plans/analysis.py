@@ -6,7 +6,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from spokework.operators import demand, fleet, integrity, privacy, rebalancing, routes, speed, weather
+from spokework.operators import (
+    demand,
+    fleet,
+    integrity,
+    privacy,
+    rebalancing,
+    routes,
+    speed,
+    weather,
+)
 from spokework.sources.tables import Tables, holiday_table
 from spokework.storage.snapshots import TableSet, row_counts
 from spokework.study import STUDY, Study
@@ -26,10 +35,11 @@ def prepare_analysis_tables(
     trips, stations, legs, observations = map(
         tables.read, ("trips", "stations", "directions_legs", "weather_observations")
     )
-    days_off = tables.read("holidays") if holidays is None else holiday_table(tables.spark, holidays)
+    spark = tables.spark
+    days_off = tables.read("holidays") if holidays is None else holiday_table(spark, holidays)
     integrity.require_none(integrity.repeated_leg_numbers(legs))
 
-    with TableSet(tables.spark, output_folder).new_edition() as edition:
+    with TableSet(spark, output_folder).new_edition() as edition:
         built = edition.write(
             bike_trip_links=partial(rebalancing.bike_trip_links, trips),
             station_to_station_counts=partial(demand.station_to_station_counts, trips, study),

@@ -1,4 +1,4 @@
-"""Check the stored tables against their keys and references."""
+"""Check the stored tables for repeated keys, missing values and unknown stations."""
 
 from pyspark.sql import DataFrame
 

@@ -12,7 +12,7 @@ from spokework.sources.trip_files import parse_trip_lines, rejected_lines, valid
 from spokework.storage.files import working_folder
 from spokework.storage.scratch import shared_folder, written
 from spokework.storage.snapshots import TableSet
-from spokework.storage.store import Store
+from spokework.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,11 @@ def stage_archived_trips(spark: SparkSession, archive_folder: str, output_folder
 
 
 def rebuild_from_archives(
-    spark: SparkSession, archive_folder: str, bundle_folder: str, data_folder: str, store_folder: str
+    spark: SparkSession,
+    archive_folder: str,
+    bundle_folder: str,
+    data_folder: str,
+    store_folder: str,
 ) -> Store:
     """Unpack the archives, set up the store, import all trips, and infer and map the stations.
 

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from spokework.functions.frames import in_parallel
+from spokework.frames import in_parallel
 from spokework.operators import (
     delay_model,
     demand,
@@ -43,8 +43,9 @@ def publish_analysis_report(tables: Tables, output_folder: str, study: Study = S
         "network": _network_chapter,
         "fleet": _fleet_chapter,
     }
-    with TableSet(tables.spark, output_folder).new_edition() as edition:
-        done = in_parallel(tables.spark, lambda name: chapters[name](tables, edition, study), chapters)
+    spark = tables.spark
+    with TableSet(spark, output_folder).new_edition() as edition:
+        done = in_parallel(spark, lambda name: chapters[name](tables, edition, study), chapters)
     return row_counts({name: rows for chapter in done.values() for name, rows in chapter.items()})
 
 
@@ -111,7 +112,9 @@ def _weather_chapter(tables: Tables, edition: Edition, study: Study) -> dict[str
         trips_by_temperature=partial(diagnostics.trips_by_temperature, scored),
         trips_by_precipitation=partial(diagnostics.trips_by_precipitation, scored),
         trips_by_snow_depth=partial(diagnostics.trips_by_snow_depth, scored),
-        trailing_actual_vs_predicted=partial(diagnostics.trailing_actual_vs_predicted, scored, study),
+        trailing_actual_vs_predicted=partial(
+            diagnostics.trailing_actual_vs_predicted, scored, study
+        ),
         temperature_response=partial(diagnostics.temperature_response, tables.spark, model),
     )
 

@@ -7,7 +7,7 @@ from spokework.operators import integrity, routes
 from spokework.sources.directions import parse_directions, read_leg_files
 from spokework.storage.scratch import pinned
 from spokework.storage.snapshots import TableSet
-from spokework.storage.store import Store
+from spokework.store import Store
 
 
 def load_directions_legs(store: Store, csv_path: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokework.functions.frames import in_parallel
+from spokework.frames import in_parallel
 from spokework.operators.stations import upsert_stations, with_points
 from spokework.sources import bundle
 from spokework.sources.tables import holiday_table
 from spokework.storage.snapshots import row_counts
-from spokework.storage.store import Store
+from spokework.store import Store
 from spokework.study import WEEKDAY_HOLIDAYS
 
 

@@ -12,7 +12,7 @@ from spokework.sources import station_feed
 from spokework.storage.csv_export import export_csv, read_export
 from spokework.storage.scratch import pinned
 from spokework.storage.snapshots import Snapshot
-from spokework.storage.store import Store
+from spokework.store import Store
 
 log = logging.getLogger(__name__)
 

@@ -15,7 +15,7 @@ from spokework.sources.text import read_lines
 from spokework.sources.trip_files import count_data_lines, find_trip_files, parse_trip_lines
 from spokework.storage.files import working_folder
 from spokework.storage.scratch import shared_folder
-from spokework.storage.store import Store
+from spokework.store import Store
 
 log = logging.getLogger(__name__)
 

@@ -1,4 +1,4 @@
-"""Ready-to-run queries over a folder of Parquet tables, each a function of (spark, folder).
+"""Ready-to-run queries over a store or a folder of Parquet tables, as functions of (spark, folder).
 
 Queries that store something do so in a new folder under `spark.checkpoint.dir`; call the job in
 `spokework.plans` to choose the place. Where DuckDB SQL can state a query's result, the constant

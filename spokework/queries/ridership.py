@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokework.operators import ridership_diagnostics as diagnostics
 from spokework.operators import ridership_model, station_models, weather
+from spokework.operators import ridership_diagnostics as diagnostics
 from spokework.sources.tables import read_tables
 from spokework.storage.scratch import pinned, scratch_path
 from spokework.storage.snapshots import Snapshot
@@ -66,7 +66,8 @@ def station_ridership_models(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _days(spark: SparkSession, folder: str) -> DataFrame:
-    trips, observed, holidays = read_tables(spark, folder, "trips", "weather_observations", "holidays")
+    names = "trips", "weather_observations", "holidays"
+    trips, observed, holidays = read_tables(spark, folder, *names)
     days = weather.with_calendar(weather.daily_series(trips, observed), holidays)
     return ridership_model.with_model_inputs(days)
 

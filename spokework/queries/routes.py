@@ -29,57 +29,79 @@ JOIN places b ON b.normalized_id = end_station_id
 """
 
 
-def directions_to_legs(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored directions converted to numbered straight road segments, and written as a table."""
-    (responses,) = read_tables(spark, folder, "directions_responses")
-    return convert_directions(responses, scratch_path(spark, "directions"))
+def route_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """The steps of each pair's newest usable directions, with their time and encoded polyline."""
+    return routes.route_steps(parse_directions(*read_tables(spark, folder, "directions_responses")))
 
 
-DIRECTIONS_TO_LEGS_SQL = """
+ROUTE_STEPS_SQL = """
 WITH newest AS (
     SELECT start_station_id, end_station_id, response_id,
            json_extract(if(json_valid(response_json), response_json, NULL),
                         '$.routes[0].legs[0].steps[*]') AS steps
     FROM directions_responses WHERE len(steps) > 0
     QUALIFY response_id = max(response_id) OVER (PARTITION BY start_station_id, end_station_id)
+)
+SELECT * EXCLUDE (steps), generate_subscripts(steps, 1)::INT AS step,
+       (unnest(steps) ->> '$.duration.value')::DOUBLE AS step_seconds,
+       unnest(steps) ->> '$.polyline.points' AS polyline
+FROM newest
+"""
+
+
+def route_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Every route as decoded points in riding order, for drawing it on a map."""
+    return routes.route_points(route_steps(spark, folder).drop("response_id", "step_seconds"))
+
+
+ROUTE_POINTS_SQL = f"""
+WITH numbers AS (
+    SELECT start_station_id, end_station_id, step,
+           generate_subscripts(codes, 1) + 1 AS nth, unnest(codes) AS code
+    FROM (SELECT *, regexp_extract_all(polyline, '[_-~]*[?-^]') AS codes FROM ({ROUTE_STEPS_SQL}))
+    WHERE array_to_string(codes, '') = polyline AND len(codes) % 2 = 0
 ),
-polylines AS (
-    SELECT response_id, generate_subscripts(steps, 1) AS step,
-           unnest(steps) ->> '$.polyline.points' AS points
-    FROM newest
-),
-numbers AS (
-    SELECT response_id, step, generate_subscripts(codes, 1) - 1 AS nth, unnest(codes) AS code
-    FROM (SELECT *, regexp_extract_all(points, '[_-~]*[?-^]') AS codes FROM polylines)
-    WHERE array_to_string(codes, '') = points AND len(codes) % 2 = 0
-),
-moves AS (
-    SELECT *, if(zigzag % 2 = 0, zigzag // 2, -(zigzag + 1) // 2) AS delta
-    FROM (
-        SELECT *, list_sum([((ascii(code[i + 1]) - 63) % 32)::BIGINT << (5 * i)
-                            FOR i IN range(len(code))])::BIGINT AS zigzag
-        FROM numbers
-    )
-),
-points AS (
-    SELECT response_id, step, nth // 2 AS position,
-           (sum(sum(delta) FILTER (nth % 2 = 0)) OVER along * 0.00001)::DECIMAL(9, 6) AS latitude,
-           (sum(sum(delta) FILTER (nth % 2 = 1)) OVER along * 0.00001)::DECIMAL(9, 6) AS longitude
-    FROM moves GROUP BY response_id, step, nth // 2
-    WINDOW along AS (PARTITION BY response_id, step ORDER BY nth // 2)
+decoded AS (
+    SELECT *, (nth // 2)::INT AS position,
+           list_sum([((ascii(code[i + 1]) - 63) % 32)::BIGINT << (5 * i)
+                     FOR i IN range(len(code))])::BIGINT AS zigzag,
+           if(zigzag % 2 = 0, zigzag // 2, -(zigzag + 1) // 2) * 0.00001 AS delta
+    FROM numbers
 )
-SELECT start_station_id, end_station_id,
-       (row_number() OVER (PARTITION BY response_id ORDER BY step, a.position))::INT AS leg_number,
-       step::INT AS step, a.latitude AS start_latitude, a.longitude AS start_longitude,
+SELECT start_station_id, end_station_id, step, position,
+       (sum(sum(delta) FILTER (nth % 2 = 0)) OVER along)::DECIMAL(9, 6) AS latitude,
+       (sum(sum(delta) FILTER (nth % 2 = 1)) OVER along)::DECIMAL(9, 6) AS longitude
+FROM decoded GROUP BY start_station_id, end_station_id, step, position
+WINDOW along AS (PARTITION BY start_station_id, end_station_id, step ORDER BY position)
+"""
+
+
+def directions_to_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored directions converted to numbered straight road segments, and written as a table."""
+    (responses,) = read_tables(spark, folder, "directions_responses")
+    return convert_directions(responses, scratch_path(spark, "directions"))
+
+
+DIRECTIONS_TO_LEGS_SQL = f"""
+WITH points AS ({ROUTE_POINTS_SQL})
+SELECT start_station_id, end_station_id, (row_number() OVER along)::INT AS leg_number, step,
+       a.latitude AS start_latitude, a.longitude AS start_longitude,
        b.latitude AS end_latitude, b.longitude AS end_longitude
-FROM points a JOIN points b USING (response_id, step) JOIN newest USING (response_id)
+FROM points a JOIN points b USING (start_station_id, end_station_id, step)
 WHERE b.position = a.position + 1
+WINDOW along AS (PARTITION BY start_station_id, end_station_id ORDER BY step, a.position)
 """
 
 
 def estimate_leg_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded road segments with an expected duration each, ready to join the stored ones."""
-    return routes.estimate_leg_durations(_steps(spark, folder))
+    return routes.estimate_leg_durations(route_steps(spark, folder))
+
+
+def merge_fetched_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The segment table once newly fetched routes have taken the place of older ones."""
+    (stored,) = read_tables(spark, folder, "directions_legs")
+    return routes.replace_routes(stored, estimate_leg_durations(spark, folder))
 
 
 def expected_durations(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +137,7 @@ WHERE start_station_id <> end_station_id GROUP BY ALL
 
 def road_usage_from_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The traffic on each road segment, straight from trips and raw directions responses."""
-    return routes.road_usage(station_to_station_counts(spark, folder), _steps(spark, folder))
+    return routes.road_usage(station_to_station_counts(spark, folder), route_steps(spark, folder))
 
 
 ROAD_USAGE_FROM_RESPONSES_SQL = f"""
@@ -125,7 +147,3 @@ SELECT leg.start_latitude, leg.start_longitude, leg.end_latitude, leg.end_longit
 FROM recent JOIN ({DIRECTIONS_TO_LEGS_SQL}) leg USING (start_station_id, end_station_id)
 WHERE start_station_id <> end_station_id GROUP BY ALL
 """
-
-
-def _steps(spark: SparkSession, folder: str) -> DataFrame:
-    return routes.route_steps(parse_directions(*read_tables(spark, folder, "directions_responses")))

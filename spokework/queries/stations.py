@@ -7,7 +7,7 @@ from spokework.plans import station_refresh
 from spokework.sources import station_feed
 from spokework.sources.tables import read_tables
 from spokework.storage.scratch import scratch_path
-from spokework.storage.store import Store
+from spokework.store import Store
 
 
 def flatten_station_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,6 +74,23 @@ WHERE station_id IS NOT NULL GROUP BY ALL
 """
 
 
+def canonical_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The name and position that win for each unlisted station: a dry run of the upsert."""
+    return stations.canonical_stations(unlisted_station_variants(spark, folder))
+
+
+CANONICAL_STATIONS_SQL = f"""
+SELECT station_id AS normalized_id, name AS station_name,
+       rounded_latitude::DECIMAL(20, 16) AS latitude,
+       rounded_longitude::DECIMAL(20, 16) AS longitude, 'trips_data' AS data_source
+FROM ({UNLISTED_STATION_VARIANTS_SQL})
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY station_id
+    ORDER BY observations DESC, name NULLS LAST, latitude NULLS LAST, longitude NULLS LAST
+)
+"""
+
+
 def upsert_inferred_stations(spark: SparkSession, folder: str) -> DataFrame:
     """A stored copy of the stations, with those seen only in trips inferred and upserted."""
     trips, known = read_tables(spark, folder, "trips", "stations")
@@ -83,20 +100,12 @@ def upsert_inferred_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 UPSERT_INFERRED_STATIONS_SQL = f"""
-WITH winners AS (
-    FROM ({UNLISTED_STATION_VARIANTS_SQL})
-    QUALIFY name IS NOT NULL AND 1 = row_number() OVER (
-        PARTITION BY station_id
-        ORDER BY observations DESC, name NULLS LAST,
-                 rounded_latitude NULLS LAST, rounded_longitude NULLS LAST
-    )
-)
-SELECT stations.*, 'kept' AS action FROM stations ANTI JOIN winners ON station_id = normalized_id
+WITH winners AS (FROM ({CANONICAL_STATIONS_SQL}) WHERE station_name IS NOT NULL)
+SELECT stations.*, 'kept' AS action FROM stations ANTI JOIN winners USING (normalized_id)
 UNION ALL
-SELECT station_id, name, rounded_latitude::DECIMAL(20, 16), rounded_longitude::DECIMAL(20, 16),
-       'trips_data', tract_gid, boroname, ntacode, ntaname, taxi_zone_gid, taxi_zone_name,
-       if(normalized_id IS NULL, 'inserted', 'updated')
-FROM winners LEFT JOIN stations ON station_id = normalized_id
+SELECT winners.*, tract_gid, boroname, ntacode, ntaname, taxi_zone_gid, taxi_zone_name,
+       if(stations.normalized_id IS NULL, 'inserted', 'updated')
+FROM winners LEFT JOIN stations ON stations.normalized_id = winners.normalized_id
 """
 
 

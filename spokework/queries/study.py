@@ -9,7 +9,7 @@ from spokework.storage.scratch import scratch_path
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the tables for repeated keys, missing values, twice-loaded rides and unknown stations."""
+    """Count repeated keys, missing values, rides loaded twice and unknown stations."""
     return audit.check_constraints(TableFolder(spark, folder), scratch_path(spark, "offenders"))
 
 

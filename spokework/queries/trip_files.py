@@ -49,14 +49,16 @@ split AS (
     WHERE status = 'load' AND line_number > 1
 ),
 aligned AS (
+    -- Both layouts in the column order of `records`. There is no field 99, so it gives null.
     SELECT *, if(layout = 'legacy', list_resize(fields, 17),
-                 list_select(fields, [99, 3, 4, 6, 5, 9, 10, 8, 7, 11, 12, 99, 13, 99, 99, 1, 2])) AS f
+                 list_select(fields, [99, 3, 4, 6, 5, 9, 10, 8, 7, 11, 12, 99, 13, 99, 99, 1, 2])
+              ) AS f
     FROM split
 ),
 timed AS (
-    SELECT *, [CASE WHEN regexp_full_match(t, '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?')
+    SELECT *, [CASE WHEN t ~ '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?'
                     THEN try_cast(t AS TIMESTAMP)
-                    WHEN regexp_full_match(t, '\d\d?/\d\d?/\d{{4}} \d\d?:\d\d(:\d\d)?')
+                    WHEN t ~ '\d\d?/\d\d?/\d{{4}} \d\d?:\d\d(:\d\d)?'
                     THEN try_strptime(t, ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M'])
                END FOR t IN f[2:3]] AS times
     FROM aligned

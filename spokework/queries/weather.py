@@ -76,7 +76,8 @@ def trailing_trip_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 TRAILING_TRIP_TOTALS_SQL = f"""
 WITH {_DAYS_CTE}
-SELECT date, dow, trips, if(count(*) OVER recent = 28, sum(trips) OVER recent, NULL)::BIGINT AS monthly
+SELECT date, dow, trips,
+       if(count(*) OVER recent = 28, sum(trips) OVER recent, NULL)::BIGINT AS monthly
 FROM days WINDOW recent AS (ORDER BY date ROWS 27 PRECEDING)
 """
 

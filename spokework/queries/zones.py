@@ -8,7 +8,7 @@ from spokework.queries.trip_files import TRIP_RECORDS_CTE
 from spokework.sources.tables import read_tables
 from spokework.sources.trip_files import parse_trip_lines, valid_records
 from spokework.storage.scratch import scratch_path
-from spokework.storage.store import Store
+from spokework.store import Store
 
 # The zone of `layer` that holds each (longitude, latitude) of `points`, by a northward ray.
 _HOLDERS = """(

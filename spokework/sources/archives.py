@@ -12,6 +12,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from spokework.functions.frames import local_frame, task_count
+from spokework.frames import local_frame, task_count
 from spokework.schemas import BYTES, INT, LONG, TEXT, record
 from spokework.sources.text import decode_line, line_batches
 from spokework.sources.trip_files import is_second_copy, layout_of
@@ -67,37 +68,22 @@ class Archives:
 
     def extract(self, data_folder: str) -> None:
         """Write the 'extracted' members under a folder. Doing so again leaves the same files."""
-        folder, target = self.folder, files.qualified(self.spark, data_folder)
-
-        def write(batches: Batches) -> Batches:
-            for _, archive, info in _open_members(folder, batches):
-                with archive.open(info) as member:
-                    files.write_whole(f"{target}/{_confined(info.filename)}", files.chunks(member))
-            return iter(())
-
+        write = partial(_extract, self.folder, files.qualified(self.spark, data_folder))
         wanted = self._spread(self._inventory.filter(F.col("status") == "extracted"))
         wanted.mapInArrow(write, _ENTRIES).write.format("noop").mode("append").save()
 
     def trip_lines(self) -> DataFrame:
         """The numbered lines of the loadable trip files, straight from the intact archives."""
-        folder = self.folder
-
-        def read(batches: Batches) -> Batches:
-            for row, archive, info in _open_members(folder, batches):
-                with archive.open(info) as member:
-                    labels = {"archive_name": row["archive_name"], "file_path": info.filename}
-                    yield from line_batches(member, **labels)
-
         loadable = self._inventory.filter(layout_of(F.col("member_path")).isNotNull())
-        lines = self._spread(loadable).mapInArrow(read, _MEMBER_LINES)
+        lines = self._spread(loadable).mapInArrow(partial(_read_lines, self.folder), _MEMBER_LINES)
         return lines.withColumn("line_text", decode_line(F.col("line_text")))
 
     def _inspect(self) -> DataFrame:
-        folder = self.folder
-        names = [name for name in files.walk(self.spark, folder) if name.lower().endswith(".zip")]
-        archives = local_frame(self.spark, zip(names), record(archive_name=TEXT))
-        entries = archives.mapInArrow(lambda batches: _list_entries(folder, batches), _ENTRIES)
-        checked = self._spread(entries).mapInArrow(lambda batches: _verify(folder, batches), _MEMBERS)
+        found = files.walk(self.spark, self.folder)
+        names = [(name,) for name in found if name.lower().endswith(".zip")]
+        archives = local_frame(self.spark, names, record(archive_name=TEXT))
+        entries = archives.mapInArrow(partial(_list_entries, self.folder), _ENTRIES)
+        checked = self._spread(entries).mapInArrow(partial(_verify, self.folder), _MEMBERS)
 
         archive = Window.partitionBy("archive_name")
         judged = checked.withColumns(
@@ -136,33 +122,46 @@ def _list_entries(folder: str, batches: Batches) -> Batches:
         for name in batch["archive_name"].to_pylist():
             try:
                 with _open_archive(folder, name) as archive:
-                    entries = [at for at, info in enumerate(archive.infolist()) if not info.is_dir()]
+                    paths = archive.namelist()
+                entries = [entry for entry, path in enumerate(paths) if not path.endswith("/")]
             except _DAMAGE:
                 entries = [None]
             yield pa.record_batch([[name] * len(entries), entries], to_arrow_schema(_ENTRIES))
 
 
 def _open_members(
-    folder: str, batches: Batches
-) -> Iterator[tuple[dict, zipfile.ZipFile | None, zipfile.ZipInfo | None]]:
-    """Each input row with its open archive and directory entry, both None for a null entry."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for name, group in groupby(rows, itemgetter("archive_name")):
-        members = list(group)
-        if members[0]["entry"] is None:
-            yield members[0], None, None
-            continue
+    folder: str, batch: pa.RecordBatch
+) -> Iterator[tuple[dict, zipfile.ZipFile, zipfile.ZipInfo]]:
+    """Each row of a batch of entries, with its open archive and its directory entry."""
+    for name, rows in groupby(batch.to_pylist(), itemgetter("archive_name")):
         with _open_archive(folder, name) as archive:
-            yield from ((row, archive, archive.infolist()[row["entry"]]) for row in members)
+            for row in rows:
+                yield row, archive, archive.infolist()[row["entry"]]
 
 
 def _verify(folder: str, batches: Batches) -> Batches:
-    """Read every member to its end, which checks its CRC. Damaged ones get no digest."""
-    schema = to_arrow_schema(_MEMBERS)
+    """Read every member to its end, which checks its CRC. Whatever is damaged gets no digest."""
+    for batch in batches:
+        rows = batch.filter(batch["entry"].is_null()).to_pylist()
+        for row, archive, info in _open_members(folder, batch.drop_null()):
+            rows.append(row | _describe(archive, info))
+        yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(_MEMBERS))
+
+
+def _extract(folder: str, target: str, batches: Batches) -> Batches:
+    for batch in batches:
+        for _, archive, info in _open_members(folder, batch):
+            with archive.open(info) as member:
+                files.write_whole(f"{target}/{_confined(info.filename)}", files.chunks(member))
+        yield batch
+
+
+def _read_lines(folder: str, batches: Batches) -> Batches:
     for batch in batches:
-        members = _open_members(folder, iter([batch]))
-        rows = [row | (_describe(archive, info) if archive else {}) for row, archive, info in members]
-        yield pa.RecordBatch.from_pylist(rows, schema)
+        for row, archive, info in _open_members(folder, batch):
+            origin = {"archive_name": row["archive_name"], "file_path": info.filename}
+            with archive.open(info) as member:
+                yield from line_batches(member, **origin)
 
 
 def _describe(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> dict:

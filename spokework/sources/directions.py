@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from spokework.frames import select_once
 from spokework.functions.documents import parse_document
-from spokework.functions.frames import select_once
 from spokework.schemas import DIRECTIONS_LEGS, DOUBLE, PAIR, TEXT, record
 from spokework.storage.csv_export import CSV_DIALECT, ONLY_BARE_EMPTY_IS_NULL
 

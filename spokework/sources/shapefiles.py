@@ -18,8 +18,6 @@ from spokework.functions.projection import LambertConic
 from spokework.schemas import BYTES, LONG, RINGS, record
 from spokework.storage import files
 
-RECORDS_PER_TASK = 2000
-
 _NULL_SHAPE = 0
 _POLYGON_SHAPES = (5, 15, 25)
 _FILE_HEADER_BYTES = 100
@@ -42,7 +40,7 @@ class _AttributeFile(NamedTuple):
 
 
 def read_polygon_layer(
-    spark: SparkSession, stem: str, encoding: str = "UTF-8", records_per_task: int = RECORDS_PER_TASK
+    spark: SparkSession, stem: str, encoding: str = "UTF-8", records_per_task: int = 2000
 ) -> DataFrame:
     """One row per record: `gid` from 1, every attribute under its lower-case name, and `rings`.
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from spokework.frames import select_once
 from spokework.functions.documents import parse_document
-from spokework.functions.frames import select_once
 from spokework.functions.ordering import first_per_key
 from spokework.functions.station_ids import restore_final_zero
 from spokework.schemas import DOUBLE, INT, LONG, TEXT, WALL_CLOCK, record

@@ -1,4 +1,4 @@
-"""Ready-made Parquet tables as input for the analysis."""
+"""Stored tables as input for the analysis."""
 
 from collections.abc import Iterable
 from datetime import date
@@ -6,15 +6,21 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokework.functions.frames import local_frame
+from spokework.frames import local_frame
 from spokework.schemas import HOLIDAYS, TABLES
+from spokework.storage import files
+from spokework.storage.snapshots import TableSet
+from spokework.store import Store
 
 
 class Tables(Protocol):
-    """Anything that gives tables by name: a `TableFolder` or a `Store`."""
+    """Anything that gives tables by name: a `TableFolder`, a `Store` or a `TableSet`."""
 
     spark: SparkSession
 
+    def names(self) -> list[str]:
+        """The tables that are there."""
+
     def read(self, name: str) -> DataFrame:
         """The rows of one table."""
 
@@ -26,14 +32,37 @@ class TableFolder:
         self.spark = spark
         self.folder = folder
 
+    def names(self) -> list[str]:
+        """The known tables that the folder has."""
+        present = files.children(self.spark, self.folder)
+        return [name for name in TABLES if f"{name}.parquet" in present]
+
     def read(self, name: str) -> DataFrame:
         """One table, read with its declared schema."""
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return read_table(self.spark, name, f"{self.folder}/{name}.parquet")
+
+
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables under a folder, whichever of the three layouts it has."""
+    present = files.children(spark, folder)
+    if not present:
+        raise FileNotFoundError(f"There are no tables under {folder}")
+    if any(name.endswith(".parquet") for name in present):
+        return TableFolder(spark, folder)
+    if any(name.startswith("version=") for name in present):
+        return TableSet(spark, folder)
+    return Store(spark, folder)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Several tables of a `TableFolder`, in the order named."""
-    return [TableFolder(spark, folder).read(name) for name in names]
+    """Several of the tables under a folder, in the order named."""
+    tables = open_tables(spark, str(folder))
+    return [tables.read(name) for name in names]
+
+
+def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Parquet at any path, read with the declared schema of the named table."""
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def holiday_table(spark: SparkSession, dates: Iterable[date]) -> DataFrame:

@@ -15,12 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokework.functions.frames import local_frame, union_all
+from spokework.frames import local_frame, union_all
 from spokework.functions.joins import as_lookup
 from spokework.schemas import BYTES, LINES, LONG, TEXT, record
 from spokework.storage import files
 from spokework.storage.scratch import scratch_path, written
 
+# Lines compress so well that file sizes alone would give too few tasks for parsing them.
+LINES_PER_STAGED_FILE = 250_000
+
 RAW_LINES = record(file_path=TEXT, line_number=LONG, line_text=BYTES)
 
 
@@ -53,7 +56,8 @@ def with_blocks(text: DataFrame) -> DataFrame:
 
 def number_lines(blocks: DataFrame, folder: str, staging: str) -> DataFrame:
     """Turn the output of `with_blocks` into numbered lines, with paths relative to `folder`."""
-    staged = written(blocks.withColumn("counter", F.monotonically_increasing_id()), staging)
+    counted = blocks.withColumn("counter", F.monotonically_increasing_id())
+    staged = written(counted, staging, maxRecordsPerFile=LINES_PER_STAGED_FILE)
     through = F.sum("lines").over(Window.partitionBy("uri").orderBy("block"))
     shifts = (
         staged.groupBy("uri", "block")

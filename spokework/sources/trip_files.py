@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokework.frames import local_frame, select_once
 from spokework.functions import csv_records as csv
-from spokework.functions.frames import local_frame, select_once
 from spokework.functions.station_ids import CUTOVER
 from spokework.schemas import REJECTED_LINES, TEXT, record
 from spokework.sources.text import read_lines

@@ -1 +1 @@
-"""Where results go: shared scratch space, all-or-nothing output folders and the trip store."""
+"""Where results go: shared scratch space, all-or-nothing output folders and CSV exports."""

@@ -16,8 +16,13 @@ from pyspark.sql import SparkSession
 CHUNK_BYTES = 4 * 2**20
 
 
+def _hadoop_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _hadoop(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    """The file system that serves a path, and the path as that file system takes it."""
+    location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -66,11 +71,11 @@ def publish_file(spark: SparkSession, finished: str, path: str) -> None:
     system, target = _hadoop(spark, path)
     if system.isDirectory(target):
         raise IsADirectoryError(path)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
-    context.rename(hadoop.Path(finished), target, options)
+    rename = _hadoop_class(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = _hadoop_class(spark, "FileContext").getFileContext(system.getUri(), system.getConf())
+    context.rename(_hadoop(spark, finished)[1], target, options)
 
 
 def unused_path(parent: str, label: str) -> str:

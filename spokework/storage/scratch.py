@@ -34,7 +34,7 @@ def pinned(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def written(frame: DataFrame, path: str) -> DataFrame:
+def written(frame: DataFrame, path: str, **options) -> DataFrame:
     """Write a frame as Parquet to a new path and return a scan of it."""
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

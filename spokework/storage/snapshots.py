@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokework.functions.frames import in_parallel, local_frame, union_all
+from spokework.frames import in_parallel, local_frame, union_all
+from spokework.storage import files
 from spokework.storage.scratch import written
 from spokework.storage.versions import Versions
 
@@ -60,6 +61,11 @@ class TableSet:
         self.spark = spark
         self.versions = Versions(spark, root)
 
+    def names(self) -> list[str]:
+        """The tables of the latest complete edition."""
+        present = files.children(self.spark, self.versions.current_path())
+        return [name for name in present if name.isidentifier() and not name.startswith("_")]
+
     def path(self, name: str) -> str:
         """Where one table or file of the latest complete edition lies."""
         return f"{self.versions.current_path()}/{name}"

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spokework.functions.frames import local_frame
+from spokework.frames import local_frame
 from spokework.storage import files
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from spokework.frames import local_frame
 from spokework.functions.clock import month_start
-from spokework.functions.frames import local_frame
 from spokework.operators.stations import station_sightings
 from spokework.schemas import DATE, TABLES
 from spokework.storage import files
@@ -45,6 +45,10 @@ class Store:
         """Like `read`, but a declared table that was never written has no rows."""
         return self.read(name) if self.holds(name) else local_frame(self.spark, [], TABLES[name])
 
+    def names(self) -> list[str]:
+        """The tables that can be read."""
+        return [*_APPENDED, *filter(self.holds, files.children(self.spark, self.root))]
+
     def holds(self, name: str) -> bool:
         """Whether a table can be read."""
         return name in _APPENDED or self._snapshot(name).exists()
@@ -85,8 +89,8 @@ class Store:
         """Start the store from docked trips that were loaded elsewhere, keeping their ids."""
         if self.loads.latest() is not None:
             raise ValueError("Only a store without trips can adopt some, or ids could collide")
-        by_month = trips.withColumn("start_month", month_start("start_time"))
-        self.append_load(by_month.hint("rebalance", "start_month").withColumn("target", F.lit("trips")))
+        placed = {"target": F.lit("trips"), "start_month": month_start("start_time")}
+        self.append_load(trips.withColumns(placed).hint("rebalance", "start_month"))
 
     def _snapshot(self, name: str) -> Snapshot:
         return Snapshot(self.spark, f"{self.root}/{name}", TABLES.get(name))

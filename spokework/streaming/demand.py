@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokework.operators import fleet, weather
+from spokework.operators import fleet
+from spokework.operators.weather import station_departures, with_station, with_weather
 from spokework.schemas import DATE, DOUBLE, LONG, TEXT, record
 from spokework.storage.snapshots import Snapshot
 from spokework.streaming.job import StreamJob
@@ -10,7 +11,12 @@ from spokework.streaming.tables import UpsertTable
 from spokework.study import STUDY, Study
 
 STATION_DAYS = record(
-    date=DATE, station_id=TEXT, trips=LONG, ntaname=TEXT, max_temperature=DOUBLE, precipitation=DOUBLE
+    date=DATE,
+    station_id=TEXT,
+    trips=LONG,
+    ntaname=TEXT,
+    max_temperature=DOUBLE,
+    precipitation=DOUBLE,
 )
 
 
@@ -29,10 +35,10 @@ class StationDailyTrips(StreamJob):
         self.table = UpsertTable(spark, f"{folder}/result", STATION_DAYS, ["date", "station_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return weather.station_departures(stream)
+        return station_departures(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        days = weather.with_station(weather.with_weather(batch, self.weather), self.stations, "ntaname")
+        days = with_station(with_weather(batch, self.weather), self.stations, "ntaname")
         self.table.apply(days.select(*STATION_DAYS.fieldNames()))
 
     def read(self) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from spokework.operators.stations import official_stations, upsert_stations, with_points
 from spokework.sources import station_feed as feed
 from spokework.storage.snapshots import Snapshot
-from spokework.storage.store import Store
+from spokework.store import Store
 from spokework.streaming.job import StreamJob
 from spokework.streaming.tables import UpsertTable
 

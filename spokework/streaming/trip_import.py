@@ -11,7 +11,7 @@ from spokework.sources.text import number_lines, with_blocks
 from spokework.sources.trip_files import layout_of
 from spokework.storage import files
 from spokework.storage.scratch import shared_folder
-from spokework.storage.store import Store
+from spokework.store import Store
 from spokework.streaming.job import StreamJob, file_stream
 
 
