@@ -11,10 +11,10 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,6 +40,9 @@ _DAMAGE = (
     RuntimeError,
 )
 
+# An archive without members is so short that `zipfile` seeks before its start, which Arrow refuses.
+_EMPTY_ARCHIVE = b"PK\x05\x06" + bytes(18)
+
 _ENTRIES = record(archive_name=TEXT, entry=INT)
 _MEMBERS = record(archive_name=TEXT, entry=INT, member_path=TEXT, size_bytes=LONG, sha256=TEXT)
 _MEMBER_LINES = record(archive_name=TEXT, file_path=TEXT, line_number=LONG, line_text=BYTES)
@@ -110,31 +113,31 @@ class Archives:
         return dealt.sortWithinPartitions(*keys)
 
 
-@contextmanager
-def _open_archive(folder: str, name: str) -> Iterator[zipfile.ZipFile]:
-    with files.open_file(f"{folder}/{name}") as stream, zipfile.ZipFile(stream) as archive:
-        yield archive
-
-
 def _list_entries(folder: str, batches: Batches) -> Batches:
-    """The position of each file in its archive's directory; one null if that cannot be read."""
     for batch in batches:
         for name in batch["archive_name"].to_pylist():
-            try:
-                with _open_archive(folder, name) as archive:
-                    paths = archive.namelist()
-                entries = [entry for entry, path in enumerate(paths) if not path.endswith("/")]
-            except _DAMAGE:
-                entries = [None]
+            with files.open_file(f"{folder}/{name}") as stream:
+                entries = _file_entries(stream)
             yield pa.record_batch([[name] * len(entries), entries], to_arrow_schema(_ENTRIES))
 
 
+def _file_entries(stream: BinaryIO) -> list[int | None]:
+    """The position of each file in an archive's directory; one null if that cannot be read."""
+    if stream.read(len(_EMPTY_ARCHIVE)) == _EMPTY_ARCHIVE:
+        return []
+    try:
+        paths = zipfile.ZipFile(stream).namelist()
+    except _DAMAGE:
+        return [None]
+    return [entry for entry, path in enumerate(paths) if not path.endswith("/")]
+
+
 def _open_members(
     folder: str, batch: pa.RecordBatch
 ) -> Iterator[tuple[dict, zipfile.ZipFile, zipfile.ZipInfo]]:
     """Each row of a batch of entries, with its open archive and its directory entry."""
     for name, rows in groupby(batch.to_pylist(), itemgetter("archive_name")):
-        with _open_archive(folder, name) as archive:
+        with files.open_file(f"{folder}/{name}") as stream, zipfile.ZipFile(stream) as archive:
             for row in rows:
                 yield row, archive, archive.infolist()[row["entry"]]
 
@@ -173,6 +176,11 @@ def _describe(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> dict:
                 size += len(chunk)
     except _DAMAGE:
         return {}
+    except OSError as error:
+        # This is how bzip2 reports damage.
+        if error.args != ("Invalid data stream",):
+            raise
+        return {}
     return {"member_path": info.filename, "size_bytes": size, "sha256": digest.hexdigest()}
 
 

@@ -23,6 +23,7 @@ from spokework.storage import files
 from spokework.storage.snapshots import Snapshot
 from spokework.storage.versions import Version, Versions
 
+_LOADS = "trip_loads"
 _BY_MONTH = ("trips", "dockless_trips")
 _APPENDED = (*_BY_MONTH, "rejected_lines", "loaded_files", "station_sightings")
 
@@ -33,7 +34,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.loads = Versions(spark, f"{self.root}/trip_loads")
+        self.loads = Versions(spark, f"{self.root}/{_LOADS}")
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows. Trips carry `start_month`; filter on it to skip other months."""
@@ -47,7 +48,8 @@ class Store:
 
     def names(self) -> list[str]:
         """The tables that can be read."""
-        return [*_APPENDED, *filter(self.holds, files.children(self.spark, self.root))]
+        others = (name for name in files.children(self.spark, self.root) if name != _LOADS)
+        return [*_APPENDED, *filter(self.holds, others)]
 
     def holds(self, name: str) -> bool:
         """Whether a table can be read."""
