@@ -24,11 +24,9 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks should share work that is heavy although its input rows are small.
-
-    Stating the number keeps adaptive execution from merging such tasks by their input size.
-    """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """A number of tasks that keeps the cluster busy, for work that input bytes do not measure."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

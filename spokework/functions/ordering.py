@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokework.frames import task_count
 from spokework.functions.joins import as_lookup
 from spokework.storage.scratch import pinned
 
+RUNS_PER_TASK = 8
 SHORTEST_RUN = 20_000
 LONGEST_RUN = 4_000_000
 
@@ -67,15 +69,13 @@ def with_next(
     sizes = rows.groupBy(key).count().agg(F.sum("count"), F.max("count")).first()
     total, largest = sizes[0] or 0, sizes[1] or 0
     if run_rows is None:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        run_rows = min(max(total // (8 * partitions), SHORTEST_RUN), LONGEST_RUN)
+        even_share = total // (RUNS_PER_TASK * task_count(rows.sparkSession))
+        run_rows = min(max(even_share, SHORTEST_RUN), LONGEST_RUN)
 
     if largest <= run_rows:
         return _lead(rows, [key], order, columns)
     runs = _overlapping_runs(rows, key, order, run_rows)
-    return _lead(runs, [key, "_run"], order, columns).filter("_own").select(
-        *rows.columns, *(f"next_{name}" for name in columns)
-    )
+    return _lead(runs, [key, "_run"], order, columns).filter("_own").drop("_run", "_own")
 
 
 def _lead(

@@ -40,13 +40,13 @@ def with_both_stations(
 
 def station_to_station_counts(trips: DataFrame, study: Study = STUDY) -> DataFrame:
     """Trips per directed station pair since the study's start, round trips included."""
-    return started_between(trips, study.since).groupBy(*PAIR).agg(F.count("*").alias("trips"))
+    return _count_trips(started_between(trips, study.since), *PAIR)
 
 
 def rush_hour_station_to_station_counts(trips: DataFrame, study: Study = STUDY) -> DataFrame:
     """`station_to_station_counts` of the weekday rush hours. Holidays stay in."""
-    rush_hour_trips = trips.filter(is_rush_hour("start_time", study.rush_hours))
-    return station_to_station_counts(rush_hour_trips, study)
+    recent = started_between(trips, study.since)
+    return _count_trips(recent.filter(is_rush_hour("start_time", study.rush_hours)), *PAIR)
 
 
 def weekday_station_to_station_hourly(trips: DataFrame, study: Study = STUDY) -> DataFrame:
@@ -109,9 +109,13 @@ def _weekday_trips(trips: DataFrame, study: Study) -> DataFrame:
     return started_between(trips, study.since).filter(is_weekday("start_time"))
 
 
+def _count_trips(trips: DataFrame, *keys: Column | str) -> DataFrame:
+    return trips.groupBy(*keys).agg(F.count("*").alias("trips"))
+
+
 def _hourly_counts(trips: DataFrame, *keys: str) -> DataFrame:
     slot = F.to_date("start_time").alias("date"), F.hour("start_time").alias("hour")
-    return trips.groupBy(*slot, *keys).agg(F.count("*").alias("trips"))
+    return _count_trips(trips, *slot, *keys)
 
 
 def _pair_totals(trips: DataFrame, study: Study) -> DataFrame:

@@ -1,11 +1,11 @@
 """Approximate versions of the heaviest summaries, in memory that does not grow with the trips."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokework.frames import task_count
 from spokework.operators.demand import started_between
 from spokework.operators.fleet import trips_in_any_window
 from spokework.operators.speed import COHORT, PERCENTILES, percentile_rows
@@ -13,11 +13,11 @@ from spokework.schemas import PAIR
 from spokework.study import STUDY, Study
 
 
-def approx_active_fleet(trips: DataFrame, study: Study = STUDY, precision: int = 15) -> DataFrame:
+def approx_active_fleet(trips: DataFrame, study: Study = STUDY, precision: int = 14) -> DataFrame:
     """Exact `trips` and estimated `bikes` and `stations` in the window ending on each `date`.
 
     Each day is summarized once by HyperLogLog sketches of 2**precision registers, and a window is
-    the union of its days. The default gives a standard error of about 0.6%.
+    the union of its days. The default gives a standard error of about 0.8%.
     """
 
     def sketch(name: str) -> Column:
@@ -26,7 +26,7 @@ def approx_active_fleet(trips: DataFrame, study: Study = STUDY, precision: int =
         return F.hll_sketch_agg(hashed, precision)
 
     days = (
-        trips_in_any_window(trips, study)
+        _in_few_tasks(trips_in_any_window(trips, study))
         .groupBy(F.to_date("start_time").alias("day"))
         .agg(
             F.count("*").alias("trips"),
@@ -51,7 +51,7 @@ def approx_speed_quantiles(
 ) -> DataFrame:
     """Quantiles of riding speed in one pass, each within n / accuracy positions of the true one."""
     fractions = [percentile / 100 for percentile in percentiles]
-    summary = metrics.agg(
+    summary = _in_few_tasks(metrics).agg(
         F.count("trip_mph").alias("count"),
         F.percentile_approx("trip_mph", fractions, accuracy).alias("quantiles"),
     )
@@ -60,37 +60,34 @@ def approx_speed_quantiles(
 
 def approx_cohort_medians(riders: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Median delay and speed per cohort in one pass, within n / accuracy positions."""
-    return riders.groupBy(*COHORT).agg(
+    return _in_few_tasks(riders).groupBy(*COHORT).agg(
         F.count("*").alias("trips"),
         F.percentile_approx("difference", 0.5, accuracy).alias("median_diff"),
         F.percentile_approx("trip_mph", 0.5, accuracy).alias("median_mph"),
     )
 
 
-def approx_popular_routes(
-    trips: DataFrame, study: Study = STUDY, one_in: int = 1000
-) -> DataFrame:
+def approx_popular_routes(trips: DataFrame, study: Study = STUDY, one_in: int = 1000) -> DataFrame:
     """The station pairs that carry at least one in `one_in` trips, without counting all pairs.
 
-    A frequent-items sketch with a fixed number of counters names the candidates. It cannot miss a
-    pair above the threshold. A second pass counts just those, so the reported counts are exact.
+    One pass feeds a frequent-items sketch with a fixed number of counters. It never counts a pair
+    too low, so none above the threshold is missed, and it counts too high by less than a fifth of
+    the threshold.
     """
-    counters = math.ceil(1.25 * one_in) + 1
-    ridden = (
-        started_between(trips, study.since)
-        .dropna(subset=PAIR)
-        .select(*PAIR, F.xxhash64(*PAIR).alias("route"))
-    )
-    candidates = ridden.freqItems(["route"], 1 / counters).select(
-        F.explode("route_freqItems").alias("route"), F.lit(True).alias("candidate")
-    )
-    # All other pairs are counted as one, so at most `counters` rows are broadcast and summed up.
-    pair_or_rest = (F.when(F.col("candidate"), F.col(name)).alias(name) for name in PAIR)
+    ridden = started_between(trips, study.since).dropna(subset=PAIR)
+    reported, counters = F.lit(2 * one_in), F.lit(20 * one_in)
+    busiest = F.call_function("approx_top_k", F.to_json(F.array(*PAIR)), reported, counters)
+    pair = F.from_json("item", "array<string>")
     return (
-        ridden.join(F.broadcast(candidates), "route", "left")
-        .groupBy(*pair_or_rest)
-        .agg(F.count("*").alias("estimated_trips"))
-        .withColumn("total_trips", F.sum("estimated_trips").over(Window.partitionBy()))
-        .dropna(subset=PAIR)
-        .filter(F.col("estimated_trips") * one_in >= F.col("total_trips"))
+        _in_few_tasks(ridden)
+        .agg(busiest.alias("busiest"), F.count("*").alias("total_trips"))
+        .select(F.inline("busiest"), "total_trips")
+        .filter(F.col("count") * one_in >= F.col("total_trips"))
+        .select(pair[0], pair[1], "count", "total_trips")
+        .toDF(*PAIR, "estimated_trips", "total_trips")
     )
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """One task merges all sketches of a group, so there must not be one for every input block."""
+    return rows.coalesce(task_count(rows.sparkSession))

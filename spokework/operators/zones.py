@@ -8,12 +8,13 @@ covers holes, islands and enclaves, and leaves borders outside. Where zones over
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokework.frames import select_once
+from spokework.frames import in_parallel, select_once
 from spokework.functions.clock import month_start, seconds_between
 from spokework.functions.joins import as_lookup
 from spokework.functions.quantiles import exact_quantiles
 from spokework.operators.cleaning import is_docked
 from spokework.operators.demand import CENTRAL_BOROUGH, with_both_stations
+from spokework.operators.stations import upsert_stations
 
 # The borough left off the main map, and the island tract that is drawn over the routes.
 REMOTE_BOROUGH = "Staten Island"
@@ -91,21 +92,22 @@ def map_stations_to_geos(
 
     A station that no zone of a layer holds keeps what it had for that layer.
     """
-    tract = F.struct(F.col("gid").alias("tract_gid"), "boroname", "ntacode", "ntaname")
-    zone = F.struct(F.col("gid").alias("taxi_zone_gid"), F.col("zone_name").alias("taxi_zone_name"))
+    layers = {
+        "in_tract": tracts.select(
+            "gid", "rings", F.col("gid").alias("tract_gid"), "boroname", "ntacode", "ntaname"
+        ),
+        "in_taxi_zone": taxi_zones.selectExpr(
+            "gid", "rings", "gid AS taxi_zone_gid", "zone_name AS taxi_zone_name"
+        ),
+    }
     places = stations.select("normalized_id", "longitude", "latitude")
-    mapped = stations
-    for flag, layer, geography in (("in_tract", tracts, tract), ("in_taxi_zone", taxi_zones, zone)):
-        holders = with_zone(places, layer).join(layer, "gid")
-        found = holders.select("normalized_id", geography.alias("_found"))
-        held = F.col("_found").isNotNull()
-        updates = {
-            name: F.when(held, F.col("_found")[name]).otherwise(F.col(name))
-            for name in found.schema["_found"].dataType.fieldNames()
-        }
-        mapped = mapped.join(found, "normalized_id", "left")
-        mapped = mapped.withColumns(updates | {flag: held}).drop("_found")
-    return mapped
+    located = in_parallel(places.sparkSession, lambda flag: with_zone(places, layers[flag]), layers)
+    for flag, layer in layers.items():
+        geography = layer.drop("gid", "rings").columns
+        holders = located[flag].join(layer, "gid").select("normalized_id", *geography)
+        merged = upsert_stations(stations, holders)
+        stations = merged.withColumn(flag, F.col("action") == "updated").drop("action")
+    return stations
 
 
 def trip_endpoints_by_tract(trips: DataFrame, tracts: DataFrame) -> DataFrame:

@@ -54,6 +54,7 @@ def initialize_base_tables(spark: SparkSession, bundle_folder: str, store_folder
         "taxi_zones": load_taxi_zones,
     }
     loaded = in_parallel(spark, lambda name: loaders[name](store, bundle_folder), loaders)
+    store.create_trip_tables()
     if not store.holds("holidays"):
         store.replace("holidays", holiday_table(spark, WEEKDAY_HOLIDAYS).coalesce(1))
 

@@ -25,10 +25,9 @@ def refresh_station_list(responses: DataFrame, bundle_folder: str) -> DataFrame:
     Rejected entries and unusable responses go to the table `feed_problems` beside it.
     """
     spark = responses.sparkSession
-    entries = station_feed.parse_feed(responses)
-    Snapshot(spark, f"{bundle_folder}/feed_problems").replace(station_feed.feed_problems(entries))
+    latest, problems = station_feed.digest_feed(station_feed.parse_feed(responses))
+    Snapshot(spark, f"{bundle_folder}/feed_problems").replace(problems)
 
-    latest = station_feed.latest_listings(station_feed.accepted_listings(entries))
     coordinates = (degrees_text(name).alias(name) for name in ("latitude", "longitude"))
     path = f"{bundle_folder}/stations.csv"
     export_csv(latest.select("id", "name", *coordinates), path, sort_by="id")

@@ -54,23 +54,11 @@ def load_new_files(
 def load_files(
     store: Store, data_folder: str, names: Sequence[str], cutover: date = CUTOVER
 ) -> None:
-    """Append the named files to the store as one load."""
+    """Append the named files to the store as one load, parsing each line once."""
     with working_folder(store.spark, shared_folder(store.spark), "load") as working:
         lines = read_lines(store.spark, data_folder, names, f"{working}/lines")
-        load_lines(store, lines, cutover)
-
-
-def load_lines(store: Store, lines: DataFrame, cutover: date = CUTOVER) -> None:
-    """Append the lines of whole files as one load. Each line is parsed once and written once."""
-    valid = F.col("reason").isNull()
-    rows = clean_trips(parse_trip_lines(lines, cutover), cutover).withColumns(
-        {
-            "target": F.when(valid, F.col("target")).otherwise("rejected_lines"),
-            "start_time": F.when(valid, F.col("start_time")),
-            "line_text": F.when(~valid, F.col("line_text")),
-        }
-    )
-    store.append_load(assign_ids(rows, after=store.last_trip_id()), count_data_lines(lines))
+        rows = assign_ids(_rows_to_store(lines, cutover), after=store.last_trip_id())
+        store.append_load(rows, count_data_lines(lines))
 
 
 def all_trips(store: Store) -> DataFrame:
@@ -85,9 +73,22 @@ def all_trips(store: Store) -> DataFrame:
 def monthly_load_audit(store: Store, last_id_before: int) -> DataFrame:
     """Per table and month: rows up to and after an earlier `last_trip_id`, and distinct ids."""
     earlier = F.col("id") <= last_id_before
-    return all_trips(store).groupBy("target", "start_month").agg(
+    months = all_trips(store).groupBy("target", "start_month")
+    return months.agg(
         F.count_if(earlier).alias("rows_before"),
         F.count_if(~earlier).alias("rows_added"),
         F.count("*").alias("rows_after"),
         F.count_distinct("id").alias("distinct_ids"),
     )
+
+
+def _rows_to_store(lines: DataFrame, cutover: date) -> DataFrame:
+    """Every data line with its `target` table. Only rejects keep their text; they have no month."""
+    valid = F.col("reason").isNull()
+    return clean_trips(parse_trip_lines(lines, cutover), cutover).withColumns(
+        {
+            "target": F.when(valid, F.col("target")).otherwise("rejected_lines"),
+            "start_time": F.when(valid, F.col("start_time")),
+            "line_text": F.when(~valid, F.col("line_text")),
+        }
+    )

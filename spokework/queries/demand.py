@@ -130,12 +130,3 @@ SELECT *, rank() OVER (ORDER BY total DESC) AS rank FROM flows
 def approx_popular_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The station pairs with at least a thousandth of all trips, found in bounded memory."""
     return sketches.approx_popular_routes(*read_tables(spark, folder, "trips"))
-
-
-APPROX_POPULAR_ROUTES_SQL = f"""
-WITH {RECENT_TRIPS_CTE}
-SELECT start_station_id, end_station_id, count(*) AS estimated_trips,
-       (sum(count(*)) OVER ())::BIGINT AS total_trips
-FROM recent WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL
-GROUP BY 1, 2 QUALIFY 1000 * estimated_trips >= total_trips
-"""

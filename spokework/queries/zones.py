@@ -6,7 +6,7 @@ from spokework.operators import zones
 from spokework.plans import station_refresh
 from spokework.queries.trip_files import TRIP_RECORDS_CTE
 from spokework.sources.tables import read_tables
-from spokework.sources.trip_files import parse_trip_lines, valid_records
+from spokework.sources.trip_files import records_with_gaps
 from spokework.storage.scratch import scratch_path
 from spokework.store import Store
 
@@ -84,7 +84,7 @@ GROUP BY ALL
 def dockless_trips_by_taxi_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Where dockless trips end, by taxi zone and month, straight from the trip files."""
     lines, taxi_zones = read_tables(spark, folder, "trip_lines", "taxi_zones")
-    return zones.dockless_trips_by_taxi_zone(valid_records(parse_trip_lines(lines)), taxi_zones)
+    return zones.dockless_trips_by_taxi_zone(records_with_gaps(lines), taxi_zones)
 
 
 DOCKLESS_TRIPS_BY_TAXI_ZONE_SQL = f"""

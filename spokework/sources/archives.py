@@ -75,10 +75,22 @@ class Archives:
         wanted = self._spread(self._inventory.filter(F.col("status") == "extracted"))
         wanted.mapInArrow(write, _ENTRIES).write.format("noop").mode("append").save()
 
-    def trip_lines(self) -> DataFrame:
-        """The numbered lines of the loadable trip files, straight from the intact archives."""
+    def trip_lines(self, small_member_bytes: int = 4 * 2**20) -> DataFrame:
+        """The numbered lines of the loadable trip files, straight from the intact archives.
+
+        Only one task can inflate a member. If a member is more than a task's share of the whole,
+        its lines are dealt out again, so that the far costlier parsing is still done by all.
+        """
         loadable = self._inventory.filter(layout_of(F.col("member_path")).isNotNull())
-        lines = self._spread(loadable).mapInArrow(partial(_read_lines, self.folder), _MEMBER_LINES)
+        tasks, size = task_count(self.spark), F.col("size_bytes")
+        total, largest = loadable.agg(F.sum(size), F.max(size)).first()
+        limit = max((total or 0) // tasks, small_member_bytes)
+
+        read = partial(_read_lines, self.folder)
+        lines = self._spread(loadable.filter(size <= limit)).mapInArrow(read, _MEMBER_LINES)
+        if (largest or 0) > limit:
+            long = self._spread(loadable.filter(size > limit)).mapInArrow(read, _MEMBER_LINES)
+            lines = lines.unionByName(long.repartition(tasks, "line_number"))
         return lines.withColumn("line_text", decode_line(F.col("line_text")))
 
     def _inspect(self) -> DataFrame:

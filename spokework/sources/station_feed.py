@@ -1,6 +1,6 @@
 """Stored responses of the operator's station feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -9,6 +9,7 @@ from spokework.functions.documents import parse_document
 from spokework.functions.ordering import first_per_key
 from spokework.functions.station_ids import restore_final_zero
 from spokework.schemas import DOUBLE, INT, LONG, TEXT, WALL_CLOCK, record
+from spokework.storage.scratch import pinned
 
 # The part of a response that is used. `siteId` is the id that trips refer to.
 _ENTRY = record(siteId=TEXT, stationName=TEXT, location=record(lat=DOUBLE, lng=DOUBLE))
@@ -62,17 +63,19 @@ def flatten_station_feed(responses: DataFrame) -> DataFrame:
     return entries.select(*LISTINGS.fieldNames(), F.col("problem").isNull().alias("accepted"))
 
 
-def accepted_listings(entries: DataFrame) -> DataFrame:
-    """The entries of `parse_feed` that can describe a station."""
-    return entries.filter(F.col("problem").isNull()).select(*LISTINGS.fieldNames())
+def digest_feed(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one pass over `parse_feed`: each station's newest listing, and every problem once."""
+    sound = F.col("problem").isNull()
+    placed = entries.withColumn("problem_at", F.when(~sound, F.struct("response_id", "position")))
+    kept = pinned(first_per_key(placed, ["id", "problem_at"], _newest_first()))
+    listings = kept.filter(sound).select(*LISTINGS.fieldNames())
+    return listings, kept.filter(~sound).select(*PROBLEMS.fieldNames())
 
 
 def latest_listings(listings: DataFrame) -> DataFrame:
     """Each station's newest listing: by fetch time, then response, then place in the response."""
-    newest_first = [F.desc("fetched_at"), F.desc("response_id"), F.desc("position")]
-    return first_per_key(listings, ["id"], newest_first)
+    return first_per_key(listings, ["id"], _newest_first())
 
 
-def feed_problems(entries: DataFrame) -> DataFrame:
-    """The rejected entries and unusable responses of `parse_feed`, each once."""
-    return entries.filter(F.col("problem").isNotNull()).select(*PROBLEMS.fieldNames()).distinct()
+def _newest_first() -> list[Column]:
+    return [F.desc("fetched_at"), F.desc("response_id"), F.desc("position")]

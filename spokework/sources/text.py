@@ -6,7 +6,6 @@ number at which each block starts. The lines themselves are neither shuffled nor
 """
 
 import posixpath
-import re
 from collections.abc import Iterator, Sequence
 from typing import BinaryIO
 
@@ -34,46 +33,20 @@ def read_lines(
 
     `staging` is a new path for the staged lines; by default one in the shared scratch folder.
     """
-    folder = files.qualified(spark, folder)
+    folder, staging = files.qualified(spark, folder), staging or scratch_path(spark, "lines")
     parts = [local_frame(spark, [], LINES)]
     if ordinary := [name for name in names if _spark_reads(name)]:
-        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder}/{n}") for n in ordinary]
-        blocks = with_blocks(spark.read.text(literal_paths, lineSep="\n"))
-        parts.append(number_lines(blocks, folder, staging or scratch_path(spark, "lines")))
+        parts.append(_read_in_blocks(spark, folder, ordinary, staging))
     if unusual := [name for name in names if not _spark_reads(name)]:
         parts.append(_read_whole_files(spark, folder, unusual))
     return union_all(parts)
 
 
-def with_blocks(text: DataFrame) -> DataFrame:
-    """Tag the rows of a text scan, batch or streaming, with the file and block they came from."""
-    return text.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("block"),
-        "value",
-    )
-
-
-def number_lines(blocks: DataFrame, folder: str, staging: str) -> DataFrame:
-    """Turn the output of `with_blocks` into numbered lines, with paths relative to `folder`."""
-    counted = blocks.withColumn("counter", F.monotonically_increasing_id())
-    staged = written(counted, staging, maxRecordsPerFile=LINES_PER_STAGED_FILE)
-    through = F.sum("lines").over(Window.partitionBy("uri").orderBy("block"))
-    shifts = (
-        staged.groupBy("uri", "block")
-        .agg(F.count("*").alias("lines"), F.max("counter").alias("last"))
-        .select(
-            "uri",
-            "block",
-            _relative_path(F.col("uri"), folder).alias("file_path"),
-            (through - F.col("last")).alias("shift"),
-        )
-    )
-    return staged.join(as_lookup(shifts), ["uri", "block"]).select(
-        "file_path",
-        (F.col("counter") + F.col("shift")).alias("line_number"),
-        decode_line(F.col("value")).alias("line_text"),
-    )
+def relative_path(uri: Column, folder: str) -> Column:
+    """The `file_path` within a qualified folder, from the encoded URI that a file scan reports."""
+    depth = len([part for part in folder.split("/") if part])
+    encoded = F.regexp_replace(uri, rf"\A(?:[^/]+/+){{{depth}}}", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_path")
 
 
 def decode_line(raw: Column) -> Column:
@@ -99,6 +72,35 @@ def _spark_reads(name: str) -> bool:
     return not posixpath.basename(name).startswith((".", "_")) and ":" not in name
 
 
+def _read_in_blocks(
+    spark: SparkSession, folder: str, names: Sequence[str], staging: str
+) -> DataFrame:
+    text = spark.read.text([files.without_glob(f"{folder}/{name}") for name in names], lineSep="\n")
+    counted = text.select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("counter"),
+        "value",
+    )
+    staged = written(counted, staging, maxRecordsPerFile=LINES_PER_STAGED_FILE)
+    through = F.sum("lines").over(Window.partitionBy("uri").orderBy("block"))
+    shifts = (
+        staged.groupBy("uri", "block")
+        .agg(F.count("*").alias("lines"), F.max("counter").alias("last"))
+        .select(
+            "uri",
+            "block",
+            relative_path(F.col("uri"), folder),
+            (through - F.col("last")).alias("shift"),
+        )
+    )
+    return staged.join(as_lookup(shifts), ["uri", "block"]).select(
+        "file_path",
+        (F.col("counter") + F.col("shift")).alias("line_number"),
+        decode_line(F.col("value")).alias("line_text"),
+    )
+
+
 def _read_whole_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,9 +111,3 @@ def _read_whole_files(spark: SparkSession, folder: str, names: Sequence[str]) ->
     listed = local_frame(spark, zip(names), record(file_path=TEXT))
     lines = listed.mapInArrow(read, RAW_LINES)
     return lines.withColumn("line_text", decode_line(F.col("line_text")))
-
-
-def _relative_path(uri: Column, folder: str) -> Column:
-    depth = len([part for part in folder.split("/") if part])
-    encoded = F.regexp_replace(uri, rf"\A(?:[^/]+/+){{{depth}}}", "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

@@ -109,13 +109,28 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select(*REJECTED_LINES.fieldNames())
 
 
+def records_with_gaps(lines: DataFrame, cutover: date = CUTOVER) -> DataFrame:
+    """The `valid_records` that might lack a station id; the other lines are not even parsed.
+
+    No layout begins or ends with a station id, so a null one shows as `,,` or as the null marker.
+    """
+    line = F.col("line_text")
+    candidates = lines.filter(line.contains(",,") | line.contains(csv.NULL_MARKER))
+    return valid_records(parse_trip_lines(candidates, cutover))
+
+
 def find_trip_files(spark: SparkSession, folder: str, known: DataFrame | None = None) -> list[str]:
-    """The loadable files of a data folder, less those whose `file_path` is in `known`."""
+    """The `loadable_paths` among all files of a data folder."""
     found = local_frame(spark, zip(files.walk(spark, folder)), record(file_path=TEXT))
+    return loadable_paths(found, known)
+
+
+def loadable_paths(found: DataFrame, known: DataFrame | None = None) -> list[str]:
+    """The `file_path` values that name trip files, less those that are also in `known`."""
     loadable = found.filter(layout_of(F.col("file_path")).isNotNull())
     if known is not None:
         loadable = loadable.join(known, "file_path", "left_anti")
-    return sorted(path for (path,) in loadable.collect())
+    return sorted(row["file_path"] for row in loadable.collect())
 
 
 def read_trip_files(spark: SparkSession, folder: str, cutover: date = CUTOVER) -> DataFrame:

@@ -5,6 +5,7 @@ client, so they open fully qualified paths through Arrow instead.
 """
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -32,6 +33,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def without_glob(path: str) -> str:
+    """A path escaped so that Spark's readers take it literally, not as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _hadoop(spark, path)

@@ -24,12 +24,13 @@ from spokework.storage.snapshots import Snapshot
 from spokework.storage.versions import Version, Versions
 
 _LOADS = "trip_loads"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _BY_MONTH = ("trips", "dockless_trips")
 _APPENDED = (*_BY_MONTH, "rejected_lines", "loaded_files", "station_sightings")
 
 
 class Store:
-    """Reads and writes the tables under one root. A new store has empty trip tables."""
+    """Reads and writes the tables under one root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -66,6 +67,16 @@ class Store:
         latest = self.loads.latest()
         return latest.facts["last_id"] if latest else 0
 
+    def create_trip_tables(self) -> None:
+        """Give a store without loads its two empty trip tables, schema and all."""
+        if self.loads.latest() is not None:
+            return
+        with self.loads.new() as load:
+            load.facts["last_id"] = 0
+            for name in _BY_MONTH:
+                folder = f"{load.path}/table={name}/start_month={_NULL_PARTITION}"
+                local_frame(self.spark, [], TABLES[name]).write.parquet(folder)
+
     def append_load(self, rows: DataFrame, loaded_files: DataFrame | None = None) -> None:
         """Append rows to the tables named in their `target` column, all or nothing.
 
@@ -89,7 +100,7 @@ class Store:
 
     def adopt_trips(self, trips: DataFrame) -> None:
         """Start the store from docked trips that were loaded elsewhere, keeping their ids."""
-        if self.loads.latest() is not None:
+        if self.last_trip_id() > 0:
             raise ValueError("Only a store without trips can adopt some, or ids could collide")
         placed = {"target": F.lit("trips"), "start_month": month_start("start_time")}
         self.append_load(trips.withColumns(placed).hint("rebalance", "start_month"))

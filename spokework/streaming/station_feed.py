@@ -32,8 +32,9 @@ class StationFeedUpsert(StreamJob):
         return feed.parse_feed(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.problems.apply(feed.feed_problems(batch))
-        contenders = feed.accepted_listings(batch).unionByName(self.listings.read_or_empty())
+        arrived, problems = feed.digest_feed(batch)
+        self.problems.apply(problems)
+        contenders = self.listings.read_or_empty().unionByName(arrived)
         listed = official_stations(self.listings.replace(feed.latest_listings(contenders)))
         merged = upsert_stations(self.store.read_or_empty("stations"), listed)
         self.store.replace("stations", with_points(merged.drop("action")))

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokework.functions.station_ids import CUTOVER
-from spokework.plans.trip_import import load_lines
-from spokework.sources.text import number_lines, with_blocks
-from spokework.sources.trip_files import layout_of
+from spokework.plans.trip_import import load_files
+from spokework.sources.text import relative_path
+from spokework.sources.trip_files import loadable_paths
 from spokework.storage import files
-from spokework.storage.scratch import shared_folder
 from spokework.store import Store
 from spokework.streaming.job import StreamJob, file_stream
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 class TripImport(StreamJob):
     """Appends each arriving trip file to a store, one load per batch.
 
-    Files that the store already records are skipped. A replayed batch therefore adds nothing, and
-    this job can take over from the batch import, or hand back to it, at any time.
+    The stream only discovers files. Those that the store already records are not even opened, so
+    a replayed batch adds nothing, and this job and the batch import can take turns on one store.
     """
 
     def __init__(self, store: Store, data_folder: str, cutover: date = CUTOVER):
@@ -30,14 +31,10 @@ class TripImport(StreamJob):
 
     def arriving_files(self, files_per_batch: int | None = None) -> DataFrame:
         """The input stream. Files must appear whole; those named `.…` or `_…` are not seen."""
-        reader = file_stream(self.spark, files_per_batch)
-        return with_blocks(reader.text(self.data_folder, lineSep="\n", pathGlobFilter="*.csv"))
+        reader = file_stream(self.spark, files_per_batch).option("pathGlobFilter", "*.csv")
+        found = reader.format("binaryFile").schema(_FILE_SCHEMA).load(self.data_folder)
+        return found.select(relative_path(F.col("_metadata.file_path"), self.data_folder))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with files.working_folder(self.spark, shared_folder(self.spark), "load") as working:
-            lines = (
-                number_lines(batch, self.data_folder, f"{working}/lines")
-                .filter(layout_of(F.col("file_path")).isNotNull())
-                .join(self.store.read("loaded_files"), "file_path", "left_anti")
-            )
-            load_lines(self.store, lines, self.cutover)
+        if names := loadable_paths(batch, known=self.store.read("loaded_files")):
+            load_files(self.store, self.data_folder, names, self.cutover)

@@ -4,8 +4,10 @@ import hashlib
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokework.plans import rebuild
+from spokework.sources.archives import Archives
 from spokework.sources.trip_files import read_trip_files
 from spokework.storage.snapshots import TableSet
 from tests.raw_files import (
@@ -78,6 +80,18 @@ def test_reading_in_place_equals_unpacking_first(spark, archives, tmp_path):
     assert rows_of(staged.read("unreadable_archives")) == list(zip(DAMAGED))
 
 
+def test_the_lines_of_an_oversized_member_are_shared_among_tasks(spark, tmp_path):
+    members = {LEGACY_PATH: csv_text(map(str, range(9000))), MODERN_PATH: csv_text([])}
+    write_archive(tmp_path, "a.zip", members)
+    lines = Archives(spark, str(tmp_path)).trip_lines(small_member_bytes=100)
+    assert rows_of(lines.drop("archive_name")) == [
+        (path, number, line)
+        for path, content in members.items()
+        for number, line in enumerate(content.splitlines(), 1)
+    ]
+    assert max(size for _, size in lines.groupBy(F.spark_partition_id()).count().collect()) < 2000
+
+
 def test_a_rebuild_gives_mapped_stations_and_can_be_repeated(spark, archives, tmp_path):
     folders = archives, write_bundle(tmp_path / "bundle"), f"{tmp_path}/data", f"{tmp_path}/store"
     for _ in range(2):

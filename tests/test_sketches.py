@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from spokework.operators import sketches
 from spokework.operators.speed import COHORT
-from spokework.queries import fleet, speed
+from spokework.queries import demand, fleet, speed
 from tests.support import duckdb_over, rows_of, trip, trips_frame
 
 
@@ -50,13 +50,27 @@ def test_estimates_describe_the_same_trips_as_the_exact_queries(spark, small_tab
 
 
 def test_popular_routes_are_found_among_far_more_pairs_than_counters(spark):
-    route = F.when(F.col("id") % 3 == 1, "hot").when(F.col("id") % 999 == 0, "just enough")
+    number = F.col("id")
+    route = (
+        F.when(number % 3 == 1, "hot")
+        .when(number % 999 == 0, 'just "enough"')
+        .when(number % 2100 == 2, "too rare")
+    )
     trips = spark.range(299_700).select(
         F.lit("2015-09-01").cast("timestamp_ntz").alias("start_time"),
-        route.otherwise(F.col("id").cast("string")).alias("start_station_id"),
-        F.lit("x").alias("end_station_id"),
+        route.otherwise(number.cast("string")).alias("start_station_id"),
+        F.lit("").alias("end_station_id"),
     )
-    assert rows_of(sketches.approx_popular_routes(trips)) == [
-        ("hot", "x", 99_900, 299_700),
-        ("just enough", "x", 300, 299_700),
-    ]
+    hot, enough = rows_of(sketches.approx_popular_routes(trips))
+    for row, name, true_count in [(hot, "hot", 99_900), (enough, 'just "enough"', 300)]:
+        start, end, estimate, total = row
+        assert (start, end, total) == (name, "", 299_700)
+        assert true_count <= estimate < true_count + total / 5000
+
+
+def test_popular_routes_are_exact_while_every_pair_has_a_counter(spark, small_tables):
+    counts = duckdb_over(small_tables).sql(demand.STATION_TO_STATION_COUNTS_SQL).fetchall()
+    pairs = [row for row in counts if None not in row]
+    total = sum(row[2] for row in pairs)
+    expected = sorted((*row, total) for row in pairs if 1000 * row[2] >= total)
+    assert rows_of(demand.approx_popular_routes(spark, small_tables)) == expected
