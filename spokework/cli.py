@@ -118,7 +118,8 @@ def _sql(spark: SparkSession, options: Options) -> DataFrame:
 def _stream_import(spark: SparkSession, options: Options) -> DataFrame:
     """Load trip files as they arrive."""
     job = TripImport(Store(spark, options.store), options.data)
-    job.start(job.arriving_files(options.files_per_batch), options.every).awaitTermination()
+    stream = job.arriving_files(options.files_per_batch)
+    job.start(stream, options.every, options.partitions).awaitTermination()
     return _sizes(job.store)
 
 
@@ -153,7 +154,7 @@ def _stream_uniqueness(spark: SparkSession, options: Options) -> DataFrame:
 
 def _follow(job: StreamJob, table: str, options: Options) -> StreamJob:
     stream = table_stream(job.spark, table, options.inbox, options.files_per_batch)
-    job.start(stream, options.every).awaitTermination()
+    job.start(stream, options.every, options.partitions).awaitTermination()
     return job
 
 
@@ -184,6 +185,7 @@ def _stream_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     parser.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     parser.add_argument("--files-per-batch", type=int)
+    parser.add_argument("--partitions", type=int, help="of the streaming state")
     return parser
 
 

@@ -62,7 +62,9 @@ class Archives:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = files.qualified(spark, folder)
-        self._inventory = pinned(self._inspect())
+        entries = pinned(self._entries())
+        self._tasks = min(task_count(spark), max(entries.count(), 1))
+        self._inventory = pinned(self._inspect(entries))
         self.members = self._inventory.drop("entry")
 
     def unreadable(self) -> DataFrame:
@@ -71,6 +73,7 @@ class Archives:
 
     def extract(self, data_folder: str) -> None:
         """Write the 'extracted' members under a folder. Doing so again leaves the same files."""
+        files.make_folder(self.spark, data_folder)
         write = partial(_extract, self.folder, files.qualified(self.spark, data_folder))
         wanted = self._spread(self._inventory.filter(F.col("status") == "extracted"))
         wanted.mapInArrow(write, _ENTRIES).write.format("noop").mode("append").save()
@@ -93,13 +96,14 @@ class Archives:
             lines = lines.unionByName(long.repartition(tasks, "line_number"))
         return lines.withColumn("line_text", decode_line(F.col("line_text")))
 
-    def _inspect(self) -> DataFrame:
+    def _entries(self) -> DataFrame:
         found = files.walk(self.spark, self.folder)
         names = [(name,) for name in found if name.lower().endswith(".zip")]
         archives = local_frame(self.spark, names, record(archive_name=TEXT))
-        entries = archives.mapInArrow(partial(_list_entries, self.folder), _ENTRIES)
-        checked = self._spread(entries).mapInArrow(partial(_verify, self.folder), _MEMBERS)
+        return archives.mapInArrow(partial(_list_entries, self.folder), _ENTRIES)
 
+    def _inspect(self, entries: DataFrame) -> DataFrame:
+        checked = self._spread(entries).mapInArrow(partial(_verify, self.folder), _MEMBERS)
         archive = Window.partitionBy("archive_name")
         judged = checked.withColumns(
             {
@@ -121,8 +125,7 @@ class Archives:
     def _spread(self, entries: DataFrame) -> DataFrame:
         """Deal members out evenly, sorted so that a task opens each archive once."""
         keys = _ENTRIES.fieldNames()
-        dealt = entries.select(*keys).repartition(task_count(self.spark), *keys)
-        return dealt.sortWithinPartitions(*keys)
+        return entries.select(*keys).repartition(self._tasks, *keys).sortWithinPartitions(*keys)
 
 
 def _list_entries(folder: str, batches: Batches) -> Batches:

@@ -28,21 +28,37 @@ class StreamJob(ABC):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch of `transform`'s output."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint: `every` so often, or just until the input has run out."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+    def start(
+        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start the job, or resume it from its checkpoint.
+
+        Args:
+            stream: The input.
+            every: The time between batches. Without it the job stops when the input has run out.
+            partitions: The job's own number of shuffle partitions. Each one commits its state on
+                every batch, so a number that suits large batch jobs is usually far too high. The
+                checkpoint fixes it on the first start.
+        """
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .start()
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-
-    def catch_up(self, stream: DataFrame) -> None:
+        # A query copies the session's settings as it starts.
+        settings, key = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = settings.get(key)
+        settings.set(key, partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            settings.set(key, usual)
+
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has arrived so far, then stop."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
