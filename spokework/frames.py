@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
@@ -46,9 +47,9 @@ def select_once(frame: DataFrame, keep: Sequence[str], columns: Mapping[str, Col
 
 
 def in_parallel(
-    spark: SparkSession, job: Callable[[str], Result], names: Iterable[str]
-) -> dict[str, Result]:
-    """Run one independent Spark job per name side by side, so that small jobs fill idle cores."""
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Like `map`, but the Spark jobs run side by side, so that small ones fill idle cores."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
-        return {name: future.result() for name, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in running]

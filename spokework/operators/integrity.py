@@ -75,20 +75,19 @@ def repeated_legs(legs: DataFrame) -> DataFrame:
     return repeated_keys(legs, "leg_id", ["id"]).unionByName(repeated_leg_numbers(legs))
 
 
-def find_offenders(tables: dict[str, DataFrame]) -> DataFrame:
-    """The offenders against all `RULES`, given the tables that it names."""
-    trips, stations = tables["trips"], tables["stations"]
-    return union_all(
-        [
-            repeated_keys(trips, "trip_id", ["id"]),
-            repeated_rides(trips),
-            unresolved_stations(trips, stations),
-            repeated_keys(stations, "station_id", ["normalized_id"]),
-            missing_values(stations, "station_name", "station_name", ["normalized_id"]),
-            repeated_keys(tables["weather_observations"], "weather_date", ["observed_on"]),
-            repeated_legs(tables["directions_legs"]),
-        ]
-    )
+def all_checks(tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """The checks that together cover all `RULES`, given the tables that it names."""
+    trips, stations, legs = tables["trips"], tables["stations"], tables["directions_legs"]
+    return [
+        repeated_rides(trips),
+        repeated_keys(trips, "trip_id", ["id"]),
+        unresolved_stations(trips, stations),
+        repeated_keys(stations, "station_id", ["normalized_id"]),
+        missing_values(stations, "station_name", "station_name", ["normalized_id"]),
+        repeated_keys(tables["weather_observations"], "weather_date", ["observed_on"]),
+        repeated_keys(legs, "leg_id", ["id"]),
+        repeated_leg_numbers(legs),
+    ]
 
 
 def violations_by_rule(tables: dict[str, DataFrame], offenders: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ covers holes, islands and enclaves, and leaves borders outside. Where zones over
 `gid` wins. Longitude and latitude are taken as planar.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,10 +103,10 @@ def map_stations_to_geos(
         ),
     }
     places = stations.select("normalized_id", "longitude", "latitude")
-    located = in_parallel(places.sparkSession, lambda flag: with_zone(places, layers[flag]), layers)
-    for flag, layer in layers.items():
+    located = in_parallel(places.sparkSession, partial(with_zone, places), layers.values())
+    for (flag, layer), zoned in zip(layers.items(), located):
         geography = layer.drop("gid", "rings").columns
-        holders = located[flag].join(layer, "gid").select("normalized_id", *geography)
+        holders = zoned.join(layer, "gid").select("normalized_id", *geography)
         merged = upsert_stations(stations, holders)
         stations = merged.withColumn(flag, F.col("action") == "updated").drop("action")
     return stations

@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame
 
+from spokework.frames import in_parallel, union_all
 from spokework.operators import integrity
 from spokework.sources.tables import Tables
+from spokework.storage.scratch import pinned
 from spokework.storage.snapshots import Snapshot
 
 
 def check_constraints(tables: Tables, output_folder: str) -> DataFrame:
     """Store every offending key with its rule and row count, and return the totals per rule."""
     checked = {name: tables.read(name) for name in integrity.RULES}
-    offenders = Snapshot(tables.spark, output_folder).replace(integrity.find_offenders(checked))
+    # As branches of one plan, the checks would have to share a single stage's worth of tasks.
+    found = in_parallel(tables.spark, pinned, integrity.all_checks(checked))
+    offenders = Snapshot(tables.spark, output_folder).replace(union_all(found))
     return integrity.violations_by_rule(checked, offenders)

@@ -1,6 +1,5 @@
 """Run the whole study and publish the table behind every chart."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -28,8 +27,6 @@ from spokework.study import STUDY, Study
 
 DAILY_EXPORT = "daily_trips_with_weather.csv"
 
-Chapter = Callable[[Tables, Edition, Study], dict[str, DataFrame]]
-
 
 def publish_analysis_report(tables: Tables, output_folder: str, study: Study = STUDY) -> DataFrame:
     """Fit both models, store all chart tables as one edition, and return each one's row count.
@@ -37,16 +34,10 @@ def publish_analysis_report(tables: Tables, output_folder: str, study: Study = S
     Each model is fitted once, so every table agrees with the stored coefficients. The daily CSV
     export and the residual histogram lie beside the tables.
     """
-    chapters: dict[str, Chapter] = {
-        "speed": _speed_chapter,
-        "weather": _weather_chapter,
-        "network": _network_chapter,
-        "fleet": _fleet_chapter,
-    }
-    spark = tables.spark
-    with TableSet(spark, output_folder).new_edition() as edition:
-        done = in_parallel(spark, lambda name: chapters[name](tables, edition, study), chapters)
-    return row_counts({name: rows for chapter in done.values() for name, rows in chapter.items()})
+    chapters = _speed_chapter, _weather_chapter, _network_chapter, _fleet_chapter
+    with TableSet(tables.spark, output_folder).new_edition() as edition:
+        done = in_parallel(tables.spark, lambda write: write(tables, edition, study), chapters)
+    return row_counts({name: rows for chapter in done for name, rows in chapter.items()})
 
 
 def export_daily_trips(daily: DataFrame, path: str) -> DataFrame:

@@ -53,7 +53,7 @@ def initialize_base_tables(spark: SparkSession, bundle_folder: str, store_folder
         "census_tracts": load_census_tracts,
         "taxi_zones": load_taxi_zones,
     }
-    loaded = in_parallel(spark, lambda name: loaders[name](store, bundle_folder), loaders)
+    loaded = in_parallel(spark, lambda load: load(store, bundle_folder), loaders.values())
     store.create_trip_tables()
     if not store.holds("holidays"):
         store.replace("holidays", holiday_table(spark, WEEKDAY_HOLIDAYS).coalesce(1))
@@ -63,7 +63,7 @@ def initialize_base_tables(spark: SparkSession, bundle_folder: str, store_folder
         "weather": store.read("rejected_weather_records"),
     }
     return (
-        row_counts(loaded)
+        row_counts(dict(zip(loaders, loaded)))
         .toDF("table_name", "rows_loaded")
         .join(row_counts(rejected).toDF("table_name", "rows_rejected"), "table_name", "left")
         .fillna(0)

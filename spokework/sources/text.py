@@ -20,8 +20,9 @@ from spokework.schemas import BYTES, LINES, LONG, TEXT, record
 from spokework.storage import files
 from spokework.storage.scratch import scratch_path, written
 
-# Lines compress so well that file sizes alone would give too few tasks for parsing them.
-LINES_PER_STAGED_FILE = 250_000
+# Staged files are dealt to tasks by size, but parsing costs by the line. Short files without a
+# dictionary of repeated lines keep the two in proportion.
+_STAGING = {"maxRecordsPerFile": 100_000, "parquet.enable.dictionary#value": False}
 
 RAW_LINES = record(file_path=TEXT, line_number=LONG, line_text=BYTES)
 
@@ -82,7 +83,7 @@ def _read_in_blocks(
         F.monotonically_increasing_id().alias("counter"),
         "value",
     )
-    staged = written(counted, staging, maxRecordsPerFile=LINES_PER_STAGED_FILE)
+    staged = written(counted, staging, **_STAGING)
     through = F.sum("lines").over(Window.partitionBy("uri").orderBy("block"))
     shifts = (
         staged.groupBy("uri", "block")

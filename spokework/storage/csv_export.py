@@ -37,7 +37,7 @@ def read_export(
 ) -> DataFrame:
     """The rows of a file written by `export_csv`."""
     return spark.read.schema(schema).csv(
-        path,
+        files.without_glob(path),
         nullValue=null_text or ONLY_BARE_EMPTY_IS_NULL,
         lineSep="\n",
         multiLine=True,

@@ -49,9 +49,11 @@ class Edition:
 
     def write(self, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Build and write some tables side by side, and return them as stored."""
-        return in_parallel(
-            self.spark, lambda name: written(builders[name](), f"{self.path}/{name}"), builders
-        )
+
+        def write_one(name: str) -> tuple[str, DataFrame]:
+            return name, written(builders[name](), f"{self.path}/{name}")
+
+        return dict(in_parallel(self.spark, write_one, builders))
 
 
 class TableSet:

@@ -44,13 +44,16 @@ class BikeTransports(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.history.includes(batch_id):
             return
-        with self.history.adding(batch, batch_id) as (new, months, same_months):
-            month_ends = self.month_ends.read_or_empty()
-            nearby = same_months.unionByName(month_ends.filter(~F.col("month").isin(months)))
+        with self.history.adding(batch, batch_id) as (new, months, earlier):
+            ends, touched = self.month_ends.read_or_empty(), F.col("month").isin(months)
+            other_ends = ends.filter(~touched)
+
             bikes = as_lookup(new.select("bike_id").distinct())
-            neighbors = nearby.join(bikes, "bike_id", "left_semi")
+            neighbors = earlier.unionByName(other_ends).join(bikes, "bike_id", "left_semi")
             self.table.apply(_changed_links(new, neighbors))
-            self.month_ends.replace(_first_and_last(new.unionByName(month_ends)))
+
+            new_ends = _first_and_last(new.unionByName(ends.filter(touched)))
+            self.month_ends.replace(new_ends.unionByName(other_ends))
 
     def read(self) -> DataFrame:
         """The findings as of the last finished batch."""

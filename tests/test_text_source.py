@@ -32,6 +32,14 @@ def test_awkward_names_and_line_ends(spark, tmp_path):
     ]
 
 
+def test_other_files_in_the_same_folders_are_not_opened(spark, tmp_path):
+    for name in ("top.csv", "a/wanted.csv", "a/other.csv"):
+        write_file(tmp_path, name, name)
+    write_file(tmp_path, "a/unreadable.gz", "deliberately not gzip")
+    lines = read_lines(spark, str(tmp_path), ["top.csv", "a/wanted.csv"])
+    assert rows_of(lines, "line_text") == [("a/wanted.csv",), ("top.csv",)]
+
+
 def test_no_files_and_empty_files_give_no_lines(spark, tmp_path):
     write_file(tmp_path, "empty.csv", "")
     assert read_lines(spark, str(tmp_path), []).count() == 0
