@@ -69,8 +69,9 @@ def minimize_squares(
 ) -> Minimum:
     """Damped Gauss-Newton search (Marquardt, 1963) for the parameters that best fit `observed`.
 
-    `model` returns the predictions and their derivatives by the parameters. The search has
-    converged when no step improves the squared error by more than a relative `tolerance`.
+    `model` returns the predictions and their derivatives by the parameters. Damping falls while
+    steps gain what their linearization promised and rises when they do not (Nielsen, 1999). The
+    search has converged when no step improves the squared error by a relative `tolerance`.
     """
     parameters, damping, converged = np.asarray(start, dtype=float), 1e-2, False
     with np.errstate(all="ignore"):
@@ -78,20 +79,21 @@ def minimize_squares(
         error = float(np.sum((observed - predicted) ** 2))
         curvature = np.zeros(len(parameters))
         for _ in range(max_steps):
-            gram = slopes.T @ slopes
+            gram, downhill = slopes.T @ slopes, slopes.T @ (observed - predicted)
             curvature = np.maximum(curvature, np.diag(gram))
-            damped = gram + np.diag(damping * np.where(curvature > 0, curvature, 1.0))
-            trial = parameters + np.linalg.solve(damped, slopes.T @ (observed - predicted))
-            trial_predicted, trial_slopes = model(trial)
-            gain = error - float(np.sum((observed - trial_predicted) ** 2))
-            if gain > 0 and np.isfinite(trial_slopes).all():
-                parameters, predicted, slopes = trial, trial_predicted, trial_slopes
-                error = float(np.sum((observed - predicted) ** 2))
-                converged = gain <= tolerance * error and damping < 1
-                damping = max(damping / 5, 1e-12)
+            brake = damping * np.where(curvature > 0, curvature, 1.0)
+            step = np.linalg.solve(gram + np.diag(brake), downhill)
+            trial, trial_slopes = model(parameters + step)
+            trial_error = float(np.sum((observed - trial) ** 2))
+            if trial_error < error and np.isfinite(trial_slopes).all():
+                gain, promised = error - trial_error, step @ (downhill + brake * step)
+                converged = bool(gain <= tolerance * error and damping < 1)
+                damping = max(damping * max(1 / 3, 1 - (2 * gain / promised - 1) ** 3), 1e-12)
+                parameters, error = parameters + step, trial_error
+                predicted, slopes = trial, trial_slopes
             else:
                 damping *= 4
-                converged = damping > 1e8
+                converged = bool(damping > 1e8)
             if converged:
                 break
     return Minimum(parameters, error, converged)

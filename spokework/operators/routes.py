@@ -11,7 +11,6 @@ from spokework.functions import polyline
 from spokework.functions.geometry import MEAN_EARTH_RADIUS_METERS, degrees_text, segment_meters
 from spokework.functions.joins import as_lookup
 from spokework.functions.ordering import first_per_key
-from spokework.operators.cleaning import assign_ids
 from spokework.operators.demand import with_both_stations
 from spokework.schemas import PAIR, SEGMENT, SIX_PLACES
 from spokework.storage.scratch import pinned
@@ -136,10 +135,10 @@ def replace_routes(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     Fetched segments get ids above all stored ones. A duration too long for the table is left null.
     """
     last_id = stored.agg(F.max("id")).first()[0] or 0
+    # The checkpoint fixes the row order, so a retried task hands out the same ids.
     fetched = pinned(fetched)
-    added = assign_ids(fetched, last_id).withColumn(
-        "duration", F.col("duration").try_cast(SIX_PLACES)
-    )
+    new_id = F.monotonically_increasing_id() + (last_id + 1)
+    added = fetched.withColumns({"id": new_id, "duration": F.col("duration").try_cast(SIX_PLACES)})
     kept = stored.join(as_lookup(fetched.select(*PAIR).distinct()), PAIR, "left_anti")
     return added.select(*stored.columns).unionByName(kept)
 

@@ -37,7 +37,8 @@ _INPUT_OF_TERM = {
 }
 
 # How far a station's coefficients are expected to lie from the system's, once scaled to its
-# volume. That of b_weather is in units of the station's mean daily departures.
+# volume. That of b_weather is in units of the station's mean daily departures, and that of width
+# applies to its logarithm, which keeps the curve from collapsing into a step.
 PRIOR_SPREAD = {
     "const": 2.0,
     "b_weekday": 2.0,
@@ -46,9 +47,10 @@ PRIOR_SPREAD = {
     "b_precip": 20.0,
     "b_snow": 3.0,
     "center": 15.0,
-    "width": 4.0,
+    "width": 0.5,
 }
 
+_WIDTH = TERMS.index("width")
 _FIT = record(
     station_id=TEXT,
     days=LONG,
@@ -123,9 +125,13 @@ def _fit_series(inputs: np.ndarray, series: np.ndarray, system: dict[str, float]
 
     def penalized(coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         predicted, slopes = curve(inputs, coefficients)
-        return np.append(predicted, pull * coefficients), np.vstack([slopes, np.diag(pull)])
+        strayed, per_unit = coefficients - prior, np.ones(len(TERMS))
+        width = coefficients[_WIDTH]
+        strayed[_WIDTH], per_unit[_WIDTH] = np.log(width / prior[_WIDTH]), 1 / width
+        return np.append(predicted, pull * strayed), np.vstack([slopes, np.diag(pull * per_unit)])
 
-    found = minimize_squares(penalized, np.append(series, pull * prior), prior, 200, 1e-9)
+    targets = np.append(series, np.zeros(len(TERMS)))
+    found = minimize_squares(penalized, targets, prior, max_steps=200, tolerance=1e-9)
     error = np.mean((series - curve(inputs, found.parameters)[0]) ** 2)
     constant = {name for name, values in zip(INPUTS, inputs.T) if np.ptp(values) == 0}
     result = {

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokework.functions.station_ids import CUTOVER
-from spokework.operators.cleaning import assign_ids, clean_trips
+from spokework.operators.cleaning import assign_trip_ids, clean_trips
 from spokework.plans.station_refresh import refresh_stations
 from spokework.schemas import TRIPS
 from spokework.sources.text import read_lines
 from spokework.sources.trip_files import count_data_lines, find_trip_files, parse_trip_lines
 from spokework.storage.files import working_folder
-from spokework.storage.scratch import shared_folder
+from spokework.storage.scratch import pinned, shared_folder
 from spokework.store import Store
 
 log = logging.getLogger(__name__)
@@ -57,8 +57,9 @@ def load_files(
     """Append the named files to the store as one load, parsing each line once."""
     with working_folder(store.spark, shared_folder(store.spark), "load") as working:
         lines = read_lines(store.spark, data_folder, names, f"{working}/lines")
-        rows = assign_ids(_rows_to_store(lines, cutover), after=store.last_trip_id())
-        store.append_load(rows, count_data_lines(lines))
+        file_sizes = pinned(count_data_lines(lines))
+        numbered = assign_trip_ids(lines, file_sizes, after=store.last_trip_id())
+        store.append_load(_rows_to_store(numbered, cutover), file_sizes)
 
 
 def all_trips(store: Store) -> DataFrame:

@@ -10,7 +10,7 @@ import json
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,10 +21,15 @@ from spokework.storage import files
 
 @dataclass(frozen=True)
 class Version:
-    """One numbered folder, with the few facts that its writer recorded about it."""
+    """One numbered folder, with the facts that its writer recorded.
 
+    A table that spans several versions names them in the facts of the newest, so that opening it
+    takes one lookup however many writes it has seen.
+    """
+
+    number: int
     path: str
-    facts: dict = field(default_factory=dict)
+    facts: dict
 
 
 class Versions:
@@ -34,16 +39,23 @@ class Versions:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def newest_first(self) -> Iterator[Version]:
-        """The committed versions. Folders of interrupted writes are passed over."""
+    def path(self, number: int) -> str:
+        """The folder of one version."""
+        return f"{self.root}/version={number:06d}"
+
+    def latest(self) -> Version | None:
+        """The newest committed version, if any. Folders of interrupted writes are passed over."""
         for number in sorted(self._numbers(), reverse=True):
-            path = self._path(number)
+            path = self.path(number)
             if files.exists(self.spark, f"{path}/_COMMITTED"):
-                yield Version(path, json.loads(files.read_text(self.spark, f"{path}/_facts.json")))
+                facts = json.loads(files.read_text(self.spark, f"{path}/_facts.json"))
+                return Version(number, path, facts)
+        return None
 
-    def latest(self) -> Version | None:
-        """The newest committed version, if there is one."""
-        return next(self.newest_first(), None)
+    def facts(self) -> dict:
+        """The facts of the newest committed version; none before the first."""
+        version = self.latest()
+        return version.facts if version else {}
 
     def current_path(self) -> str:
         """The folder of the newest committed version, which must exist."""
@@ -55,7 +67,8 @@ class Versions:
     @contextmanager
     def new(self) -> Iterator[Version]:
         """A fresh version to write into, committed when the block ends without an error."""
-        version = Version(self._path(max(self._numbers(), default=0) + 1))
+        number = max(self._numbers(), default=0) + 1
+        version = Version(number, self.path(number), {})
         yield version
         files.create_text(self.spark, f"{version.path}/_facts.json", json.dumps(version.facts))
         files.create_text(self.spark, f"{version.path}/_COMMITTED")
@@ -70,6 +83,3 @@ class Versions:
     def _numbers(self) -> list[int]:
         names = files.children(self.spark, self.root)
         return [int(match[1]) for name in names if (match := re.fullmatch(r"version=(\d+)", name))]
-
-    def _path(self, number: int) -> str:
-        return f"{self.root}/version={number:06d}"

@@ -11,6 +11,9 @@ Trips are only ever appended, one load at a time. A load's docked and dockless t
 lines and the record of its files share one commit marker, so they cannot get out of step.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -40,7 +43,7 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """A table's current rows. Trips carry `start_month`; filter on it to skip other months."""
         if name in _APPENDED:
-            return self._scan_loads(name, list(self.loads.newest_first()))
+            return self._scan_loads(name, self.loads.facts().get(name, []))
         return self._snapshot(name).read()
 
     def read_or_empty(self, name: str) -> DataFrame:
@@ -64,18 +67,15 @@ class Store:
 
     def last_trip_id(self) -> int:
         """The highest id handed out so far."""
-        latest = self.loads.latest()
-        return latest.facts["last_id"] if latest else 0
+        return self.loads.facts().get("last_id", 0)
 
     def create_trip_tables(self) -> None:
         """Give a store without loads its two empty trip tables, schema and all."""
-        if self.loads.latest() is not None:
-            return
-        with self.loads.new() as load:
-            load.facts["last_id"] = 0
-            for name in _BY_MONTH:
-                folder = f"{load.path}/table={name}/start_month={_NULL_PARTITION}"
-                local_frame(self.spark, [], TABLES[name]).write.parquet(folder)
+        if self.loads.latest() is None:
+            with self._new_load() as load:
+                for name in _BY_MONTH:
+                    folder = f"{load.path}/table={name}/start_month={_NULL_PARTITION}"
+                    local_frame(self.spark, [], TABLES[name]).write.parquet(folder)
 
     def append_load(self, rows: DataFrame, loaded_files: DataFrame | None = None) -> None:
         """Append rows to the tables named in their `target` column, all or nothing.
@@ -84,7 +84,7 @@ class Store:
         station table never has to read the trips of earlier loads.
         """
         last_id, highest = self.last_trip_id(), Observation()
-        with self.loads.new() as load:
+        with self._new_load() as load:
             (
                 rows.observe(highest, F.greatest(F.max("id"), F.lit(last_id)).alias("id"))
                 .withColumnRenamed("target", "table")
@@ -93,8 +93,9 @@ class Store:
                 .parquet(load.path)
             )
             load.facts["last_id"] = highest.get["id"]
-            sightings = station_sightings(self._scan_loads("trips", [load]))
-            sightings.write.parquet(f"{load.path}/table=station_sightings")
+            if "trips" in self._tables_in(load):
+                sightings = station_sightings(self._scan_loads("trips", [load.number]))
+                sightings.write.parquet(f"{load.path}/table=station_sightings")
             if loaded_files is not None:
                 loaded_files.write.parquet(f"{load.path}/table=loaded_files")
 
@@ -108,8 +109,20 @@ class Store:
     def _snapshot(self, name: str) -> Snapshot:
         return Snapshot(self.spark, f"{self.root}/{name}", TABLES.get(name))
 
-    def _scan_loads(self, name: str, loads: list[Version]) -> DataFrame:
+    @contextmanager
+    def _new_load(self) -> Iterator[Version]:
+        """A load whose facts will list, for each table, all the loads that added to it."""
+        with self.loads.new() as load:
+            load.facts.update(self.loads.facts())
+            yield load
+            for name in self._tables_in(load):
+                load.facts.setdefault(name, []).append(load.number)
+
+    def _tables_in(self, load: Version) -> list[str]:
+        present = files.children(self.spark, load.path)
+        return [name for name in _APPENDED if f"table={name}" in present]
+
+    def _scan_loads(self, name: str, numbers: list[int]) -> DataFrame:
         month = [StructField("start_month", DATE)] if name in _BY_MONTH else []
-        folders = (f"{load.path}/table={name}" for load in loads)
-        present = [folder for folder in folders if files.exists(self.spark, folder)]
-        return self.loads.scan(present, StructType([*TABLES[name], *month]))
+        folders = [f"{self.loads.path(number)}/table={name}" for number in numbers]
+        return self.loads.scan(folders, StructType([*TABLES[name], *month]))

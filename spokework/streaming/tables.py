@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from spokework.functions.clock import month_start
 from spokework.functions.ordering import first_per_key
 from spokework.schemas import BOOLEAN, INT, record
-from spokework.storage.versions import Version, Versions
+from spokework.storage.scratch import written
+from spokework.storage.versions import Versions
 
 
 class UpsertTable:
@@ -37,24 +38,23 @@ class UpsertTable:
     def read(self) -> DataFrame:
         """The current rows."""
         stored = StructType([*self.schema, *record(withdrawn=BOOLEAN, version=INT)])
-        changes = self.versions.scan([version.path for version in self._live()], stored)
+        changes = self.versions.scan(list(map(self.versions.path, self._live())), stored)
         newest = first_per_key(changes, self.key, [F.desc("version")])
         return newest.filter(~F.col("withdrawn").eqNullSafe(True)).select(*self.schema.fieldNames())
 
     def apply(self, changes: DataFrame) -> None:
         """Insert or replace rows with distinct keys. A true `withdrawn` column removes the key."""
+        self._write(changes, on_top_of=self._live())
+        if len(self._live()) > self.compact_after:
+            self._write(self.read(), on_top_of=[])
+
+    def _write(self, rows: DataFrame, on_top_of: list[int]) -> None:
         with self.versions.new() as version:
-            changes.write.parquet(version.path)
-        if len(list(self._live())) > self.compact_after:
-            with self.versions.new() as version:
-                self.read().write.parquet(version.path)
-                version.facts["full_copy"] = True
+            rows.write.parquet(version.path)
+            version.facts["live"] = [*on_top_of, version.number]
 
-    def _live(self) -> Iterator[Version]:
-        for version in self.versions.newest_first():
-            yield version
-            if version.facts.get("full_copy"):
-                return
+    def _live(self) -> list[int]:
+        return self.versions.facts().get("live", [])
 
 
 def month_key(time: Column | str) -> Column:
@@ -83,20 +83,18 @@ class History:
 
     def includes(self, batch_id: int) -> bool:
         """Whether a batch has been dealt with completely."""
-        latest = self.versions.latest()
-        return latest is not None and latest.facts["batch_id"] >= batch_id
+        return self.versions.facts().get("batch_id", -1) >= batch_id
 
     @contextmanager
     def adding(self, rows: DataFrame, batch_id: int) -> Iterator[Arrival]:
         """Store rows that have a `month_key`. They join the history when the block has finished."""
+        by_month = self.versions.facts().get("versions_by_month", {})
         with self.versions.new() as version:
-            rows.sortWithinPartitions("month").write.parquet(version.path)
-            stored = self.versions.scan([version.path], rows.schema)
+            stored = written(rows.sortWithinPartitions("month"), version.path)
             months = sorted(month for (month,) in stored.select("month").distinct().collect())
-            version.facts.update(batch_id=batch_id, months=months)
-            yield Arrival(stored, months, self._read(months, rows.schema))
-
-    def _read(self, months: list[str], schema: StructType) -> DataFrame:
-        batches = self.versions.newest_first()
-        concerned = [batch.path for batch in batches if set(batch.facts["months"]) & set(months)]
-        return self.versions.scan(concerned, schema).filter(F.col("month").isin(months))
+            concerned = sorted({number for month in months for number in by_month.get(month, [])})
+            earlier = self.versions.scan(list(map(self.versions.path, concerned)), rows.schema)
+            yield Arrival(stored, months, earlier.filter(F.col("month").isin(months)))
+            for month in months:
+                by_month.setdefault(month, []).append(version.number)
+            version.facts.update(batch_id=batch_id, versions_by_month=by_month)

@@ -48,6 +48,18 @@ def test_each_file_loads_once_with_ids_above_the_earlier_ones(store, data):
     assert [lines for _, lines in rows_of(store.read("loaded_files"))] == [4, 2, 0]
 
 
+def test_ids_follow_file_and_line_order_however_the_files_are_split(store, data, configure):
+    configure("spark.sql.files.maxPartitionBytes", 200)
+    trip_import.load_new_files(store, data)
+    assert rows_of(trip_import.all_trips(store).filter("id > 900"), "id", "target", "ride_id") == [
+        (901, "trips", None),
+        (902, "trips", None),
+        (904, "dockless_trips", None),
+        (905, "trips", "A1"),
+        (906, "trips", "A1"),
+    ]
+
+
 def test_a_load_that_stops_halfway_leaves_no_trace(store, data, monkeypatch):
     def stop(trips):
         raise InterruptedError
