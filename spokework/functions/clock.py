@@ -38,7 +38,7 @@ def is_weekday(time: Column | str) -> Column:
 
 def is_rush_hour(time: Column | str, rush_hours: Sequence[int]) -> Column:
     """Whether a time falls in one of the given hours on Monday to Friday."""
-    return is_weekday(time) & F.hour(time).isin(list(rush_hours))
+    return F.hour(time).isin(list(rush_hours)) & is_weekday(time)
 
 
 def seconds_between(start: Column, stop: Column) -> Column:

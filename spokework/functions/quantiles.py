@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokework.functions.joins import as_lookup, join_matching_nulls
+from spokework.storage.scratch import staged
 
 # Bins grow with the magnitude of their values, each spanning about 0.1%, so that outliers
 # cannot create many of them.
@@ -27,7 +28,7 @@ def exact_quantiles(
     Without keys there is always one row, whose quantiles are null if there are no values.
     """
     number = F.col(value)
-    values = rows.filter(number.isNotNull()).select(
+    values = staged(rows.select(*keys, value).filter(number.isNotNull())).select(
         *keys,
         number.alias("_value"),
         F.floor(F.signum(number) * F.log1p(F.abs(number)) * BINS_PER_E_FOLD).alias("_bin"),

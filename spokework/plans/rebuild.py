@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokework.frames import side_by_side
 from spokework.plans.setup import initialize_base_tables
 from spokework.plans.trip_import import import_trips
 from spokework.sources.archives import Archives
@@ -55,9 +56,12 @@ def rebuild_from_archives(
 
     The store's table `archive_members` tells what each archive held, or that it was unreadable.
     """
-    members = unpack_trip_archives(spark, archive_folder, data_folder)
+    members, _ = side_by_side(
+        spark,
+        lambda: unpack_trip_archives(spark, archive_folder, data_folder),
+        lambda: initialize_base_tables(spark, bundle_folder, store_folder),
+    )
     Store(spark, store_folder).replace("archive_members", members)
-    initialize_base_tables(spark, bundle_folder, store_folder)
     return import_trips(spark, data_folder, store_folder)
 
 

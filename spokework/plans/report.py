@@ -21,7 +21,7 @@ from spokework.operators import (
 from spokework.operators import ridership_diagnostics as diagnostics
 from spokework.sources.tables import Tables
 from spokework.storage.csv_export import export_csv, read_export
-from spokework.storage.scratch import pinned
+from spokework.storage.scratch import pinned, staged
 from spokework.storage.snapshots import Edition, TableSet, row_counts
 from spokework.study import STUDY, Study
 
@@ -63,7 +63,7 @@ def _network_chapter(tables: Tables, edition: Edition, study: Study) -> dict[str
 def _speed_chapter(tables: Tables, edition: Edition, study: Study) -> dict[str, DataFrame]:
     trips, legs, holidays = map(tables.read, ("trips", "directions_legs", "holidays"))
     commutes = speed.weekday_rush_hour_data(trips, routes.expected_durations(legs), holidays, study)
-    metrics = speed.with_speed_metrics(pinned(commutes.drop("trip_id")))
+    metrics = speed.with_speed_metrics(staged(commutes.drop("trip_id")))
     plausible = speed.plausible_speeds(metrics)
     riders = speed.known_subscribers(plausible)
     model = delay_model.fit_delay_model(riders)

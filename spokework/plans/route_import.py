@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokework.operators import integrity, routes
 from spokework.sources.directions import parse_directions, read_leg_files
-from spokework.storage.scratch import pinned
+from spokework.storage.scratch import staged
 from spokework.storage.snapshots import TableSet
 from spokework.store import Store
 
@@ -23,7 +23,7 @@ def convert_directions(responses: DataFrame, output_folder: str) -> DataFrame:
 
     The output folder gets the tables `legs`, `unusable_responses` and `malformed_polylines`.
     """
-    parsed = pinned(parse_directions(responses))
+    parsed = staged(parse_directions(responses))
     steps = routes.route_steps(parsed)
     with TableSet(responses.sparkSession, output_folder).new_edition() as edition:
         return edition.write(

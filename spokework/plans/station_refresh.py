@@ -49,9 +49,8 @@ def upsert_inferred_stations(store: Store, sightings: DataFrame) -> DataFrame:
     winners = pinned(stations.canonical_stations(variants))
     named = F.col("station_name").isNotNull()
     store.replace("nameless_stations", winners.filter(~named))
-    merged = pinned(stations.upsert_stations(current, winners.filter(named)))
-    store.replace("stations", stations.with_points(merged.drop("action")))
-    return merged.drop("point")
+    merged = stations.upsert_stations(current, winners.filter(named))
+    return store.replace("stations", stations.with_points(merged))
 
 
 def map_stations_to_geos(store: Store, tracts: DataFrame, taxi_zones: DataFrame) -> DataFrame:
@@ -60,9 +59,8 @@ def map_stations_to_geos(store: Store, tracts: DataFrame, taxi_zones: DataFrame)
     Returns:
         All stations afterwards, with `in_tract` and `in_taxi_zone`.
     """
-    mapped = pinned(zones.map_stations_to_geos(store.read("stations"), tracts, taxi_zones))
-    store.replace("stations", stations.with_points(mapped.drop("in_tract", "in_taxi_zone")))
-    return mapped
+    mapped = zones.map_stations_to_geos(store.read("stations"), tracts, taxi_zones)
+    return store.replace("stations", stations.with_points(mapped))
 
 
 def refresh_stations(store: Store) -> None:

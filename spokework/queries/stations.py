@@ -96,7 +96,8 @@ def upsert_inferred_stations(spark: SparkSession, folder: str) -> DataFrame:
     trips, known = read_tables(spark, folder, "trips", "stations")
     store = Store(spark, scratch_path(spark, "store"))
     store.replace("stations", known)
-    return station_refresh.upsert_inferred_stations(store, stations.station_sightings(trips))
+    sightings = stations.station_sightings(trips)
+    return station_refresh.upsert_inferred_stations(store, sightings).drop("point")
 
 
 UPSERT_INFERRED_STATIONS_SQL = f"""

@@ -34,6 +34,11 @@ def pinned(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def staged(frame: DataFrame) -> DataFrame:
+    """Like `pinned`, but as Parquet, which is smaller and faster to read when rows are many."""
+    return written(frame, scratch_path(frame.sparkSession, "staged"))
+
+
 def written(frame: DataFrame, path: str, **options) -> DataFrame:
     """Write a frame as Parquet to a new path and return a scan of it."""
     frame.write.options(**options).parquet(path)

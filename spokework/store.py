@@ -60,7 +60,10 @@ class Store:
         return name in _APPENDED or self._snapshot(name).exists()
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table other than the trip tables, and return it as stored."""
+        """Replace a table other than the trip tables, and return the rows as stored.
+
+        Columns beyond the table's declared schema are stored too, but `read` leaves them out.
+        """
         if name in _APPENDED:
             raise ValueError(f"{name} can only be appended to")
         return self._snapshot(name).replace(rows)
