@@ -21,6 +21,7 @@ from spokework.plans import (
 )
 from spokework.queries.catalog import all_queries
 from spokework.sources.tables import open_tables, read_table
+from spokework.sources.trip_files import classify_files, list_files
 from spokework.storage.scratch import written
 from spokework.storage.snapshots import row_counts
 from spokework.store import Store
@@ -57,6 +58,11 @@ def _unpack(spark: SparkSession, options: Options) -> DataFrame:
     return members.groupBy("status").count()
 
 
+def _manifest(spark: SparkSession, options: Options) -> DataFrame:
+    """Show which files of the data folder an import would load, and in which layout."""
+    return classify_files(list_files(spark, options.data))
+
+
 def _init(spark: SparkSession, options: Options) -> DataFrame:
     """Set up a store from the bundled stations, weather and zone layers."""
     return setup.initialize_base_tables(spark, options.bundle, options.store)
@@ -205,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("refresh-stations", _refresh_stations, "responses bundle")
     add("unpack", _unpack, "archives data")
+    add("manifest", _manifest, "data")
     add("init", _init, "bundle store")
     add("import", _import, "data store")
     add("rebuild", _rebuild, "archives bundle data store")

@@ -91,8 +91,9 @@ def _overlapping_runs(
     """Number the runs of every key as `_run`, and repeat each run's first row in the run before.
 
     Randomly chosen rows start the runs, so runs are even however the rows are spread in time.
-    The choice affects only the balance, never the result. The repeated row, whose `_own` is
-    false, is what the last row of a run sees as its next.
+    The choice affects only the balance, never the result, and a key's list of cuts has just one
+    entry per run. The repeated row, whose `_own` is false, is what the last row of a run sees as
+    its next.
     """
     place = F.struct(*(term.alias(f"term_{index}") for index, term in enumerate(order)))
     cuts = as_lookup(

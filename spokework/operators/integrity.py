@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokework.frames import union_all
+from spokework.frames import in_parallel, union_all
 from spokework.schemas import PAIR, TRIPS
 
 RULES = {
@@ -20,6 +20,10 @@ RULES = {
 }
 
 
+class IntegrityError(ValueError):
+    """Rows break a key that the next step relies on."""
+
+
 def repeated_keys(table: DataFrame, rule: str, key: Sequence[str]) -> DataFrame:
     """Keys that occur more than once, nulls being equal. Every surplus row is a violation."""
     repeated = _count_rows(table, key).filter(F.col("rows") > 1)
@@ -70,11 +74,6 @@ def repeated_leg_numbers(legs: DataFrame) -> DataFrame:
     return repeated_keys(legs, "leg_number", [*PAIR, "leg_number"])
 
 
-def repeated_legs(legs: DataFrame) -> DataFrame:
-    """Breaches of either unique key of the route segments."""
-    return repeated_keys(legs, "leg_id", ["id"]).unionByName(repeated_leg_numbers(legs))
-
-
 def all_checks(tables: dict[str, DataFrame]) -> list[DataFrame]:
     """The checks that together cover all `RULES`, given the tables that it names."""
     trips, stations, legs = tables["trips"], tables["stations"], tables["directions_legs"]
@@ -102,10 +101,6 @@ def violations_by_rule(tables: dict[str, DataFrame], offenders: DataFrame) -> Da
     return checked.join(found, "rule", "left").fillna({"violations": 0})
 
 
-class IntegrityError(ValueError):
-    """Rows break a key that the next step relies on."""
-
-
 def require_none(offenders: DataFrame) -> None:
     """Raise `IntegrityError` with an example if a check found anything."""
     example = offenders.first()
@@ -113,6 +108,16 @@ def require_none(offenders: DataFrame) -> None:
         raise IntegrityError(f"{example['rows']} rows break {example['rule']}: {example['key']}")
 
 
+def require_leg_keys(legs: DataFrame) -> None:
+    """Raise unless every segment has an id of its own and its own place in its route."""
+    checks = [
+        missing_values(legs, "leg_id", "id", ["id"]),
+        repeated_keys(legs, "leg_id", ["id"]),
+        repeated_leg_numbers(legs),
+    ]
+    in_parallel(legs.sparkSession, require_none, checks)
+
+
 def _count_rows(table: DataFrame, key: Sequence[str]) -> DataFrame:
     return table.groupBy(*key).agg(F.count("*").alias("rows"))
 

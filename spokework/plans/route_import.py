@@ -11,11 +11,9 @@ from spokework.store import Store
 
 
 def load_directions_legs(store: Store, csv_path: str) -> DataFrame:
-    """Replace the store's route segments from CSV files. A broken key fails before any write."""
+    """Replace the store's route segments from CSV files. With a broken key, nothing is stored."""
     legs = read_leg_files(store.spark, csv_path)
-    without_id = integrity.missing_values(legs, "leg_id", "id", ["id"])
-    integrity.require_none(integrity.repeated_legs(legs).unionByName(without_id))
-    return store.replace("directions_legs", legs)
+    return store.replace("directions_legs", legs, check=integrity.require_leg_keys)
 
 
 def convert_directions(responses: DataFrame, output_folder: str) -> DataFrame:

@@ -77,21 +77,26 @@ def count_data_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_path").agg(F.count_if(F.col("line_number") > 1).alias("data_lines"))
 
 
-def trip_file_manifest(lines: DataFrame, cutover: date = CUTOVER) -> DataFrame:
-    """Every file with its date, size and layout, and a `status`: load, duplicate or ignored."""
+def classify_files(found: DataFrame, cutover: date = CUTOVER) -> DataFrame:
+    """Add to each `file_path` its date, its layout and a `status`: load, duplicate or ignored."""
     path = F.col("file_path")
     dated, layout = _year_and_month(path), layout_of(path, cutover)
     status = F.when(layout.isNotNull(), "load").when(is_second_copy(path), "duplicate")
-    return count_data_lines(lines).select(
+    return found.select(
         path,
         dated.substr(1, 4).cast("int").alias("file_year"),
         dated.substr(5, 2).cast("int").alias("file_month"),
         status.otherwise("ignored").alias("status"),
         layout.alias("layout"),
-        "data_lines",
+        *found.drop("file_path").columns,
     )
 
 
+def trip_file_manifest(lines: DataFrame, cutover: date = CUTOVER) -> DataFrame:
+    """Every file that the lines come from, classified and with its number of data lines."""
+    return classify_files(count_data_lines(lines), cutover)
+
+
 def parse_trip_lines(lines: DataFrame, cutover: date = CUTOVER) -> DataFrame:
     """Every data line of the loadable files with its typed `FIELDS`, and `reason` if invalid."""
     laid_out = select_once(lines, lines.columns, {"layout": layout_of(F.col("file_path"), cutover)})
@@ -119,10 +124,14 @@ def records_with_gaps(lines: DataFrame, cutover: date = CUTOVER) -> DataFrame:
     return valid_records(parse_trip_lines(candidates, cutover))
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_path` of everything in a data folder."""
+    return local_frame(spark, zip(files.walk(spark, folder)), record(file_path=TEXT))
+
+
 def find_trip_files(spark: SparkSession, folder: str, known: DataFrame | None = None) -> list[str]:
-    """The `loadable_paths` among all files of a data folder."""
-    found = local_frame(spark, zip(files.walk(spark, folder)), record(file_path=TEXT))
-    return loadable_paths(found, known)
+    """The `loadable_paths` of a data folder."""
+    return loadable_paths(list_files(spark, folder), known)
 
 
 def loadable_paths(found: DataFrame, known: DataFrame | None = None) -> list[str]:

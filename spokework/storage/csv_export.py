@@ -29,7 +29,7 @@ def export_csv(rows: DataFrame, path: str, sort_by: str, null_text: str = "") ->
         writer = rows.repartition(1).sortWithinPartitions(sort_by).write
         writer.csv(parts, nullValue=null_text, lineSep="\n", **CSV_DIALECT)
         (part,) = (name for name in files.children(spark, parts) if name.startswith("part-"))
-        files.publish_file(spark, f"{parts}/{part}", path)
+        files.publish_file(f"{parts}/{part}", path)
 
 
 def read_export(

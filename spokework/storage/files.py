@@ -1,7 +1,7 @@
 """Small file operations on whatever file system Spark is configured for.
 
-Jobs list and mark folders through Spark's own Hadoop client. Python tasks cannot reach that
-client, so they open fully qualified paths through Arrow instead.
+Table folders are listed and marked through Spark's own Hadoop client. Raw files go through Arrow,
+by their fully qualified paths, because Python tasks cannot reach that client.
 """
 
 import posixpath
@@ -17,13 +17,9 @@ from pyspark.sql import SparkSession
 CHUNK_BYTES = 4 * 2**20
 
 
-def _hadoop_class(spark: SparkSession, name: str):
-    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
-
-
 def _hadoop(spark: SparkSession, path: str):
     """The file system that serves a path, and the path as that file system takes it."""
-    location = _hadoop_class(spark, "Path")(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -78,18 +74,6 @@ def create_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def publish_file(spark: SparkSession, finished: str, path: str) -> None:
-    """Give a finished file its public name in one step, so readers never see part of it."""
-    system, target = _hadoop(spark, path)
-    if system.isDirectory(target):
-        raise IsADirectoryError(path)
-    rename = _hadoop_class(spark, "Options$Rename")
-    options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
-    context = _hadoop_class(spark, "FileContext").getFileContext(system.getUri(), system.getConf())
-    context.rename(_hadoop(spark, finished)[1], target, options)
-
-
 def unused_path(parent: str, label: str) -> str:
     """A path under `parent` that no other run has used or will use."""
     return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -129,6 +113,12 @@ def chunks(stream: BinaryIO) -> Iterator[bytes]:
     return iter(lambda: stream.read(CHUNK_BYTES), b"")
 
 
+def publish_file(finished: str, path: str) -> None:
+    """Give a finished file its public name in one step, so readers never see part of it."""
+    system, source = arrow_location(finished)
+    system.move(source, arrow_location(path)[1])
+
+
 def write_whole(path: str, content: Iterable[bytes]) -> None:
     """Write a file from a task, under a private name first so a lost task leaves no part of it."""
     system, target = arrow_location(path)

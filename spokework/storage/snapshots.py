@@ -12,6 +12,8 @@ from spokework.storage import files
 from spokework.storage.scratch import written
 from spokework.storage.versions import Versions
 
+Check = Callable[[DataFrame], None]
+
 
 class Snapshot:
     """A table whose readers see either its old or its new content, never a mixture."""
@@ -34,10 +36,16 @@ class Snapshot:
         """The current content, or no rows of the declared schema before the first write."""
         return self.read() if self.exists() else local_frame(self.spark, [], self.schema)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store new content, which may be derived from the old, and return it as stored."""
+    def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
+        """Store new content, which may be derived from the old, and return it as stored.
+
+        `check` sees the written rows before anyone else does, and rejects them by raising.
+        """
         with self.versions.new() as version:
-            return written(rows, version.path)
+            stored = written(rows, version.path)
+            if check:
+                check(stored)
+            return stored
 
 
 class Edition:

@@ -23,7 +23,7 @@ from spokework.functions.clock import month_start
 from spokework.operators.stations import station_sightings
 from spokework.schemas import DATE, TABLES
 from spokework.storage import files
-from spokework.storage.snapshots import Snapshot
+from spokework.storage.snapshots import Check, Snapshot
 from spokework.storage.versions import Version, Versions
 
 _LOADS = "trip_loads"
@@ -59,14 +59,14 @@ class Store:
         """Whether a table can be read."""
         return name in _APPENDED or self._snapshot(name).exists()
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table other than the trip tables, and return the rows as stored.
+    def replace(self, name: str, rows: DataFrame, check: Check | None = None) -> DataFrame:
+        """`Snapshot.replace` a table other than the trip tables.
 
         Columns beyond the table's declared schema are stored too, but `read` leaves them out.
         """
         if name in _APPENDED:
             raise ValueError(f"{name} can only be appended to")
-        return self._snapshot(name).replace(rows)
+        return self._snapshot(name).replace(rows, check)
 
     def last_trip_id(self) -> int:
         """The highest id handed out so far."""

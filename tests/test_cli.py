@@ -11,8 +11,9 @@ from tests.raw_files import (
     trip_line,
     write_archive,
     write_bundle,
+    write_file,
 )
-from tests.support import frame
+from tests.support import frame, trip, trips_frame
 
 
 @pytest.fixture
@@ -50,6 +51,29 @@ def test_from_downloads_to_sql(spark, run, tmp_path):
     assert run("sql", statement, store, derived) == [["Old Town", "100.0"]]
 
 
+def test_the_steps_of_a_load_one_by_one(run, tmp_path):
+    archives, bundle, data, store, offenders = (tmp_path / name for name in "abcde")
+    write_archive(archives, "2015.zip", {LEGACY_PATH: csv_text([trip_line()] * 2)})
+    legs = write_file(tmp_path, "legs.csv", csv_text(["1,1,1,2,1,,,,,"]))
+
+    assert run("unpack", archives, data) == [["extracted", "1"]]
+    assert run("manifest", data) == [[LEGACY_PATH, "2015", "9", "load", "legacy"]]
+    assert ["stations", "1", "1", "0"] in run("init", write_bundle(bundle), store)
+    assert {("trips", "2"), ("stations", "1")} < set(map(tuple, run("stream-import", data, store)))
+    assert {("trips", "2"), ("stations", "2")} < set(map(tuple, run("import", data, store)))
+    assert len(run("load-legs", legs, store)) == 1
+    assert ["trip_content", "2", "1"] in run("check", store, offenders)
+
+
+def test_a_stream_takes_its_own_options_and_leaves_the_session_as_it_was(spark, run, tmp_path):
+    trips_frame(spark, [trip("2015-09-01", bike_id=1)]).write.parquet(f"{tmp_path}/inbox")
+    options = "--window-days", 2, "--partitions", 3
+    fleet = run("stream-active-bikes", tmp_path / "inbox", tmp_path / "job", *options)
+    assert sorted(fleet) == [["2015-09-01", "1"], ["2015-09-02", "1"]]
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_an_unknown_query_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "anywhere", "no_such_query"])

@@ -8,14 +8,14 @@ from hypothesis import strategies as st
 
 from spokework import schemas, sql
 from spokework.operators import routes
-from spokework.operators.integrity import IntegrityError, repeated_legs
+from spokework.operators.integrity import IntegrityError, require_leg_keys
 from spokework.plans import route_import
 from spokework.queries import routes as route_queries
 from spokework.sources.directions import parse_directions
 from spokework.storage.snapshots import TableSet
 from spokework.store import Store
 from tests.raw_files import csv_text, directions_json, write_file
-from tests.support import duckdb_over, executed_plan, frame, rows_of
+from tests.support import duckdb_over, executed_plan, frame, in_order, rows_of
 
 POINT = st.tuples(st.integers(-9_000_000, 9_000_000), st.integers(-18_000_000, 18_000_000))
 
@@ -127,8 +127,16 @@ def test_fetched_routes_replace_stored_ones_of_the_same_pair(spark, tmp_path):
     ]
 
 
-def test_merged_routes_keep_both_keys_unique(spark, small_tables):
-    assert repeated_legs(route_queries.merge_fetched_routes(spark, small_tables)).count() == 0
+def test_merging_keeps_all_fetched_and_all_unaffected_segments(spark, small_tables):
+    merged = route_queries.merge_fetched_routes(spark, small_tables)
+    require_leg_keys(merged)
+    database, columns = duckdb_over(small_tables), [*schemas.PAIR, "leg_number", *schemas.SEGMENT]
+    fetched = database.sql(route_queries.DIRECTIONS_TO_LEGS_SQL).select(*columns).fetchall()
+    stored = database.view("directions_legs").select(*columns).fetchall()
+    replaced = {row[:2] for row in fetched}
+    kept = [row for row in stored if row[:2] not in replaced]
+    assert len(kept) < len(stored)
+    assert rows_of(merged, *columns) == in_order(fetched + kept)
 
 
 @pytest.mark.parametrize("second", ["1,1,a,b,2,,,,,", "2,1,a,b,1,,,,,", ",1,a,b,2,,,,,"])

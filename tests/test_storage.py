@@ -47,7 +47,7 @@ def test_an_export_is_one_sorted_file_that_reads_back_exactly(spark, tmp_path):
     assert Path(path).read_text() == "key,text\n"
     export_csv(rows.repartition(3), path, "key")
     assert read_export(spark, path, schema).collect() == list(enumerate(texts))
-    assert [found.name for found in tmp_path.glob("[!.]*")] == ["list.csv"]
+    assert [found.name for found in tmp_path.iterdir()] == ["list.csv"]
 
 
 def test_an_export_never_takes_the_place_of_a_folder(spark, tmp_path):
