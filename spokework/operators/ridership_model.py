@@ -12,7 +12,9 @@ trips, so the search iterates on it in memory instead of launching a job for eve
 
 import logging
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -41,6 +43,16 @@ USUAL_VOLUME = 25_000
 TERMS = tuple(USUAL_START)
 INPUTS = ["weekday_non_holiday", "expanded", "max_temperature", "precipitation", "snow_depth"]
 
+# Every combination of these values is one start of the search.
+_VARIATIONS = {
+    "b_weather": (25_000, -10_000),
+    "b_precip": (-20, 5),
+    "center": (40, 55, 75),
+    "width": (20, 5),
+}
+_SCOUTING_STEPS = 25
+_FINALISTS = 6
+
 SUMMARY = record(
     term=TEXT,
     estimate=DOUBLE,
@@ -142,29 +154,29 @@ def rescaled(coefficients: dict[str, float], factor: float) -> np.ndarray:
 def fit_ridership_model(days: DataFrame, max_steps: int = 500) -> RidershipModel:
     """Fit the model to a series that went through `with_model_inputs`.
 
-    The customary start is scaled to the volume at hand and varied in the position and steepness
-    of the weather curve; the best result wins. A fit that does not converge is logged and flagged.
+    The error surface can have several minima. So the customary start is scaled to the volume at
+    hand and varied, every variant is followed for a few steps, and the most promising ones to the
+    end. A fit that does not converge is logged and flagged.
     """
     _, inputs, trips = training_arrays(days)
-    unknown = (math.inf,) * len(TERMS)
+    undetermined = (math.inf,) * len(TERMS)
     if not trips.any():
         log.warning("The ridership model has no trips to train on")
-        return RidershipModel((None,) * len(TERMS), unknown, len(trips), 0.0, converged=False)
+        return RidershipModel((None,) * len(TERMS), undetermined, len(trips), 0.0, converged=False)
 
-    def search(center: float, width: float) -> Minimum:
-        shape = USUAL_START | {"center": center, "width": width}
-        start = rescaled(shape, trips.mean() / USUAL_VOLUME)
-        return minimize_squares(lambda b: curve(inputs, b), trips, start, max_steps)
+    def best_first(starts: Iterable[np.ndarray], steps: int) -> list[Minimum]:
+        found = (minimize_squares(partial(curve, inputs), trips, start, steps) for start in starts)
+        return sorted(found, key=lambda minimum: minimum.squared_error)
 
-    shapes = product((USUAL_START["center"], 55, 70), (USUAL_START["width"], 10, 5))
-    best = min((search(*shape) for shape in shapes), key=lambda found: found.squared_error)
+    scouted = best_first(_starts(trips.mean()), min(_SCOUTING_STEPS, max_steps))
+    best = best_first((found.parameters for found in scouted[:_FINALISTS]), max_steps)[0]
     slopes = curve(inputs, best.parameters)[1]
     inverse, unique = invert_gram(slopes.T @ slopes)
     if not (best.converged and unique):
         log.warning("The ridership model did not converge to a unique fit on %d days", len(trips))
     return RidershipModel(
         estimates=tuple(best.parameters.tolist()),
-        variance_factors=tuple(np.diag(inverse).tolist()) if unique else unknown,
+        variance_factors=tuple(np.diag(inverse).tolist()) if unique else undetermined,
         days=len(trips),
         squared_error=best.squared_error,
         converged=best.converged and unique,
@@ -175,3 +187,8 @@ def score_ridership_model(days: DataFrame, model: RidershipModel) -> DataFrame:
     """Add `predicted_nls` and `resid` to every day, in training or not."""
     predicted = days.withColumn("predicted_nls", model.prediction())
     return predicted.withColumn("resid", F.col("trips") - F.col("predicted_nls"))
+
+
+def _starts(volume: float) -> Iterator[np.ndarray]:
+    for values in product(*_VARIATIONS.values()):
+        yield rescaled(USUAL_START | dict(zip(_VARIATIONS, values)), volume / USUAL_VOLUME)

@@ -26,7 +26,17 @@ def parse_directions(responses: DataFrame) -> DataFrame:
 
 
 def read_leg_files(spark: SparkSession, path: str) -> DataFrame:
-    """Route segments from CSV files with a header, bound by position. A bad record is an error."""
+    """Route segments from CSV files with a header, bound by position. A bad record is an error.
+
+    Spark cannot split a file whose records may span lines, so that mode is used only if some line
+    leaves a quote open.
+    """
+    quotes = F.regexp_count("value", F.lit('"'))
+    left_open = spark.read.text(path).filter(F.col("value").contains('"') & (quotes % 2 == 1))
     return spark.read.schema(DIRECTIONS_LEGS).csv(
-        path, mode="FAILFAST", nullValue=ONLY_BARE_EMPTY_IS_NULL, **CSV_DIALECT
+        path,
+        mode="FAILFAST",
+        multiLine=left_open.count() > 0,
+        nullValue=ONLY_BARE_EMPTY_IS_NULL,
+        **CSV_DIALECT,
     )

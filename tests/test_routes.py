@@ -11,7 +11,7 @@ from spokework.operators import routes
 from spokework.operators.integrity import IntegrityError, require_leg_keys
 from spokework.plans import route_import
 from spokework.queries import routes as route_queries
-from spokework.sources.directions import parse_directions
+from spokework.sources.directions import parse_directions, read_leg_files
 from spokework.storage.snapshots import TableSet
 from spokework.store import Store
 from tests.raw_files import csv_text, directions_json, write_file
@@ -127,6 +127,12 @@ def test_fetched_routes_replace_stored_ones_of_the_same_pair(spark, tmp_path):
     ]
 
 
+def test_awkward_station_ids_survive_the_segment_files(spark, tmp_path):
+    lines = ['1,," a ",\\N,1,,,,,', '2,,"two\nlines","""q"", r",1,,,,,']
+    legs = read_leg_files(spark, str(write_file(tmp_path, "legs.csv", csv_text(lines))))
+    assert rows_of(legs, *schemas.PAIR) == [(" a ", r"\N"), ("two\nlines", '"q", r')]
+
+
 def test_merging_keeps_all_fetched_and_all_unaffected_segments(spark, small_tables):
     merged = route_queries.merge_fetched_routes(spark, small_tables)
     require_leg_keys(merged)
