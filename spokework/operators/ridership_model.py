@@ -46,7 +46,7 @@ INPUTS = ["weekday_non_holiday", "expanded", "max_temperature", "precipitation",
 # Every combination of these values is one start of the search.
 _VARIATIONS = {
     "b_weather": (25_000, -10_000),
-    "b_precip": (-20, 5),
+    "b_precip": (-20, 0),
     "center": (40, 55, 75),
     "width": (20, 5),
 }

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokework.frames import in_parallel, select_once
+from spokework.frames import in_parallel
 from spokework.functions.clock import month_start, seconds_between
 from spokework.functions.joins import as_lookup
 from spokework.functions.quantiles import exact_quantiles
@@ -22,63 +22,66 @@ from spokework.operators.stations import upsert_stations
 REMOTE_BOROUGH = "Staten Island"
 ISLAND_TRACT = "1000500"
 
-CELLS_ACROSS_A_ZONE = 2
+# Zones are put on a grid that suits their size, so that a few huge ones neither cover millions of
+# cells nor force all the small ones into a single cell.
+SIZE_CLASS_RATIO = 8.0
+CELLS_ACROSS_A_ZONE = 3
 
 
 def with_zone(points: DataFrame, zones: DataFrame, gid_column: str = "gid") -> DataFrame:
     """Add the gid of the zone that holds each row's `longitude` and `latitude`, or null.
 
     Rows must be distinct, so count repeated points first; that also defuses busy locations.
-    Each point meets only the edges listed for its own grid cell, through an equi-join, and the
-    parity of the edges that an eastward ray crosses is an ordinary aggregation.
+    On each grid, a point meets only the edges listed for its own cell, through an equi-join. The
+    parity of the edges that an eastward ray crosses is then an ordinary aggregation.
     """
-    cell = _cell_size(zones)
-    x, y = F.col("_x"), F.col("_y")
-    as_doubles = {"_x": F.col("longitude").cast("double"), "_y": F.col("latitude").cast("double")}
-    x1, y1, x2, y2 = (F.col(name) for name in ("_x1", "_y1", "_x2", "_y2"))
+    edges = as_lookup(edges_by_cell(zones))
+    pitches = [pitch for (pitch,) in edges.select("_pitch").distinct().collect()] or [1.0]
 
+    x, y, x1, y1, x2, y2 = (F.col(name) for name in ("_x", "_y", "_x1", "_y1", "_x2", "_y2"))
+    as_doubles = {"_x": F.col("longitude").cast("double"), "_y": F.col("latitude").cast("double")}
+    on_each_grid = points.withColumns(as_doubles).withColumn("_grid", F.explode(F.lit(pitches)))
+    grid = F.col("_grid")
+    same_cell = (
+        (grid == F.col("_pitch"))
+        & (F.floor(x / grid) == F.col("_column"))
+        & (F.floor(y / grid) == F.col("_row"))
+    )
     westward = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
     touches = (westward == 0) & x.between(F.least(x1, x2), F.greatest(x1, x2))
     crosses = (westward > 0) & (y < y2)
-    same_cell = (F.floor(x / cell) == F.col("_column")) & (F.floor(y / cell) == F.col("_row"))
-    hits = select_once(points, points.columns, as_doubles).join(
-        as_lookup(_edges_by_cell(zones, cell)),
-        same_cell & y.between(y1, y2) & (touches | crosses),
-        "left",
-    )
     return (
-        hits.groupBy(*points.columns, "_gid")
+        on_each_grid.join(edges, same_cell & y.between(y1, y2) & (touches | crosses), "left")
+        .groupBy(*points.columns, "_gid")
         .agg(((F.count("_gid") % 2 == 1) & ~F.bool_or(touches)).alias("_holds"))
         .groupBy(*points.columns)
         .agg(F.min(F.when(F.col("_holds"), F.col("_gid"))).alias(gid_column))
     )
 
 
-def _cell_size(zones: DataFrame) -> float:
-    """A grid pitch from the zones' root-mean-square extent, so cells are linear in zones."""
+def edges_by_cell(zones: DataFrame) -> DataFrame:
+    """Each edge, pointing north, in every cell of its zone from which a ray could reach it."""
     vertices = F.flatten("rings")
     extent = F.greatest(*(F.array_max(vertices[a]) - F.array_min(vertices[a]) for a in "xy"))
-    typical = zones.agg(F.sqrt(F.avg(extent * extent))).first()[0]
-    return (typical or 1.0) / CELLS_ACROSS_A_ZONE
-
+    size_class = F.pow(SIZE_CLASS_RATIO, F.rint(F.log(SIZE_CLASS_RATIO, extent)))
+    zone = {"pitch": size_class / CELLS_ACROSS_A_ZONE, "west": F.array_min(vertices["x"])}
 
-def _edges_by_cell(zones: DataFrame, cell: float) -> DataFrame:
-    """Each edge, pointing north, in every cell of its zone from which a ray could reach it."""
     sides = F.greatest(F.size("ring") - 1, F.lit(0))
     ends = F.arrays_zip(F.slice("ring", 1, sides).alias("a"), F.slice("ring", 2, sides).alias("b"))
     rising = F.col("a.y") <= F.col("b.y")
     low = F.when(rising, F.col("a")).otherwise(F.col("b"))
     high = F.when(rising, F.col("b")).otherwise(F.col("a"))
     edges = (
-        zones.withColumn("west", F.array_min(F.flatten("rings")["x"]))
-        .select("gid", "west", F.explode("rings").alias("ring"))
-        .select("gid", "west", F.inline(ends))
-        .select("gid", "west", low["x"], low["y"], high["x"], high["y"])
-        .toDF("_gid", "west", "_x1", "_y1", "_x2", "_y2")
+        zones.withColumns(zone)
+        .select("gid", *zone, F.explode("rings").alias("ring"))
+        .select("gid", *zone, F.inline(ends))
+        .select("gid", *zone, low["x"], low["y"], high["x"], high["y"])
+        .toDF("_gid", "_pitch", "west", "_x1", "_y1", "_x2", "_y2")
     )
 
     def cells(start: Column, stop: Column) -> Column:
-        return F.explode(F.sequence(F.floor(start / cell), F.floor(stop / cell)))
+        pitch = F.col("_pitch")
+        return F.explode(F.sequence(F.floor(start / pitch), F.floor(stop / pitch)))
 
     return (
         edges.withColumn("_row", cells(F.col("_y1"), F.col("_y2")))

@@ -62,6 +62,15 @@ def test_random_overlapping_shapes_agree_with_exact_arithmetic(spark, configure,
     }
 
 
+def test_one_huge_zone_neither_crowds_the_cells_nor_multiplies_them(spark):
+    blocks = [square(x / 100, y / 100, 0.01) for x, y in product(range(30), repeat=2)]
+    blocks.append(square(-80, -80, 160))
+    shapes = ({"gid": gid, "rings": [ring]} for gid, ring in enumerate(blocks))
+    listed = zones.edges_by_cell(frame(spark, schemas.TAXI_ZONES, shapes))
+    per_cell = [row[-1] for row in listed.groupBy("_pitch", "_row", "_column").count().collect()]
+    assert max(per_cell) <= 16 and sum(per_cell) < 50 * len(blocks)
+
+
 def test_a_station_keeps_its_geography_where_a_layer_has_no_holder(spark):
     old = {"tract_gid": 7, "boroname": "Old", "ntaname": "Old", "taxi_zone_name": "Old"}
     known = stations_frame(
