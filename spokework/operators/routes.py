@@ -18,6 +18,9 @@ from spokework.storage.scratch import pinned
 # About 10 mph, the pace assumed for a route whose response gives no durations at all.
 DEFAULT_METERS_PER_SECOND = 4.5
 
+# Each coordinate, and the column with its change from the point before.
+_MOVES = {"latitude": "north", "longitude": "east"}
+
 
 def route_requests(trips: DataFrame, stations: DataFrame, mode: str = "bicycling") -> DataFrame:
     """One directions request per ridden pair of stations whose positions are known."""
@@ -57,21 +60,8 @@ def route_points(steps: DataFrame) -> DataFrame:
 
     A missing or malformed polyline has no points.
     """
-    kept = steps.drop("polyline").columns
-    codes = F.posexplode(polyline.point_codes(F.col("polyline"))).alias("index", "code")
-    moves = steps.select(*kept, codes).select(
-        *kept,
-        (F.col("index") + 1).alias("position"),
-        polyline.decode_number(F.col("code.lat")).alias("north"),
-        polyline.decode_number(F.col("code.lon")).alias("east"),
-    )
-    so_far = _along_step().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return moves.select(
-        *kept,
-        "position",
-        polyline.to_degrees(F.sum("north").over(so_far)).alias("latitude"),
-        polyline.to_degrees(F.sum("east").over(so_far)).alias("longitude"),
-    )
+    position = {axis: polyline.to_degrees(F.col(axis)) for axis in _MOVES}
+    return _decode(steps).withColumns(position).drop(*_MOVES.values())
 
 
 def route_segments(steps: DataFrame) -> DataFrame:
@@ -79,16 +69,13 @@ def route_segments(steps: DataFrame) -> DataFrame:
 
     No segment joins two steps, but `leg_number` runs on through them.
     """
-    segments = (
-        route_points(steps)
-        .withColumns(
-            {f"start_{axis}": F.lag(axis).over(_along_step()) for axis in ("latitude", "longitude")}
-        )
-        .withColumnsRenamed({"latitude": "end_latitude", "longitude": "end_longitude"})
-        .filter(F.col("position") > 1)
-    )
     along_route = Window.partitionBy(*PAIR).orderBy("step", "position")
-    return segments.withColumn("leg_number", F.row_number().over(along_route)).drop("position")
+    columns = {"leg_number": F.row_number().over(along_route)}
+    for axis, move in _MOVES.items():
+        columns[f"start_{axis}"] = polyline.to_degrees(F.col(axis) - F.col(move))
+        columns[f"end_{axis}"] = polyline.to_degrees(F.col(axis))
+    arrivals = _decode(steps).filter(F.col("position") > 1)
+    return arrivals.withColumns(columns).drop("position", *_MOVES, *_MOVES.values())
 
 
 def directions_to_legs(steps: DataFrame) -> DataFrame:
@@ -171,8 +158,19 @@ def road_usage(pair_counts: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
-def _along_step():
-    return Window.partitionBy(*PAIR, "step").orderBy("position")
+def _decode(steps: DataFrame) -> DataFrame:
+    """One row per point, with its `position`, its moves and their running sums, in whole units."""
+    kept = steps.drop("polyline").columns
+    codes = F.posexplode(polyline.point_codes(F.col("polyline"))).alias("index", "code")
+    moves = steps.select(*kept, codes).select(
+        *kept,
+        (F.col("index") + 1).alias("position"),
+        polyline.decode_number(F.col("code.lat")).alias("north"),
+        polyline.decode_number(F.col("code.lon")).alias("east"),
+    )
+    along_step = Window.partitionBy(*PAIR, "step").orderBy("position")
+    so_far = along_step.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return moves.withColumns({axis: F.sum(move).over(so_far) for axis, move in _MOVES.items()})
 
 
 def _one_way(pair_counts: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def load_new_files(
 def load_files(
     store: Store, data_folder: str, names: Sequence[str], cutover: date = CUTOVER
 ) -> None:
-    """Append the named files to the store as one load, parsing each line once."""
+    """Append files that the store does not have yet as one load, parsing each line once."""
     with working_folder(store.spark, shared_folder(store.spark), "load") as working:
         lines = read_lines(store.spark, data_folder, names, f"{working}/lines")
         file_sizes = pinned(count_data_lines(lines))

@@ -9,6 +9,7 @@
 
 Trips are only ever appended, one load at a time. A load's docked and dockless trips, its rejected
 lines and the record of its files share one commit marker, so they cannot get out of step.
+In the files themselves, every imported trip also carries its `file_path` and `line_number`.
 """
 
 from collections.abc import Iterator
