@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokework.functions.joins import as_lookup
 from spokework.operators import privacy
 from spokework.schemas import DATE, DOUBLE, LONG, record
 from spokework.streaming.job import StreamJob
-from spokework.streaming.tables import History, UpsertTable, month_key
+from spokework.streaming.tables import History, UpsertTable, period_key
 
 DAILY_UNIQUENESS = record(date=DATE, total=LONG, unique_trips=LONG, uniq_frac=DOUBLE)
 
@@ -27,18 +26,15 @@ class DailyUniqueness(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.history.includes(batch_id):
             return
-        hour = F.col("truncated_to_hour")
+        date = F.to_date("truncated_to_hour")
         groups = privacy.lookalike_groups_hourly(batch.dropna(subset="start_time"))
-        with self.history.adding(groups.select("*", month_key(hour)), batch_id) as arrival:
-            date = F.to_date(hour).alias("date")
-            touched = as_lookup(arrival.rows.select(date).distinct())
-            earlier = arrival.earlier.select("*", date).join(touched, "date", "left_semi")
+        with self.history.adding(groups.select("*", period_key(date)), batch_id) as (new, days):
             sizes = (
-                arrival.rows.unionByName(earlier.drop("date"))
-                .groupBy(hour, *privacy.TRAITS)
+                new.unionByName(self.history.read(days, new.schema))
+                .groupBy("truncated_to_hour", *privacy.TRAITS)
                 .agg(F.sum("trips").alias("trips"))
             )
-            self.table.apply(privacy.uniqueness(sizes, date))
+            self.table.apply(privacy.uniqueness(sizes, date.alias("date")))
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""

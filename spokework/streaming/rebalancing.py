@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokework.functions.clock import month_start
 from spokework.functions.joins import as_lookup
 from spokework.functions.ordering import with_next
 from spokework.operators.rebalancing import LINK_INPUTS, ride_order, was_transported
 from spokework.schemas import LONG, TEXT, TRIPS, WALL_CLOCK, record
 from spokework.storage.snapshots import Snapshot
 from spokework.streaming.job import StreamJob
-from spokework.streaming.tables import History, UpsertTable, month_key
+from spokework.streaming.tables import History, UpsertTable, period_key, periods_of
 
 TRANSPORTS = record(
     trip_id=LONG,
@@ -20,16 +21,17 @@ TRANSPORTS = record(
     dropped_at=WALL_CLOCK,
     next_start_time=WALL_CLOCK,
 )
-_RIDES = StructType([*(TRIPS[name] for name in LINK_INPUTS), *record(month=TEXT)])
+_RIDES = StructType([*(TRIPS[name] for name in LINK_INPUTS), *record(period=TEXT)])
+_BIKE_MONTH = ["bike_id", "period"]
 
 
 class BikeTransports(StreamJob):
     """Every trip after which the bike next started from a different station.
 
-    A new trip can change only two links: its own, and that of the trip before it. Both neighbors
-    are in the trip's own month, or are the bike's first or last trip of another month. A batch
-    therefore reads its own months of the history plus a small table of those month ends, and
-    writes only the links that changed, withdrawing findings that a late trip has overturned.
+    A new trip can change only two links: its own, and that of the trip before it. The job keeps
+    each bike's first and last trip of every month, which are all the neighbors that a trip in time
+    order can have. Only where a late trip falls among others is that bike's month read back from
+    the history. A batch writes the links that changed, and withdraws overturned findings.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -39,26 +41,36 @@ class BikeTransports(StreamJob):
         self.table = UpsertTable(spark, f"{folder}/result", TRANSPORTS, ["trip_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropna(subset="bike_id").select(*LINK_INPUTS, month_key("start_time"))
+        month = period_key(month_start("start_time"))
+        return stream.dropna(subset="bike_id").select(*LINK_INPUTS, month)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.history.includes(batch_id):
             return
-        with self.history.adding(batch, batch_id) as (new, months, earlier):
-            ends, touched = self.month_ends.read_or_empty(), F.col("month").isin(months)
-            other_ends = ends.filter(~touched)
-
-            bikes = as_lookup(new.select("bike_id").distinct())
-            neighbors = earlier.unionByName(other_ends).join(bikes, "bike_id", "left_semi")
-            self.table.apply(_changed_links(new, neighbors))
-
+        with self.history.adding(batch, batch_id) as (new, months):
+            ends, touched = self.month_ends.read_or_empty(), F.col("period").isin(months)
+            self.table.apply(_changed_links(new, self._neighbors(new, ends)))
             new_ends = _first_and_last(new.unionByName(ends.filter(touched)))
-            self.month_ends.replace(new_ends.unionByName(other_ends))
+            self.month_ends.replace(new_ends.unionByName(ends.filter(~touched)))
 
     def read(self) -> DataFrame:
         """The findings as of the last finished batch."""
         return self.table.read()
 
+    def _neighbors(self, new: DataFrame, ends: DataFrame) -> DataFrame:
+        """Trips of earlier batches, among them the one before and the one after each new trip.
+
+        When a batch is replayed, `ends` may already hold its trips. All its months then count as
+        late, so those trips are not taken twice.
+        """
+        earliest = new.groupBy(*_BIKE_MONTH).agg(F.min("start_time").alias("earliest"))
+        in_order = (F.col("earliest") > F.col("start_time")).eqNullSafe(True)
+        overtaken = ends.join(earliest, _BIKE_MONTH).filter(~in_order)
+        late = as_lookup(overtaken.select(*_BIKE_MONTH).distinct())
+        reread = self.history.read(periods_of(late), _RIDES).join(late, _BIKE_MONTH, "left_semi")
+        of_these_bikes = ends.join(new.select("bike_id").distinct(), "bike_id", "left_semi")
+        return reread.unionByName(of_these_bikes.join(late, _BIKE_MONTH, "left_anti"))
+
 
 def _changed_links(new: DataFrame, neighbors: DataFrame) -> DataFrame:
     rides = new.withColumn("is_new", F.lit(True)).unionByName(
@@ -80,4 +92,4 @@ def _changed_links(new: DataFrame, neighbors: DataFrame) -> DataFrame:
 def _first_and_last(rides: DataFrame) -> DataFrame:
     ride, place = F.struct(*rides.columns), F.struct(*ride_order())
     ends = F.array_distinct(F.array(F.min_by(ride, place), F.max_by(ride, place)))
-    return rides.groupBy("bike_id", "month").agg(ends.alias("ends")).select(F.inline("ends"))
+    return rides.groupBy(*_BIKE_MONTH).agg(ends.alias("ends")).select(F.inline("ends"))

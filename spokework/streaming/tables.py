@@ -2,13 +2,11 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokework.functions.clock import month_start
 from spokework.functions.ordering import first_per_key
 from spokework.schemas import BOOLEAN, INT, record
 from spokework.storage.scratch import written
@@ -57,25 +55,22 @@ class UpsertTable:
         return self.versions.facts().get("live", [])
 
 
-def month_key(time: Column | str) -> Column:
-    """The `month` column by which a `History` is looked up; 'unknown' for a null time."""
-    return F.coalesce(month_start(time).cast("string"), F.lit("unknown")).alias("month")
+def period_key(day: Column) -> Column:
+    """The `period` by which a `History` is looked up, from the date that the period starts on."""
+    return F.coalesce(day.cast("string"), F.lit("unknown")).alias("period")
 
 
-class Arrival(NamedTuple):
-    """A batch's `rows`, the `months` they fall in, and the `earlier` rows of those months."""
-
-    rows: DataFrame
-    months: list[str]
-    earlier: DataFrame
+def periods_of(rows: DataFrame) -> list[str]:
+    """The distinct periods of some rows, of which the calendar allows only so many."""
+    return sorted(period for (period,) in rows.select("period").distinct().collect())
 
 
 class History:
-    """Everything that earlier batches brought, kept on storage and looked up by month.
+    """Everything that earlier batches brought, kept on storage and looked up by period.
 
     It stands in for streaming state where a late row can touch any of the past: state would grow
-    in the executors forever. Each batch notes its months and is sorted by them, so a lookup opens
-    only the batches concerned and Parquet statistics skip their other months.
+    in the executors forever. Each batch notes its periods and is sorted by them, so a lookup opens
+    only the batches concerned and Parquet statistics skip their other periods.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -85,16 +80,27 @@ class History:
         """Whether a batch has been dealt with completely."""
         return self.versions.facts().get("batch_id", -1) >= batch_id
 
+    def read(self, periods: list[str], schema: StructType) -> DataFrame:
+        """The rows that finished batches brought for some periods."""
+        index = self._versions_by_period()
+        concerned = sorted({number for period in periods for number in index.get(period, [])})
+        rows = self.versions.scan(list(map(self.versions.path, concerned)), schema)
+        return rows.filter(F.col("period").isin([period for period in periods if period in index]))
+
     @contextmanager
-    def adding(self, rows: DataFrame, batch_id: int) -> Iterator[Arrival]:
-        """Store rows that have a `month_key`. They join the history when the block has finished."""
-        by_month = self.versions.facts().get("versions_by_month", {})
+    def adding(self, rows: DataFrame, batch_id: int) -> Iterator[tuple[DataFrame, list[str]]]:
+        """Store rows that have a `period_key`, and yield them with their periods.
+
+        They become part of the history only when the block has finished.
+        """
         with self.versions.new() as version:
-            stored = written(rows.sortWithinPartitions("month"), version.path)
-            months = sorted(month for (month,) in stored.select("month").distinct().collect())
-            concerned = sorted({number for month in months for number in by_month.get(month, [])})
-            earlier = self.versions.scan(list(map(self.versions.path, concerned)), rows.schema)
-            yield Arrival(stored, months, earlier.filter(F.col("month").isin(months)))
-            for month in months:
-                by_month.setdefault(month, []).append(version.number)
-            version.facts.update(batch_id=batch_id, versions_by_month=by_month)
+            stored = written(rows.sortWithinPartitions("period"), version.path)
+            periods = periods_of(stored)
+            yield stored, periods
+            index = self._versions_by_period()
+            for period in periods:
+                index.setdefault(period, []).append(version.number)
+            version.facts.update(batch_id=batch_id, versions_by_period=index)
+
+    def _versions_by_period(self) -> dict[str, list[int]]:
+        return self.versions.facts().get("versions_by_period", {})

@@ -129,6 +129,23 @@ def test_a_late_trip_overturns_a_finding_of_another_month_despite_a_stop(spark,
     assert job.read().count() == 0
 
 
+def test_history_is_read_back_only_for_a_trip_that_falls_among_others(spark, tmp_path):
+    job, inbox, lookups = BikeTransports(spark, f"{tmp_path}/job"), Inbox(spark, tmp_path), []
+    read = job.history.read
+
+    def recording(periods, schema):
+        lookups.append(periods)
+        return read(periods, schema)
+
+    job.history.read = recording
+    for days in [(1, 2, 4), (5, 6), (3,)]:
+        rides = [trip(f"2015-01-0{day}", f"s{day}", "end", id=day, bike_id=1) for day in days]
+        job.catch_up(inbox.deliver(rides))
+    assert lookups == [[], [], ["2015-01-01"]]
+    expected = [(day, f"s{day + 1}") for day in range(1, 6)]
+    assert rows_of(job.read(), "trip_id", "to_station_id") == expected
+
+
 def test_an_older_response_never_overwrites_a_newer_one(spark, tmp_path):
     def response(number, day, *entries):
         return {"response_id": number, "fetched_at": day, "response_json": feed_json(*entries)}
