@@ -11,8 +11,7 @@ from spokework.functions.statistics import two_sided_p_value
 from spokework.operators import delay_model, ridership_model, station_models
 from spokework.operators import ridership_diagnostics as diagnostics
 from spokework.operators.ridership_model import TERMS
-from spokework.queries import ridership
-from spokework.queries.weather import DAILY_TRIPS_WITH_WEATHER_SQL
+from spokework.queries import ridership, speed, weather
 from tests.support import duckdb_over, in_order, rows_of, station, stations_frame
 
 PLANTED = dict(zip(TERMS, (8.8, 0.7, 0.4, 26_000, -22, -1.5, 50, 12)))
@@ -83,6 +82,17 @@ def test_the_delay_model_equals_textbook_least_squares(spark, riders):
         assert row[1:] == pytest.approx((estimate, error, estimate / error, p_value, *fit))
 
 
+def test_the_stored_delay_coefficients_give_the_fitted_values_of_the_sql(spark, small_tables):
+    summary = speed.fit_delay_model(spark, small_tables).toPandas().set_index("term")
+    database, b = duckdb_over(small_tables), summary.estimate
+    commutes = database.sql(speed.WEEKDAY_RUSH_HOUR_DATA_SQL).df()
+    trips = database.sql(speed.SCORE_DELAY_MODEL_SQL).df().merge(commutes, on="trip_id")
+    male, miles = trips.gender == "male", trips.distance_in_meters / 1609.344
+    line = b.intercept + b.gender_male * male + b.age * trips.age.astype(float) + b.miles * miles
+    np.testing.assert_allclose(line, trips.predicted_linear, atol=1e-6)
+    assert set(summary.trips) == {len(trips)}
+
+
 def test_an_undetermined_delay_model_has_no_summary_but_still_fits(spark, riders):
     collinear = riders.assign(distance_in_miles=riders.age / 7)
     for table in (riders[:4], riders.assign(gender="male"), collinear):
@@ -115,7 +125,7 @@ def test_a_fit_without_snow_or_enough_steps_is_reported(spark, invented_days, ca
 def fitted(spark, small_tables):
     """The model's summary, and the days as DuckDB gives them, scored by the formula above."""
     summary = ridership.ridership_model_summary(spark, small_tables).toPandas().set_index("term")
-    days = duckdb_over(small_tables).sql(DAILY_TRIPS_WITH_WEATHER_SQL).order("date").df()
+    days = duckdb_over(small_tables).sql(weather.DAILY_TRIPS_WITH_WEATHER_SQL).order("date").df()
     return summary, days.assign(predicted=predict(days, summary.estimate))
 
 
@@ -220,3 +230,18 @@ def test_station_models_tell_stations_apart_and_predict_held_out_days(spark, inv
     for name, tolerance in [("hardy", 0.02), ("timid", 0.02), ("quiet", 0.2)]:
         true, found = (predict(invented_days[held_out], b) for b in (truth[name], fits[name]))
         assert (found - true).abs().mean() < tolerance * true.mean()
+
+
+def test_every_known_station_is_modelled_on_all_its_training_days(spark, small_tables, fitted):
+    days = fitted[1]
+    training = days.date[(days.date >= "2013-08-01") & days.predicted.notna()]
+    departures = duckdb_over(small_tables).sql(weather.STATION_DAILY_TRIPS_WITH_WEATHER_SQL).df()
+    expected = [
+        (station_id, training.between(rows.date.min(), rows.date.max()).sum(), rows.trips.sum())
+        for station_id, rows in departures[departures.date.isin(training)].groupby("station_id")
+    ]
+    fits = ridership.station_ridership_models(spark, small_tables).collect()
+    assert sorted((fit.station_id, fit.days, fit.trips) for fit in fits) == expected
+    assert {fit.status for fit in fits} == {"converged", "too_little_data"}
+    busiest = max(fits, key=lambda fit: fit.trips)
+    assert busiest.rain_effect < 0 < busiest.heat_effect
