@@ -64,7 +64,7 @@ _COMMAS = ",،、，"
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 25
-_SIBLING_SHARE = 0.2
+_SIBLING_SHARE, _SIBLING_POINTS = 0.2, 5
 _SHORT_PARAGRAPH, _LONG_PARAGRAPH = 25, 80
 
 
@@ -131,6 +131,10 @@ class _Element:
             return 0.0
         return (self.points + _ARTICLE_BONUS * self.named_as_article) * (1 - self.link_density())
 
+    def is_title(self) -> bool:
+        in_own_header = self.parent.tag == "header" and self.parent.parent is self.article
+        return self.tag in _HEADINGS and in_own_header and not self.article.dropped
+
     def is_link_list(self) -> bool:
         is_container = self.tag in _BLOCK_TAGS and self.tag not in _PARAGRAPH_TAGS
         return is_container and self.tag not in ("td", "th", "tr") and self.link_density() > 0.5
@@ -160,7 +164,7 @@ def _award_points(block: _Block) -> None:
 
 def _keep_with_siblings(best: _Element) -> None:
     """Mark the best container, or the article around it, and the siblings that continue it."""
-    enough = max(_SIBLING_SHARE * best.score(), min(10, best.score() / 2))
+    enough = max(_SIBLING_SHARE * best.score(), min(_SIBLING_POINTS, best.score() / 2))
     best = best.article or best
     while best.parent and best.parent.chars == best.chars and best.tag not in _ARTICLE_TAGS:
         best = best.parent
@@ -187,7 +191,7 @@ class _Page(HTMLParser):
         self._parts: list[str] = []
         self._link_chars = 0
         # Browsers read a marked section as a comment, while the parser rejects unknown ones.
-        self.feed(html.removeprefix("﻿").replace("<![", "<! ["))
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
         if not re.match(r"<[A-Za-z/!?]", self.rawdata):
             self.close()
         self._end_block()
@@ -200,7 +204,7 @@ class _Page(HTMLParser):
             closed, boundary = map(self._innermost, _IMPLIED_ENDS[tag])
             if closed > boundary:
                 self._close(self._open[closed].tag)
-        if tag in _BLOCK_TAGS and not self._open[-1].furniture or self._open[-1].tag == "p" == tag:
+        if tag in _BLOCK_TAGS and (not self._open[-1].furniture or self._open[-1].tag == "p"):
             self._close("p")
             self._end_block()
         if tag == "br":
@@ -250,13 +254,13 @@ class _Page(HTMLParser):
         self._parts, self._link_chars = [], 0
 
     def _drop_furniture(self) -> None:
-        """Suspects are spared if they wrap the article, as a page-wide form or layout may."""
+        """Suspects are spared if they wrap the article, and the article's own title is kept."""
         for element in reversed(self.elements[1:]):
             if not element.furniture:
                 element.parent.holds_article |= element.holds_article
         for element in self.elements[1:]:
             unwanted = element.furniture or element.suspect and not element.holds_article
-            element.dropped = unwanted or element.parent.dropped
+            element.dropped = unwanted or element.parent.dropped and not element.is_title()
 
 
 def _new_element(tag: str, attributes: dict, parent: _Element) -> _Element:
