@@ -26,8 +26,10 @@ def owner_of(offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """True at the first row, and wherever any of the columns differs from the row before."""
-    starts = np.ones(len(columns[0]), bool)
-    starts[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    starts = np.zeros(len(columns[0]), bool)
+    starts[:1] = True
+    for column in columns:
+        starts[1:] |= column[1:] != column[:-1]
     return starts
 
 

@@ -7,10 +7,22 @@ lang), `benchmark` (item_id, text) or `pages` (page_id, url, html).
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokework.llm import exact_dedup, html_extraction, language_id, packing
+from spokework.llm import (
+    chat,
+    decontamination,
+    exact_dedup,
+    html_extraction,
+    language_id,
+    licenses,
+    packing,
+    pseudo_likelihood,
+    simhash,
+    substring_dedup,
+)
 from spokework.llm.tokenization import read_vocabulary
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
+CHAT_VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 
 
@@ -66,5 +78,55 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark passages, and which item it holds most of."""
+    docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    lengths = F.col("matches.matched_chars")
+    longest = F.get("matches", F.array_position(lengths, F.array_max(lengths)).cast("int") - 1)
+    return decontamination.find_contamination(docs, benchmark).select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("long").alias("n_items"),
+        longest["item_id"].alias("item_id"),
+        longest["matched_chars"].alias("matched_chars"),
+        (longest["matched_chars"] / longest["item_chars"]).alias("item_coverage"),
+    )
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and the smallest id among its near copies."""
+    groups = simhash.near_duplicate_groups(read_corpus_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that repeat, and what is left."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return substring_dedup.remove_repeated_strings(docs).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states."""
+    return licenses.scan_licenses(read_corpus_table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How typical each document is, by a masked word model trained on all of them."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train_window_model(docs))
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format conversations as training windows and digest what can be read back from those."""
+    windows = chat.format_conversations(turns, read_vocabulary(CHAT_VOCABULARY))
+    return chat.conversation_digests(windows)
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

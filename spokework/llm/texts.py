@@ -41,11 +41,16 @@ def text_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return spread(docs).select(named(id_column).alias("doc_id"), text_of(text_column).alias("text"))
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
-    """Apply a function from texts to one value each, on slices small enough for the CPU cache."""
+def map_texts(
+    function: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    text: Column,
+    limit: int = SLICE_BYTES,
+) -> Column:
+    """Apply a function from texts to one value each, on `slices` of about `limit` bytes."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for _, part in slices(texts)])
+        return pa.concat_arrays([function(part) for _, part in slices(texts, limit)])
 
     # The mark keeps Catalyst from copying the call into filters, which would run it twice.
     return F.arrow_udf(apply, result_type).asNondeterministic()(text)
