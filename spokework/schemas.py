@@ -124,6 +124,16 @@ REJECTED_LINES = record(file_path=TEXT, line_number=LONG, reason=TEXT, line_text
 
 LOADED_FILES = record(file_path=TEXT, data_lines=LONG)
 
+DAILY_SERIES = record(
+    date=DATE,
+    trips=LONG,
+    bikes=LONG,
+    stations=LONG,
+    max_temperature=DOUBLE,
+    precipitation=DOUBLE,
+    snow_depth=DOUBLE,
+)
+
 TABLES = {
     "trips": TRIPS,
     "dockless_trips": DOCKLESS_TRIPS,
@@ -135,10 +145,12 @@ TABLES = {
     "taxi_zones": TAXI_ZONES,
     "directions_legs": DIRECTIONS_LEGS,
     "directions_responses": DIRECTIONS_RESPONSES,
+    "directions_refetches": DIRECTIONS_RESPONSES,
     "station_feed": STATION_FEED,
     "trip_lines": LINES,
     "rejected_lines": REJECTED_LINES,
     "loaded_files": LOADED_FILES,
+    "daily_series": DAILY_SERIES,
 }
 
 # A directed station pair, and the two ends of a straight road segment.

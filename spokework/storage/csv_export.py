@@ -1,6 +1,7 @@
 """Single-file CSV exports, for lists that are small by nature (one row per station or day)."""
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,9 +16,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Spark reads a quoted empty field as null unless the null marker is something else. With this
-# marker, bare empty fields are still null and quoted ones stay the empty string.
-ONLY_BARE_EMPTY_IS_NULL = "\0"
+# Spark reads a quoted empty field as null unless the null marker is something else. With a random
+# word that no file holds, bare empty fields are still null and quoted ones stay the empty string.
+ONLY_BARE_EMPTY_IS_NULL = uuid.uuid4().hex
 
 
 def export_csv(rows: DataFrame, path: str, sort_by: str, null_text: str = "") -> None:

@@ -108,6 +108,12 @@ def open_file(path: str):
     return system.open_input_file(inner)
 
 
+def size_of(path: str) -> int:
+    """The length in bytes of the file at a qualified path."""
+    system, inner = arrow_location(path)
+    return system.get_file_info(inner).size
+
+
 def chunks(stream: BinaryIO) -> Iterator[bytes]:
     """A stream's content, a few megabytes at a time."""
     return iter(lambda: stream.read(CHUNK_BYTES), b"")

@@ -1,11 +1,15 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokework.storage import files
 
+_OPEN_SPACE = "spokework.scratchSpace"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -23,9 +27,27 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch paths of a block in a new folder of their own, and remove it afterwards.
+
+    This holds for the block's own thread and for those it starts with `in_parallel`. A frame that
+    is used after the block must not read anything that was staged in it.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_OPEN_SPACE)
+    with files.working_folder(spark, shared_folder(spark), "job") as folder:
+        context.setLocalProperty(_OPEN_SPACE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_OPEN_SPACE, outer)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path in the shared folder."""
-    return files.unused_path(shared_folder(spark), label)
+    """A fresh path in the open `scratch_space`, or else in the shared folder."""
+    parent = spark.sparkContext.getLocalProperty(_OPEN_SPACE) or shared_folder(spark)
+    return files.unused_path(parent, label)
 
 
 def pinned(frame: DataFrame) -> DataFrame:

@@ -27,26 +27,43 @@ class Snapshot:
         """Whether the table has ever been written."""
         return self.versions.latest() is not None
 
-    def read(self) -> DataFrame:
-        """The current content."""
+    def read(self, number: int | None = None) -> DataFrame:
+        """The current content, or that of an earlier version."""
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(self.versions.current_path())
+        return reader.parquet(self.versions.path(number) if number else self.versions.current_path())
 
     def read_or_empty(self) -> DataFrame:
         """The current content, or no rows of the declared schema before the first write."""
         return self.read() if self.exists() else local_frame(self.spark, [], self.schema)
 
-    def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, check: Check | None = None, facts: Mapping | None = None
+    ) -> DataFrame:
         """Store new content, which may be derived from the old, and return it as stored.
 
         `check` sees the written rows before anyone else does, and rejects them by raising.
+        `facts` are committed along with the rows.
         """
         with self.versions.new() as version:
             stored = written(rows, version.path)
             if check:
                 check(stored)
+            version.facts.update(facts or {})
             return stored
 
+    def derive(
+        self, function: Callable[[DataFrame], DataFrame], facts: Mapping | None = None
+    ) -> DataFrame:
+        """Store a function of the last content that was not itself derived.
+
+        So an earlier derivation leaves no trace in a later one.
+        """
+        source = self.versions.facts().get("derived_from")
+        if not (source and files.exists(self.spark, self.versions.path(source))):
+            source = self.exists() and self.versions.latest().number
+        facts = {"derived_from": source, **(facts or {})}
+        return self.replace(function(self.read(source)), facts=facts)
+
 
 class Edition:
     """The tables of a `TableSet` while they are being written."""

@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 from spokework.frames import local_frame
 from spokework.storage import files
 
+# Version numbers as [first, last] pairs, so that a record of them grows only with the gaps.
+Runs = list[list[int]]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -38,6 +41,7 @@ class Versions:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._highest = 0
 
     def path(self, number: int) -> str:
         """The folder of one version."""
@@ -45,7 +49,7 @@ class Versions:
 
     def latest(self) -> Version | None:
         """The newest committed version, if any. Folders of interrupted writes are passed over."""
-        for number in sorted(self._numbers(), reverse=True):
+        for number in range(self._highest_number(), 0, -1):
             path = self.path(number)
             if files.exists(self.spark, f"{path}/_COMMITTED"):
                 facts = json.loads(files.read_text(self.spark, f"{path}/_facts.json"))
@@ -67,7 +71,7 @@ class Versions:
     @contextmanager
     def new(self) -> Iterator[Version]:
         """A fresh version to write into, committed when the block ends without an error."""
-        number = max(self._numbers(), default=0) + 1
+        number = self._highest_number() + 1
         version = Version(number, self.path(number), {})
         yield version
         files.create_text(self.spark, f"{version.path}/_facts.json", json.dumps(version.facts))
@@ -80,6 +84,30 @@ class Versions:
         reader = self.spark.read.schema(schema).option("basePath", self.root)
         return reader.parquet(*folders).select(*schema.fieldNames())
 
-    def _numbers(self) -> list[int]:
-        names = files.children(self.spark, self.root)
-        return [int(match[1]) for name in names if (match := re.fullmatch(r"version=(\d+)", name))]
+    def _highest_number(self) -> int:
+        """The root is listed once. After that it is enough to look for the next numbers."""
+        if not (self._highest and files.exists(self.spark, self.path(self._highest))):
+            names = files.children(self.spark, self.root)
+            found = (re.fullmatch(r"version=(\d+)", name) for name in names)
+            self._highest = max((int(match[1]) for match in found if match), default=0)
+        highest = self._highest
+        while files.exists(self.spark, self.path(highest + 1)):
+            highest += 1
+        self._highest = highest
+        return highest
+
+
+def with_number(runs: Runs, number: int, most: int | None = None) -> Runs:
+    """Add a higher number to some runs. Beyond `most` runs, the narrowest gap is closed."""
+    if runs and runs[-1][1] == number - 1:
+        return [*runs[:-1], [runs[-1][0], number]]
+    runs = [*runs, [number, number]]
+    if most and len(runs) > most:
+        at = min(range(1, len(runs)), key=lambda later: runs[later][0] - runs[later - 1][1])
+        runs[at - 1 : at + 1] = [[runs[at - 1][0], runs[at][1]]]
+    return runs
+
+
+def numbers_in(runs: Runs) -> list[int]:
+    """All version numbers in some runs."""
+    return [number for first, last in runs for number in range(first, last + 1)]

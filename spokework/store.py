@@ -12,7 +12,7 @@ lines and the record of its files share one commit marker, so they cannot get ou
 In the files themselves, every imported trip also carries its `file_path` and `line_number`.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,7 +25,7 @@ from spokework.operators.stations import station_sightings
 from spokework.schemas import DATE, TABLES
 from spokework.storage import files
 from spokework.storage.snapshots import Check, Snapshot
-from spokework.storage.versions import Version, Versions
+from spokework.storage.versions import Version, Versions, numbers_in, with_number
 
 _LOADS = "trip_loads"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -40,11 +40,12 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.loads = Versions(spark, f"{self.root}/{_LOADS}")
+        self._snapshots: dict[str, Snapshot] = {}
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows. Trips carry `start_month`; filter on it to skip other months."""
         if name in _APPENDED:
-            return self._scan_loads(name, self.loads.facts().get(name, []))
+            return self._scan_loads(name, numbers_in(self.loads.facts().get("loads", [])))
         return self._snapshot(name).read()
 
     def read_or_empty(self, name: str) -> DataFrame:
@@ -60,14 +61,26 @@ class Store:
         """Whether a table can be read."""
         return name in _APPENDED or self._snapshot(name).exists()
 
-    def replace(self, name: str, rows: DataFrame, check: Check | None = None) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, check: Check | None = None, facts: Mapping | None = None
+    ) -> DataFrame:
         """`Snapshot.replace` a table other than the trip tables.
 
         Columns beyond the table's declared schema are stored too, but `read` leaves them out.
         """
         if name in _APPENDED:
             raise ValueError(f"{name} can only be appended to")
-        return self._snapshot(name).replace(rows, check)
+        return self._snapshot(name).replace(rows, check, facts)
+
+    def derive(
+        self, name: str, function: Callable[[DataFrame], DataFrame], facts: Mapping | None = None
+    ) -> DataFrame:
+        """`Snapshot.derive` a table other than the trip tables."""
+        return self._snapshot(name).derive(function, facts)
+
+    def facts(self, name: str) -> dict:
+        """What was recorded along with the current content of a replaced table."""
+        return self._snapshot(name).versions.facts()
 
     def last_trip_id(self) -> int:
         """The highest id handed out so far."""
@@ -97,7 +110,7 @@ class Store:
                 .parquet(load.path)
             )
             load.facts["last_id"] = highest.get["id"]
-            if "trips" in self._tables_in(load):
+            if files.exists(self.spark, f"{load.path}/table=trips"):
                 sightings = station_sightings(self._scan_loads("trips", [load.number]))
                 sightings.write.parquet(f"{load.path}/table=station_sightings")
             if loaded_files is not None:
@@ -111,20 +124,18 @@ class Store:
         self.append_load(trips.withColumns(placed).hint("rebalance", "start_month"))
 
     def _snapshot(self, name: str) -> Snapshot:
-        return Snapshot(self.spark, f"{self.root}/{name}", TABLES.get(name))
+        snapshot = Snapshot(self.spark, f"{self.root}/{name}", TABLES.get(name))
+        return self._snapshots.setdefault(name, snapshot)
 
     @contextmanager
     def _new_load(self) -> Iterator[Version]:
-        """A load whose facts will list, for each table, all the loads that added to it."""
+        """A load with a folder for each table, whose facts will name all committed loads."""
         with self.loads.new() as load:
-            load.facts.update(self.loads.facts())
+            earlier = self.loads.facts()
+            load.facts.update(earlier, loads=with_number(earlier.get("loads", []), load.number))
             yield load
-            for name in self._tables_in(load):
-                load.facts.setdefault(name, []).append(load.number)
-
-    def _tables_in(self, load: Version) -> list[str]:
-        present = files.children(self.spark, load.path)
-        return [name for name in _APPENDED if f"table={name}" in present]
+            for name in _APPENDED:
+                files.make_folder(self.spark, f"{load.path}/table={name}")
 
     def _scan_loads(self, name: str, numbers: list[int]) -> DataFrame:
         month = [StructField("start_month", DATE)] if name in _BY_MONTH else []

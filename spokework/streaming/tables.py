@@ -10,7 +10,11 @@ from pyspark.sql.types import StructType
 from spokework.functions.ordering import first_per_key
 from spokework.schemas import BOOLEAN, INT, record
 from spokework.storage.scratch import written
-from spokework.storage.versions import Versions
+from spokework.storage.versions import Runs, Versions, numbers_in, with_number
+
+UNKNOWN_PERIOD = "unknown"
+
+_RUNS_PER_PERIOD = 16
 
 
 class UpsertTable:
@@ -18,6 +22,7 @@ class UpsertTable:
 
     Readers take each key's newest row. After `compact_after` batches a new full copy is written,
     which bounds what they have to merge. Applying the same changes twice has no further effect.
+    Files are sorted by key, so a filter on its first column skips most of them.
     """
 
     def __init__(
@@ -40,16 +45,20 @@ class UpsertTable:
         newest = first_per_key(changes, self.key, [F.desc("version")])
         return newest.filter(~F.col("withdrawn").eqNullSafe(True)).select(*self.schema.fieldNames())
 
-    def apply(self, changes: DataFrame) -> None:
-        """Insert or replace rows with distinct keys. A true `withdrawn` column removes the key."""
-        self._write(changes, on_top_of=self._live())
+    def apply(self, changes: DataFrame) -> DataFrame:
+        """Insert or replace rows with distinct keys, and return the changes as stored.
+
+        A true `withdrawn` column removes the key.
+        """
+        stored = self._write(changes, on_top_of=self._live())
         if len(self._live()) > self.compact_after:
             self._write(self.read(), on_top_of=[])
+        return stored
 
-    def _write(self, rows: DataFrame, on_top_of: list[int]) -> None:
+    def _write(self, rows: DataFrame, on_top_of: list[int]) -> DataFrame:
         with self.versions.new() as version:
-            rows.write.parquet(version.path)
             version.facts["live"] = [*on_top_of, version.number]
+            return written(rows.sortWithinPartitions(*self.key), version.path)
 
     def _live(self) -> list[int]:
         return self.versions.facts().get("live", [])
@@ -57,7 +66,7 @@ class UpsertTable:
 
 def period_key(day: Column) -> Column:
     """The `period` by which a `History` is looked up, from the date that the period starts on."""
-    return F.coalesce(day.cast("string"), F.lit("unknown")).alias("period")
+    return F.coalesce(day.cast("string"), F.lit(UNKNOWN_PERIOD)).alias("period")
 
 
 def periods_of(rows: DataFrame) -> list[str]:
@@ -70,7 +79,8 @@ class History:
 
     It stands in for streaming state where a late row can touch any of the past: state would grow
     in the executors forever. Each batch notes its periods and is sorted by them, so a lookup opens
-    only the batches concerned and Parquet statistics skip their other periods.
+    only the batches concerned and Parquet statistics skip their other periods. The notes are a
+    few runs of batches per period, so the calendar bounds them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -83,7 +93,8 @@ class History:
     def read(self, periods: list[str], schema: StructType) -> DataFrame:
         """The rows that finished batches brought for some periods."""
         index = self._versions_by_period()
-        concerned = sorted({number for period in periods for number in index.get(period, [])})
+        noted = {number for period in periods for number in numbers_in(index.get(period, []))}
+        concerned = [number for number in numbers_in(self._committed()) if number in noted]
         rows = self.versions.scan(list(map(self.versions.path, concerned)), schema)
         return rows.filter(F.col("period").isin([period for period in periods if period in index]))
 
@@ -99,8 +110,12 @@ class History:
             yield stored, periods
             index = self._versions_by_period()
             for period in periods:
-                index.setdefault(period, []).append(version.number)
-            version.facts.update(batch_id=batch_id, versions_by_period=index)
+                index[period] = with_number(index.get(period, []), version.number, _RUNS_PER_PERIOD)
+            committed = with_number(self._committed(), version.number)
+            version.facts.update(batch_id=batch_id, committed=committed, versions_by_period=index)
+
+    def _committed(self) -> Runs:
+        return self.versions.facts().get("committed", [])
 
-    def _versions_by_period(self) -> dict[str, list[int]]:
+    def _versions_by_period(self) -> dict[str, Runs]:
         return self.versions.facts().get("versions_by_period", {})

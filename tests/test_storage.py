@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from spokework.frames import in_parallel
 from spokework.schemas import LONG, TEXT, record
-from spokework.storage import scratch
+from spokework.storage import scratch, versions
 from spokework.storage.csv_export import export_csv, read_export
 from spokework.storage.snapshots import Snapshot, TableSet, row_counts
 from tests.support import frame, rows_of
@@ -67,3 +68,22 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_scratch_space_takes_what_its_threads_stage_and_nothing_else_with_it(spark):
+    before = scratch.staged(spark.range(1))
+    with scratch.scratch_space(spark):
+        (inside,) = in_parallel(spark, scratch.staged, [spark.range(2)])
+        folder = Path(inside.inputFiles()[0].removeprefix("file:")).parents[1]
+        assert inside.count() == 2
+    assert not folder.exists()
+    assert before.count() == scratch.staged(spark.range(1)).count() == 1
+
+
+def test_runs_of_versions_grow_only_with_gaps_and_can_be_capped():
+    exact = capped = []
+    for number in [*range(1, 100), 110, 112, 200]:
+        exact, capped = versions.with_number(exact, number), versions.with_number(capped, number, 3)
+    assert exact == [[1, 99], [110, 110], [112, 112], [200, 200]]
+    assert capped == [[1, 99], [110, 112], [200, 200]]
+    assert versions.numbers_in(capped[1:]) == [110, 111, 112, 200]
