@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokework.frames import union_all
 from spokework.functions.bins import bin_label
 from spokework.functions.ordering import trailing_total
 from spokework.operators.ridership_model import RidershipModel
@@ -55,6 +56,22 @@ def actual_vs_predicted_long(comparison: DataFrame, *ids: str) -> DataFrame:
     return comparison.unpivot(list(ids), ["actual", "predicted"], "variable", "value")
 
 
+def weather_comparisons_long(scored: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
+    """The comparisons by temperature, rainfall and snow depth in long form, one `factor` each."""
+    comparisons = {
+        "temperature": trips_by_temperature,
+        "precipitation": trips_by_precipitation,
+        "snow_depth": trips_by_snow_depth,
+    }
+    together = union_all(
+        compare(scored, min_days)
+        .toDF("bucket", "days", "actual", "avg_reading", "predicted")
+        .withColumns({"factor": F.lit(factor), "bucket": F.col("bucket").cast("string")})
+        for factor, compare in comparisons.items()
+    )
+    return actual_vs_predicted_long(together, "factor", "bucket", "days", "avg_reading")
+
+
 def trailing_actual_vs_predicted(scored: DataFrame, study: Study = STUDY) -> DataFrame:
     """Trailing totals of actual and predicted trips, in long form."""
     totals = scored.select(

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from spokework.frames import task_count
@@ -17,7 +18,6 @@ from spokework.operators.ridership_model import (
     rescaled,
     training_arrays,
 )
-from spokework.operators.weather import with_station
 from spokework.schemas import DOUBLE, LONG, TEXT, record
 
 # Each effect compares two workdays, given as (max_temperature, precipitation, snow_depth). It can
@@ -65,8 +65,8 @@ def station_ridership_models(
     system_days: DataFrame,
     system_model: RidershipModel,
     stations: DataFrame,
-    min_days: int = 60,
-    min_trips: int = 30,
+    thin_below_days: int = 60,
+    thin_below_trips: int = 30,
 ) -> DataFrame:
     """One fitted model per known station, with its response to heat, rain and snow.
 
@@ -75,8 +75,10 @@ def station_ridership_models(
     would hide the very effect being measured. A weak penalty on straying from the system-wide
     coefficients keeps quiet stations from fitting noise and hardly moves busy ones.
 
-    `status` is 'converged', 'not_converged' or 'too_little_data'. The `EFFECTS` are relative
-    changes in departures, so they compare across stations of any size: -0.3 means 30% fewer.
+    Every station with a departure on a training day is fitted, and its `status` is 'converged' or
+    'not_converged'; the others have 'no_departures' and no estimates. `thin_evidence` marks the
+    stations whose model mostly repeats the system's. The `EFFECTS` are relative changes in
+    departures, so they compare across stations of any size: -0.3 means 30% fewer.
 
     Args:
         departures: One row per `station_id` and `date` with its `trips`. The calendar therefore
@@ -84,8 +86,8 @@ def station_ridership_models(
         system_days: The system's daily series, after `with_model_inputs`.
         system_model: The model fitted to that series.
         stations: The station table.
-        min_days: The shortest series that is fitted.
-        min_trips: The fewest departures that are fitted.
+        thin_below_days: A shorter series is thin evidence.
+        thin_below_trips: So are fewer departures.
     """
     dates, inputs, _ = training_arrays(system_days)
     system = dict(zip(TERMS, system_model.estimates))
@@ -96,10 +98,7 @@ def station_ridership_models(
         series = np.bincount(at - at.min(), weights=rows["trips"].to_numpy())
         days, trips = len(series), int(series.sum())
         result = {"station_id": rows["station_id"][0].as_py(), "days": days, "trips": trips}
-        if days < min_days or trips < min_trips:
-            result["status"] = "too_little_data"
-        else:
-            result |= _fit_series(inputs[at.min() : at.max() + 1], series, system)
+        result |= _fit_series(inputs[at.min() : at.max() + 1], series, system)
         return pa.Table.from_pylist([result], arrow_schema)
 
     fits = (
@@ -108,16 +107,19 @@ def station_ridership_models(
         .groupBy("station_id")
         .applyInArrow(fit_station, _FIT)
     )
-    attributes = ["station_name", "boroname", "ntaname"]
-    return with_station(fits, stations, *attributes).select(
-        "station_id", *attributes, *_FIT.fieldNames()[1:]
+    known = stations.selectExpr("normalized_id AS station_id", "station_name", "boroname", "ntaname")
+    thin = (F.col("days") < thin_below_days) | (F.col("trips") < thin_below_trips)
+    return (
+        known.join(fits, "station_id", "left")
+        .fillna({"days": 0, "trips": 0, "status": "no_departures"})
+        .withColumn("thin_evidence", thin)
     )
 
 
 def _fit_series(inputs: np.ndarray, series: np.ndarray, system: dict[str, float]) -> dict:
     """Penalized least squares for one station. The penalty is one more residual per term."""
     expected = curve(inputs, rescaled(system, 1))[0]
-    share = series.sum() / expected.sum()
+    share = series.sum() / max(expected.sum(), 1)
     prior = rescaled(system, share)
     spread = PRIOR_SPREAD | {"b_weather": PRIOR_SPREAD["b_weather"] * series.mean()}
     counting_noise = math.sqrt(series.mean())

@@ -7,75 +7,85 @@ from spokework.operators import ridership_diagnostics as diagnostics
 from spokework.sources.tables import read_tables
 from spokework.storage.scratch import pinned, scratch_path
 from spokework.storage.snapshots import Snapshot
+from spokework.study import STUDY, Study
 
 
-def fit_ridership_model(spark: SparkSession, folder: str) -> DataFrame:
+def fit_ridership_model(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Fit the model and store its coefficients."""
     coefficients = Snapshot(spark, scratch_path(spark, "ridership_model"))
-    stored = coefficients.replace(_model(spark, folder).summary(spark))
+    stored = coefficients.replace(_model(spark, folder, study).summary(spark))
     return stored.select("term", "estimate", "days", "rmse")
 
 
-def ridership_model_summary(spark: SparkSession, folder: str) -> DataFrame:
+def ridership_model_summary(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Standard errors and significance tests of the coefficients."""
-    return _model(spark, folder).coefficient_tests(spark)
+    return _model(spark, folder, study).coefficient_tests(spark)
 
 
-def score_ridership_model(spark: SparkSession, folder: str) -> DataFrame:
+def score_ridership_model(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Every day's predicted ridership and residual."""
-    return diagnostics.daily_predictions(_scored(spark, folder))
+    return diagnostics.daily_predictions(_scored(spark, folder, study))
 
 
-def ridership_residual_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def ridership_residual_histogram(
+    spark: SparkSession, folder: str, study: Study = STUDY
+) -> DataFrame:
     """Days by the size of the model's residual."""
-    return diagnostics.residual_histogram(_scored(spark, folder))
+    return diagnostics.residual_histogram(_scored(spark, folder, study))
 
 
-def trips_by_temperature(spark: SparkSession, folder: str) -> DataFrame:
+def trips_by_temperature(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Actual and modelled ridership by temperature, on dry workdays without snow."""
-    return diagnostics.trips_by_temperature(_scored(spark, folder))
+    return diagnostics.trips_by_temperature(_scored(spark, folder, study))
 
 
-def trips_by_precipitation(spark: SparkSession, folder: str) -> DataFrame:
+def trips_by_precipitation(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Actual and modelled ridership by rainfall, on warm workdays without snow."""
-    return diagnostics.trips_by_precipitation(_scored(spark, folder))
+    return diagnostics.trips_by_precipitation(_scored(spark, folder, study))
 
 
-def trips_by_snow_depth(spark: SparkSession, folder: str) -> DataFrame:
+def trips_by_snow_depth(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Actual and modelled ridership by snow depth, on cold workdays."""
-    return diagnostics.trips_by_snow_depth(_scored(spark, folder))
+    return diagnostics.trips_by_snow_depth(_scored(spark, folder, study))
 
 
-def trailing_actual_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
+def weather_comparisons_long(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
+    """Actual and modelled ridership by temperature, rainfall and snow depth, ready to chart."""
+    return diagnostics.weather_comparisons_long(_scored(spark, folder, study))
+
+
+def trailing_actual_vs_predicted(
+    spark: SparkSession, folder: str, study: Study = STUDY
+) -> DataFrame:
     """Trailing 28-entry totals of actual and modelled ridership, in long form."""
-    return diagnostics.trailing_actual_vs_predicted(_scored(spark, folder))
+    return diagnostics.trailing_actual_vs_predicted(_scored(spark, folder, study), study)
 
 
-def temperature_response(spark: SparkSession, folder: str) -> DataFrame:
+def temperature_response(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """How modelled ridership responds to temperature, all else held fixed."""
-    return diagnostics.temperature_response(spark, _model(spark, folder))
+    return diagnostics.temperature_response(spark, _model(spark, folder, study))
 
 
-def station_ridership_models(spark: SparkSession, folder: str) -> DataFrame:
+def station_ridership_models(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """The model fitted to every station, to compare their responses to heat, rain and snow."""
     trips, stations = read_tables(spark, folder, "trips", "stations")
-    days = pinned(_days(spark, folder))
+    days = pinned(_days(spark, folder, study))
     system_model = ridership_model.fit_ridership_model(days)
     departures = weather.station_departures(trips)
     return station_models.station_ridership_models(departures, days, system_model, stations)
 
 
-def _days(spark: SparkSession, folder: str) -> DataFrame:
+def _days(spark: SparkSession, folder: str, study: Study) -> DataFrame:
     names = "trips", "weather_observations", "holidays"
     trips, observed, holidays = read_tables(spark, folder, *names)
     days = weather.with_calendar(weather.daily_series(trips, observed), holidays)
-    return ridership_model.with_model_inputs(days)
+    return ridership_model.with_model_inputs(days, study)
 
 
-def _model(spark: SparkSession, folder: str) -> ridership_model.RidershipModel:
-    return ridership_model.fit_ridership_model(_days(spark, folder))
+def _model(spark: SparkSession, folder: str, study: Study) -> ridership_model.RidershipModel:
+    return ridership_model.fit_ridership_model(_days(spark, folder, study))
 
 
-def _scored(spark: SparkSession, folder: str) -> DataFrame:
-    days = pinned(_days(spark, folder))
+def _scored(spark: SparkSession, folder: str, study: Study) -> DataFrame:
+    days = pinned(_days(spark, folder, study))
     return ridership_model.score_ridership_model(days, ridership_model.fit_ridership_model(days))

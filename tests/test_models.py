@@ -9,7 +9,6 @@ import pytest
 
 from spokework.functions.statistics import two_sided_p_value
 from spokework.operators import delay_model, ridership_model, station_models
-from spokework.operators import ridership_diagnostics as diagnostics
 from spokework.operators.ridership_model import TERMS
 from spokework.queries import ridership, speed, weather
 from tests.support import duckdb_over, in_order, rows_of, station, stations_frame
@@ -166,6 +165,11 @@ def test_scores_trailing_totals_and_the_response_follow_the_formula(spark, small
     assert rows_of(histogram) == sorted(bins.items())
 
 
+@pytest.fixture(scope="module")
+def long_comparisons(spark, small_tables):
+    return rows_of(ridership.weather_comparisons_long(spark, small_tables))
+
+
 @pytest.mark.parametrize(
     ("query", "chosen", "reading", "edges"),
     [
@@ -174,17 +178,19 @@ def test_scores_trailing_totals_and_the_response_follow_the_formula(spark, small
             ridership.trips_by_precipitation,
             "snow_depth == 0 and max_temperature >= 60",
             "precipitation",
-            diagnostics.PRECIPITATION_EDGES,
+            (0, 0.001, 0.2, 0.4, 0.6, 0.8, 1, 2),
         ),
         (
             ridership.trips_by_snow_depth,
             "max_temperature < 40",
             "snow_depth",
-            diagnostics.SNOW_DEPTH_EDGES,
+            (0, 0.001, 3, 6, 9, 12, 60),
         ),
     ],
 )
-def test_weather_comparisons(spark, small_tables, fitted, query, chosen, reading, edges):
+def test_weather_comparisons(
+    spark, small_tables, fitted, long_comparisons, query, chosen, reading, edges
+):
     def bucket(value):
         if not edges:
             return value // 5 * 5
@@ -198,6 +204,15 @@ def test_weather_comparisons(spark, small_tables, fitted, query, chosen, reading
     )
     assert rows_of(query(spark, small_tables)) == [pytest.approx(row) for row in expected]
 
+    factor = reading.removeprefix("max_")
+    in_long_form = in_order(
+        (factor, key if edges or key is None else f"{key:.0f}", days, mean, variable, value)
+        for key, days, actual, mean, predicted in expected
+        for variable, value in (("actual", actual), ("predicted", predicted))
+    )
+    found = [row for row in long_comparisons if row[0] == factor]
+    assert found == [pytest.approx(row) for row in in_long_form]
+
 
 def test_station_models_tell_stations_apart_and_predict_held_out_days(spark, invented_days):
     def scaled(volume, **changes):
@@ -221,10 +236,12 @@ def test_station_models_tell_stations_apart_and_predict_held_out_days(spark, inv
         to_spark(spark, departures[departures.trips > 0]),
         days,
         ridership_model.fit_ridership_model(days),
-        stations_frame(spark, *map(station, truth)),
+        stations_frame(spark, *map(station, [*truth, "closed"])),
     )
     fits = {row.station_id: row for row in fits.collect()}
-    assert fits["unused"].status == "too_little_data"
+    assert fits["unused"].thin_evidence and fits["unused"].rain_effect < 0
+    assert (fits["closed"].status, fits["closed"].const) == ("no_departures", None)
+    assert not fits["quiet"].thin_evidence
     assert (fits["summer"].status, fits["summer"].snow_effect) == ("converged", None)
     assert fits["timid"].rain_effect < -0.2 < -0.05 < fits["hardy"].rain_effect < 0
     for name, tolerance in [("hardy", 0.02), ("timid", 0.02), ("quiet", 0.2)]:
@@ -241,7 +258,9 @@ def test_every_known_station_is_modelled_on_all_its_training_days(spark, small_t
         for station_id, rows in departures[departures.date.isin(training)].groupby("station_id")
     ]
     fits = ridership.station_ridership_models(spark, small_tables).collect()
-    assert sorted((fit.station_id, fit.days, fit.trips) for fit in fits) == expected
-    assert {fit.status for fit in fits} == {"converged", "too_little_data"}
+    assert sorted((fit.station_id, fit.days, fit.trips) for fit in fits if fit.trips) == expected
+    assert len(fits) == len(duckdb_over(small_tables).view("stations"))
+    assert all((fit.const is None) == (fit.status == "no_departures") == (not fit.trips) for fit in fits)
+    assert sum(fit.status == "converged" for fit in fits) > 0.99 * len(expected)
     busiest = max(fits, key=lambda fit: fit.trips)
     assert busiest.rain_effect < 0 < busiest.heat_effect
