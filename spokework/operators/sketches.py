@@ -1,4 +1,8 @@
-"""Approximate versions of the heaviest summaries, in memory that does not grow with the trips."""
+"""Approximate versions of the heaviest summaries, in memory that does not grow with the trips.
+
+Each task of the scan makes its own sketches. They are merged in two levels, first by `_merger` and
+then altogether, so that no task receives one for every input block.
+"""
 
 from collections.abc import Sequence
 
@@ -25,20 +29,24 @@ def approx_active_fleet(trips: DataFrame, study: Study = STUDY, precision: int =
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         return F.hll_sketch_agg(hashed, precision)
 
+    counted = "bikes", "stations"
     days = (
-        _in_few_tasks(trips_in_any_window(trips, study))
-        .groupBy(F.to_date("start_time").alias("day"))
+        trips_in_any_window(trips, study)
+        .withColumn("merger", _merger(trips))
+        .groupBy(F.to_date("start_time").alias("day"), "merger")
         .agg(
             F.count("*").alias("trips"),
             sketch("bike_id").alias("bikes"),
             F.hll_union(*map(sketch, PAIR)).alias("stations"),
         )
+        .groupBy("day")
+        .agg(F.sum("trips").alias("trips"), *(F.hll_union_agg(n).alias(n) for n in counted))
     )
     window_ends = F.sequence(
         F.greatest("day", F.lit(study.first_day)),
         F.least(F.date_add("day", study.window_days - 1), F.lit(study.last_day)),
     )
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(n)).alias(n) for n in ("bikes", "stations"))
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(n)).alias(n) for n in counted)
     return (
         days.withColumn("date", F.explode(window_ends))
         .groupBy("date")
@@ -47,23 +55,21 @@ def approx_active_fleet(trips: DataFrame, study: Study = STUDY, precision: int =
 
 
 def approx_speed_quantiles(
-    metrics: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 10_000
+    metrics: DataFrame, percentiles: Sequence[int] = PERCENTILES, size: int = 32_768
 ) -> DataFrame:
-    """Quantiles of riding speed in one pass, each within n / accuracy positions of the true one."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    summary = _in_few_tasks(metrics).agg(
-        F.count("trip_mph").alias("count"),
-        F.percentile_approx("trip_mph", fractions, accuracy).alias("quantiles"),
-    )
-    return percentile_rows(summary, percentiles)
-
-
-def approx_cohort_medians(riders: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Median delay and speed per cohort in one pass, within n / accuracy positions."""
-    return _in_few_tasks(riders).groupBy(*COHORT).agg(
-        F.count("*").alias("trips"),
-        F.percentile_approx("difference", 0.5, accuracy).alias("median_diff"),
-        F.percentile_approx("trip_mph", 0.5, accuracy).alias("median_mph"),
+    """Quantiles of riding speed in one pass, by a KLL sketch: off by about 3n / size positions."""
+    summary = _quantile_sketches(metrics.dropna(subset="trip_mph"), [], ["trip_mph"], size)
+    quantiles = (_quantile("trip_mph", percentile / 100) for percentile in percentiles)
+    return percentile_rows(summary.withColumn("quantiles", F.array(*quantiles)), percentiles)
+
+
+def approx_cohort_medians(riders: DataFrame, size: int = 8192) -> DataFrame:
+    """Median delay and speed per cohort in one pass, off by about 3n / size positions."""
+    return _quantile_sketches(riders, COHORT, ["difference", "trip_mph"], size).select(
+        *COHORT,
+        F.col("count").alias("trips"),
+        _quantile("difference", 0.5).alias("median_diff"),
+        _quantile("trip_mph", 0.5).alias("median_mph"),
     )
 
 
@@ -76,18 +82,45 @@ def approx_popular_routes(trips: DataFrame, study: Study = STUDY, one_in: int =
     """
     ridden = started_between(trips, study.since).dropna(subset=PAIR)
     reported, counters = F.lit(2 * one_in), F.lit(20 * one_in)
-    busiest = F.call_function("approx_top_k", F.to_json(F.array(*PAIR)), reported, counters)
+    sketch = F.call_function("approx_top_k_accumulate", F.to_json(F.array(*PAIR)), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    busiest = F.call_function("approx_top_k_estimate", F.col("sketch"), reported)
     pair = F.from_json("item", "array<string>")
+    # Without the constant key, a task with no rows would merge nothing, on which Spark fails.
     return (
-        _in_few_tasks(ridden)
-        .agg(busiest.alias("busiest"), F.count("*").alias("total_trips"))
-        .select(F.inline("busiest"), "total_trips")
+        ridden.withColumn("merger", _merger(trips))
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("trips"))
+        .groupBy(F.lit(True))
+        .agg(merged.alias("sketch"), F.sum("trips").alias("total_trips"))
+        .select(F.inline(busiest), "total_trips")
         .filter(F.col("count") * one_in >= F.col("total_trips"))
         .select(pair[0], pair[1], "count", "total_trips")
         .toDF(*PAIR, "estimated_trips", "total_trips")
     )
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """One task merges all sketches of a group, so there must not be one for every input block."""
-    return rows.coalesce(task_count(rows.sparkSession))
+def _merger(rows: DataFrame) -> Column:
+    return F.spark_partition_id() % task_count(rows.sparkSession)
+
+
+def _quantile_sketches(
+    rows: DataFrame, keys: Sequence[str], values: Sequence[str], size: int
+) -> DataFrame:
+    """Per group, the `count` of rows and a sketch in the place of each value column."""
+
+    def each(function: str) -> list[Column]:
+        return [F.call_function(function, F.col(name), F.lit(size)).alias(name) for name in values]
+
+    return (
+        rows.withColumn("merger", _merger(rows))
+        .groupBy(*keys, "merger")
+        .agg(F.count("*").alias("count"), *each("kll_sketch_agg_double"))
+        .groupBy(*keys)
+        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count"), *each("kll_merge_agg_double"))
+    )
+
+
+def _quantile(sketch: str, fraction: float) -> Column:
+    value = F.call_function("kll_sketch_get_quantile_double", F.col(sketch), F.lit(fraction))
+    return F.when(F.col("count") > 0, value)

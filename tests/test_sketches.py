@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from spokework.operators import sketches
 from spokework.operators.speed import COHORT
 from spokework.queries import demand, fleet, speed
-from tests.support import duckdb_over, rows_of, trip, trips_frame
+from tests.support import duckdb_over, executed_plan, rows_of, trip, trips_frame
 
 
 def test_fleet_estimates_are_close_to_the_exact_counts(spark, small_tables):
@@ -74,3 +74,21 @@ def test_popular_routes_are_exact_while_every_pair_has_a_counter(spark, small_ta
     total = sum(row[2] for row in pairs)
     expected = sorted((*row, total) for row in pairs if 1000 * row[2] >= total)
     assert rows_of(demand.approx_popular_routes(spark, small_tables)) == expected
+
+
+def test_scans_keep_their_tasks_and_empty_tasks_or_tables_do_no_harm(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(0, 12, numPartitions=40).selectExpr(
+        "timestamp_ntz'2015-09-01' AS start_time",
+        "id AS bike_id",
+        *(f"'a' AS {name}" for name in ["start_station_id", "end_station_id", *COHORT]),
+        *(f"double(id) AS {name}" for name in ["trip_mph", "difference"]),
+    )
+    for estimate, rows_if_empty in [
+        (sketches.approx_active_fleet, 0),
+        (sketches.approx_popular_routes, 0),
+        (sketches.approx_cohort_medians, 0),
+        (sketches.approx_speed_quantiles, 7),
+    ]:
+        assert "Coalesce" not in executed_plan(estimate(rows))
+        assert len(estimate(rows.filter("bike_id < 0")).collect()) == rows_if_empty
