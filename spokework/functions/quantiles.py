@@ -8,27 +8,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokework.functions.joins import as_lookup, join_matching_nulls
-from spokework.storage.scratch import staged
 
 # Bins grow with the magnitude of their values, each spanning about 0.1%, so that outliers
 # cannot create many of them.
 BINS_PER_E_FOLD = 1024
+PARTS_PER_BIN = 1024
+LARGEST_BIN = 1_000_000
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Sequence[float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percentiles: Sequence[float],
+    largest_bin: int = LARGEST_BIN,
 ) -> DataFrame:
     """Per group: `count`, `mean` and the array `quantiles` of the non-null values.
 
     Quantiles interpolate linearly between neighbors, like Spark's `percentile`. That function
     holds a whole group's values in one task's memory. Here a first pass builds a histogram, which
-    locates the few bins with the wanted positions. A second pass keeps only the rows in those
-    bins, and only their distinct values are shuffled and sorted.
+    locates the few bins with the wanted positions. Any with more than `largest_bin` rows that are
+    not all equal is divided further. A last pass keeps only the rows in the wanted bins, and only
+    their distinct values are shuffled and sorted. Stage `rows` first if they are costly to make.
 
     Without keys there is always one row, whose quantiles are null if there are no values.
     """
     number = F.col(value)
-    values = staged(rows.select(*keys, value).filter(number.isNotNull())).select(
+    values = rows.filter(number.isNotNull()).select(
         *keys,
         number.alias("_value"),
         F.floor(F.signum(number) * F.log1p(F.abs(number)) * BINS_PER_E_FOLD).alias("_bin"),
@@ -40,11 +46,13 @@ def exact_quantiles(
         (F.ceil(position) >= F.col("_before")) & (F.floor(position) < F.col("_through"))
         for position in positions
     ]
-    bins = as_lookup(_histogram(values, keys).filter(reduce(or_, wanted)).drop("_through"))
+    bins = as_lookup(_histogram(values, keys).filter(reduce(or_, wanted)))
+    while not bins.filter(f"_through - _before > {largest_bin} AND _low < _high").isEmpty():
+        bins = as_lookup(_divided(bins, values, keys).filter(reduce(or_, wanted)))
 
-    in_bin = Window.partitionBy(*keys, "_bin").orderBy("_value")
+    in_bin = Window.partitionBy(*keys, "_low").orderBy("_value")
     candidates = (
-        join_matching_nulls(values, bins, [*keys, "_bin"])
+        _values_in(bins, values, keys)
         .groupBy(*bins.columns, "_value")
         .agg(F.count("*").alias("_copies"))
         .withColumn("_through", F.col("_before") + F.sum("_copies").over(in_bin))
@@ -57,16 +65,21 @@ def exact_quantiles(
 
 
 def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each bin with the range of positions it covers, and its group's count and mean."""
+    """Each bin with its ranges of values and positions, and its group's count and mean."""
     group = Window.partitionBy(*keys)
     through = F.sum("_size").over(group.orderBy("_bin"))
     count = F.sum("_size").over(group)
     bins = values.groupBy(*keys, "_bin").agg(
-        F.count("*").alias("_size"), F.sum("_value").alias("_sum")
+        F.count("*").alias("_size"),
+        F.sum("_value").alias("_sum"),
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
     )
     return bins.select(
         *keys,
         "_bin",
+        "_low",
+        "_high",
         (through - F.col("_size")).alias("_before"),
         through.alias("_through"),
         count.alias("count"),
@@ -74,6 +87,27 @@ def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _divided(bins: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each bin cut into parts of equal width, which are described like bins."""
+    share = F.try_divide(F.col("_value") - F.col("_low"), F.col("_high") - F.col("_low"))
+    parts = (
+        _values_in(bins, values, keys)
+        .groupBy(*bins.columns, F.floor(share * PARTS_PER_BIN))
+        .agg(F.count("*").alias("_size"), F.min("_value").alias("_min"), F.max("_value").alias("_max"))
+    )
+    in_bin = Window.partitionBy(*keys, "_low").orderBy("_min")
+    return (
+        parts.withColumn("_through", F.col("_before") + F.sum("_size").over(in_bin))
+        .withColumn("_before", F.col("_through") - F.col("_size"))
+        .withColumns({"_low": F.col("_min"), "_high": F.col("_max")})
+        .select(*bins.columns)
+    )
+
+
+def _values_in(bins: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return join_matching_nulls(values, bins, [*keys, "_bin"]).filter("_value BETWEEN _low AND _high")
+
+
 def _interpolate(position: Column) -> Column:
     below, above = (
         F.min(F.when(F.col("_through") > whole, F.col("_value")))

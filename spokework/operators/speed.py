@@ -16,6 +16,7 @@ from spokework.functions.joins import as_lookup, join_matching_nulls
 from spokework.functions.quantiles import exact_quantiles
 from spokework.functions.riders import SUBSCRIBER, gender_label, rider_age
 from spokework.schemas import PAIR
+from spokework.storage.scratch import pinned, scratch_space, staged
 from spokework.study import STUDY, Study
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
@@ -102,7 +103,9 @@ def is_charted(chart_above: int) -> Column:
 
 def speed_quantiles(metrics: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Exact quantiles of riding speed, used to choose the limits of `plausible_speeds`."""
-    return percentile_rows(exact_quantiles(metrics, [], "trip_mph", percentiles), percentiles)
+    with scratch_space(metrics.sparkSession):
+        summary = exact_quantiles(staged(metrics.select("trip_mph")), [], "trip_mph", percentiles)
+        return percentile_rows(pinned(summary), percentiles)
 
 
 def percentile_rows(summary: DataFrame, percentiles: Sequence[int]) -> DataFrame:
@@ -122,6 +125,12 @@ def speed_by_user_type(plausible: DataFrame) -> DataFrame:
 
 def speed_by_cohort(riders: DataFrame, chart_above: int = CHART_ABOVE) -> DataFrame:
     """Mean, exact median and deviation of delay and speed by distance, gender and age group."""
+    narrow = riders.select(*COHORT, "difference", "trip_mph", "expected_duration", "age")
+    with scratch_space(riders.sparkSession):
+        return pinned(_summarize_cohorts(staged(narrow), chart_above))
+
+
+def _summarize_cohorts(riders: DataFrame, chart_above: int) -> DataFrame:
     moments = riders.groupBy(*COHORT).agg(
         F.count("*").alias("trips"),
         *_delay_and_speed_moments(),

@@ -17,6 +17,7 @@ from spokework.functions.quantiles import exact_quantiles
 from spokework.operators.cleaning import is_docked
 from spokework.operators.demand import CENTRAL_BOROUGH, with_both_stations
 from spokework.operators.stations import upsert_stations
+from spokework.storage.scratch import pinned, scratch_space, staged
 
 # The borough left off the main map, and the island tract that is drawn over the routes.
 REMOTE_BOROUGH = "Staten Island"
@@ -175,7 +176,10 @@ def taxi_zone_travel_times(trips: DataFrame, stations: DataFrame) -> DataFrame:
         trips.filter(stop > start), zoned, {"zone_gid": F.col("taxi_zone_gid")}
     ).withColumn("seconds", seconds_between(start, stop))
     zone_pair = ["start_zone_gid", "end_zone_gid"]
-    return exact_quantiles(rides, zone_pair, "seconds", [50]).select(
+    with scratch_space(trips.sparkSession):
+        rides = staged(rides.select(*zone_pair, "seconds"))
+        summary = pinned(exact_quantiles(rides, zone_pair, "seconds", [50]))
+    return summary.select(
         *zone_pair,
         F.col("count").alias("trips"),
         F.col("mean").alias("mean_seconds"),

@@ -104,3 +104,12 @@ def test_quantiles_without_keys_values_or_broadcasts(spark, no_broadcasts):
     values = spark.range(100_001).selectExpr("double(id) AS value")
     assert rows_of(exact_quantiles(values, [], "value", [25])) == [(100_001, 50_000, [25_000])]
     assert rows_of(exact_quantiles(values.limit(0), [], "value", [25])) == [(0, None, [None])]
+
+
+def test_a_crowded_bin_is_divided_instead_of_sorted(spark):
+    # All values share one bin, and a third of them are equal.
+    values = spark.range(30_000).selectExpr("id % 2 AS key", "7 + greatest(id, 10000) * 1e-9 AS value")
+    found = exact_quantiles(values, ["key"], "value", PERCENTILES, largest_bin=5)
+    for key, _, _, quantiles in found.collect():
+        own = 7 + np.maximum(np.arange(key, 30_000, 2), 10_000) * 1e-9
+        assert quantiles == pytest.approx(list(np.percentile(own, PERCENTILES)), abs=1e-13, rel=0)
