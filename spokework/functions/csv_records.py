@@ -25,10 +25,10 @@ NULL_MARKER = r"\N"
 
 # `from_csv` ends a record at this character and carries the rest over into the next row. It is
 # therefore swapped for a line feed, which no line contains, while the line is split.
-_RECORD_END = "\uffff"
+RECORD_END = "\uffff"
 
 # Naming that character as the second escape takes the role from NUL, which has it by default.
-_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": _RECORD_END, "nullValue": NULL_MARKER}
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": RECORD_END, "nullValue": NULL_MARKER}
 
 # Possessive quantifiers keep matching linear and free of recursion on very long lines.
 _ANY_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
@@ -73,7 +73,7 @@ def _int_text(text: Column) -> Column:
     return F.when(text.isin("", "NULL") | rounded_int(text).isNotNull(), text)
 
 
-TEXT = Kind(None, lambda text: F.replace(text, F.lit("\n"), F.lit(_RECORD_END)), None)
+TEXT = Kind(None, lambda text: F.replace(text, F.lit("\n"), F.lit(RECORD_END)), None)
 TIME = Kind(f"{_ISO_TIME}|{_SLASH_TIME}", _time, "time")
 DATE = Kind(_ISO_DATE, lambda text: text.try_cast(schemas.DATE), "time")
 DOUBLE = Kind(_NUMBER, _finite_double, "number")
@@ -125,6 +125,14 @@ def parse_records(
     return select_once(typed, lines.columns, results)
 
 
+def has_form_of_record(
+    line: Column, kinds: Mapping[str, Kind], layouts: Mapping[str, Sequence[str]]
+) -> Column:
+    """Whether a line could be valid in one of some layouts, judging by its form alone."""
+    forms = ([kinds[name] for name in names] for names in layouts.values())
+    return reduce(or_, (line.rlike(_line_pattern(form, ("time", "number"))) for form in forms))
+
+
 def _flaw_of_form(line: Column, kinds: Sequence[Kind]) -> Column:
     """What is wrong with a line that can be seen without converting it; null if nothing is."""
     return (
@@ -148,5 +156,5 @@ def _line_pattern(kinds: Sequence[Kind], checked: Collection[str]) -> str:
 
 def _split(line: Column, names: Sequence[str]) -> Column:
     all_text = ", ".join(f"{name} string" for name in names)
-    masked = F.replace(line, F.lit(_RECORD_END), F.lit("\n"))
+    masked = F.replace(line, F.lit(RECORD_END), F.lit("\n"))
     return F.from_csv(masked, all_text, _DIALECT)

@@ -1,21 +1,37 @@
 """Strict parsing of stored JSON responses."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from spokework.schemas import BOOLEAN, record
+from pyspark.sql.types import ArrayType, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_document(text: Column, schema: StructType) -> Column:
-    """The declared fields of a JSON document, or null unless the whole text is valid JSON.
+def is_valid_json(text: Column) -> Column:
+    """Whether the whole text is exactly one JSON value. Never null.
+
+    `from_json` stops at the end of the first value. The text is therefore parsed as the first of
+    two elements of an array, of which the second is a word that no text can know.
+    """
+    closing = uuid.uuid4().hex
+    pair = F.concat(F.lit("["), text, F.lit(f',"{closing}"]'))
+    return F.get(F.from_json(pair, "array<string>", _STANDARD_JSON), 1).eqNullSafe(closing)
+
+
+def elements_at(text: Column, path: str, schema: StructType) -> Column:
+    """The declared fields of each element of the array at a JSON path; null if none is there.
 
-    `from_json` stops at the end of the first value and salvages what it can from a damaged one.
-    The text is therefore parsed inside an envelope whose last field is reached only if
-    everything before it was well formed.
+    Nothing outside the path is typed. An element that does not fit the schema has null fields and
+    leaves the others alone.
     """
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, record(body=schema, complete=BOOLEAN), _STANDARD_JSON)
-    return F.get(F.filter(F.array(parsed), lambda document: document["complete"]), 0)["body"]
+
+    def typed(listed: Column) -> Column:
+        one_by_one = F.transform(
+            F.from_json(listed, "array<string>"), lambda element: F.from_json(element, schema)
+        )
+        at_once = F.from_json(listed, ArrayType(schema))
+        return F.when(listed.startswith("["), F.coalesce(at_once, one_by_one))
+
+    return F.transform(F.array(F.get_json_object(text, path)), typed)[0]

@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from spokework.schemas import SIX_PLACES
 
-# The format's numbers have 32 bits, so a longer run of groups is malformed.
-_GROUPS = 7
-_NUMBER = f"[_-~]{{0,{_GROUPS - 1}}}+[?-^]"
+_NUMBER = "[_-~]*+[?-^]"
+
+# A number may have any number of groups, but any coordinate fits in the lowest eight. One with a
+# bit set above them overflows: it decodes to a value that puts the rest of its line out of range.
+_GROUPS = 8
+_OVERFLOW = f"[_-~]{{{_GROUPS}}}[^_?]"
+_OUT_OF_RANGE = 2**50
 
 
 def is_well_formed(polyline: Column) -> Column:
@@ -20,6 +24,11 @@ def is_well_formed(polyline: Column) -> Column:
     return polyline.rlike(rf"\A(?:{_NUMBER}{_NUMBER})*+\z")
 
 
+def overflows(polyline: Column) -> Column:
+    """Whether a well-formed polyline has a number too large to be a change of coordinate."""
+    return polyline.rlike(_OVERFLOW)
+
+
 def point_codes(polyline: Column) -> Column:
     """An array of (lat, lon) codes, one per point; null for a missing or malformed polyline."""
     pattern = F.lit(f"({_NUMBER})({_NUMBER})")
@@ -34,7 +43,8 @@ def decode_number(code: Column) -> Column:
     for index in range(_GROUPS):
         bits = F.greatest(F.ascii(F.substring(code, index + 1, 1)) - 63, F.lit(0)).bitwiseAND(31)
         zigzag = zigzag.bitwiseOR(F.shiftleft(bits.cast("long"), 5 * index))
-    return F.shiftright(zigzag, 1).bitwiseXOR(-zigzag.bitwiseAND(1))
+    number = F.shiftright(zigzag, 1).bitwiseXOR(-zigzag.bitwiseAND(1))
+    return F.when((F.length(code) > _GROUPS) & overflows(code), _OUT_OF_RANGE).otherwise(number)
 
 
 def to_degrees(units: Column) -> Column:

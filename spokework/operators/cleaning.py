@@ -2,11 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokework.functions.csv_records import rounded_int
-from spokework.functions.joins import as_lookup
 from spokework.functions.station_ids import CUTOVER, normalize_station_id
 from spokework.schemas import PAIR, SEGMENT
 
@@ -38,16 +37,14 @@ def clean_trips(records: DataFrame, cutover: date = CUTOVER) -> DataFrame:
     return records.withColumns(cleaned)
 
 
-def assign_trip_ids(lines: DataFrame, file_sizes: DataFrame, after: int) -> DataFrame:
+def assign_trip_ids(lines: DataFrame, after: int) -> DataFrame:
     """Number data lines as `id`, from above `after`, in the order of their files and lines.
 
-    An id is its file's offset plus its line number, so only the list of files is put in order and
-    any retry hands out the same ids. `file_sizes` has each `file_path` with its `data_lines`.
+    An id is the line's number plus the `data_lines_before` its file, so only the list of files is
+    put in order and any retry hands out the same ids.
     """
-    through = F.sum("data_lines").over(Window.orderBy("file_path"))
-    offsets = file_sizes.select("file_path", (after + through - F.col("data_lines")).alias("id"))
-    with_offset = lines.join(as_lookup(offsets), "file_path")
-    return with_offset.withColumn("id", F.col("id") + F.col("line_number") - 1)
+    number = after + F.col("data_lines_before") + F.col("line_number") - 1
+    return lines.withColumn("id", number).drop("data_lines_before")
 
 
 def clean_weather(weather: DataFrame) -> DataFrame:

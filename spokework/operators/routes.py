@@ -13,7 +13,7 @@ from spokework.functions.joins import as_lookup
 from spokework.functions.ordering import first_per_key
 from spokework.operators.demand import with_both_stations
 from spokework.schemas import PAIR, SEGMENT, SIX_PLACES
-from spokework.storage.scratch import pinned
+from spokework.storage.scratch import staged
 
 # About 10 mph, the pace assumed for a route whose response gives no durations at all.
 DEFAULT_METERS_PER_SECOND = 4.5
@@ -51,14 +51,20 @@ def route_steps(parsed_responses: DataFrame) -> DataFrame:
 
 
 def undecodable_steps(steps: DataFrame) -> DataFrame:
-    """The steps whose polyline is missing or malformed."""
-    return steps.filter(~polyline.is_well_formed(F.col("polyline")).eqNullSafe(True))
+    """The steps whose polyline has a `problem`: 'missing', 'malformed' or 'overflow'."""
+    line = F.col("polyline")
+    problem = (
+        F.when(line.isNull(), "missing")
+        .when(~polyline.is_well_formed(line), "malformed")
+        .when(polyline.overflows(line), "overflow")
+    )
+    return steps.withColumn("problem", problem).dropna(subset="problem")
 
 
 def route_points(steps: DataFrame) -> DataFrame:
     """Decode every step's polyline into rows of `position`, `latitude` and `longitude`.
 
-    A missing or malformed polyline has no points.
+    A missing or malformed polyline has no points. A coordinate that is out of range is null.
     """
     position = {axis: polyline.to_degrees(F.col(axis)) for axis in _MOVES}
     return _decode(steps).withColumns(position).drop(*_MOVES.values())
@@ -122,8 +128,8 @@ def replace_routes(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     Fetched segments get ids above all stored ones. A duration too long for the table is left null.
     """
     last_id = stored.agg(F.max("id")).first()[0] or 0
-    # The checkpoint fixes the row order, so a retried task hands out the same ids.
-    fetched = pinned(fetched)
+    # Staging fixes the row order, so a retried task hands out the same ids.
+    fetched = staged(fetched)
     new_id = F.monotonically_increasing_id() + (last_id + 1)
     added = fetched.withColumns({"id": new_id, "duration": F.col("duration").try_cast(SIX_PLACES)})
     kept = stored.join(as_lookup(fetched.select(*PAIR).distinct()), PAIR, "left_anti")
@@ -170,7 +176,7 @@ def _decode(steps: DataFrame) -> DataFrame:
     )
     along_step = Window.partitionBy(*PAIR, "step").orderBy("position")
     so_far = along_step.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return moves.withColumns({axis: F.sum(move).over(so_far) for axis, move in _MOVES.items()})
+    return moves.withColumns({axis: F.try_sum(move).over(so_far) for axis, move in _MOVES.items()})
 
 
 def _one_way(pair_counts: DataFrame) -> DataFrame:

@@ -108,22 +108,23 @@ def upsert_stations(stations: DataFrame, changes: DataFrame) -> DataFrame:
 
 def stations_in_use(stations: DataFrame, trips: DataFrame, study: Study = STUDY) -> DataFrame:
     """The stations at either end of a trip since the study's start, for the route map."""
-    both_ends = F.explode(F.array(*PAIR)).alias("normalized_id")
-    used = started_between(trips, study.since).select(both_ends).distinct()
+    return stations_of_pairs(stations, started_between(trips, study.since))
+
+
+def stations_of_pairs(stations: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The stations at either end of some station pairs, with their position and neighborhood."""
+    used = pairs.select(F.explode(F.array(*PAIR)).alias("normalized_id")).distinct()
     return stations.join(used, "normalized_id", "left_semi").select(
         "normalized_id", "latitude", "longitude", "station_name", "boroname", "ntaname"
     )
 
 
 def station_traffic(stations: DataFrame, trips: DataFrame) -> DataFrame:
-    """Every station with its geography and the trips that started and ended there, 0 included."""
+    """Every station with the trips that started and ended there, 0 included."""
     ends = trips.select(F.posexplode(F.array(*PAIR)).alias("end", "normalized_id"))
     counts = ends.groupBy("normalized_id").agg(
         F.count_if(F.col("end") == 0).alias("trips_started"),
         F.count_if(F.col("end") == 1).alias("trips_ended"),
     )
-    return (
-        stations.drop("latitude", "longitude", "point", "ntacode")
-        .join(counts, "normalized_id", "left")
-        .fillna(0, ["trips_started", "trips_ended"])
-    )
+    traffic = stations.drop("point").join(counts, "normalized_id", "left")
+    return traffic.fillna(0, ["trips_started", "trips_ended"])

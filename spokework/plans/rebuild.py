@@ -9,35 +9,41 @@ from spokework.frames import side_by_side
 from spokework.plans.setup import initialize_base_tables
 from spokework.plans.trip_import import import_trips
 from spokework.sources.archives import Archives
-from spokework.sources.trip_files import parse_trip_lines, rejected_lines, valid_records
-from spokework.storage.files import working_folder
-from spokework.storage.scratch import shared_folder, written
+from spokework.sources.trip_files import (
+    NAMING,
+    FileNaming,
+    parse_trip_lines,
+    rejected_lines,
+    valid_records,
+)
+from spokework.storage.scratch import scratch_space, staged
 from spokework.storage.snapshots import TableSet
 from spokework.store import Store
 
 log = logging.getLogger(__name__)
 
 
-def unpack_trip_archives(spark: SparkSession, archive_folder: str, data_folder: str) -> DataFrame:
+def unpack_trip_archives(
+    spark: SparkSession, archive_folder: str, data_folder: str, naming: FileNaming = NAMING
+) -> DataFrame:
     """Extract all intact archives, without the files shipped twice, and list what was found."""
-    archives = _inspect(spark, archive_folder)
+    archives = _inspect(spark, archive_folder, naming)
     archives.extract(data_folder)
     return archives.members
 
 
-def stage_archived_trips(spark: SparkSession, archive_folder: str, output_folder: str) -> DataFrame:
+def stage_archived_trips(
+    spark: SparkSession, archive_folder: str, output_folder: str, naming: FileNaming = NAMING
+) -> DataFrame:
     """Read typed, uncleaned trip records straight from the archives, and return them as stored.
 
     The output folder gets the tables `trip_records`, `rejected_lines` and `unreadable_archives`.
     """
-    archives = _inspect(spark, archive_folder)
+    archives = _inspect(spark, archive_folder, naming)
     rejected_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    parsed = parse_trip_lines(archives.trip_lines()).withColumn("line_text", rejected_text)
-    with (
-        TableSet(spark, output_folder).new_edition() as edition,
-        working_folder(spark, shared_folder(spark), "archives") as working,
-    ):
-        parsed = written(parsed, f"{working}/parsed")
+    parsed = parse_trip_lines(archives.trip_lines(), naming).withColumn("line_text", rejected_text)
+    with TableSet(spark, output_folder).new_edition() as edition, scratch_space(spark):
+        parsed = staged(parsed)
         return edition.write(
             trip_records=lambda: valid_records(parsed),
             rejected_lines=lambda: rejected_lines(parsed),
@@ -51,6 +57,7 @@ def rebuild_from_archives(
     bundle_folder: str,
     data_folder: str,
     store_folder: str,
+    naming: FileNaming = NAMING,
 ) -> Store:
     """Unpack the archives, set up the store, import all trips, and infer and map the stations.
 
@@ -58,15 +65,15 @@ def rebuild_from_archives(
     """
     members, _ = side_by_side(
         spark,
-        lambda: unpack_trip_archives(spark, archive_folder, data_folder),
+        lambda: unpack_trip_archives(spark, archive_folder, data_folder, naming),
         lambda: initialize_base_tables(spark, bundle_folder, store_folder),
     )
     Store(spark, store_folder).replace("archive_members", members)
-    return import_trips(spark, data_folder, store_folder)
+    return import_trips(spark, data_folder, store_folder, naming=naming)
 
 
-def _inspect(spark: SparkSession, archive_folder: str) -> Archives:
-    archives = Archives(spark, archive_folder)
+def _inspect(spark: SparkSession, archive_folder: str, naming: FileNaming) -> Archives:
+    archives = Archives(spark, archive_folder, naming)
     if damaged := archives.unreadable().count():
         log.warning("%d archives in %s cannot be read and are left out", damaged, archive_folder)
     return archives

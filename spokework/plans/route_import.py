@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from spokework.operators import integrity, routes
 from spokework.sources.directions import parse_directions, read_leg_files
-from spokework.storage.scratch import staged
+from spokework.storage.scratch import scratch_space, staged
 from spokework.storage.snapshots import TableSet
 from spokework.store import Store
 
 
 def load_directions_legs(store: Store, csv_path: str) -> DataFrame:
     """Replace the store's route segments from CSV files. With a broken key, nothing is stored."""
-    legs = read_leg_files(store.spark, csv_path)
-    return store.replace("directions_legs", legs, check=integrity.require_leg_keys)
+    with scratch_space(store.spark):
+        legs = read_leg_files(store.spark, csv_path)
+        return store.replace("directions_legs", legs, check=integrity.require_leg_keys)
 
 
 def convert_directions(responses: DataFrame, output_folder: str) -> DataFrame:
@@ -21,9 +22,10 @@ def convert_directions(responses: DataFrame, output_folder: str) -> DataFrame:
 
     The output folder gets the tables `legs`, `unusable_responses` and `malformed_polylines`.
     """
-    parsed = staged(parse_directions(responses))
-    steps = routes.route_steps(parsed)
-    with TableSet(responses.sparkSession, output_folder).new_edition() as edition:
+    spark = responses.sparkSession
+    with TableSet(spark, output_folder).new_edition() as edition, scratch_space(spark):
+        parsed = staged(parse_directions(responses))
+        steps = routes.route_steps(parsed)
         return edition.write(
             legs=lambda: routes.directions_to_legs(steps),
             unusable_responses=lambda: parsed.filter(F.col("problem").isNotNull()).drop("steps"),
@@ -34,6 +36,6 @@ def convert_directions(responses: DataFrame, output_folder: str) -> DataFrame:
 def add_directions(store: Store, responses: DataFrame) -> DataFrame:
     """Merge newly fetched routes, with estimated durations, into the store's route segments."""
     fetched = routes.estimate_leg_durations(routes.route_steps(parse_directions(responses)))
-    return store.replace(
-        "directions_legs", routes.replace_routes(store.read_or_empty("directions_legs"), fetched)
-    )
+    with scratch_space(store.spark):
+        merged = routes.replace_routes(store.read_or_empty("directions_legs"), fetched)
+        return store.replace("directions_legs", merged)

@@ -27,6 +27,15 @@ def load_weather(store: Store, bundle_folder: str) -> DataFrame:
     return store.replace("weather_observations", weather)
 
 
+def append_weather(store: Store, bundle_folder: str) -> DataFrame:
+    """Add the weather file's new days to the weather table. A stored day keeps its readings."""
+    weather, rejected = bundle.read_weather(store.spark, bundle_folder)
+    store.replace("rejected_weather_records", rejected)
+    stored = store.read_or_empty("weather_observations")
+    new_days = weather.join(stored, "observed_on", "left_anti")
+    return store.replace("weather_observations", stored.unionByName(new_days))
+
+
 def load_census_tracts(store: Store, bundle_folder: str) -> DataFrame:
     """Replace the tract layer, converted to longitude and latitude."""
     return store.replace("census_tracts", bundle.read_census_tracts(store.spark, bundle_folder))

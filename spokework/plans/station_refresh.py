@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokework.functions.csv_records import NULL_MARKER
 from spokework.functions.geometry import degrees_text
 from spokework.operators import stations, zones
 from spokework.schemas import DOUBLE, TEXT, record
@@ -22,10 +23,15 @@ STATION_LIST = record(id=TEXT, name=TEXT, latitude=DOUBLE, longitude=DOUBLE)
 def refresh_station_list(responses: DataFrame, bundle_folder: str) -> DataFrame:
     """Rewrite `stations.csv` from feed responses, and return the rows of that file.
 
-    Rejected entries and unusable responses go to the table `feed_problems` beside it.
+    Rejected entries and unusable responses go to the table `feed_problems` beside it. So do
+    stations that are written but are 'not_reloadable': the loader takes one record per line and
+    reads the null marker as null, so it would reject them.
     """
     spark = responses.sparkSession
     latest, problems = station_feed.digest_feed(station_feed.parse_feed(responses))
+    awkward = F.exists(F.array("id", "name"), lambda t: t.contains("\n") | (t == NULL_MARKER))
+    warnings = latest.filter(awkward).withColumn("problem", F.lit("not_reloadable"))
+    problems = problems.unionByName(warnings.select(*problems.columns))
     Snapshot(spark, f"{bundle_folder}/feed_problems").replace(problems)
 
     coordinates = (degrees_text(name).alias(name) for name in ("latitude", "longitude"))
@@ -44,12 +50,7 @@ def upsert_inferred_stations(store: Store, sightings: DataFrame) -> DataFrame:
     Returns:
         All stations afterwards, each with the `action` taken.
     """
-    current = store.read("stations")
-    variants = stations.unlisted_station_variants(sightings, current)
-    winners = pinned(stations.canonical_stations(variants))
-    named = F.col("station_name").isNotNull()
-    store.replace("nameless_stations", winners.filter(~named))
-    merged = stations.upsert_stations(current, winners.filter(named))
+    merged = _with_inferred_stations(store, store.read("stations"), sightings)
     return store.replace("stations", stations.with_points(merged))
 
 
@@ -64,6 +65,30 @@ def map_stations_to_geos(store: Store, tracts: DataFrame, taxi_zones: DataFrame)
 
 
 def refresh_stations(store: Store) -> None:
-    """Bring the station table in line with the store's own trips and zone layers."""
-    upsert_inferred_stations(store, stations.merge_sightings(store.read("station_sightings")))
-    map_stations_to_geos(store, store.read("census_tracts"), store.read("taxi_zones"))
+    """Infer and map stations from the store's own trips and zone layers, in one write.
+
+    It starts again from the table as it was before any refresh, so a name, position or zone that
+    won only while some trips were missing leaves no trace.
+    """
+    sightings = stations.merge_sightings(store.read("station_sightings"))
+    layers = store.read("census_tracts"), store.read("taxi_zones")
+
+    def refreshed(given: DataFrame) -> DataFrame:
+        merged = pinned(_with_inferred_stations(store, given, sightings).drop("action"))
+        return stations.with_points(zones.map_stations_to_geos(merged, *layers))
+
+    store.derive("stations", refreshed, facts={"last_trip_id": store.last_trip_id()})
+
+
+def stations_are_behind(store: Store) -> bool:
+    """Whether `refresh_stations` has all it needs, and has not run since the last change."""
+    ready = all(map(store.holds, ("stations", "census_tracts", "taxi_zones")))
+    return ready and store.facts("stations").get("last_trip_id") != store.last_trip_id()
+
+
+def _with_inferred_stations(store: Store, given: DataFrame, sightings: DataFrame) -> DataFrame:
+    variants = stations.unlisted_station_variants(sightings, given)
+    winners = pinned(stations.canonical_stations(variants))
+    named = F.col("station_name").isNotNull()
+    store.replace("nameless_stations", winners.filter(~named))
+    return stations.upsert_stations(given, winners.filter(named))

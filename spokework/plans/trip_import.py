@@ -2,19 +2,16 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokework.functions.station_ids import CUTOVER
 from spokework.operators.cleaning import assign_trip_ids, clean_trips
 from spokework.plans.station_refresh import refresh_stations
 from spokework.schemas import TRIPS
-from spokework.sources.text import read_lines
-from spokework.sources.trip_files import count_data_lines, find_trip_files, parse_trip_lines
-from spokework.storage.files import working_folder
-from spokework.storage.scratch import pinned, shared_folder
+from spokework.sources.text import NumberedText
+from spokework.sources.trip_files import NAMING, FileNaming, find_trip_files, parse_trip_lines
+from spokework.storage.scratch import scratch_space
 from spokework.store import Store
 
 log = logging.getLogger(__name__)
@@ -27,39 +24,41 @@ def import_trips(
     data_folder: str,
     store_folder: str,
     files_per_load: int = FILES_PER_LOAD,
-    cutover: date = CUTOVER,
+    naming: FileNaming = NAMING,
 ) -> Store:
     """Load the files of a data folder that the store lacks, then refresh and map its stations."""
     store = Store(spark, store_folder)
-    load_new_files(store, data_folder, files_per_load, cutover)
+    load_new_files(store, data_folder, files_per_load, naming)
     refresh_stations(store)
     return store
 
 
 def load_new_files(
-    store: Store, data_folder: str, files_per_load: int = FILES_PER_LOAD, cutover: date = CUTOVER
+    store: Store,
+    data_folder: str,
+    files_per_load: int = FILES_PER_LOAD,
+    naming: FileNaming = NAMING,
 ) -> list[str]:
     """Load the trip files that are not yet recorded as loaded, and return their paths.
 
     Files are committed `files_per_load` at a time, which bounds the work that a stop can lose.
     """
-    pending = find_trip_files(store.spark, data_folder, known=store.read("loaded_files"))
+    pending = find_trip_files(store.spark, data_folder, store.read("loaded_files"), naming)
     for start in range(0, len(pending), files_per_load):
         names = pending[start : start + files_per_load]
-        load_files(store, data_folder, names, cutover)
+        load_files(store, data_folder, names, naming)
         log.info("Loaded %d of %d new trip files", start + len(names), len(pending))
     return pending
 
 
 def load_files(
-    store: Store, data_folder: str, names: Sequence[str], cutover: date = CUTOVER
+    store: Store, data_folder: str, names: Sequence[str], naming: FileNaming = NAMING
 ) -> None:
     """Append files that the store does not have yet as one load, parsing each line once."""
-    with working_folder(store.spark, shared_folder(store.spark), "load") as working:
-        lines = read_lines(store.spark, data_folder, names, f"{working}/lines")
-        file_sizes = pinned(count_data_lines(lines))
-        numbered = assign_trip_ids(lines, file_sizes, after=store.last_trip_id())
-        store.append_load(_rows_to_store(numbered, cutover), file_sizes)
+    with scratch_space(store.spark):
+        text = NumberedText(store.spark, data_folder, names)
+        numbered = assign_trip_ids(text.lines.drop("value"), after=store.last_trip_id())
+        store.append_load(_rows_to_store(numbered, naming), text.sizes)
 
 
 def all_trips(store: Store) -> DataFrame:
@@ -83,10 +82,10 @@ def monthly_load_audit(store: Store, last_id_before: int) -> DataFrame:
     )
 
 
-def _rows_to_store(lines: DataFrame, cutover: date) -> DataFrame:
+def _rows_to_store(lines: DataFrame, naming: FileNaming) -> DataFrame:
     """Every data line with its `target` table. Only rejects keep their text; they have no month."""
     valid = F.col("reason").isNull()
-    return clean_trips(parse_trip_lines(lines, cutover), cutover).withColumns(
+    return clean_trips(parse_trip_lines(lines, naming), naming.cutover).withColumns(
         {
             "target": F.when(valid, F.col("target")).otherwise("rejected_lines"),
             "start_time": F.when(valid, F.col("start_time")),

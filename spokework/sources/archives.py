@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from spokework.frames import local_frame, task_count
 from spokework.schemas import BYTES, INT, LONG, TEXT, record
 from spokework.sources.text import decode_line, line_batches
-from spokework.sources.trip_files import is_second_copy, layout_of
+from spokework.sources.trip_files import NAMING, FileNaming, is_second_copy, layout_of
 from spokework.storage import files
 from spokework.storage.scratch import pinned
 
@@ -51,7 +51,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 class Archives:
-    """The `.zip` files below a folder, each read through once to see whether it is intact.
+    """The files below a folder, whatever their names, each read once to see if it is an intact ZIP.
 
     Attributes:
         members: One row per file in an intact archive, with `member_path`, `size_bytes`, `sha256`
@@ -59,8 +59,9 @@ class Archives:
             'extracted'. An archive with any damage has a single row instead, 'unreadable'.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, naming: FileNaming = NAMING):
         self.spark = spark
+        self.naming = naming
         self.folder = files.qualified(spark, folder)
         entries = pinned(self._entries())
         self._tasks = min(task_count(spark), max(entries.count(), 1))
@@ -84,7 +85,7 @@ class Archives:
         Only one task can inflate a member. If a member is more than a task's share of the whole,
         its lines are dealt out again, so that the far costlier parsing is still done by all.
         """
-        loadable = self._inventory.filter(layout_of(F.col("member_path")).isNotNull())
+        loadable = self._inventory.filter(layout_of(F.col("member_path"), self.naming).isNotNull())
         tasks, size = task_count(self.spark), F.col("size_bytes")
         total, largest = loadable.agg(F.sum(size), F.max(size)).first()
         limit = max((total or 0) // tasks, small_member_bytes)
@@ -97,8 +98,7 @@ class Archives:
         return lines.withColumn("line_text", decode_line(F.col("line_text")))
 
     def _entries(self) -> DataFrame:
-        found = files.walk(self.spark, self.folder)
-        names = [(name,) for name in found if name.lower().endswith(".zip")]
+        names = zip(files.walk(self.spark, self.folder))
         archives = local_frame(self.spark, names, record(archive_name=TEXT))
         return archives.mapInArrow(partial(_list_entries, self.folder), _ENTRIES)
 
@@ -112,7 +112,7 @@ class Archives:
             }
         )
         intact, path = F.col("intact"), F.col("member_path")
-        status = F.when(~intact, "unreadable").when(is_second_copy(path), "duplicate")
+        status = F.when(~intact, "unreadable").when(is_second_copy(path, self.naming), "duplicate")
         return judged.filter(intact | F.col("first")).select(
             "archive_name",
             "entry",

@@ -15,7 +15,7 @@ from spokework.schemas import WEATHER_OBSERVATIONS
 from spokework.sources.shapefiles import read_polygon_layer
 from spokework.sources.text import read_lines
 from spokework.sources.trip_files import rejected_lines, valid_records
-from spokework.storage.scratch import pinned
+from spokework.storage.scratch import pinned, scratch_space
 
 # The fields of the two CSV files, in file order.
 STATION_FIELDS = {
@@ -77,7 +77,14 @@ def _read_keyed(
     required: Sequence[str],
 ) -> DataFrame:
     """Parse a CSV file, also rejecting a 'missing_value' and every 'repeated_key' but the first."""
-    data = read_lines(spark, folder, [name]).filter(F.col("line_number") > 1)
+    with scratch_space(spark):
+        data = read_lines(spark, folder, [name]).filter(F.col("line_number") > 1)
+        return pinned(_judge(data, fields, key, required))
+
+
+def _judge(
+    data: DataFrame, fields: Mapping[str, csv.Kind], key: str, required: Sequence[str]
+) -> DataFrame:
     incomplete = reduce(or_, (F.col(field).isNull() for field in required))
     records = csv.parse_records(data, fields).withColumn(
         "reason", F.coalesce("reason", F.when(incomplete, "missing_value"))
@@ -86,4 +93,4 @@ def _read_keyed(
     firsts = sound.groupBy(key).agg(F.min("line_number").alias("first_line"))
     repeated = F.when(F.col("line_number") > F.col("first_line"), "repeated_key")
     judged = records.join(firsts, key, "left").withColumn("reason", F.coalesce("reason", repeated))
-    return pinned(judged.drop("first_line"))
+    return judged.drop("first_line")

@@ -2,41 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from spokework.frames import select_once
-from spokework.functions.documents import parse_document
+from spokework.functions.documents import elements_at, is_valid_json
 from spokework.schemas import DIRECTIONS_LEGS, DOUBLE, PAIR, TEXT, record
-from spokework.storage.csv_export import CSV_DIALECT, ONLY_BARE_EMPTY_IS_NULL
+from spokework.sources.csv_tables import read_csv_table
 
 # The part of a response that is used.
-_STEP = record(duration=record(value=DOUBLE), polyline=record(points=TEXT))
-RESPONSE = record(routes=ArrayType(record(legs=ArrayType(record(steps=ArrayType(_STEP))))))
+STEPS_PATH = "$.routes[0].legs[0].steps"
+STEP = record(duration=record(value=DOUBLE), polyline=record(points=TEXT))
 
 
 def parse_directions(responses: DataFrame) -> DataFrame:
     """Each response with the `steps` of its first route's first leg, or else its `problem`."""
-    document = parse_document(F.col("response_json"), RESPONSE)
-    steps = F.get(F.get("document.routes", 0)["legs"], 0)["steps"]
-    problem = F.when(F.col("document").isNull(), "invalid_json").when(
-        F.coalesce(F.array_size(steps), F.lit(0)) == 0, "no_steps"
+    body, valid = F.col("response_json"), F.col("valid")
+    parts = {"valid": is_valid_json(body), "steps": elements_at(body, STEPS_PATH, STEP)}
+    problem = F.when(~valid, "invalid_json").when(
+        F.coalesce(F.array_size("steps"), F.lit(0)) == 0, "no_steps"
+    )
+    return select_once(responses, ["response_id", *PAIR], parts).select(
+        "response_id", *PAIR, F.when(valid, F.col("steps")).alias("steps"), problem.alias("problem")
     )
-    parsed = select_once(responses, ["response_id", *PAIR], {"document": document})
-    return parsed.select("response_id", *PAIR, steps.alias("steps"), problem.alias("problem"))
 
 
 def read_leg_files(spark: SparkSession, path: str) -> DataFrame:
-    """Route segments from CSV files with a header, bound by position. A bad record is an error.
-
-    Spark cannot split a file whose records may span lines, so that mode is used only if some line
-    leaves a quote open.
-    """
-    quotes = F.regexp_count("value", F.lit('"'))
-    left_open = spark.read.text(path).filter(F.col("value").contains('"') & (quotes % 2 == 1))
-    return spark.read.schema(DIRECTIONS_LEGS).csv(
-        path,
-        mode="FAILFAST",
-        multiLine=left_open.count() > 0,
-        nullValue=ONLY_BARE_EMPTY_IS_NULL,
-        **CSV_DIALECT,
-    )
+    """Route segments from CSV files with a header, bound by position. A bad record is an error."""
+    return read_csv_table(spark, path, DIRECTIONS_LEGS)

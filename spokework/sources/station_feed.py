@@ -2,18 +2,17 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from spokework.frames import select_once
-from spokework.functions.documents import parse_document
+from spokework.functions.documents import elements_at, is_valid_json
 from spokework.functions.ordering import first_per_key
 from spokework.functions.station_ids import restore_final_zero
 from spokework.schemas import DOUBLE, INT, LONG, TEXT, WALL_CLOCK, record
 from spokework.storage.scratch import pinned
 
 # The part of a response that is used. `siteId` is the id that trips refer to.
-_ENTRY = record(siteId=TEXT, stationName=TEXT, location=record(lat=DOUBLE, lng=DOUBLE))
-RESPONSE = record(data=record(supply=record(stations=ArrayType(_ENTRY))))
+ENTRIES_PATH = "$.data.supply.stations"
+ENTRY = record(siteId=TEXT, stationName=TEXT, location=record(lat=DOUBLE, lng=DOUBLE))
 
 LISTINGS = record(
     response_id=LONG,
@@ -32,16 +31,17 @@ def parse_feed(responses: DataFrame) -> DataFrame:
 
     A response that lists nothing gives one row with a null `position`, so it can be reported.
     """
-    document = parse_document(F.col("response_json"), RESPONSE)
-    listed = F.col("document.data.supply.stations")
+    body, valid = F.col("response_json"), F.col("valid")
+    parts = {"valid": is_valid_json(body), "entries": elements_at(body, ENTRIES_PATH, ENTRY)}
+    listed = F.when(valid, F.col("entries"))
     problem = (
-        F.when(F.col("document").isNull(), "invalid_json")
+        F.when(~valid, "invalid_json")
         .when(F.col("index").isNull(), "no_stations")
         .when(F.col("entry.siteId").isNull(), "missing_id")
         .when(F.col("entry.stationName").isNull(), "missing_name")
     )
     return (
-        select_once(responses, ["response_id", "fetched_at"], {"document": document})
+        select_once(responses, ["response_id", "fetched_at"], parts)
         .select("*", F.posexplode_outer(listed).alias("index", "entry"))
         .select(
             "response_id",

@@ -1,12 +1,14 @@
 """Text files as rows of `file_path`, `line_number` and `line_text`.
 
-Spark reads a large file in blocks, in parallel, and has no line numbers. Each line is therefore
-staged with its block and a counter that runs through the block. The blocks' sizes then give the
-number at which each block starts. The lines themselves are neither shuffled nor sorted.
+Spark reads a large file in blocks, in parallel, and has no line numbers. Where numbers are needed,
+each line is therefore staged with its block and a counter that runs through the block. The blocks'
+sizes then give the number at which each block starts. The lines are neither shuffled nor sorted.
 """
 
+import codecs
+import io
 import posixpath
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import BinaryIO
 
 import numpy as np
@@ -20,27 +22,78 @@ from spokework.schemas import BYTES, LINES, LONG, TEXT, record
 from spokework.storage import files
 from spokework.storage.scratch import scratch_path, written
 
+# The block size for the files that Spark's own reader passes over.
+BLOCK_BYTES = 128 * 2**20
+
 # Staged files are dealt to tasks by size, but parsing costs by the line. Short files without a
 # dictionary of repeated lines keep the two in proportion.
 _STAGING = {"maxRecordsPerFile": 100_000, "parquet.enable.dictionary#value": False}
 
-RAW_LINES = record(file_path=TEXT, line_number=LONG, line_text=BYTES)
+# A line's file is known by its encoded `uri` if Spark read it, and otherwise by its `name`.
+_BLOCK = ["uri", "name", "block"]
+_SCANNED = record(uri=TEXT, name=TEXT, block=LONG, counter=LONG, value=TEXT)
 
 
-def read_lines(
-    spark: SparkSession, folder: str, names: Sequence[str], staging: str | None = None
-) -> DataFrame:
-    """The numbered lines of the named files, whose paths are relative to `folder`.
+class NumberedText:
+    """The named files, whose paths are relative to `folder`, staged once to number their lines.
 
-    `staging` is a new path for the staged lines; by default one in the shared scratch folder.
+    Attributes:
+        lines: Every line, also as the undecoded `value`, and with `data_lines_before`: how many
+            lines the files with earlier paths have after their first.
+        sizes: Every `file_path` with its number of `data_lines` after the first.
     """
-    folder, staging = files.qualified(spark, folder), staging or scratch_path(spark, "lines")
-    parts = [local_frame(spark, [], LINES)]
-    if ordinary := [name for name in names if _spark_reads(name)]:
-        parts.append(_read_in_blocks(spark, folder, ordinary, staging))
-    if unusual := [name for name in names if not _spark_reads(name)]:
-        parts.append(_read_whole_files(spark, folder, unusual))
-    return union_all(parts)
+
+    def __init__(self, spark: SparkSession, folder: str, names: Sequence[str]):
+        folder = files.qualified(spark, folder)
+        staged = written(_scan(spark, folder, names), scratch_path(spark, "lines"), **_STAGING)
+        through = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
+        before_file = F.sum("data_lines").over(Window.orderBy("file_path")) - F.col("in_file")
+        blocks = as_lookup(
+            staged.groupBy(*_BLOCK)
+            .agg(F.count("*").alias("lines"), F.max("counter").alias("last"))
+            .withColumn("file_path", _file_path(folder))
+            .withColumn("data_lines", F.col("lines") - (F.col("block") == 0).cast("long"))
+            .coalesce(1)
+            .withColumn("in_file", F.sum("data_lines").over(Window.partitionBy("file_path")))
+            .withColumns({"shift": through - F.col("last"), "data_lines_before": before_file})
+        )
+        self.lines = staged.join(blocks, _BLOCK).select(
+            "file_path",
+            (F.col("counter") + F.col("shift")).alias("line_number"),
+            decode_line(F.col("value")).alias("line_text"),
+            "value",
+            "data_lines_before",
+        )
+        counted = blocks.filter("block = 0").selectExpr("file_path", "in_file AS data_lines")
+        self.sizes = _listed(spark, names).join(counted, "file_path", "left").fillna(0).coalesce(1)
+
+
+def read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """The numbered lines of the named files, whose paths are relative to `folder`."""
+    return NumberedText(spark, folder, names).lines.select(*LINES.fieldNames())
+
+
+def read_unnumbered_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """`file_path` and `line_text` of every line, straight from the files."""
+    folder = files.qualified(spark, folder)
+    line = decode_line(F.col("value")).alias("line_text")
+    return _scan(spark, folder, names).select(_file_path(folder), line)
+
+
+def read_first_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """`file_path` and `line_text` of the first line of each file, without reading the rest."""
+    folder = files.qualified(spark, folder)
+
+    def first_line(name: str) -> bytes:
+        with io.BufferedReader(files.open_file(f"{folder}/{name}")) as stream:
+            return stream.readline().removeprefix(codecs.BOM_UTF8).removesuffix(b"\n")
+
+    def read(paths: pa.Array) -> pa.Array:
+        return pa.array(map(first_line, paths.to_pylist()), pa.binary())
+
+    raw = F.arrow_udf(read, BYTES).asNondeterministic()("file_path")
+    lines = _listed(spark, names).withColumn("line_text", raw)
+    return lines.withColumn("line_text", decode_line(F.col("line_text")))
 
 
 def relative_path(uri: Column, folder: str) -> Column:
@@ -56,7 +109,7 @@ def decode_line(raw: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def line_batches(stream: BinaryIO, **labels: str) -> Iterator[pa.RecordBatch]:
+def line_batches(stream: BinaryIO, **labels: str | int) -> Iterator[pa.RecordBatch]:
     """Split a byte stream of any length into numbered raw lines, a few megabytes at a time."""
     number, rest = 1, b""
     while (chunk := stream.read(files.CHUNK_BYTES)) or rest:
@@ -73,42 +126,52 @@ def _spark_reads(name: str) -> bool:
     return not posixpath.basename(name).startswith((".", "_")) and ":" not in name
 
 
-def _read_in_blocks(
-    spark: SparkSession, folder: str, names: Sequence[str], staging: str
-) -> DataFrame:
-    text = spark.read.text([files.without_glob(f"{folder}/{name}") for name in names], lineSep="\n")
-    counted = text.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("counter"),
-        "value",
-    )
-    staged = written(counted, staging, **_STAGING)
-    through = F.sum("lines").over(Window.partitionBy("uri").orderBy("block"))
-    shifts = (
-        staged.groupBy("uri", "block")
-        .agg(F.count("*").alias("lines"), F.max("counter").alias("last"))
-        .select(
-            "uri",
-            "block",
-            relative_path(F.col("uri"), folder),
-            (through - F.col("last")).alias("shift"),
+def _listed(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    return local_frame(spark, zip(names), record(file_path=TEXT))
+
+
+def _file_path(folder: str) -> Column:
+    by_uri = F.when(F.col("name") == "", relative_path(F.col("uri"), folder))
+    return by_uri.otherwise(F.col("name")).alias("file_path")
+
+
+def _scan(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    parts = [local_frame(spark, [], _SCANNED)]
+    if ordinary := [files.without_glob(f"{folder}/{name}") for name in names if _spark_reads(name)]:
+        scanned = spark.read.text(ordinary, lineSep="\n").select(
+            "_metadata.file_path",
+            F.lit(""),
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id(),
+            "value",
         )
-    )
-    return staged.join(as_lookup(shifts), ["uri", "block"]).select(
-        "file_path",
-        (F.col("counter") + F.col("shift")).alias("line_number"),
-        decode_line(F.col("value")).alias("line_text"),
-    )
+        parts.append(scanned.toDF(*_SCANNED.fieldNames()))
+    if unusual := [name for name in names if not _spark_reads(name)]:
+        parts.append(_scan_through_arrow(spark, folder, unusual))
+    return union_all(parts)
 
 
-def _read_whole_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name in batch["file_path"].to_pylist():
-                with files.open_file(f"{folder}/{name}") as stream:
-                    yield from line_batches(stream, file_path=name)
+def _scan_through_arrow(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """As in Spark's own reader, a line belongs to the block in which it starts."""
 
-    listed = local_frame(spark, zip(names), record(file_path=TEXT))
-    lines = listed.mapInArrow(read, RAW_LINES)
-    return lines.withColumn("line_text", decode_line(F.col("line_text")))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            name, block, stop = row.values()
+            with io.BufferedReader(files.open_file(f"{folder}/{name}")) as stream:
+                begin, end = (_next_line_start(stream, place) for place in (block, stop))
+                part = stream.raw.get_stream(begin, end - begin)
+                yield from line_batches(part, uri="", name=name, block=block)
+
+    sizes = {name: files.size_of(f"{folder}/{name}") for name in names}
+    blocks = [
+        (name, start, min(start + BLOCK_BYTES, size))
+        for name, size in sizes.items()
+        for start in range(0, size, BLOCK_BYTES)
+    ]
+    raw = record(uri=TEXT, name=TEXT, block=LONG, line_number=LONG, line_text=BYTES)
+    lines = local_frame(spark, blocks, record(name=TEXT, block=LONG, stop=LONG)).mapInArrow(read, raw)
+    return lines.toDF(*_SCANNED.fieldNames()).withColumn("value", F.col("value").cast(TEXT))
+
+
+def _next_line_start(stream: BinaryIO, place: int) -> int:
+    return place and stream.seek(place - 1) + len(stream.readline())

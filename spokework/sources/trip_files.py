@@ -4,6 +4,9 @@ A file's path alone decides whether it is loaded and how. Line 1 is a header who
 varied over the years, so fields bind by position.
 """
 
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +16,7 @@ from spokework.frames import local_frame, select_once
 from spokework.functions import csv_records as csv
 from spokework.functions.station_ids import CUTOVER
 from spokework.schemas import REJECTED_LINES, TEXT, record
-from spokework.sources.text import read_lines
+from spokework.sources.text import read_first_lines, read_lines, read_unnumbered_lines
 from spokework.storage import files
 
 FIELDS = {
@@ -52,24 +55,47 @@ LAYOUTS = {
     """.split(),
 }
 
-# Paths in the data folder. Yearly archives keep their files in month folders, while the 2024 files
-# lie at the top. Two years also ship a second copy of each file directly in the year folder.
-_IN_MONTH_FOLDER = r"\A20[^/]*tripdata/[^/]*/[^/]*\.csv\z"
-_AT_THE_TOP = r"\A2024[^/]*tripdata[^/]*\.csv\z"
-_SECOND_COPY = r"\A(2013|2018)-bikeshare-tripdata/\1[^/]*-bikeshare-tripdata[^/]*\.csv\z"
 _YEAR_AND_MONTH = "[0-9]{4}-?[0-9]{2}"
 
 
-def is_second_copy(path: Column) -> Column:
+@dataclass(frozen=True)
+class FileNaming:
+    """Which paths in the data folder are trip files. In a pattern, `*` never crosses a slash.
+
+    Attributes:
+        dated_files: Files whose layout follows from the year and month in their path. Yearly
+            archives keep these in month folders.
+        modern_files: Files that always have the modern layout.
+        second_copies: Files that the source ships twice, and that are left out.
+        cutover: The first day of the modern layout and of the new station ids.
+    """
+
+    dated_files: tuple[str, ...] = ("20*tripdata/*/*.csv",)
+    modern_files: tuple[str, ...] = ("2024*tripdata*.csv",)
+    second_copies: tuple[str, ...] = (
+        "2013-bikeshare-tripdata/2013*-bikeshare-tripdata*.csv",
+        "2018-bikeshare-tripdata/2018*-bikeshare-tripdata*.csv",
+    )
+    cutover: date = CUTOVER
+
+
+NAMING = FileNaming()
+
+
+def is_second_copy(path: Column, naming: FileNaming = NAMING) -> Column:
     """Whether a path is one of the files that the source ships twice."""
-    return path.rlike(_SECOND_COPY)
+    return _matches(path, naming.second_copies)
 
 
-def layout_of(path: Column, cutover: date = CUTOVER) -> Column:
+def layout_of(path: Column, naming: FileNaming = NAMING) -> Column:
     """'legacy' or 'modern' for a loadable path, null for any other."""
-    modern = _year_and_month(path) >= cutover.strftime("%Y%m")
+    modern = _year_and_month(path) >= naming.cutover.strftime("%Y%m")
     by_date = F.get(F.lit(["legacy", "modern"]), modern.cast("int"))
-    return F.when(path.rlike(_IN_MONTH_FOLDER), by_date).when(path.rlike(_AT_THE_TOP), "modern")
+    return (
+        F.when(is_second_copy(path, naming), None)
+        .when(_matches(path, naming.dated_files), by_date)
+        .when(_matches(path, naming.modern_files), "modern")
+    )
 
 
 def count_data_lines(lines: DataFrame) -> DataFrame:
@@ -77,11 +103,11 @@ def count_data_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_path").agg(F.count_if(F.col("line_number") > 1).alias("data_lines"))
 
 
-def classify_files(found: DataFrame, cutover: date = CUTOVER) -> DataFrame:
+def classify_files(found: DataFrame, naming: FileNaming = NAMING) -> DataFrame:
     """Add to each `file_path` its date, its layout and a `status`: load, duplicate or ignored."""
     path = F.col("file_path")
-    dated, layout = _year_and_month(path), layout_of(path, cutover)
-    status = F.when(layout.isNotNull(), "load").when(is_second_copy(path), "duplicate")
+    dated, layout = _year_and_month(path), layout_of(path, naming)
+    status = F.when(layout.isNotNull(), "load").when(is_second_copy(path, naming), "duplicate")
     return found.select(
         path,
         dated.substr(1, 4).cast("int").alias("file_year"),
@@ -92,14 +118,14 @@ def classify_files(found: DataFrame, cutover: date = CUTOVER) -> DataFrame:
     )
 
 
-def trip_file_manifest(lines: DataFrame, cutover: date = CUTOVER) -> DataFrame:
+def trip_file_manifest(lines: DataFrame, naming: FileNaming = NAMING) -> DataFrame:
     """Every file that the lines come from, classified and with its number of data lines."""
-    return classify_files(count_data_lines(lines), cutover)
+    return classify_files(count_data_lines(lines), naming)
 
 
-def parse_trip_lines(lines: DataFrame, cutover: date = CUTOVER) -> DataFrame:
+def parse_trip_lines(lines: DataFrame, naming: FileNaming = NAMING) -> DataFrame:
     """Every data line of the loadable files with its typed `FIELDS`, and `reason` if invalid."""
-    laid_out = select_once(lines, lines.columns, {"layout": layout_of(F.col("file_path"), cutover)})
+    laid_out = select_once(lines, lines.columns, {"layout": layout_of(F.col("file_path"), naming)})
     data = laid_out.filter((F.col("line_number") > 1) & F.col("layout").isNotNull())
     return csv.parse_records(data, FIELDS, LAYOUTS).drop("layout")
 
@@ -114,14 +140,14 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select(*REJECTED_LINES.fieldNames())
 
 
-def records_with_gaps(lines: DataFrame, cutover: date = CUTOVER) -> DataFrame:
+def records_with_gaps(lines: DataFrame, naming: FileNaming = NAMING) -> DataFrame:
     """The `valid_records` that might lack a station id; the other lines are not even parsed.
 
     No layout begins or ends with a station id, so a null one shows as `,,` or as the null marker.
     """
     line = F.col("line_text")
     candidates = lines.filter(line.contains(",,") | line.contains(csv.NULL_MARKER))
-    return valid_records(parse_trip_lines(candidates, cutover))
+    return valid_records(parse_trip_lines(candidates, naming))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,23 +155,46 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return local_frame(spark, zip(files.walk(spark, folder)), record(file_path=TEXT))
 
 
-def find_trip_files(spark: SparkSession, folder: str, known: DataFrame | None = None) -> list[str]:
+def find_trip_files(
+    spark: SparkSession, folder: str, known: DataFrame | None = None, naming: FileNaming = NAMING
+) -> list[str]:
     """The `loadable_paths` of a data folder."""
-    return loadable_paths(list_files(spark, folder), known)
+    return loadable_paths(list_files(spark, folder), known, naming)
 
 
-def loadable_paths(found: DataFrame, known: DataFrame | None = None) -> list[str]:
+def loadable_paths(
+    found: DataFrame, known: DataFrame | None = None, naming: FileNaming = NAMING
+) -> list[str]:
     """The `file_path` values that name trip files, less those that are also in `known`."""
-    loadable = found.filter(layout_of(F.col("file_path")).isNotNull())
+    loadable = found.filter(layout_of(F.col("file_path"), naming).isNotNull())
     if known is not None:
         loadable = loadable.join(known, "file_path", "left_anti")
-    return sorted(row["file_path"] for row in loadable.collect())
+    return sorted({row["file_path"] for row in loadable.collect()})
+
+
+def read_trip_files(spark: SparkSession, folder: str, naming: FileNaming = NAMING) -> DataFrame:
+    """The valid records of all trip files in a data folder, both layouts in one table.
+
+    A header is no valid record and drops out by itself, so lines need no numbers and are read in
+    place. Only a file whose first line would pass for a ride is numbered, to leave that line out.
+    """
+
+    def as_data(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("line_number", F.lit(2))
+
+    names = find_trip_files(spark, folder, naming=naming)
+    firsts = read_first_lines(spark, folder, names)
+    ride_like = firsts.filter(csv.has_form_of_record(F.col("line_text"), FIELDS, LAYOUTS))
+    doubtful = {row["file_path"] for row in ride_like.select("file_path").collect()}
+    lines = as_data(read_unnumbered_lines(spark, folder, sorted(set(names) - doubtful)))
+    if doubtful:
+        lines = lines.unionByName(read_lines(spark, folder, sorted(doubtful)))
+    return valid_records(parse_trip_lines(lines, naming))
 
 
-def read_trip_files(spark: SparkSession, folder: str, cutover: date = CUTOVER) -> DataFrame:
-    """The valid records of all trip files in a data folder, both layouts in one table."""
-    lines = read_lines(spark, folder, find_trip_files(spark, folder))
-    return valid_records(parse_trip_lines(lines, cutover))
+def _matches(path: Column, patterns: Sequence[str]) -> Column:
+    alternatives = ["[^/]*".join(map(re.escape, pattern.split("*"))) for pattern in patterns]
+    return path.rlike(rf"\A(?:{'|'.join(alternatives)})\z") if patterns else F.lit(False)
 
 
 def _year_and_month(path: Column) -> Column:

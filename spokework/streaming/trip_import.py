@@ -1,40 +1,50 @@
 """Load trip files as they arrive."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokework.functions.station_ids import CUTOVER
+from spokework.plans.station_refresh import refresh_stations, stations_are_behind
 from spokework.plans.trip_import import load_files
 from spokework.sources.text import relative_path
-from spokework.sources.trip_files import loadable_paths
+from spokework.sources.trip_files import NAMING, FileNaming, list_files, loadable_paths
 from spokework.storage import files
 from spokework.store import Store
 from spokework.streaming.job import StreamJob, file_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# Spark's file streams pass over every file and folder whose name begins with a dot or underscore.
+_HIDDEN = r"(?:\A|/)[._]"
 
 
 class TripImport(StreamJob):
     """Appends each arriving trip file to a store, one load per batch.
 
+    If the store has stations and both zone layers, each load ends by inferring and mapping the
+    stations, so that trips at new ones stay in every station join.
+
     The stream only discovers files. Those that the store already records are not even opened, so
     a replayed batch adds nothing, and this job and the batch import can take turns on one store.
     """
 
-    def __init__(self, store: Store, data_folder: str, cutover: date = CUTOVER):
+    def __init__(self, store: Store, data_folder: str, naming: FileNaming = NAMING):
         super().__init__(store.spark, f"{store.root}/streams/trip_import")
         self.store = store
         self.data_folder = files.qualified(store.spark, data_folder)
-        self.cutover = cutover
+        self.naming = naming
 
     def arriving_files(self, files_per_batch: int | None = None) -> DataFrame:
-        """The input stream. Files must appear whole; those named `.…` or `_…` are not seen."""
-        reader = file_stream(self.spark, files_per_batch).option("pathGlobFilter", "*.csv")
-        found = reader.format("binaryFile").schema(_FILE_SCHEMA).load(self.data_folder)
-        return found.select(relative_path(F.col("_metadata.file_path"), self.data_folder))
+        """The input stream. Files must appear whole.
+
+        A clock ticks along with it, so that a batch runs even if only hidden files have arrived.
+        """
+        reader = file_stream(self.spark, files_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
+        path = relative_path(F.col("_metadata.file_path"), self.data_folder)
+        clock = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        return reader.load(self.data_folder).select(path).union(clock.select(F.lit("")))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if names := loadable_paths(batch, known=self.store.read("loaded_files")):
-            load_files(self.store, self.data_folder, names, self.cutover)
+        hidden = list_files(self.spark, self.data_folder).filter(F.col("file_path").rlike(_HIDDEN))
+        if names := loadable_paths(batch.union(hidden), self.store.read("loaded_files"), self.naming):
+            load_files(self.store, self.data_folder, names, self.naming)
+        if stations_are_behind(self.store):
+            refresh_stations(self.store)

@@ -5,8 +5,6 @@ import struct
 import zipfile
 from pathlib import Path
 
-from spokework.sources.trip_files import LAYOUTS
-
 LEGACY_PATH = "2015-bikeshare-tripdata/9_September/201509-bikeshare-tripdata.csv"
 MODERN_PATH = "202401-bikeshare-tripdata.csv"
 
@@ -30,6 +28,20 @@ _ORDINARY_RIDE = {
     "rideable_type": "classic_bike",
 }
 
+_LINE_FORMS = {
+    "legacy": (
+        "{trip_duration},{start_time},{stop_time},"
+        "{start_station_id},{start_station_name},{start_latitude},{start_longitude},"
+        "{end_station_id},{end_station_name},{end_latitude},{end_longitude},"
+        "{bike_id},{user_type},{birth_year},{gender}"
+    ),
+    "modern": (
+        "{ride_id},{rideable_type},{start_time},{stop_time},"
+        "{start_station_name},{start_station_id},{end_station_name},{end_station_id},"
+        "{start_latitude},{start_longitude},{end_latitude},{end_longitude},{user_type}"
+    ),
+}
+
 CITY_PLANE = (
     'PROJCS["Plane",GEOGCS["Degrees",DATUM["D",SPHEROID["GRS_1980",6378137.0,298.257222101]],'
     'UNIT["Degree",0.0174532925199433]],PROJECTION["Lambert_Conformal_Conic"],'
@@ -43,7 +55,7 @@ PLAIN_DEGREES = 'GEOGCS["Degrees",UNIT["Degree",0.0174532925199433]]'
 
 def trip_line(layout="legacy", **fields):
     """An ordinary ride as a CSV line, with some raw fields replaced."""
-    return ",".join((_ORDINARY_RIDE | fields)[name] for name in LAYOUTS[layout])
+    return _LINE_FORMS[layout].format_map(_ORDINARY_RIDE | fields)
 
 
 def csv_text(lines):

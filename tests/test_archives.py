@@ -28,15 +28,16 @@ INTACT = {
     "__MACOSX/._stub.csv": b"\x00\x05\xff",
     "notes.gz": b"not compressed at all",
 }
-DAMAGED = ["bad_bzip2.zip", "bad_crc.zip", "cut.zip", "empty_file.zip"]
+DAMAGED = ["bad_bzip2.zip", "bad_crc.zip", "cut.zip", "empty_file.zip", "error.html"]
 
 
 @pytest.fixture(scope="module")
 def archives(tmp_path_factory):
     folder = tmp_path_factory.mktemp("archives")
-    write_archive(folder, "good.zip", {"2015-bikeshare-tripdata/": "", SECOND_COPY: "x"} | INTACT)
+    write_archive(folder, "good.download", {"2015-bikeshare-tripdata/": "", SECOND_COPY: "x"} | INTACT)
     write_archive(folder, "no_members.zip", {})
     write_file(folder, "empty_file.zip", b"")
+    write_file(folder, "error.html", "404")
     lost = {"202402-tripdata.csv": csv_text([trip_line("modern")]), "last.txt": "flip this"}
     cut = write_archive(folder, "cut.zip", lost)
     cut.write_bytes(cut.read_bytes()[:-30])
@@ -49,7 +50,7 @@ def archives(tmp_path_factory):
 
 def test_unpacking_writes_intact_archives_only_and_can_be_repeated(spark, archives, tmp_path):
     def described(path, status, content):
-        return "good.zip", path, status, len(content), hashlib.sha256(content).hexdigest()
+        return "good.download", path, status, len(content), hashlib.sha256(content).hexdigest()
 
     expected = [(name, None, "unreadable", None, None) for name in DAMAGED] + sorted(
         [described(SECOND_COPY, "duplicate", b"x")]
@@ -73,7 +74,7 @@ def test_reading_in_place_equals_unpacking_first(spark, archives, tmp_path):
     records = rebuild.stage_archived_trips(spark, archives, f"{tmp_path}/staged")
     rebuild.unpack_trip_archives(spark, archives, f"{tmp_path}/data")
     assert_same_frame(records.drop("archive_name"), read_trip_files(spark, f"{tmp_path}/data"))
-    assert rows_of(records, "archive_name", "user_type") == [("good.zip", "Subscriber")] * 3
+    assert rows_of(records, "archive_name", "user_type") == [("good.download", "Subscriber")] * 3
 
     staged = TableSet(spark, f"{tmp_path}/staged")
     assert rows_of(staged.read("rejected_lines")) == [(LEGACY_PATH, 3, "field_count", "cut,off")]

@@ -1,10 +1,12 @@
 """Directions, route segments and road usage."""
 
+import json
 from decimal import Decimal
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from spokework import schemas, sql
 from spokework.operators import routes
@@ -70,6 +72,34 @@ def test_segments_come_from_the_newest_usable_response_and_stay_within_steps(spa
     ]
 
 
+def test_a_number_may_have_any_length_and_an_overflow_is_reported_apart(spark):
+    lines = "_______??AA", "a" + "_" * 30 + "??AA", "??" + "~" * 20 + "@AAA"
+    steps = steps_of(spark, ("a", "b", directions_json(*((line, 1) for line in lines))))
+    one, two = Decimal("0.00001"), Decimal("0.00002")
+    assert rows_of(routes.directions_to_legs(steps), "leg_number", "step", *schemas.SEGMENT) == [
+        (1, 1, 0, 0, one, one),
+        (2, 2, one, 0, two, one),
+        (3, 3, 0, 0, None, one),
+        (4, 3, None, one, None, two),
+    ]
+    assert rows_of(routes.undecodable_steps(steps), "step", "problem") == [(3, "overflow")]
+
+
+def test_only_the_first_leg_of_the_first_route_has_to_make_sense(spark):
+    response = json.loads(directions_json((northward(1, 2), 7)))
+    legs = response["routes"][0]["legs"]
+    legs[0]["steps"][:0] = [5, {"duration": "long", "polyline": {"points": "????"}}]
+    legs.append("no leg")
+    response["routes"].append([1])
+    body = json.dumps(response)
+    steps = steps_of(spark, ("a", "b", body), ("c", "d", body + ',"x":1'))
+    assert rows_of(steps, "start_station_id", "step", "step_seconds", "polyline") == [
+        ("a", 1, None, None),
+        ("a", 2, None, "????"),
+        ("a", 3, 7, "A?A?"),
+    ]
+
+
 def test_durations_are_shared_by_length_with_fallbacks(spark):
     timed = (northward(0, 100, 400), 80), (northward(400, 400, 400), 20)
     steps = steps_of(
@@ -133,6 +163,21 @@ def test_awkward_station_ids_survive_the_segment_files(spark, tmp_path):
     assert rows_of(legs, *schemas.PAIR) == [(" a ", r"\N"), ("two\nlines", '"q", r')]
 
 
+def test_a_file_with_records_that_span_lines_is_still_read_by_many_tasks(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 50_000)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # The second id spans the 10,000th line and holds what looks like a record.
+    awkward = {5: "\0", 9998: 'x\r\n77,,a,b,1,,,,,\n\n"', 15_000: "\uffff\n"}
+    starts = {n: awkward.get(n, f"s{n}") for n in range(21_000)}
+    quoted = (f"""{n},,"{start.replace('"', '""')}",b,1,,,,,\r""" for n, start in starts.items())
+    write_file(tmp_path, "spanning.csv", csv_text(quoted))
+    write_file(tmp_path, "plain.csv", csv_text(["-1,,\0,b,1,,,,,"]))
+    legs = read_leg_files(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    rows = rows_of(legs, "id", "start_station_id", "task")
+    assert [row[:2] for row in rows] == [(-1, "\0"), *starts.items()]
+    assert len({task for n, _, task in rows if n >= 0 and n not in awkward}) > 1
+
+
 def test_merging_keeps_all_fetched_and_all_unaffected_segments(spark, small_tables):
     merged = route_queries.merge_fetched_routes(spark, small_tables)
     require_leg_keys(merged)

@@ -2,6 +2,7 @@
 
 import io
 
+from spokework.sources import text
 from spokework.sources.text import line_batches, read_lines
 from spokework.storage import files
 from tests.raw_files import write_file
@@ -32,6 +33,14 @@ def test_awkward_names_and_line_ends(spark, tmp_path):
     ]
 
 
+def test_a_hidden_file_is_read_in_blocks_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text, "BLOCK_BYTES", 7)
+    lines = ["x" * (n % 17) for n in range(60)]
+    write_file(tmp_path, "_a.csv", "\n".join(lines))
+    found = read_lines(spark, str(tmp_path), ["_a.csv"])
+    assert rows_of(found, "line_number", "line_text") == list(enumerate(lines, 1))
+
+
 def test_other_files_in_the_same_folders_are_not_opened(spark, tmp_path):
     for name in ("top.csv", "a/wanted.csv", "a/other.csv"):
         write_file(tmp_path, name, name)
