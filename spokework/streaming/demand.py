@@ -1,11 +1,11 @@
 """Running demand and fleet figures. Their state is bounded by the calendar, not by the trips."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokework.operators import fleet
 from spokework.operators.weather import station_departures, with_station, with_weather
-from spokework.schemas import DATE, DOUBLE, LONG, TEXT, record
-from spokework.storage.snapshots import Snapshot
+from spokework.schemas import DATE, DOUBLE, INT, LONG, TEXT, record
 from spokework.streaming.job import StreamJob
 from spokework.streaming.tables import UpsertTable
 from spokework.study import STUDY, Study
@@ -50,22 +50,27 @@ class ActiveBikes(StreamJob):
     """The number of bikes ridden in the trailing window of every study date.
 
     The state is one bit mask of active dates per bike and block of days. A late trip just sets
-    more bits, and a bike that is seen again sets none.
+    more bits, and a bike that is seen again sets none. A batch stores the masks that it touched
+    and counts only their blocks again.
     """
 
-    output_mode = "complete"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, study: Study = STUDY):
         super().__init__(spark, folder)
         self.study = study
-        self.table = Snapshot(spark, f"{folder}/result", record(date=DATE, bikes=LONG))
+        masks = record(block=INT, id=LONG, mask=LONG)
+        self.masks = UpsertTable(spark, f"{folder}/masks", masks, ["block", "id"])
+        self.table = UpsertTable(spark, f"{folder}/result", record(date=DATE, bikes=LONG), ["date"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return fleet.active_masks(fleet.bike_days(stream), "bike_id", self.study)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.replace(fleet.count_active(batch, "bikes", self.study))
+        blocks = self.masks.apply(batch).select(F.collect_set("block")).first()[0]
+        touched = self.masks.read().filter(F.col("block").isin(blocks))
+        self.table.apply(fleet.count_active(touched, "bikes", self.study))
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
-        return self.table.read_or_empty()
+        return self.table.read()

@@ -1,17 +1,18 @@
 """Detect moved bikes as trips arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from spokework.frames import side_by_side
 from spokework.functions.clock import month_start
 from spokework.functions.joins import as_lookup
 from spokework.functions.ordering import with_next
 from spokework.operators.rebalancing import LINK_INPUTS, ride_order, was_transported
 from spokework.schemas import LONG, TEXT, TRIPS, WALL_CLOCK, record
-from spokework.storage.snapshots import Snapshot
+from spokework.storage.scratch import scratch_space, staged
 from spokework.streaming.job import StreamJob
-from spokework.streaming.tables import History, UpsertTable, period_key, periods_of
+from spokework.streaming.tables import UNKNOWN_PERIOD, History, UpsertTable, period_key, periods_of
 
 TRANSPORTS = record(
     trip_id=LONG,
@@ -22,22 +23,23 @@ TRANSPORTS = record(
     next_start_time=WALL_CLOCK,
 )
 _RIDES = StructType([*(TRIPS[name] for name in LINK_INPUTS), *record(period=TEXT)])
-_BIKE_MONTH = ["bike_id", "period"]
+_BIKES = record(bike_id=LONG, latest=_RIDES, months=ArrayType(TEXT))
 
 
 class BikeTransports(StreamJob):
     """Every trip after which the bike next started from a different station.
 
     A new trip can change only two links: its own, and that of the trip before it. The job keeps
-    each bike's first and last trip of every month, which are all the neighbors that a trip in time
-    order can have. Only where a late trip falls among others is that bike's month read back from
-    the history. A batch writes the links that changed, and withdraws overturned findings.
+    one row per bike, with its latest timed trip and the months in which it was ridden. For trips
+    in time order that row is enough. Only for a bike with a late trip are the months around its
+    new trips read back from the history. A batch writes the rows of its own bikes and the links
+    that changed, and withdraws overturned findings.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.history = History(spark, f"{folder}/history")
-        self.month_ends = Snapshot(spark, f"{folder}/month_ends", _RIDES)
+        self.bikes = UpsertTable(spark, f"{folder}/bikes", _BIKES, ["bike_id"])
         self.table = UpsertTable(spark, f"{folder}/result", TRANSPORTS, ["trip_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -47,29 +49,53 @@ class BikeTransports(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.history.includes(batch_id):
             return
-        with self.history.adding(batch, batch_id) as (new, months):
-            ends, touched = self.month_ends.read_or_empty(), F.col("period").isin(months)
-            self.table.apply(_changed_links(new, self._neighbors(new, ends)))
-            new_ends = _first_and_last(new.unionByName(ends.filter(touched)))
-            self.month_ends.replace(new_ends.unionByName(ends.filter(~touched)))
+        with self.history.adding(batch, batch_id) as (new, _), scratch_space(self.spark):
+            touched = staged(self._touched_bikes(new))
+            latest = F.when(_place("newest") < _place("latest"), F.col("latest"))
+            state = touched.withColumn("latest", F.coalesce(latest, "newest", "latest"))
+            side_by_side(
+                self.spark,
+                lambda: self.table.apply(_changed_links(new, self._neighbors(touched))),
+                lambda: self.bikes.apply(state.select(*_BIKES.fieldNames())),
+            )
 
     def read(self) -> DataFrame:
         """The findings as of the last finished batch."""
         return self.table.read()
 
-    def _neighbors(self, new: DataFrame, ends: DataFrame) -> DataFrame:
+    def _touched_bikes(self, new: DataFrame) -> DataFrame:
+        """What the batch brings for each of its bikes, next to what was known before."""
+        timed_place = F.when(F.col("start_time").isNotNull(), F.struct("start_time", "id"))
+        brought = new.groupBy("bike_id").agg(
+            F.min("start_time").alias("earliest"),
+            F.max_by(F.struct(*new.columns), timed_place).alias("newest"),
+            F.collect_set("period").alias("new_months"),
+        )
+        months = F.sort_array(F.array_union("new_months", F.coalesce("months", F.array())))
+        return brought.join(self.bikes.read(), "bike_id", "left").withColumn("months", months)
+
+    def _neighbors(self, touched: DataFrame) -> DataFrame:
         """Trips of earlier batches, among them the one before and the one after each new trip.
 
-        When a batch is replayed, `ends` may already hold its trips. All its months then count as
-        late, so those trips are not taken twice.
+        Trips without a time follow all others, so they are always read back. When a batch is
+        replayed, `latest` may be one of its own trips; the bike then counts as late.
         """
-        earliest = new.groupBy(*_BIKE_MONTH).agg(F.min("start_time").alias("earliest"))
-        in_order = (F.col("earliest") > F.col("start_time")).eqNullSafe(True)
-        overtaken = ends.join(earliest, _BIKE_MONTH).filter(~in_order)
-        late = as_lookup(overtaken.select(*_BIKE_MONTH).distinct())
-        reread = self.history.read(periods_of(late), _RIDES).join(late, _BIKE_MONTH, "left_semi")
-        of_these_bikes = ends.join(new.select("bike_id").distinct(), "bike_id", "left_semi")
-        return reread.unionByName(of_these_bikes.join(late, _BIKE_MONTH, "left_anti"))
+        late = (F.col("earliest") <= F.col("latest.start_time")).eqNullSafe(True)
+
+        def is_needed(month: Column, at: Column) -> Column:
+            around = F.array(F.get("months", at - 1), month, F.get("months", at + 1))
+            return late & F.arrays_overlap(around, "new_months") | (month == UNKNOWN_PERIOD)
+
+        neighbors = touched.filter(~late & F.col("latest").isNotNull()).select("latest.*")
+        needed = touched.select("bike_id", F.explode(F.filter("months", is_needed)).alias("period"))
+        if not (months := periods_of(needed)):
+            return neighbors
+        reread = self.history.read(months, _RIDES).join(as_lookup(needed), needed.columns, "semi")
+        return neighbors.unionByName(reread)
+
+
+def _place(ride: str) -> Column:
+    return F.when(F.col(ride).isNotNull(), F.struct(f"{ride}.start_time", f"{ride}.id"))
 
 
 def _changed_links(new: DataFrame, neighbors: DataFrame) -> DataFrame:
@@ -87,9 +113,3 @@ def _changed_links(new: DataFrame, neighbors: DataFrame) -> DataFrame:
         "next_start_time",
         (~moved).alias("withdrawn"),
     )
-
-
-def _first_and_last(rides: DataFrame) -> DataFrame:
-    ride, place = F.struct(*rides.columns), F.struct(*ride_order())
-    ends = F.array_distinct(F.array(F.min_by(ride, place), F.max_by(ride, place)))
-    return rides.groupBy(*_BIKE_MONTH).agg(ends.alias("ends")).select(F.inline("ends"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spokework import schemas
 from spokework.operators import fleet, privacy, rebalancing, weather
-from spokework.plans import trip_import
+from spokework.plans import setup, trip_import
 from spokework.store import Store
 from spokework.streaming.demand import STATION_DAYS, ActiveBikes, StationDailyTrips
 from spokework.streaming.job import table_stream
@@ -19,7 +19,15 @@ from spokework.streaming.rebalancing import TRANSPORTS, BikeTransports
 from spokework.streaming.station_feed import StationFeedUpsert
 from spokework.streaming.tables import UpsertTable
 from spokework.streaming.trip_import import TripImport
-from tests.raw_files import LEGACY_PATH, MODERN_PATH, csv_text, feed_json, trip_line, write_file
+from tests.raw_files import (
+    LEGACY_PATH,
+    MODERN_PATH,
+    csv_text,
+    feed_json,
+    trip_line,
+    write_bundle,
+    write_file,
+)
 from tests.support import assert_same_frame, frame, rows_of, station, stations_frame, trip
 
 TIMES = [datetime(2015, 1, 31, 23) + timedelta(days=20 * n) for n in range(12)]
@@ -123,7 +131,7 @@ def test_a_late_trip_overturns_a_finding_of_another_month_despite_a_stop(spark,
     assert rows_of(job.read(), "trip_id", "from_station_id", "to_station_id") == [(0, "b", "c")]
 
     stream = inbox.deliver([late])
-    stop_after(job, stream, job.month_ends, "replace")
+    stop_after(job, stream, job.bikes, "apply")
     job.catch_up(stream)
     job.catch_up(inbox.deliver([trip(id=9)]))
     assert job.read().count() == 0
@@ -141,11 +149,26 @@ def test_history_is_read_back_only_for_a_trip_that_falls_among_others(spark, tmp
     for days in [(1, 2, 4), (5, 6), (3,)]:
         rides = [trip(f"2015-01-0{day}", f"s{day}", "end", id=day, bike_id=1) for day in days]
         job.catch_up(inbox.deliver(rides))
-    assert lookups == [[], [], ["2015-01-01"]]
+    assert lookups == [["2015-01-01"]]
     expected = [(day, f"s{day + 1}") for day in range(1, 6)]
     assert rows_of(job.read(), "trip_id", "to_station_id") == expected
 
 
+def test_one_more_trip_after_many_months_writes_only_a_few_rows(spark, tmp_path):
+    def last_written(table):
+        return spark.read.parquet(table.versions.current_path()).count()
+
+    moves, active = BikeTransports(spark, f"{tmp_path}/a"), ActiveBikes(spark, f"{tmp_path}/b")
+    inbox = Inbox(spark, tmp_path)
+    many = [trip(TIMES[n % 12], "a", "b", id=n, bike_id=n // 12) for n in range(240)]
+    for rides in (many, [trip("2015-12-31", "a", "b", id=999, bike_id=3)]):
+        stream = inbox.deliver(rides)
+        moves.catch_up(stream)
+        active.catch_up(stream)
+    assert list(map(last_written, (moves.bikes, moves.table, active.masks))) == [1, 1, 1]
+    assert last_written(active.table) <= fleet.BLOCK_DAYS
+
+
 def test_an_older_response_never_overwrites_a_newer_one(spark, tmp_path):
     def response(number, day, *entries):
         return {"response_id": number, "fetched_at": day, "response_json": feed_json(*entries)}
@@ -190,6 +213,32 @@ def test_streamed_files_load_once_even_if_replayed_or_loaded_in_batch(spark, tmp
     assert trip_import.all_trips(store).select("id").distinct().count() == 5
 
 
+def test_hidden_files_are_streamed_even_if_nothing_else_arrives(spark, tmp_path):
+    job = TripImport(Store(spark, f"{tmp_path}/store"), f"{tmp_path}/data")
+    for count, name in enumerate(["9/_201509.csv", "9/.201509.csv", "_9/201509.csv"], 1):
+        write_file(tmp_path / "data", f"2015-tripdata/{name}", csv_text([trip_line()]))
+        job.catch_up(job.arriving_files())
+        assert job.store.read("trips").count() == count
+
+
+def test_streamed_stations_are_mapped_despite_a_stop_and_interim_winners_vanish(spark, tmp_path):
+    store, data = Store(spark, f"{tmp_path}/store"), f"{tmp_path}/data"
+    setup.initialize_base_tables(spark, write_bundle(tmp_path / "bundle"), store.root)
+    job, columns = TripImport(store, data), ("normalized_id", "station_name", "ntaname")
+    write_file(data, LEGACY_PATH, csv_text([trip_line(start_station_id="3")]))
+    stop_after(job, job.arriving_files(), store, "append_load")
+    job.catch_up(job.arriving_files())
+    interim = [("2", "Second St", "Old Town"), ("3", "First St", "Old Town")]
+    assert rows_of(store.read("stations"), *columns)[1:] == interim
+
+    # Station 2 turns out to lie outside all zones, and station 3 to have no name.
+    nameless = {"start_station_id": "3", "start_station_name": ""}
+    later = [trip_line(start_latitude=y, end_latitude=y, **nameless) for y in ("5", "5.00001")]
+    write_file(data, LEGACY_PATH.replace("09", "10"), csv_text(later))
+    job.catch_up(job.arriving_files())
+    assert rows_of(store.read("stations"), *columns)[1:] == [("2", "Second St", None)]
+
+
 def test_compaction_keeps_an_upsert_table_and_bounds_what_is_read(spark, tmp_path):
     schema = schemas.record(id=schemas.LONG, batch=schemas.INT)
     table = UpsertTable(spark, str(tmp_path), schema, ["id"], compact_after=2)
