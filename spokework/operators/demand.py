@@ -1,4 +1,7 @@
-"""Where and when people ride: station pairs, neighborhood and borough flows, hourly profiles."""
+"""Where and when people ride: station pairs, neighborhood and borough flows, hourly profiles.
+
+In place of trips, every operator here also takes their `hourly_pair_counts`.
+"""
 
 from collections.abc import Mapping
 from datetime import date
@@ -6,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokework.functions.clock import is_rush_hour, is_weekday
+from spokework.functions.clock import hour_start, is_rush_hour, is_weekday
 from spokework.functions.ordering import with_count_ranks
 from spokework.schemas import PAIR
 from spokework.study import STUDY, Study
@@ -38,6 +41,12 @@ def with_both_stations(
     return rows
 
 
+def hourly_pair_counts(trips: DataFrame, study: Study = STUDY) -> DataFrame:
+    """The `trips` since the study's start per pair and `start_time` cut down to the hour."""
+    hour = hour_start("start_time").alias("start_time")
+    return _count_trips(started_between(trips, study.since), hour, *PAIR)
+
+
 def station_to_station_counts(trips: DataFrame, study: Study = STUDY) -> DataFrame:
     """Trips per directed station pair since the study's start, round trips included."""
     return _count_trips(started_between(trips, study.since), *PAIR)
@@ -109,8 +118,12 @@ def _weekday_trips(trips: DataFrame, study: Study) -> DataFrame:
     return started_between(trips, study.since).filter(is_weekday("start_time"))
 
 
+def _trips_per_row(trips: DataFrame) -> Column:
+    return F.col("trips") if "trips" in trips.columns else F.lit(1)
+
+
 def _count_trips(trips: DataFrame, *keys: Column | str) -> DataFrame:
-    return trips.groupBy(*keys).agg(F.count("*").alias("trips"))
+    return trips.groupBy(*keys).agg(F.sum(_trips_per_row(trips)).alias("trips"))
 
 
 def _hourly_counts(trips: DataFrame, *keys: str) -> DataFrame:
@@ -119,9 +132,10 @@ def _hourly_counts(trips: DataFrame, *keys: str) -> DataFrame:
 
 
 def _pair_totals(trips: DataFrame, study: Study) -> DataFrame:
-    in_rush_hour = is_rush_hour("start_time", study.rush_hours)
+    weight = _trips_per_row(trips)
+    in_rush_hour = F.when(is_rush_hour("start_time", study.rush_hours), weight).otherwise(0)
     return (
         started_between(trips, study.since)
         .groupBy(*PAIR)
-        .agg(F.count("*").alias("trips"), F.count_if(in_rush_hour).alias("rush_hour_trips"))
+        .agg(F.sum(weight).alias("trips"), F.sum(in_rush_hour).alias("rush_hour_trips"))
     )

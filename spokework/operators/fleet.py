@@ -55,6 +55,14 @@ def monthly_active_stations(trips: DataFrame, study: Study = STUDY) -> DataFrame
     return active_stations(station_days(trips_in_any_window(trips, study)), study)
 
 
+def daily_activity(trips: DataFrame, study: Study = STUDY) -> DataFrame:
+    """The `trips` of each `date`, 0 included, with the `bikes` and `stations` of its window."""
+    days = started_between(trips, study.first_day, study.last_day)
+    counts = days.groupBy(F.to_date("start_time").alias("date")).agg(F.count("*").alias("trips"))
+    active = monthly_active_bikes(trips, study).join(monthly_active_stations(trips, study), "date")
+    return counts.join(active, "date", "right").fillna(0, "trips")
+
+
 def active_bikes(sightings: DataFrame, study: Study = STUDY) -> DataFrame:
     """`monthly_active_bikes` from rows of `date` and `bike_id`, distinct or not."""
     return count_active(active_masks(sightings, "bike_id", study), "bikes", study)

@@ -20,6 +20,12 @@ def lookalike_groups_daily(trips: DataFrame) -> DataFrame:
     return _lookalike_groups(trips, F.to_date("start_time").alias("truncated_to_day"))
 
 
+def merge_into_days(hourly_groups: DataFrame, *more: Column) -> DataFrame:
+    """`lookalike_groups_daily` from the hourly groups, with any `more` aggregates of those."""
+    day = F.to_date("truncated_to_hour").alias("truncated_to_day")
+    return hourly_groups.groupBy(day, *TRAITS).agg(F.sum("trips").alias("trips"), *more)
+
+
 def uniqueness(groups: DataFrame, *keys: Column | str) -> DataFrame:
     """Per key: `total` trips, the `unique_trips` that are alone in their group, and their share."""
     counts = groups.groupBy(*keys).agg(
@@ -29,11 +35,17 @@ def uniqueness(groups: DataFrame, *keys: Column | str) -> DataFrame:
     return counts.withColumn("uniq_frac", F.try_divide("unique_trips", "total"))
 
 
-def unique_trip_fraction(hourly_groups: DataFrame, daily_groups: DataFrame) -> DataFrame:
+def unique_trip_fraction(hourly_groups: DataFrame) -> DataFrame:
     """The share of trips that can be singled out when times are given to the hour or the day."""
-    by_hour = uniqueness(hourly_groups).select(F.lit("hour").alias("grain"), "*")
-    by_day = uniqueness(daily_groups).select(F.lit("day").alias("grain"), "*")
-    return by_hour.unionByName(by_day)
+    alone = F.count_if(F.col("trips") == 1)
+    counts = merge_into_days(hourly_groups, alone.alias("alone_in_hour")).agg(
+        F.coalesce(F.sum("trips"), F.lit(0)).alias("total"),
+        F.coalesce(F.sum("alone_in_hour"), F.lit(0)).alias("hour"),
+        alone.alias("day"),
+    )
+    by_grain = counts.unpivot("total", ["hour", "day"], "grain", "unique_trips")
+    share = F.try_divide("unique_trips", "total").alias("uniq_frac")
+    return by_grain.select("grain", "total", "unique_trips", share)
 
 
 def uniqueness_by_age_gender(

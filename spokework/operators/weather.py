@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokework.functions.clock import day_name, day_of_week, is_weekday
 from spokework.functions.ordering import trailing_total
+from spokework.schemas import PAIR
 from spokework.study import STUDY, Study
 
 MEASURES = [
@@ -64,6 +65,21 @@ def station_departures(trips: DataFrame) -> DataFrame:
     return trips.groupBy(*keys).agg(F.count("*").alias("trips"))
 
 
+def station_activity(trips: DataFrame) -> DataFrame:
+    """`station_departures`, with 0 `trips` for the stations at which that date's trips only end."""
+    ends = F.posexplode(F.array(*PAIR)).alias("end", "station_id")
+    return (
+        trips.select(F.to_date("start_time").alias("date"), ends)
+        .groupBy("date", "station_id")
+        .agg(F.count_if(F.col("end") == 0).alias("trips"))
+    )
+
+
+def series_of_departures(departures: DataFrame, weather: DataFrame) -> DataFrame:
+    """The `daily_series` from `station_departures`."""
+    return with_weather(departures.groupBy("date").agg(F.sum("trips").alias("trips")), weather)
+
+
 def with_station(rows: DataFrame, stations: DataFrame, *attributes: str) -> DataFrame:
     """Keep the rows whose `station_id` is a known station, and add some of its attributes."""
     described = stations.select(F.col("normalized_id").alias("station_id"), *attributes)
@@ -74,8 +90,15 @@ def station_daily_trips_with_weather(
     trips: DataFrame, weather: DataFrame, stations: DataFrame, holidays: DataFrame
 ) -> DataFrame:
     """Each known station's daily departures with weather, calendar and the station's geography."""
+    return describe_departures(station_departures(trips), weather, stations, holidays)
+
+
+def describe_departures(
+    departures: DataFrame, weather: DataFrame, stations: DataFrame, holidays: DataFrame
+) -> DataFrame:
+    """`station_daily_trips_with_weather` from `station_departures`."""
     attributes = ["station_name", "ntaname", "boroname", "tract_gid"]
-    days = with_calendar(with_weather(station_departures(trips), weather), holidays)
+    days = with_calendar(with_weather(departures, weather), holidays)
     return with_station(days, stations, *attributes).select(
         "date", "station_id", "trips", *MEASURES, *CALENDAR, *attributes
     )

@@ -1,11 +1,12 @@
 """Build the derived tables that analysts query."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
-from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from spokework.frames import in_parallel
 from spokework.operators import (
     demand,
     fleet,
@@ -17,69 +18,116 @@ from spokework.operators import (
     weather,
 )
 from spokework.sources.tables import Tables, holiday_table
+from spokework.storage.scratch import scratch_space, staged, written
 from spokework.storage.snapshots import TableSet, row_counts
 from spokework.study import STUDY, Study
 
+# Aggregates of the trips that several derived tables start from, but that are not published.
+SHARED_AGGREGATES = ("hourly_pair_counts", "station_activity")
+
+Keep = Callable[[str, DataFrame], DataFrame]
+
 
 def prepare_analysis_tables(
     tables: Tables, output_folder: str, study: Study = STUDY, holidays: Iterable[date] | None = None
 ) -> DataFrame:
     """Store the twenty derived tables as one edition, and return each one's row count.
 
-    Tables are built in three waves, each reading what the one before stored, so shared work such
-    as linking a bike's trips is done once. `holidays` takes the place of the holiday table.
+    `holidays` takes the place of the holiday table.
 
     Raises:
         IntegrityError: If a route segment occurs twice, which would inflate the route's totals.
     """
+    spark = tables.spark
+    integrity.require_none(integrity.repeated_leg_numbers(tables.read("directions_legs")))
+    with TableSet(spark, output_folder).new_edition() as edition, scratch_space(spark):
+
+        def keep(name: str, rows: DataFrame) -> DataFrame:
+            if name in SHARED_AGGREGATES:
+                return staged(rows)
+            return written(rows, f"{edition.path}/{name}")
+
+        derived = DerivedTables(tables, keep, study, holidays)
+        built = in_parallel(spark, derived.read, derived.names())
+    return row_counts(dict(zip(derived.names(), built)))
+
+
+class DerivedTables:
+    """The derived tables of some base tables, each built when it is first read.
+
+    A table is passed to `keep`, which may store it, and whatever depends on it reads what `keep`
+    returned. If the tables with several dependents are stored, all of them together take seven
+    scans of the trips.
+    """
+
+    def __init__(
+        self, base: Tables, keep: Keep, study: Study = STUDY, holidays: Iterable[date] | None = None
+    ):
+        self.spark = base.spark
+        days_off = base.read("holidays") if holidays is None else holiday_table(base.spark, holidays)
+        self._keep, self._recipes = keep, _recipes(base, self.read, days_off, study)
+        self._built: dict[str, DataFrame] = {}
+        self._locks = {name: Lock() for name in self._recipes}
+
+    def names(self) -> list[str]:
+        """The published tables, those that others depend on first."""
+        return [name for name in self._recipes if name not in SHARED_AGGREGATES]
+
+    def read(self, name: str) -> DataFrame:
+        """One table. Threads that ask for the same one wait for the first to build it."""
+        with self._locks[name]:
+            if name not in self._built:
+                self._built[name] = self._keep(name, self._recipes[name]())
+            return self._built[name]
+
+
+def _recipes(
+    base: Tables, read: Callable[[str], DataFrame], holidays: DataFrame, study: Study
+) -> dict[str, Callable[[], DataFrame]]:
     trips, stations, legs, observations = map(
-        tables.read, ("trips", "stations", "directions_legs", "weather_observations")
+        base.read, ("trips", "stations", "directions_legs", "weather_observations")
     )
-    spark = tables.spark
-    days_off = tables.read("holidays") if holidays is None else holiday_table(spark, holidays)
-    integrity.require_none(integrity.repeated_leg_numbers(legs))
-
-    with TableSet(spark, output_folder).new_edition() as edition:
-        built = edition.write(
-            bike_trip_links=partial(rebalancing.bike_trip_links, trips),
-            station_to_station_counts=partial(demand.station_to_station_counts, trips, study),
-            rush_hour_station_to_station_counts=partial(
-                demand.rush_hour_station_to_station_counts, trips, study
-            ),
-            weekday_station_to_station_hourly=partial(
-                demand.weekday_station_to_station_hourly, trips, study
-            ),
-            hourly_demand_profile=partial(demand.hourly_demand_profile, trips, study),
-            borough_flows_hourly=partial(demand.borough_flows_hourly, trips, stations, study),
-            expected_durations=partial(routes.expected_durations, legs),
-            daily_unique_station_ids=partial(fleet.daily_unique_station_ids, trips),
-            daily_unique_bike_ids=partial(fleet.daily_unique_bike_ids, trips),
-            station_daily_trips_with_weather=partial(
-                weather.station_daily_trips_with_weather, trips, observations, stations, days_off
-            ),
-            lookalike_groups_hourly=partial(privacy.lookalike_groups_hourly, trips),
-            lookalike_groups_daily=partial(privacy.lookalike_groups_daily, trips),
-        )
-        links = built["bike_trip_links"]
-        built |= edition.write(
-            leg_counts=partial(routes.leg_counts, built["station_to_station_counts"], legs),
-            weekday_rush_hour_data=partial(
-                speed.weekday_rush_hour_data, trips, built["expected_durations"], days_off, study
-            ),
-            monthly_active_stations=partial(
-                fleet.active_stations, built["daily_unique_station_ids"], study
-            ),
-            monthly_active_bikes=partial(fleet.active_bikes, built["daily_unique_bike_ids"], study),
-            station_transports=partial(rebalancing.station_transports, links),
-            monthly_station_transports=partial(rebalancing.monthly_station_transports, links),
-            hourly_station_transports=partial(rebalancing.hourly_station_transports, links),
-        )
-        built |= edition.write(
-            daily_trips_with_weather=partial(
-                weather.daily_trips_with_weather,
-                weather.daily_series(trips, observations),
-                days_off,
-                built["monthly_active_stations"],
-            )
-        )
-    return row_counts(built)
+
+    def of(name: str, operator: Callable[..., DataFrame], *more) -> Callable[[], DataFrame]:
+        return lambda: operator(read(name), *more)
+
+    def departures() -> DataFrame:
+        return read("station_activity").filter("trips > 0")
+
+    pairs, links = "hourly_pair_counts", "bike_trip_links"
+    return {
+        pairs: lambda: demand.hourly_pair_counts(trips, study),
+        "station_activity": lambda: weather.station_activity(trips),
+        links: lambda: rebalancing.bike_trip_links(trips),
+        "expected_durations": lambda: routes.expected_durations(legs),
+        "daily_unique_bike_ids": lambda: fleet.daily_unique_bike_ids(trips),
+        "lookalike_groups_hourly": lambda: privacy.lookalike_groups_hourly(trips),
+        "daily_unique_station_ids": lambda: read("station_activity").drop("trips"),
+        "station_to_station_counts": of(pairs, demand.station_to_station_counts, study),
+        "rush_hour_station_to_station_counts": of(
+            pairs, demand.rush_hour_station_to_station_counts, study
+        ),
+        "weekday_station_to_station_hourly": of(
+            pairs, demand.weekday_station_to_station_hourly, study
+        ),
+        "hourly_demand_profile": of(pairs, demand.hourly_demand_profile, study),
+        "borough_flows_hourly": of(pairs, demand.borough_flows_hourly, stations, study),
+        "weekday_rush_hour_data": lambda: speed.weekday_rush_hour_data(
+            trips, read("expected_durations"), holidays, study
+        ),
+        "leg_counts": of("station_to_station_counts", routes.leg_counts, legs),
+        "monthly_active_stations": of("station_activity", fleet.active_stations, study),
+        "monthly_active_bikes": of("daily_unique_bike_ids", fleet.active_bikes, study),
+        "lookalike_groups_daily": of("lookalike_groups_hourly", privacy.merge_into_days),
+        "station_daily_trips_with_weather": lambda: weather.describe_departures(
+            departures(), observations, stations, holidays
+        ),
+        "station_transports": of(links, rebalancing.station_transports),
+        "monthly_station_transports": of(links, rebalancing.monthly_station_transports),
+        "hourly_station_transports": of(links, rebalancing.hourly_station_transports),
+        "daily_trips_with_weather": lambda: weather.daily_trips_with_weather(
+            weather.series_of_departures(departures(), observations),
+            holidays,
+            read("monthly_active_stations"),
+        ),
+    }

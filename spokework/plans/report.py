@@ -7,36 +7,59 @@ from pyspark.sql import DataFrame
 from spokework.frames import in_parallel
 from spokework.operators import (
     delay_model,
-    demand,
-    fleet,
     privacy,
     rebalancing,
     ridership_model,
-    routes,
     speed,
     stations,
     weather,
     zones,
 )
 from spokework.operators import ridership_diagnostics as diagnostics
+from spokework.plans.analysis import SHARED_AGGREGATES, DerivedTables
 from spokework.sources.tables import Tables
 from spokework.storage.csv_export import export_csv, read_export
-from spokework.storage.scratch import pinned, staged
+from spokework.storage.scratch import scratch_space, staged
 from spokework.storage.snapshots import Edition, TableSet, row_counts
 from spokework.study import STUDY, Study
 
+Chapter = dict[str, DataFrame]
+
 DAILY_EXPORT = "daily_trips_with_weather.csv"
 
+# The derived tables that the report reads more than once, and those that it shows as they are.
+_REREAD = (
+    *SHARED_AGGREGATES,
+    "bike_trip_links",
+    "daily_trips_with_weather",
+    "weekday_rush_hour_data",
+)
+_SHOWN = (
+    "leg_counts",
+    "hourly_demand_profile",
+    "borough_flows_hourly",
+    "monthly_active_bikes",
+    "monthly_active_stations",
+)
 
-def publish_analysis_report(tables: Tables, output_folder: str, study: Study = STUDY) -> DataFrame:
+
+def publish_analysis_report(
+    tables: Tables, output_folder: str, study: Study = STUDY, prepared: Tables | None = None
+) -> DataFrame:
     """Fit both models, store all chart tables as one edition, and return each one's row count.
 
     Each model is fitted once, so every table agrees with the stored coefficients. The daily CSV
-    export and the residual histogram lie beside the tables.
+    export and the residual histogram lie beside the tables. Given the tables that were `prepared`
+    for the same study, the report starts from those and does not read the trips at all.
     """
-    chapters = _speed_chapter, _weather_chapter, _network_chapter, _fleet_chapter
-    with TableSet(tables.spark, output_folder).new_edition() as edition:
-        done = in_parallel(tables.spark, lambda write: write(tables, edition, study), chapters)
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        return staged(rows) if name in _REREAD else rows
+
+    spark, derived = tables.spark, prepared or DerivedTables(tables, keep, study)
+    chapters = _speed_chapter, _weather_chapter, _network_chapter, _rebalancing_chapter
+    with TableSet(spark, output_folder).new_edition() as edition, scratch_space(spark):
+        done = in_parallel(spark, lambda write: write(tables, derived, edition, study), chapters)
     return row_counts({name: rows for chapter in done for name, rows in chapter.items()})
 
 
@@ -46,24 +69,21 @@ def export_daily_trips(daily: DataFrame, path: str) -> DataFrame:
     return read_export(daily.sparkSession, path, daily.schema, null_text="NA")
 
 
-def _network_chapter(tables: Tables, edition: Edition, study: Study) -> dict[str, DataFrame]:
-    trips, known, legs = map(tables.read, ("trips", "stations", "directions_legs"))
+def _network_chapter(base: Tables, derived: Tables, edition: Edition, study: Study) -> Chapter:
     return edition.write(
-        leg_counts=partial(routes.leg_counts, demand.station_to_station_counts(trips, study), legs),
-        hourly_demand_profile=partial(demand.hourly_demand_profile, trips, study),
-        borough_flows_hourly=partial(demand.borough_flows_hourly, trips, known, study),
-        stations_in_use=partial(stations.stations_in_use, known, trips, study),
-        zone_map_vertices=partial(zones.zone_map_vertices, tables.read("census_tracts")),
-        uniqueness_by_age_gender=partial(
-            privacy.uniqueness_by_age_gender, privacy.lookalike_groups_hourly(trips)
+        **{name: partial(derived.read, name) for name in _SHOWN},
+        stations_in_use=lambda: stations.stations_of_pairs(
+            base.read("stations"), derived.read("station_to_station_counts")
+        ),
+        zone_map_vertices=lambda: zones.zone_map_vertices(base.read("census_tracts")),
+        uniqueness_by_age_gender=lambda: privacy.uniqueness_by_age_gender(
+            derived.read("lookalike_groups_hourly")
         ),
     )
 
 
-def _speed_chapter(tables: Tables, edition: Edition, study: Study) -> dict[str, DataFrame]:
-    trips, legs, holidays = map(tables.read, ("trips", "directions_legs", "holidays"))
-    commutes = speed.weekday_rush_hour_data(trips, routes.expected_durations(legs), holidays, study)
-    metrics = speed.with_speed_metrics(staged(commutes.drop("trip_id")))
+def _speed_chapter(base: Tables, derived: Tables, edition: Edition, study: Study) -> Chapter:
+    metrics = speed.with_speed_metrics(derived.read("weekday_rush_hour_data"))
     plausible = speed.plausible_speeds(metrics)
     riders = speed.known_subscribers(plausible)
     model = delay_model.fit_delay_model(riders)
@@ -73,32 +93,25 @@ def _speed_chapter(tables: Tables, edition: Edition, study: Study) -> dict[str,
         speed_by_user_type=partial(speed.speed_by_user_type, plausible),
         delay_by_age=partial(speed.delay_by_age, riders),
         speed_by_distance=partial(speed.speed_by_distance, riders),
-        fit_delay_model=partial(model.summary, tables.spark),
+        fit_delay_model=partial(model.summary, base.spark),
         delay_model_errors=partial(
             delay_model.delay_model_errors, delay_model.score_delay_model(riders, model)
         ),
     )
 
 
-def _weather_chapter(tables: Tables, edition: Edition, study: Study) -> dict[str, DataFrame]:
-    trips, observations, holidays = map(tables.read, ("trips", "weather_observations", "holidays"))
-    built = edition.write(
-        monthly_active_stations=partial(fleet.monthly_active_stations, trips, study)
-    )
-    series = weather.daily_series(trips, observations)
-    daily = pinned(
-        weather.daily_trips_with_weather(series, holidays, built["monthly_active_stations"])
-    )
+def _weather_chapter(base: Tables, derived: Tables, edition: Edition, study: Study) -> Chapter:
+    daily = derived.read("daily_trips_with_weather")
     export_daily_trips(daily, f"{edition.path}/{DAILY_EXPORT}")
 
     days = ridership_model.with_model_inputs(daily, study)
     model = ridership_model.fit_ridership_model(days)
     scored = ridership_model.score_ridership_model(days, model)
     edition.write(ridership_residual_histogram=partial(diagnostics.residual_histogram, scored))
-    return built | edition.write(
+    return edition.write(
         trailing_trip_totals=partial(weather.trailing_trip_totals, daily, study),
         trips_by_day_of_week=partial(weather.trips_by_day_of_week, daily, study),
-        ridership_model_summary=partial(model.coefficient_tests, tables.spark),
+        ridership_model_summary=partial(model.coefficient_tests, base.spark),
         score_ridership_model=partial(diagnostics.daily_predictions, scored),
         trips_by_temperature=partial(diagnostics.trips_by_temperature, scored),
         trips_by_precipitation=partial(diagnostics.trips_by_precipitation, scored),
@@ -106,17 +119,15 @@ def _weather_chapter(tables: Tables, edition: Edition, study: Study) -> dict[str
         trailing_actual_vs_predicted=partial(
             diagnostics.trailing_actual_vs_predicted, scored, study
         ),
-        temperature_response=partial(diagnostics.temperature_response, tables.spark, model),
+        temperature_response=partial(diagnostics.temperature_response, base.spark, model),
     )
 
 
-def _fleet_chapter(tables: Tables, edition: Edition, study: Study) -> dict[str, DataFrame]:
-    trips, known = tables.read("trips"), tables.read("stations")
-    transports = pinned(rebalancing.detailed_station_transports(rebalancing.bike_trip_links(trips)))
+def _rebalancing_chapter(base: Tables, derived: Tables, edition: Edition, study: Study) -> Chapter:
+    monthly, hourly = map(derived.read, ("monthly_station_transports", "hourly_station_transports"))
     return edition.write(
-        monthly_active_bikes=partial(fleet.monthly_active_bikes, trips, study),
-        transport_rate_by_month=partial(rebalancing.transport_rate, transports, "month"),
+        transport_rate_by_month=partial(rebalancing.transport_rate, monthly, "month"),
         transport_rate_by_neighborhood_hour=partial(
-            rebalancing.transport_rate_by_neighborhood_hour, transports, known
+            rebalancing.transport_rate_by_neighborhood_hour, hourly, base.read("stations")
         ),
     )

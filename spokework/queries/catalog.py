@@ -20,7 +20,7 @@ def queries_of(module: ModuleType) -> dict[str, Query]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and len(inspect.signature(function).parameters) == 2
+        and _required_parameters(function) == 2
     }
 
 
@@ -31,6 +31,16 @@ def all_queries() -> dict[str, Query]:
     return {name: query for module in modules for name, query in queries_of(module).items()}
 
 
+def takes_study(query: Query) -> bool:
+    """Whether a query depends on the study's dates and hours, which it then takes as `study`."""
+    return "study" in inspect.signature(query).parameters
+
+
 def sql_of(query: Query) -> str | None:
     """The DuckDB SQL that states a query's result, if there is any."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+
+
+def _required_parameters(function: Callable) -> int:
+    parameters = inspect.signature(function).parameters.values()
+    return sum(parameter.default is parameter.empty for parameter in parameters)

@@ -42,8 +42,7 @@ count(*) FILTER (trips = 1) / sum(trips) AS uniq_frac
 
 def unique_trip_fraction(spark: SparkSession, folder: str) -> DataFrame:
     """The share of trips that can be singled out when times are given to the hour or the day."""
-    hourly, daily = lookalike_groups_hourly(spark, folder), lookalike_groups_daily(spark, folder)
-    return privacy.unique_trip_fraction(hourly, daily)
+    return privacy.unique_trip_fraction(lookalike_groups_hourly(spark, folder))
 
 
 UNIQUE_TRIP_FRACTION_SQL = f"""

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokework.plans import analysis, audit, report
 from spokework.queries import demand, fleet, privacy, rebalancing, routes, speed, weather
-from spokework.sources.tables import TableFolder
+from spokework.sources.tables import open_tables
 from spokework.storage.scratch import scratch_path
+from spokework.study import STUDY, Study
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Count repeated keys, missing values, rides loaded twice and unknown stations."""
-    return audit.check_constraints(TableFolder(spark, folder), scratch_path(spark, "offenders"))
+    return audit.check_constraints(open_tables(spark, folder), scratch_path(spark, "offenders"))
 
 
 CONSTRAINT_VIOLATIONS_SQL = """
@@ -38,10 +39,10 @@ FROM directions_legs
 """
 
 
-def prepare_analysis_tables(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_analysis_tables(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Build and store the twenty derived tables, and count their rows."""
-    tables = TableFolder(spark, folder)
-    return analysis.prepare_analysis_tables(tables, scratch_path(spark, "analysis"))
+    tables = open_tables(spark, folder)
+    return analysis.prepare_analysis_tables(tables, scratch_path(spark, "analysis"), study)
 
 
 _DERIVED_TABLES = {
@@ -73,6 +74,7 @@ PREPARE_ANALYSIS_TABLES_SQL = "\nUNION ALL\n".join(
 )
 
 
-def publish_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
+def publish_analysis_report(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Fit both models, store the table behind every chart, and count their rows."""
-    return report.publish_analysis_report(TableFolder(spark, folder), scratch_path(spark, "report"))
+    tables = open_tables(spark, folder)
+    return report.publish_analysis_report(tables, scratch_path(spark, "report"), study)

@@ -63,8 +63,8 @@ def test_trips_link_in_time_order_with_ties_by_id_and_unknown_times_last(spark):
 def test_uniqueness_is_a_share_of_trips_not_of_groups(spark):
     times = ["2015-01-01 08:59", "2015-01-01 09:00"] + ["2015-01-02 08:00"] * 3
     trips = trips_frame(spark, [trip(time, **MEMBER) for time in times])
-    groups = privacy.lookalike_groups_hourly(trips), privacy.lookalike_groups_daily(trips)
-    assert rows_of(privacy.unique_trip_fraction(*groups)) == [("day", 5, 0, 0), ("hour", 5, 2, 0.4)]
+    fractions = privacy.unique_trip_fraction(privacy.lookalike_groups_hourly(trips))
+    assert rows_of(fractions) == [("day", 5, 0, 0), ("hour", 5, 2, 0.4)]
 
 
 def test_the_hour_that_daylight_saving_skips_is_an_hour_like_any_other(spark):

@@ -10,6 +10,7 @@ from spokework.operators import integrity
 from spokework.plans import analysis, audit, report
 from spokework.queries.catalog import all_queries, sql_of
 from spokework.sources.tables import TableFolder
+from spokework.storage.scratch import shared_folder
 from spokework.storage.snapshots import Snapshot, TableSet
 from spokework.study import Study
 from tests.support import assert_same_table, duckdb_over, frame, rows_of, station, trip
@@ -43,6 +44,47 @@ def test_stored_tables_equal_the_queries_of_the_same_name(spark, tiny_tables, tm
         assert_same_table(stored.read(name).toArrow(), expected)
 
 
+@pytest.fixture
+def scans_of_trips(spark, tiny_tables, monkeypatch):
+    """Tells how many times the rows of the sample trips have been read since it was last asked."""
+    read, seen = TableFolder.read, spark.sparkContext.accumulator(0)
+    size = TableFolder(spark, tiny_tables).read("trips").count()
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def read_and_count(tables, name):
+        rows = read(tables, name)
+        return rows.mapInArrow(counting, rows.schema) if name == "trips" else rows
+
+    def scans():
+        rows, seen.value = seen.value, 0
+        return rows / size
+
+    monkeypatch.setattr(TableFolder, "read", read_and_count)
+    return scans
+
+
+def test_the_jobs_share_their_scans_and_leave_nothing_staged(
+    spark, tiny_tables, tmp_path, scans_of_trips
+):
+    tables, scratch = TableFolder(spark, tiny_tables), Path(shared_folder(spark).removeprefix("file:"))
+    staged_before = set(scratch.rglob("*.parquet"))
+    analysis.prepare_analysis_tables(tables, f"{tmp_path}/prepared")
+    assert scans_of_trips() <= 7
+    counts = rows_of(report.publish_analysis_report(tables, f"{tmp_path}/report"))
+    assert scans_of_trips() <= 7
+    prepared = TableSet(spark, f"{tmp_path}/prepared")
+    again = report.publish_analysis_report(tables, f"{tmp_path}/report", prepared=prepared)
+    assert scans_of_trips() == 0 and rows_of(again) == counts
+    for name in ("speed_by_cohort", "unique_trip_fraction"):
+        all_queries()[name](spark, tiny_tables).collect()
+        assert scans_of_trips() == 1
+    assert set(scratch.rglob("*.parquet")) == staged_before
+
+
 def test_a_rerun_with_other_parameters_replaces_the_tables(spark, tmp_path):
     tables = GivenTables(
         spark,
