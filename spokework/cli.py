@@ -12,6 +12,7 @@ from spokework import sql
 from spokework.plans import (
     analysis,
     audit,
+    daily_series,
     rebuild,
     report,
     route_import,
@@ -19,9 +20,9 @@ from spokework.plans import (
     station_refresh,
     trip_import,
 )
-from spokework.queries.catalog import all_queries
+from spokework.queries.catalog import all_queries, takes_study
 from spokework.sources.tables import open_tables, read_table
-from spokework.sources.trip_files import classify_files, list_files
+from spokework.sources.trip_files import FileNaming, classify_files, list_files
 from spokework.storage.scratch import written
 from spokework.storage.snapshots import row_counts
 from spokework.store import Store
@@ -54,13 +55,13 @@ def _refresh_stations(spark: SparkSession, options: Options) -> DataFrame:
 
 def _unpack(spark: SparkSession, options: Options) -> DataFrame:
     """Extract the downloaded archives into the data folder."""
-    members = rebuild.unpack_trip_archives(spark, options.archives, options.data)
+    members = rebuild.unpack_trip_archives(spark, options.archives, options.data, _naming(options))
     return members.groupBy("status").count()
 
 
 def _manifest(spark: SparkSession, options: Options) -> DataFrame:
     """Show which files of the data folder an import would load, and in which layout."""
-    return classify_files(list_files(spark, options.data))
+    return classify_files(list_files(spark, options.data), _naming(options))
 
 
 def _init(spark: SparkSession, options: Options) -> DataFrame:
@@ -70,13 +71,22 @@ def _init(spark: SparkSession, options: Options) -> DataFrame:
 
 def _import(spark: SparkSession, options: Options) -> DataFrame:
     """Load new trip files, then infer and map stations."""
-    return _sizes(trip_import.import_trips(spark, options.data, options.store))
+    store = trip_import.import_trips(spark, options.data, options.store, naming=_naming(options))
+    return _sizes(store)
+
+
+def _extend(spark: SparkSession, options: Options) -> DataFrame:
+    """Load new trips and weather, and carry the store's daily series forward."""
+    folders = options.data, options.bundle, options.store
+    days = options.first_day, options.last_day
+    series = daily_series.extend_daily_series(spark, *folders, *days, _naming(options))
+    return series.orderBy("date", ascending=False)
 
 
 def _rebuild(spark: SparkSession, options: Options) -> DataFrame:
     """Run unpack, init and import in one go."""
     folders = options.archives, options.bundle, options.data, options.store
-    return _sizes(rebuild.rebuild_from_archives(spark, *folders))
+    return _sizes(rebuild.rebuild_from_archives(spark, *folders, _naming(options)))
 
 
 def _load_legs(spark: SparkSession, options: Options) -> DataFrame:
@@ -104,12 +114,15 @@ def _prepare(spark: SparkSession, options: Options) -> DataFrame:
 def _report(spark: SparkSession, options: Options) -> DataFrame:
     """Fit both models and store the table behind every chart."""
     tables = open_tables(spark, options.tables)
-    return report.publish_analysis_report(tables, options.output, _study(options))
+    prepared = open_tables(spark, options.prepared) if options.prepared else None
+    return report.publish_analysis_report(tables, options.output, _study(options), prepared)
 
 
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run one ready-made query over a store or a table folder."""
-    result = all_queries()[options.query](spark, options.tables)
+    query = all_queries()[options.query]
+    settings = {"study": _study(options)} if takes_study(query) else {}
+    result = query(spark, options.tables, **settings)
     return written(result, options.save) if options.save else result
 
 
@@ -122,8 +135,8 @@ def _sql(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _stream_import(spark: SparkSession, options: Options) -> DataFrame:
-    """Load trip files as they arrive."""
-    job = TripImport(Store(spark, options.store), options.data)
+    """Load trip files as they arrive, inferring and mapping their stations."""
+    job = TripImport(Store(spark, options.store), options.data, _naming(options))
     stream = job.arriving_files(options.files_per_batch)
     job.start(stream, options.every, options.partitions).awaitTermination()
     return _sizes(job.store)
@@ -173,17 +186,22 @@ def _study(options: Options) -> Study:
     return Study(**{field.name: getattr(options, field.name) for field in fields(Study)})
 
 
+def _naming(options: Options) -> FileNaming:
+    return FileNaming(**{field.name: getattr(options, field.name) for field in fields(FileNaming)})
+
+
 def _list_of(parse: Callable[[str], object]) -> Callable[[str], tuple]:
     return lambda text: tuple(parse(part) for part in text.split(",") if part)
 
 
-def _study_options() -> argparse.ArgumentParser:
+def _options_of(settings: type) -> argparse.ArgumentParser:
+    """One option for each field of a dataclass. Lists are separated by commas."""
     parser = argparse.ArgumentParser(add_help=False)
-    parsers = {date: date.fromisoformat, int: int, tuple: _list_of(int)}
-    for field in fields(Study):
-        default = getattr(STUDY, field.name)
-        flag = "--" + field.name.replace("_", "-")
-        parser.add_argument(flag, type=parsers[type(default)], default=default, help="%(default)s")
+    parsers = {date: date.fromisoformat, int: int}
+    parsers |= {tuple[item, ...]: _list_of(item) for item in (int, str)}
+    for field in fields(settings):
+        flag, parse = "--" + field.name.replace("_", "-"), parsers[field.type]
+        parser.add_argument(flag, type=parse, default=field.default, help="%(default)s")
     return parser
 
 
@@ -199,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("spokework", description="Bike-share data jobs on Spark.")
     parser.add_argument("--show", type=int, default=30, help="result rows to print")
     commands = parser.add_subparsers(dest="name", metavar="command", required=True)
-    study, stream = _study_options(), _stream_options()
+    study, naming, stream = _options_of(Study), _options_of(FileNaming), _stream_options()
 
     def add(name: str, command: Command, positional: str, *parents) -> argparse.ArgumentParser:
         summary = command.__doc__
@@ -210,23 +228,28 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add("refresh-stations", _refresh_stations, "responses bundle")
-    add("unpack", _unpack, "archives data")
-    add("manifest", _manifest, "data")
+    add("unpack", _unpack, "archives data", naming)
+    add("manifest", _manifest, "data", naming)
     add("init", _init, "bundle store")
-    add("import", _import, "data store")
-    add("rebuild", _rebuild, "archives bundle data store")
+    add("import", _import, "data store", naming)
+    extend = add("extend", _extend, "data bundle store", naming)
+    extend.add_argument("--first-day", type=date.fromisoformat, default=STUDY.first_day)
+    extend.add_argument("--last-day", type=date.fromisoformat, help="that of the latest ride")
+    add("rebuild", _rebuild, "archives bundle data store", naming)
     add("load-legs", _load_legs, "csv store")
     add("add-directions", _add_directions, "responses store")
     add("check", _check, "tables output")
     add("prepare", _prepare, "tables output", study).add_argument(
         "--holidays", type=_list_of(date.fromisoformat), help="dates to use instead of the table"
     )
-    add("report", _report, "tables output", study)
-    query = add("query", _query, "tables")
+    add("report", _report, "tables output", study).add_argument(
+        "--prepared", help="the output of prepare for the same study, to start from"
+    )
+    query = add("query", _query, "tables", study)
     query.add_argument("query", choices=sorted(all_queries()), metavar="query", help="%(choices)s")
     query.add_argument("--save", help="a new folder for the whole result, as Parquet")
     add("sql", _sql, "statement").add_argument("tables", nargs="+")
-    add("stream-import", _stream_import, "data store", stream)
+    add("stream-import", _stream_import, "data store", stream, naming)
     add("stream-feed", _stream_feed, "inbox store", stream)
     add("stream-station-days", _stream_station_days, "inbox tables output", stream)
     add("stream-active-bikes", _stream_active_bikes, "inbox output", stream, study)

@@ -1,5 +1,7 @@
 """Ready-to-run queries over a store or a folder of Parquet tables, as functions of (spark, folder).
 
+Those that depend on dates or rush hours also take a `study`.
+
 Queries that store something do so in a new folder under `spark.checkpoint.dir`; call the job in
 `spokework.plans` to choose the place. Where DuckDB SQL can state a query's result, the constant
 `<QUERY>_SQL` beside it does, and the tests hold the two against each other.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokework.operators import demand, sketches
 from spokework.sources.tables import read_tables
+from spokework.study import STUDY, Study
 
 RECENT_TRIPS_CTE = """
 recent AS (
@@ -24,9 +25,9 @@ placed AS (
 )"""
 
 
-def station_to_station_counts(spark: SparkSession, folder: str) -> DataFrame:
+def station_to_station_counts(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Trips between every two stations since September 2015."""
-    return demand.station_to_station_counts(*read_tables(spark, folder, "trips"))
+    return demand.station_to_station_counts(*read_tables(spark, folder, "trips"), study)
 
 
 STATION_TO_STATION_COUNTS_SQL = f"""
@@ -35,9 +36,11 @@ SELECT start_station_id, end_station_id, count(*) AS trips FROM recent GROUP BY
 """
 
 
-def rush_hour_station_to_station_counts(spark: SparkSession, folder: str) -> DataFrame:
+def rush_hour_station_to_station_counts(
+    spark: SparkSession, folder: str, study: Study = STUDY
+) -> DataFrame:
     """Weekday rush-hour trips between every two stations since September 2015."""
-    return demand.rush_hour_station_to_station_counts(*read_tables(spark, folder, "trips"))
+    return demand.rush_hour_station_to_station_counts(*read_tables(spark, folder, "trips"), study)
 
 
 RUSH_HOUR_STATION_TO_STATION_COUNTS_SQL = f"""
@@ -46,9 +49,11 @@ SELECT start_station_id, end_station_id, count(*) AS trips FROM recent WHERE rus
 """
 
 
-def weekday_station_to_station_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def weekday_station_to_station_hourly(
+    spark: SparkSession, folder: str, study: Study = STUDY
+) -> DataFrame:
     """The weekday origin-destination table by date and hour."""
-    return demand.weekday_station_to_station_hourly(*read_tables(spark, folder, "trips"))
+    return demand.weekday_station_to_station_hourly(*read_tables(spark, folder, "trips"), study)
 
 
 WEEKDAY_STATION_TO_STATION_HOURLY_SQL = f"""
@@ -58,9 +63,9 @@ FROM recent WHERE weekday GROUP BY ALL
 """
 
 
-def hourly_demand_profile(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_demand_profile(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Average trips per hour of day, for weekdays and weekends."""
-    return demand.hourly_demand_profile(*read_tables(spark, folder, "trips"))
+    return demand.hourly_demand_profile(*read_tables(spark, folder, "trips"), study)
 
 
 HOURLY_DEMAND_PROFILE_SQL = f"""
@@ -71,9 +76,9 @@ FROM recent GROUP BY ALL
 """
 
 
-def borough_flows_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def borough_flows_hourly(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Weekday trips per hour within and between Manhattan and the outer boroughs."""
-    return demand.borough_flows_hourly(*read_tables(spark, folder, "trips", "stations"))
+    return demand.borough_flows_hourly(*read_tables(spark, folder, "trips", "stations"), study)
 
 
 BOROUGH_FLOWS_HOURLY_SQL = f"""
@@ -91,9 +96,9 @@ FROM sides GROUP BY ALL
 """
 
 
-def ranked_routes(spark: SparkSession, folder: str) -> DataFrame:
+def ranked_routes(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Station pairs ranked by trips, overall and in rush hours, with their names."""
-    return demand.ranked_routes(*read_tables(spark, folder, "trips", "stations"))
+    return demand.ranked_routes(*read_tables(spark, folder, "trips", "stations"), study)
 
 
 RANKED_ROUTES_SQL = f"""
@@ -111,9 +116,9 @@ FROM pairs
 """
 
 
-def ranked_neighborhood_flows(spark: SparkSession, folder: str) -> DataFrame:
+def ranked_neighborhood_flows(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """The flows of trips between neighborhoods, ranked."""
-    return demand.ranked_neighborhood_flows(*read_tables(spark, folder, "trips", "stations"))
+    return demand.ranked_neighborhood_flows(*read_tables(spark, folder, "trips", "stations"), study)
 
 
 RANKED_NEIGHBORHOOD_FLOWS_SQL = f"""
@@ -127,6 +132,6 @@ SELECT *, rank() OVER (ORDER BY total DESC) AS rank FROM flows
 """
 
 
-def approx_popular_routes(spark: SparkSession, folder: str) -> DataFrame:
+def approx_popular_routes(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """The station pairs with at least a thousandth of all trips, found in bounded memory."""
-    return sketches.approx_popular_routes(*read_tables(spark, folder, "trips"))
+    return sketches.approx_popular_routes(*read_tables(spark, folder, "trips"), study)

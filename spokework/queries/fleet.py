@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokework.operators import fleet, sketches
 from spokework.sources.tables import read_tables
+from spokework.study import STUDY, Study
 
 
 def daily_unique_bike_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,9 +26,9 @@ FROM trips
 """
 
 
-def monthly_active_bikes(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_active_bikes(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """The active fleet on each day: the bikes ridden in the trailing 28 days."""
-    return fleet.monthly_active_bikes(*read_tables(spark, folder, "trips"))
+    return fleet.monthly_active_bikes(*read_tables(spark, folder, "trips"), study)
 
 
 MONTHLY_ACTIVE_BIKES_SQL = f"""
@@ -37,9 +38,9 @@ WHERE date BETWEEN '2013-08-01' AND '2015-12-31' GROUP BY ALL
 """
 
 
-def monthly_active_stations(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_active_stations(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """The stations in service on each day: those used in the trailing 28 days."""
-    return fleet.monthly_active_stations(*read_tables(spark, folder, "trips"))
+    return fleet.monthly_active_stations(*read_tables(spark, folder, "trips"), study)
 
 
 MONTHLY_ACTIVE_STATIONS_SQL = f"""
@@ -51,6 +52,6 @@ WHERE date BETWEEN '2013-08-01' AND '2015-12-31' GROUP BY ALL
 """
 
 
-def approx_active_fleet(spark: SparkSession, folder: str) -> DataFrame:
+def approx_active_fleet(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Estimated bikes and stations active in each trailing 28 days, without keeping any ids."""
-    return sketches.approx_active_fleet(*read_tables(spark, folder, "trips"))
+    return sketches.approx_active_fleet(*read_tables(spark, folder, "trips"), study)

@@ -8,6 +8,7 @@ from spokework.queries.demand import RECENT_TRIPS_CTE, station_to_station_counts
 from spokework.sources.directions import parse_directions
 from spokework.sources.tables import read_tables
 from spokework.storage.scratch import scratch_path
+from spokework.study import STUDY, Study
 
 
 def route_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,10 +121,10 @@ FROM directions_legs GROUP BY ALL
 """
 
 
-def leg_counts(spark: SparkSession, folder: str) -> DataFrame:
+def leg_counts(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """The trips that pass over each stored road segment, for the heat map of popular roads."""
     (legs,) = read_tables(spark, folder, "directions_legs")
-    return routes.leg_counts(station_to_station_counts(spark, folder), legs)
+    return routes.leg_counts(station_to_station_counts(spark, folder, study), legs)
 
 
 LEG_COUNTS_SQL = f"""
@@ -135,9 +136,10 @@ WHERE start_station_id <> end_station_id GROUP BY ALL
 """
 
 
-def road_usage_from_responses(spark: SparkSession, folder: str) -> DataFrame:
+def road_usage_from_responses(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """The traffic on each road segment, straight from trips and raw directions responses."""
-    return routes.road_usage(station_to_station_counts(spark, folder), route_steps(spark, folder))
+    pair_counts = station_to_station_counts(spark, folder, study)
+    return routes.road_usage(pair_counts, route_steps(spark, folder))
 
 
 ROAD_USAGE_FROM_RESPONSES_SQL = f"""

@@ -7,12 +7,13 @@ from spokework.queries.routes import EXPECTED_DURATIONS_SQL, expected_durations
 from spokework.sources.tables import read_tables
 from spokework.storage.scratch import scratch_path
 from spokework.storage.snapshots import Snapshot
+from spokework.study import STUDY, Study
 
 
-def weekday_rush_hour_data(spark: SparkSession, folder: str) -> DataFrame:
+def weekday_rush_hour_data(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Each weekday rush-hour trip with its route's expected time and length."""
     trips, holidays = read_tables(spark, folder, "trips", "holidays")
-    return speed.weekday_rush_hour_data(trips, expected_durations(spark, folder), holidays)
+    return speed.weekday_rush_hour_data(trips, expected_durations(spark, folder), holidays, study)
 
 
 WEEKDAY_RUSH_HOUR_DATA_SQL = f"""
@@ -46,9 +47,9 @@ plausible AS (FROM metrics WHERE mph > 4 AND mph < 35),
 riders AS (FROM plausible WHERE user_type = 'Subscriber' AND gender <> 'unknown' AND age <= 95)"""
 
 
-def trip_speed_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def trip_speed_metrics(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Each rush-hour trip's delay, speeds, and buckets of expected time, age and distance."""
-    commutes = weekday_rush_hour_data(spark, folder)
+    commutes = weekday_rush_hour_data(spark, folder, study)
     inputs = (name for name in commutes.columns if name != "trip_id")
     return speed.with_speed_metrics(commutes).drop(*inputs)
 
@@ -68,9 +69,9 @@ FROM metrics
 """
 
 
-def speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def speed_quantiles(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Exact quantiles of rush-hour riding speed, before outliers are trimmed."""
-    return speed.speed_quantiles(_metrics(spark, folder))
+    return speed.speed_quantiles(_metrics(spark, folder, study))
 
 
 SPEED_QUANTILES_SQL = f"""
@@ -81,14 +82,14 @@ FROM metrics
 """
 
 
-def approx_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_speed_quantiles(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Quantiles of rush-hour riding speed, estimated in one pass and bounded memory."""
-    return sketches.approx_speed_quantiles(_metrics(spark, folder))
+    return sketches.approx_speed_quantiles(_metrics(spark, folder, study))
 
 
-def speed_by_user_type(spark: SparkSession, folder: str) -> DataFrame:
+def speed_by_user_type(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Speed and delay of subscribers and day customers, by trip distance."""
-    return speed.speed_by_user_type(speed.plausible_speeds(_metrics(spark, folder)))
+    return speed.speed_by_user_type(speed.plausible_speeds(_metrics(spark, folder, study)))
 
 
 SPEED_BY_USER_TYPE_SQL = f"""
@@ -100,9 +101,9 @@ FROM plausible GROUP BY ALL
 """
 
 
-def speed_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+def speed_by_cohort(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Subscribers' speed and delay by distance, gender and age group."""
-    return speed.speed_by_cohort(_riders(spark, folder))
+    return speed.speed_by_cohort(_riders(spark, folder, study))
 
 
 SPEED_BY_COHORT_SQL = f"""
@@ -116,14 +117,14 @@ FROM riders GROUP BY ALL
 """
 
 
-def approx_cohort_medians(spark: SparkSession, folder: str) -> DataFrame:
+def approx_cohort_medians(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Subscribers' median speed and delay per cohort, estimated in bounded memory."""
-    return sketches.approx_cohort_medians(_riders(spark, folder))
+    return sketches.approx_cohort_medians(_riders(spark, folder, study))
 
 
-def delay_by_age(spark: SparkSession, folder: str) -> DataFrame:
+def delay_by_age(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Subscribers' mean delay by age and gender, on trips of 1 to 1.5 miles."""
-    return speed.delay_by_age(_riders(spark, folder))
+    return speed.delay_by_age(_riders(spark, folder, study))
 
 
 DELAY_BY_AGE_SQL = f"""
@@ -133,9 +134,9 @@ FROM riders WHERE miles >= 1 AND miles < 1.5 GROUP BY ALL
 """
 
 
-def speed_by_distance(spark: SparkSession, folder: str) -> DataFrame:
+def speed_by_distance(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Speed and delay by tenths of a mile and gender, for subscribers aged 25 to 35."""
-    return speed.speed_by_distance(_riders(spark, folder))
+    return speed.speed_by_distance(_riders(spark, folder, study))
 
 
 SPEED_BY_DISTANCE_SQL = f"""
@@ -147,15 +148,15 @@ FROM riders WHERE age BETWEEN 25 AND 35 GROUP BY ALL
 """
 
 
-def fit_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+def fit_delay_model(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Fit the linear model of delay on gender, age and distance, and store its summary."""
-    summary = delay_model.fit_delay_model(_riders(spark, folder)).summary(spark)
+    summary = delay_model.fit_delay_model(_riders(spark, folder, study)).summary(spark)
     return Snapshot(spark, scratch_path(spark, "delay_model")).replace(summary)
 
 
-def score_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+def score_delay_model(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Every training trip's actual delay and its delay as fitted by the linear model."""
-    return _scored(spark, folder).select("trip_id", "difference", "predicted_linear")
+    return _scored(spark, folder, study).select("trip_id", "difference", "predicted_linear")
 
 
 # Least squares by partialling out one predictor after the other: gender, age, then distance.
@@ -181,9 +182,9 @@ SELECT trip_id, difference, predicted_linear FROM fitted
 """
 
 
-def delay_model_errors(spark: SparkSession, folder: str) -> DataFrame:
+def delay_model_errors(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Where the linear delay model errs, by gender, age and distance."""
-    return delay_model.delay_model_errors(_scored(spark, folder))
+    return delay_model.delay_model_errors(_scored(spark, folder, study))
 
 
 DELAY_MODEL_ERRORS_SQL = f"""
@@ -200,14 +201,14 @@ FROM levels GROUP BY ALL
 """
 
 
-def _metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return speed.with_speed_metrics(weekday_rush_hour_data(spark, folder))
+def _metrics(spark: SparkSession, folder: str, study: Study) -> DataFrame:
+    return speed.with_speed_metrics(weekday_rush_hour_data(spark, folder, study))
 
 
-def _riders(spark: SparkSession, folder: str) -> DataFrame:
-    return speed.known_subscribers(speed.plausible_speeds(_metrics(spark, folder)))
+def _riders(spark: SparkSession, folder: str, study: Study) -> DataFrame:
+    return speed.known_subscribers(speed.plausible_speeds(_metrics(spark, folder, study)))
 
 
-def _scored(spark: SparkSession, folder: str) -> DataFrame:
-    riders = _riders(spark, folder)
+def _scored(spark: SparkSession, folder: str, study: Study) -> DataFrame:
+    riders = _riders(spark, folder, study)
     return delay_model.score_delay_model(riders, delay_model.fit_delay_model(riders))

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokework.operators import stations
+from spokework.operators import renumbering, stations
 from spokework.plans import station_refresh
 from spokework.sources import station_feed
 from spokework.sources.tables import read_tables
 from spokework.storage.scratch import scratch_path
 from spokework.store import Store
+from spokework.study import STUDY, Study
 
 
 def flatten_station_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,9 +111,9 @@ FROM winners LEFT JOIN stations ON stations.normalized_id = winners.normalized_i
 """
 
 
-def stations_in_use(spark: SparkSession, folder: str) -> DataFrame:
+def stations_in_use(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """The stations used since September 2015, for the route map."""
-    return stations.stations_in_use(*read_tables(spark, folder, "stations", "trips"))
+    return stations.stations_in_use(*read_tables(spark, folder, "stations", "trips"), study)
 
 
 STATIONS_IN_USE_SQL = """
@@ -122,3 +123,38 @@ FROM stations SEMI JOIN (
     FROM trips WHERE start_time >= TIMESTAMP '2015-09-01'
 ) ON used = normalized_id
 """
+
+
+def match_renumbered_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """A successor for each station id from before the renumbering: the nearest one used since."""
+    return renumbering.match_renumbered_stations(*read_tables(spark, folder, "trips", "stations"))
+
+
+MATCH_RENUMBERED_STATIONS_SQL = """
+WITH used AS (
+    SELECT DISTINCT unnest([start_station_id, end_station_id]) AS id,
+           start_time >= '2021-02-01' AS is_new
+    FROM trips
+),
+places AS (
+    SELECT id, is_new, radians(latitude::VARCHAR::DOUBLE) AS lat,
+           radians(longitude::VARCHAR::DOUBLE) AS lon
+    FROM used JOIN stations ON id = normalized_id
+),
+close AS (
+    SELECT a.id, a.is_new, b.id AS other, 2 * 6371008.7714 * asin(sqrt(sin((b.lat - a.lat) / 2) ^ 2
+               + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ^ 2)) AS meters
+    FROM places a JOIN places b ON a.is_new <> b.is_new
+    QUALIFY meters <= min(meters) OVER (PARTITION BY a.id, a.is_new) + 0.000001
+),
+best AS (
+    SELECT id, is_new, min(other) AS winner, arg_min(meters, other) AS meters
+    FROM close GROUP BY ALL
+)
+SELECT p.id AS old_station_id, there.winner AS new_station_id, there.meters AS distance_in_meters,
+       coalesce(back.winner = p.id, false) AS mutual
+FROM places p
+LEFT JOIN best there ON there.id = p.id AND NOT there.is_new
+LEFT JOIN best back ON back.id = there.winner AND back.is_new
+WHERE NOT p.is_new
+"""

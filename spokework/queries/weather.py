@@ -7,6 +7,7 @@ from spokework.plans.report import DAILY_EXPORT, export_daily_trips
 from spokework.queries.fleet import MONTHLY_ACTIVE_STATIONS_SQL
 from spokework.sources.tables import read_tables
 from spokework.storage.scratch import scratch_path
+from spokework.study import STUDY, Study
 
 _DAYS_CTE = """
 observed AS (
@@ -23,10 +24,10 @@ days AS (
 )"""
 
 
-def daily_trips_with_weather(spark: SparkSession, folder: str) -> DataFrame:
+def daily_trips_with_weather(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Daily trips with weather, calendar and stations in service, as exported to CSV."""
     trips, holidays = read_tables(spark, folder, "trips", "holidays")
-    in_service = fleet.monthly_active_stations(trips)
+    in_service = fleet.monthly_active_stations(trips, study)
     daily = weather.daily_trips_with_weather(_series(spark, folder), holidays, in_service)
     return export_daily_trips(daily, f"{scratch_path(spark, 'export')}/{DAILY_EXPORT}")
 
@@ -57,9 +58,9 @@ FROM departures JOIN observed USING (date) JOIN stations ON normalized_id = stat
 """
 
 
-def trips_by_day_of_week(spark: SparkSession, folder: str) -> DataFrame:
+def trips_by_day_of_week(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Average daily trips for each day of the week."""
-    return weather.trips_by_day_of_week(_series(spark, folder))
+    return weather.trips_by_day_of_week(_series(spark, folder), study)
 
 
 TRIPS_BY_DAY_OF_WEEK_SQL = f"""
@@ -69,9 +70,9 @@ FROM days WHERE date >= '2015-09-01' GROUP BY ALL
 """
 
 
-def trailing_trip_totals(spark: SparkSession, folder: str) -> DataFrame:
+def trailing_trip_totals(spark: SparkSession, folder: str, study: Study = STUDY) -> DataFrame:
     """Daily trips with their total over the last 28 entries."""
-    return weather.trailing_trip_totals(_series(spark, folder))
+    return weather.trailing_trip_totals(_series(spark, folder), study)
 
 
 TRAILING_TRIP_TOTALS_SQL = f"""

@@ -43,6 +43,12 @@ def test_from_downloads_to_sql(spark, run, tmp_path):
     assert len(run("add-directions", directions, store)) == 1
     assert ["leg_counts", "1"] in run("prepare", store, derived, "--rush-hours", "8,9")
     assert run("query", store, "ranked_routes")[0][:6] == ["1", "2", "3", "3", "First St", "Listed"]
+    assert ["trip_content", "3", "2"] in run("query", store, "constraint_violations")
+    assert ["leg_counts", "1"] in run("query", store, "publish_analysis_report")
+    later = "--since", "2016-01-01"
+    assert ["leg_counts", "0"] in run("query", store, "prepare_analysis_tables", *later)
+    days = "--first-day", "2015-09-28", "--last-day", "2024-01-01"
+    assert run("query", store, "monthly_active_bikes", *days) == [["2015-09-28", "1"]]
     statement = """
         SELECT min(ntaname), avg(t.trip_duration - expected_duration)
         FROM weekday_rush_hour_data JOIN trips t ON id = trip_id
@@ -58,9 +64,11 @@ def test_the_steps_of_a_load_one_by_one(run, tmp_path):
 
     assert run("unpack", archives, data) == [["extracted", "1"]]
     assert run("manifest", data) == [[LEGACY_PATH, "2015", "9", "load", "legacy"]]
+    assert run("manifest", data, "--second-copies", "*/*/201509*")[0][3] == "duplicate"
     assert ["stations", "1", "1", "0"] in run("init", write_bundle(bundle), store)
-    assert {("trips", "2"), ("stations", "1")} < set(map(tuple, run("stream-import", data, store)))
+    assert {("trips", "2"), ("stations", "2")} < set(map(tuple, run("stream-import", data, store)))
     assert {("trips", "2"), ("stations", "2")} < set(map(tuple, run("import", data, store)))
+    assert run("extend", data, bundle, store) == [["2015-09-01", "2", "1", "2", *["NULL"] * 3]]
     assert len(run("load-legs", legs, store)) == 1
     assert ["trip_content", "2", "1"] in run("check", store, offenders)
 

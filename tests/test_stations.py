@@ -2,9 +2,12 @@
 
 from decimal import Decimal
 
+import pytest
+
 from spokework import schemas
-from spokework.operators import stations
+from spokework.operators import renumbering, stations
 from spokework.plans import station_refresh
+from spokework.sources.bundle import read_station_list
 from spokework.sources.station_feed import flatten_station_feed
 from spokework.storage.snapshots import Snapshot
 from spokework.store import Store
@@ -25,11 +28,28 @@ def test_only_wholly_valid_json_gives_entries(spark):
     body = feed_json(("5.1", "Pier"))
     # Responses damaged in made-up ways.
     damaged = [None, "", body[:-1], body + "}", body + body, body.replace('"', "'"), f"[{body}]"]
+    damaged += [body + ending for ending in (',"x":1', ',"complete":true} junk', ",1", "]", " x")]
     feed = responses(spark, *((n, "2024-01-01", text) for n, text in enumerate([body, *damaged])))
     entries = flatten_station_feed(feed.union(feed))
     assert rows_of(entries, "response_id", "position", "id", "accepted") == [(0, 1, "5.10", True)]
 
 
+def test_an_entry_that_is_no_object_leaves_the_others_alone(spark):
+    body = feed_json(("1", "One"), ("2", "Two")).replace("}, {", "}, 7, [], null, {")
+    entries = flatten_station_feed(responses(spark, (1, "2024-01-01", body)))
+    assert [name for _, name in rows_of(entries, "position", "name")] == ["One", *[None] * 3, "Two"]
+
+
+def test_awkward_names_are_written_unchanged_and_reported_if_they_would_not_load(spark, tmp_path):
+    entries = [("1", "two\nlines"), ("2", r"\N"), ("3", "\0"), ("4", "")]
+    feed = responses(spark, (1, "2024-01-01", feed_json(*entries)))
+    assert rows_of(station_refresh.refresh_station_list(feed, str(tmp_path)), "id", "name") == entries
+    problems = Snapshot(spark, f"{tmp_path}/feed_problems").read()
+    assert rows_of(problems, "id", "problem") == [("1", "not_reloadable"), ("2", "not_reloadable")]
+    reloaded = read_station_list(spark, str(tmp_path)).rows
+    assert rows_of(reloaded, "normalized_id", "station_name") == entries[2:]
+
+
 def test_the_station_list_holds_the_newest_entries_sorted_as_text(spark, tmp_path):
     feed = responses(
         spark,
@@ -93,3 +113,24 @@ def test_station_traffic_counts_both_ends(spark):
     traffic = stations.station_traffic(stations_frame(spark, station("1"), station("2")), trips)
     counts = rows_of(traffic, "normalized_id", "trips_started", "trips_ended")
     assert counts == [("1", 2, 1), ("2", 0, 0)]
+
+
+def test_an_old_station_is_matched_to_the_nearest_new_one_however_far(spark):
+    old = {"a": (0, 0), "b": (0, "-0.003"), "both": (1, 1), "far": (0, "-179"), "lost": (None, 0)}
+    new = {"west": (0, "-0.001"), "east": (0, "0.001"), "twin": (0, "-0.001"), "both": (1, 1)}
+    places = old | new | {"unused": (0, 0)}
+    known = stations_frame(
+        spark, *(station(id_, latitude=y, longitude=x) for id_, (y, x) in places.items())
+    )
+    before = [trip("2021-01-31 23:59", id_, "unknown") for id_ in old] + [trip(None, "unused")]
+    trips = trips_frame(spark, before + [trip("2021-02-01", None, id_) for id_ in new])
+    per_degree = 111_195.0797
+    assert rows_of(renumbering.match_renumbered_stations(trips, known)) == [
+        ("a", "east", pytest.approx(0.001 * per_degree), True),
+        ("b", "twin", pytest.approx(0.002 * per_degree), False),
+        ("both", "both", 0, True),
+        ("far", "twin", pytest.approx(178.999 * per_degree), False),
+        ("lost", None, None, False),
+    ]
+    unmatched = renumbering.match_renumbered_stations(trips_frame(spark, before), known)
+    assert rows_of(unmatched) == [(id_, None, None, False) for id_ in old]

@@ -1,12 +1,15 @@
 """Loading trip files exactly once."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from spokework import store as store_module
-from spokework.plans import trip_import
+from spokework.plans import daily_series, trip_import
 from spokework.queries.demand import station_to_station_counts
+from spokework.sources.trip_files import FileNaming, read_trip_files
+from spokework.storage.scratch import shared_folder
 from spokework.store import Store
 from tests.raw_files import LEGACY_PATH, MODERN_PATH, csv_text, trip_line, write_file
 from tests.support import rows_of, trip, trips_frame
@@ -84,3 +87,51 @@ def test_stored_trips_cannot_be_replaced_or_adopted_twice(store):
         store.replace("trips", store.read("trips"))
     with pytest.raises(ValueError, match="ids could collide"):
         store.adopt_trips(store.read("trips"))
+
+
+def test_other_file_names_load_when_their_pattern_is_given(store, tmp_path):
+    write_file(tmp_path / "new", "202501-tripdata.csv", csv_text([trip_line("modern")]))
+    assert trip_import.load_new_files(store, f"{tmp_path}/new") == []
+    naming = FileNaming(modern_files=("2024*.csv", "2025*.csv"))
+    trip_import.load_new_files(store, f"{tmp_path}/new", naming=naming)
+    assert rows_of(store.read("trips").filter("id > 900"), "ride_id") == [("A1",)]
+
+
+def test_reading_and_loading_leave_no_copy_of_the_text(spark, store, data):
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    staged_before = set(scratch.rglob("*.parquet"))
+    assert read_trip_files(spark, data).count() == 5
+    trip_import.load_new_files(store, data)
+    assert set(scratch.rglob("*.parquet")) == staged_before
+
+
+def test_a_first_line_is_a_header_even_if_it_looks_like_a_ride(spark, data):
+    rides = [trip_line("modern", ride_id=name) for name in ("first", "second")]
+    write_file(data, "202403-tripdata.csv", "\r\n".join(rides))
+    write_file(data, "2014-tripdata/1/201401.csv", "\N{BYTE ORDER MARK}" + trip_line())
+    found = rows_of(read_trip_files(spark, data), "ride_id")
+    assert found == [("A1",), ("A1",), ("second",), (None,), (None,), (None,)]
+
+
+def test_the_daily_series_takes_in_new_and_late_rides_and_new_weather(spark, tmp_path):
+    def weather(day, degrees):
+        return f"G,Gauge,2015-09-0{day},,0,0,0,{degrees},50"
+
+    def extend(**period):
+        series = daily_series.extend_daily_series(spark, data, bundle, store.root, **period)
+        columns = "date", "trips", "bikes", "stations", "max_temperature"
+        return [(day.day, *figures) for day, *figures in rows_of(series, *columns)]
+
+    store, data, bundle = Store(spark, f"{tmp_path}/store"), f"{tmp_path}/data", str(tmp_path)
+    store.adopt_trips(trips_frame(spark, [trip("2015-09-01", "1", "", bike_id=7)]))
+    write_file(data, LEGACY_PATH, csv_text([trip_line(start_time="2015-09-03 08:00:00")] * 2))
+    write_file(bundle, "weather.csv", csv_text([weather(1, 70)]))
+    assert extend() == [(1, 1, 1, 2, 70), (2, 0, 1, 2, None), (3, 2, 2, 3, None)]
+
+    late = trip_line(start_time="2015-09-02 08:00:00", bike_id="8", end_station_id="9")
+    write_file(data, LEGACY_PATH.replace("09", "10"), csv_text([late]))
+    write_file(bundle, "weather.csv", csv_text([weather(1, 99), weather(2, 72)]))
+    expected = [(1, 1, 1, 2, 70), (2, 1, 2, 3, 72), (3, 2, 3, 4, None)]
+    assert extend() == extend() == expected
+    period = {"first_day": date(2015, 9, 3), "last_day": date(2015, 9, 4)}
+    assert extend(**period) == [(3, 2, 3, 4, None), (4, 0, 3, 4, None)]
