@@ -27,6 +27,7 @@ _BLOCK_TAGS = (
         html main menu nav section tbody td tfoot th thead tr""".split()
     )
 )
+_FORMATTING_TAGS = frozenset("b big em font i small span strong u".split())
 _ARTICLE_TAGS = frozenset(("article", "main"))
 
 # Elements whose end tag may be left out: what a start tag closes, and where that search stops.
@@ -58,12 +59,14 @@ _RARELY_ARTICLE_WORDS = frozenset(
     navigation notice side sidebar signup toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
-_STATE_WORDS = frozenset(("has", "no", "with", "without"))
+_STATE_WORDS = frozenset("category enabled free has no open tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_DISCUSSION_HEADING = re.compile(r"(?i)[\d\W]*(reader )?(comments?|replies|responses)[\d\W]*")
 _COMMAS = ",،、，"
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 25
+_SUSPECT_SHARE = 0.25
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 5
 _SHORT_PARAGRAPH, _LONG_PARAGRAPH = 25, 80
 
@@ -102,7 +105,8 @@ def main_text(html: str) -> str:
         return ""
     _keep_with_siblings(best)
     for element in page.elements[1:]:
-        element.kept |= element.parent.kept and not element.is_link_list()
+        is_aside = element.suspect and not element.dropped or element.is_link_list()
+        element.kept |= element.parent.kept and not is_aside
     return "\n\n".join(block.text for block in blocks if block.element.kept)
 
 
@@ -116,6 +120,7 @@ class _Element:
     holds_article: bool = False
     furniture: bool = False
     suspect: bool = False
+    in_suspect: bool = False
     in_link: bool = False
     dropped: bool = False
     kept: bool = False
@@ -129,7 +134,8 @@ class _Element:
     def score(self) -> float:
         if not self.points:
             return 0.0
-        return (self.points + _ARTICLE_BONUS * self.named_as_article) * (1 - self.link_density())
+        points = self.points + _ARTICLE_BONUS * self.named_as_article
+        return points * (1 - self.link_density()) * (_SUSPECT_SHARE if self.in_suspect else 1)
 
     def is_title(self) -> bool:
         in_own_header = self.parent.tag == "header" and self.parent.parent is self.article
@@ -159,7 +165,7 @@ def _award_points(block: _Block) -> None:
         if element is None:
             break
         element.points += points * share
-        element = element.parent
+        element = None if element.suspect and not element.dropped else element.parent
 
 
 def _keep_with_siblings(best: _Element) -> None:
@@ -175,7 +181,7 @@ def _keep_with_siblings(best: _Element) -> None:
         else:
             is_prose = sibling.tag in _PARAGRAPH_TAGS or sibling.tag in _TEXT_GROUP_TAGS
             continues = is_prose or sibling.score() >= enough
-        sibling.kept |= continues and sibling.link_density() < 0.25
+        sibling.kept |= continues and not sibling.suspect and sibling.link_density() < 0.25
 
 
 class _Page(HTMLParser):
@@ -215,7 +221,9 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in _HEADINGS and (depth := self._innermost(_HEADINGS)):
             tag = self._open[depth].tag
-        self._close(tag)
+        block = {self._open_blocks[-1].tag}
+        if tag not in _FORMATTING_TAGS or self._innermost({tag}) > self._innermost(block):
+            self._close(tag)
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
@@ -226,7 +234,7 @@ class _Page(HTMLParser):
 
     def _innermost(self, tags: set[str]) -> int:
         """How deep the innermost open element with one of these tags lies; 0 if none is open."""
-        return max((at[-1] for tag, at in self._depths.items() if tag in tags), default=0)
+        return max((self._depths[tag][-1] for tag in self._depths.keys() & tags), default=0)
 
     def _push(self, element: _Element) -> None:
         element.parent.children.append(element)
@@ -255,20 +263,27 @@ class _Page(HTMLParser):
 
     def _drop_furniture(self) -> None:
         """Suspects are spared if they wrap the article, and the article's own title is kept."""
+        for block in self.blocks:
+            heading, section = block.element, block.element.parent
+            if heading.tag in _HEADINGS and section.children[0] is heading and section.parent:
+                section.suspect |= bool(_DISCUSSION_HEADING.fullmatch(block.text))
         for element in reversed(self.elements[1:]):
             if not element.furniture:
                 element.parent.holds_article |= element.holds_article
         for element in self.elements[1:]:
             unwanted = element.furniture or element.suspect and not element.holds_article
             element.dropped = unwanted or element.parent.dropped and not element.is_title()
+            doubted = element.suspect or element.parent.in_suspect
+            element.in_suspect = doubted and element.tag not in _ARTICLE_TAGS
 
 
 def _new_element(tag: str, attributes: dict, parent: _Element) -> _Element:
     """An element with what its tag and attributes say about its part in the page."""
-    words = _name_words(attributes) if attributes else frozenset()
+    names = _names(attributes) if attributes else []
+    words = set().union(*names)
     is_article = tag in _ARTICLE_TAGS or attributes.get("role") == "main"
     is_layout = tag in ("html", "body", "main")
-    element = _Element(tag, parent, holds_article=is_article, in_link=parent.in_link)
+    element = _Element(tag, parent, in_link=parent.in_link)
     element.in_link |= tag == "a" and "href" in attributes
     element.article = element if tag == "article" else parent.article
     element.named_as_article = is_article or bool(words & _ARTICLE_WORDS) and not is_layout
@@ -279,16 +294,17 @@ def _new_element(tag: str, attributes: dict, parent: _Element) -> _Element:
         or not is_layout and (bool(words & _NEVER_ARTICLE_WORDS) or _is_hidden(attributes))
     )
     element.suspect = tag in ("form", "header") or (
-        not is_layout and bool(words & _RARELY_ARTICLE_WORDS)
+        not (is_layout or is_article) and bool(words & _RARELY_ARTICLE_WORDS)
     )
+    element.holds_article = is_article or any(name <= _ARTICLE_WORDS for name in names)
     return element
 
 
-def _name_words(attributes: dict) -> set[str]:
-    """The words in an element's classes and id, without names like `has-sidebar`."""
+def _names(attributes: dict) -> list[set[str]]:
+    """The words of an element's id and of each class, without names like `has-sidebar`."""
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
     split = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
-    return set().union(*(words for words in split if not words & _STATE_WORDS))
+    return [words for words in split if words and not words & _STATE_WORDS]
 
 
 def _is_hidden(attributes: dict) -> bool:

@@ -22,6 +22,8 @@ STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
         f"<footer>{CHATTER}</footer>",
         f"<aside><p>{CHATTER}</p></aside>",
         f"<div class='left sideBar'><p>{CHATTER}</p></div>",
+        f"<div class='widget'><div class='content'><p>{CHATTER[:80]}</p></div></div>",
+        f"<div><h3>3 Comments</h3><p>{CHATTER}</p></div>",
         f"<div id='cookie-notice'>{CHATTER}</div>",
         f"<div class='ad'>{CHATTER}</div>",
         f"<form><p>{CHATTER}</p><input name='q'><button>Go</button></form>",
@@ -42,6 +44,11 @@ def test_scores_alone_find_the_article_and_its_continuation():
     assert main_text(f"<div>Welcome</div>{page}<div>Imprint</div>") == "\n\n".join([FIRST, SECOND] * 4)
 
 
+def test_a_wrapper_that_is_named_like_furniture_does_not_take_the_article_with_it():
+    page = f"<div class='sidebar-left'><div class='post tag-social'>{STORY}</div></div><div>Help</div>"
+    assert main_text(page) == f"{FIRST}\n\n{SECOND}"
+
+
 def test_blocks_keep_their_order_and_text_is_decoded_and_trimmed():
     page = """<head><title>Site</title><body class="has-sidebar"><form><main><article>
         <header><h1> Caf&eacute; &amp; <i>bi</i>kes </h1><p>By someone</p></header>
@@ -55,6 +62,7 @@ def test_very_deep_very_long_and_cut_off_pages():
     assert main_text("<div>" * 20_000 + FIRST) == FIRST
     assert main_text(f"<p><b>{FIRST}" * 20_000) == "\n\n".join([FIRST] * 20_000)
     assert main_text(f"<![odd]><p>{FIRST}<a href='/cut") == FIRST
+    assert main_text("<b><p>crossed</b> tags</p>") == "crossed tags"
     assert main_text("<p>1 < 2 &am") == "1 < 2 &am"
 
 
