@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spokework.llm.arrays import offsets_of
 from spokework.llm.texts import map_texts, slices, spread, text_of, text_rows
-from spokework.storage.scratch import staged
+from spokework.storage.scratch import scratch_space, staged
 
 _PUNCTUATION = ".,;:?\"'()"
 _SLICE_BYTES = 2 * 2**20
@@ -140,7 +140,8 @@ def train_window_model(
     to which all words are alike.
     """
     texts = spread(docs).select(text_of(text_column).alias("text"))
-    model = _untrained_model(texts, shape)
+    with scratch_space(docs.sparkSession):
+        model = _untrained_model(texts, shape)
     for epoch in range(epochs):
         model = _train_epoch(model, texts, epoch)
     return model

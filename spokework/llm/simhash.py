@@ -27,7 +27,7 @@ from spokework.functions.joins import as_lookup
 from spokework.llm import arrays
 from spokework.llm.components import connected_components, local_components, lowest_connected
 from spokework.llm.texts import SPACE, map_texts, named, text_rows, utf8_bytes
-from spokework.storage.scratch import staged
+from spokework.storage.scratch import scratch_path, scratch_space, staged, written
 
 BITS = 64
 SEED = 42
@@ -59,18 +59,11 @@ def near_duplicate_groups(
     """
     rows = text_rows(docs, id_column, text_column)
     prints = staged(rows.select("doc_id", fingerprint(F.col("text"), shingle_words)))
-    distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    links = fingerprint_links(distinct.select("fingerprint"), max_distance)
-    components = connected_components(links).withColumnRenamed("node", "fingerprint")
-
-    linked = staged(distinct.join(components, "fingerprint"))
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    linked = linked.join(as_lookup(smallest), "component").select("fingerprint", "component_id")
-    classes = distinct.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
-    )
+    path = scratch_path(docs.sparkSession, "classes")
+    with scratch_space(docs.sparkSession):
+        classes = written(_classes(prints, max_distance), path)
     # Both sides are plain scans, so adaptive execution can split a fingerprint with many copies.
-    return prints.join(staged(classes), "fingerprint").select(*prints.columns, "component_id")
+    return prints.join(classes, "fingerprint").select(*prints.columns, "component_id")
 
 
 def drop_near_duplicates(
@@ -84,8 +77,9 @@ def drop_near_duplicates(
 
     Documents are known by id: rows that share one stay or go together, and rows without one stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance, id_column, text_column)
-    losers = as_lookup(groups.filter("doc_id != component_id").select("doc_id"))
+    with scratch_space(docs.sparkSession):
+        groups = near_duplicate_groups(docs, shingle_words, max_distance, id_column, text_column)
+        losers = as_lookup(groups.filter("doc_id != component_id").select("doc_id"))
     rows = docs.select(named(id_column).alias("doc_id"), F.struct("*").alias("row"))
     return rows.join(losers, "doc_id", "left_anti").select("row.*")
 
@@ -137,6 +131,19 @@ def fingerprint_links(
     )
 
 
+def _classes(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct `fingerprint` with its `component_id`. Copies are merged before the search."""
+    distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    links = fingerprint_links(distinct.select("fingerprint"), max_distance)
+    components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    linked = staged(distinct.join(components, "fingerprint"))
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    linked = linked.join(as_lookup(smallest), "component").select("fingerprint", "component_id")
+    return distinct.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
+    )
+
+
 def _embedding(bits: Column) -> Column:
     """The counts of all two-bit segments, each in unary in its segment's place: 00, 01 or 11.
 

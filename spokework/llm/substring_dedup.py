@@ -11,7 +11,7 @@ different spans than fit in a shard, these are cut again with longer anchors, wh
 bytes that tell them apart.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -26,7 +26,7 @@ from spokework.functions.joins import as_lookup
 from spokework.llm import arrays
 from spokework.llm.suffix_array import permuted_lcp, suffix_array
 from spokework.llm.texts import named, slices, spread, utf8_bytes
-from spokework.storage.scratch import staged
+from spokework.storage.scratch import scratch_space, staged
 
 SHARD_BYTES = 2**20
 MAX_LENGTH = 2**20
@@ -59,12 +59,13 @@ def remove_repeated_strings(
     texts = spread(docs).select(named(id_column).alias("doc_id"), data.alias("data"))
     texts = texts.withColumn("text_key", F.struct("doc_id", F.xxhash64("data").alias("hash")))
 
-    repeats = _repeats(texts, length, max(1, length * 3 // 4), shard_bytes)
-    runs = F.sort_array(F.collect_set(F.struct("start", "stop")))
-    removed = repeats.groupBy("text_key").agg(runs.alias("runs"))
-    removed = removed.select("text_key", _merged(F.col("runs")).alias("removed"))
+    with scratch_space(docs.sparkSession):
+        repeats = _repeats(texts, length, max(1, length * 3 // 4), shard_bytes)
+        runs = F.sort_array(F.collect_set(F.struct("start", "stop")))
+        removed = repeats.groupBy("text_key").agg(runs.alias("runs"))
+        removed = as_lookup(removed.select("text_key", _merged(F.col("runs")).alias("removed")))
     return (
-        texts.join(as_lookup(removed), "text_key", "left")
+        texts.join(removed, "text_key", "left")
         .withColumn("removed", F.coalesce("removed", F.array().cast(_RUNS)))
         .select(
             "doc_id",
@@ -123,12 +124,12 @@ def _with_data(variants: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     span = F.struct("anchor", "digest", "copies", "first", "windows")
     wanted = variants.groupBy("text_key").agg(F.collect_list(span).alias("spans"))
 
-    def cut(span: Column) -> Column:
-        data = F.substring("data", span["first"] + 1, span["windows"] + length - 1)
-        return span.withField("data", data)
+    def cut(data: Column, span: Column) -> Column:
+        size = span["windows"] + length - 1
+        return span.withField("data", F.substring(data, span["first"] + 1, size))
 
     examples = texts.join(as_lookup(wanted), "text_key")
-    return examples.select(F.inline(F.transform("spans", cut))).distinct()
+    return examples.select(F.inline(_for_each(F.col("spans"), F.col("data"), cut))).distinct()
 
 
 def _merged(runs: Column) -> Column:
@@ -142,12 +143,21 @@ def _merged(runs: Column) -> Column:
 
 def _without(data: Column, runs: Column) -> Column:
     """The bytes outside some sorted runs. Strings are joined as they are, valid UTF-8 or not."""
-    starts = F.concat(F.array(F.lit(0)), runs["stop"])
-    stops = F.concat(runs["start"], F.array(F.length(data)))
-    parts = F.zip_with(starts, stops, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
+    starts = F.concat(F.array(F.lit(0)), runs["stop"]).alias("start")
+    stops = F.concat(runs["start"], F.array(F.length(data))).alias("stop")
+
+    def cut(whole: Column, gap: Column) -> Column:
+        return F.substring(whole, gap.start + 1, gap.stop - gap.start).cast("string")
+
+    parts = _for_each(F.arrays_zip(starts, stops), data, cut)
     return F.concat_ws("", parts).cast("binary")
 
 
+def _for_each(items: Column, data: Column, function: Callable[[Column, Column], Column]) -> Column:
+    """Apply a function to the data and each item. Unless bound so, the data is copied each time."""
+    return F.transform(F.array(data), lambda once: F.transform(items, lambda x: function(once, x)))[0]
+
+
 def _describe_spans(
     batches: Iterator[pa.RecordBatch], length: int, choices: int
 ) -> Iterator[pa.RecordBatch]:

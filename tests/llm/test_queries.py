@@ -1,5 +1,6 @@
 """The ready-made corpus queries and the pipeline, on the sample tables."""
 
+import hashlib
 import zlib
 
 import numpy as np
@@ -10,9 +11,10 @@ from spokework.frames import local_frame
 from spokework.llm import queries
 from spokework.llm.tokenization import read_vocabulary
 from spokework.storage.scratch import staged
-from tests.llm.support import by_id
+from tests.llm.support import by_id, prose, table, with_clashing_columns
 from tests.llm.test_simhash import classes, close_pairs, plain_fingerprint
-from tests.support import assert_same_table, duckdb_over
+from tests.llm.test_substring_dedup import brute_force
+from tests.support import assert_same_table, duckdb_over, rows_of
 
 
 def texts_of(folder):
@@ -46,6 +48,14 @@ def test_simhash_components_equal_a_comparison_of_all_pairs(spark, tiny_tables):
     assert by_id(queries.simhash_components(spark, tiny_tables)) == expected
 
 
+def test_repeated_string_removal_equals_counting_all_windows(spark, tiny_tables):
+    texts = texts_of(tiny_tables)
+    assert rows_of(queries.repeated_string_removal(spark, tiny_tables)) == sorted(
+        (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, runs, kept in brute_force(texts, texts.values(), 400)
+    )
+
+
 def test_languages_of_held_out_documents(spark, small_tables):
     docs = queries.read_corpus_table(spark, small_tables, "documents")
     rows = queries.document_languages(spark, small_tables).join(docs, "doc_id").collect()
@@ -83,6 +93,21 @@ def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark, tiny_
     assert docs.count() > 0.8 * len(texts_of(tiny_tables))
 
 
+def test_each_stage_copes_with_odd_rows_on_its_own(spark, tiny_tables):
+    text, long = prose(1, 50), prose(2, 100_000)
+    rows = [(1, None, "en"), (2, "", None), (3, text, "en"), (3, text, "en"), (None, long, None)]
+    docs = with_clashing_columns(table(spark, "doc_id long, text string, lang string", rows))
+    *filtered, pieces = (stage(spark, docs, tiny_tables) for _, stage in corpus_pipeline.STAGES)
+    assert all(kept.dtypes == docs.dtypes for kept in filtered)
+    assert [[doc_id for (doc_id,) in rows_of(kept, "doc_id")] for kept in filtered] == [
+        [3, 3, None],
+        [2, 3, None],
+        [1, 3, 3, None],
+        [1, 2, 3, 3, None],
+    ]
+    assert rows_of(pieces.groupBy("doc_id").sum("length"))[:2] == [(1, 1), (2, 1)]
+
+
 def test_the_pipeline_runs_on_an_empty_corpus(spark, tiny_tables, tmp_path):
     for name in ("documents", "benchmark"):
         empty = queries.read_corpus_table(spark, tiny_tables, name).limit(0)
