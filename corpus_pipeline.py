@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the
-corpus tables. All but the last return the columns of the documents.
+corpus tables. All but the last return the columns of the documents, whatever extra ones there are.
+Every stage reads long texts whole, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +13,45 @@ from spokework.storage.scratch import staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels and drop what is in none of them."""
+    """Learn the languages from the documents' own labels and drop what is in none of them.
+
+    Null and empty texts and those without a letter go. A null label only keeps a row out of the
+    training, but with no labels at all nothing stays. Ids play no part, and repeated rows stay.
+    """
     return language_id.keep_identified(docs, language_id.fit_language_model(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in the case of A-Z, keep the one with the largest id."""
+    """Of texts that differ only in the case of A-Z, keep the one with the largest id.
+
+    Null counts as the empty text, a null id is the smallest, and of repeated rows one stays.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose fingerprints are linked, keep the one with the smallest id."""
+    """Of documents whose fingerprints are linked, keep the one with the smallest id.
+
+    Null and empty texts link to each other. Rows that share an id stay or go together, and rows
+    without an id stay.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of a benchmark item."""
+    """Drop the documents that hold a passage of a benchmark item.
+
+    Null and empty texts stay, and such items match nothing. Ids play no part, and repeated rows
+    stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the tokens of all remaining documents out in sequences of 4096."""
+    """Lay the tokens of all remaining documents out in sequences of 4096.
+
+    A null or empty text is a single end token. Repeated rows and null ids are packed like others.
+    """
     return packing_layout(docs)
 
 
