@@ -89,11 +89,12 @@ def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _divided(bins: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each bin cut into parts of equal width, which are described like bins."""
-    share = F.try_divide(F.col("_value") - F.col("_low"), F.col("_high") - F.col("_low"))
+    value = F.col("_value")
+    share = F.try_divide(value - F.col("_low"), F.col("_high") - F.col("_low"))
     parts = (
         _values_in(bins, values, keys)
         .groupBy(*bins.columns, F.floor(share * PARTS_PER_BIN))
-        .agg(F.count("*").alias("_size"), F.min("_value").alias("_min"), F.max("_value").alias("_max"))
+        .agg(F.count("*").alias("_size"), F.min(value).alias("_min"), F.max(value).alias("_max"))
     )
     in_bin = Window.partitionBy(*keys, "_low").orderBy("_min")
     return (
@@ -105,7 +106,8 @@ def _divided(bins: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def _values_in(bins: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return join_matching_nulls(values, bins, [*keys, "_bin"]).filter("_value BETWEEN _low AND _high")
+    near = join_matching_nulls(values, bins, [*keys, "_bin"])
+    return near.filter("_value BETWEEN _low AND _high")
 
 
 def _interpolate(position: Column) -> Column:

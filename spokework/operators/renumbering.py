@@ -73,7 +73,8 @@ def _nearest_of_other_era(places: DataFrame) -> DataFrame:
         .withColumn("cube", _cube("there", (0, 0, 0)))
     )
     cube = ["is_new", "edge", "cube"]
-    around = F.explode(F.array(*(_cube("here", corner) for corner in product((-0.5, 0.5), repeat=3))))
+    corners = product((-0.5, 0.5), repeat=3)
+    around = F.explode(F.array(*(_cube("here", corner) for corner in corners)))
     gaps = [F.col("here")[axis] - F.col("there")[axis] for axis in "xyz"]
     reach = F.min(F.sqrt(sum(gap * gap for gap in gaps))) + _ROUNDING_METERS
     bounded = (

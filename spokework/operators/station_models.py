@@ -107,7 +107,8 @@ def station_ridership_models(
         .groupBy("station_id")
         .applyInArrow(fit_station, _FIT)
     )
-    known = stations.selectExpr("normalized_id AS station_id", "station_name", "boroname", "ntaname")
+    attributes = ["station_name", "boroname", "ntaname"]
+    known = stations.select(F.col("normalized_id").alias("station_id"), *attributes)
     thin = (F.col("days") < thin_below_days) | (F.col("trips") < thin_below_trips)
     return (
         known.join(fits, "station_id", "left")

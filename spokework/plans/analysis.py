@@ -63,8 +63,8 @@ class DerivedTables:
     def __init__(
         self, base: Tables, keep: Keep, study: Study = STUDY, holidays: Iterable[date] | None = None
     ):
-        self.spark = base.spark
-        days_off = base.read("holidays") if holidays is None else holiday_table(base.spark, holidays)
+        self.spark = spark = base.spark
+        days_off = base.read("holidays") if holidays is None else holiday_table(spark, holidays)
         self._keep, self._recipes = keep, _recipes(base, self.read, days_off, study)
         self._built: dict[str, DataFrame] = {}
         self._locks = {name: Lock() for name in self._recipes}

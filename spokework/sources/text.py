@@ -169,8 +169,9 @@ def _scan_through_arrow(spark: SparkSession, folder: str, names: Sequence[str])
         for start in range(0, size, BLOCK_BYTES)
     ]
     raw = record(uri=TEXT, name=TEXT, block=LONG, line_number=LONG, line_text=BYTES)
-    lines = local_frame(spark, blocks, record(name=TEXT, block=LONG, stop=LONG)).mapInArrow(read, raw)
-    return lines.toDF(*_SCANNED.fieldNames()).withColumn("value", F.col("value").cast(TEXT))
+    listed = local_frame(spark, blocks, record(name=TEXT, block=LONG, stop=LONG))
+    lines = listed.mapInArrow(read, raw).toDF(*_SCANNED.fieldNames())
+    return lines.withColumn("value", F.col("value").cast(TEXT))
 
 
 def _next_line_start(stream: BinaryIO, place: int) -> int:

@@ -30,7 +30,8 @@ class Snapshot:
     def read(self, number: int | None = None) -> DataFrame:
         """The current content, or that of an earlier version."""
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(self.versions.path(number) if number else self.versions.current_path())
+        path = self.versions.path(number) if number else self.versions.current_path()
+        return reader.parquet(path)
 
     def read_or_empty(self) -> DataFrame:
         """The current content, or no rows of the declared schema before the first write."""

@@ -39,12 +39,14 @@ class TripImport(StreamJob):
         """
         reader = file_stream(self.spark, files_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
         path = relative_path(F.col("_metadata.file_path"), self.data_folder)
-        clock = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-        return reader.load(self.data_folder).select(path).union(clock.select(F.lit("")))
+        clock = self.spark.readStream.format("rate-micro-batch")
+        ticks = clock.load(rowsPerBatch=1, numPartitions=1).select(F.lit(""))
+        return reader.load(self.data_folder).select(path).union(ticks)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         hidden = list_files(self.spark, self.data_folder).filter(F.col("file_path").rlike(_HIDDEN))
-        if names := loadable_paths(batch.union(hidden), self.store.read("loaded_files"), self.naming):
+        known = self.store.read("loaded_files")
+        if names := loadable_paths(batch.union(hidden), known, self.naming):
             load_files(self.store, self.data_folder, names, self.naming)
         if stations_are_behind(self.store):
             refresh_stations(self.store)

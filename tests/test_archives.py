@@ -34,7 +34,8 @@ DAMAGED = ["bad_bzip2.zip", "bad_crc.zip", "cut.zip", "empty_file.zip", "error.h
 @pytest.fixture(scope="module")
 def archives(tmp_path_factory):
     folder = tmp_path_factory.mktemp("archives")
-    write_archive(folder, "good.download", {"2015-bikeshare-tripdata/": "", SECOND_COPY: "x"} | INTACT)
+    members = {"2015-bikeshare-tripdata/": "", SECOND_COPY: "x"} | INTACT
+    write_archive(folder, "good.download", members)
     write_archive(folder, "no_members.zip", {})
     write_file(folder, "empty_file.zip", b"")
     write_file(folder, "error.html", "404")

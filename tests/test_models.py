@@ -260,7 +260,8 @@ def test_every_known_station_is_modelled_on_all_its_training_days(spark, small_t
     fits = ridership.station_ridership_models(spark, small_tables).collect()
     assert sorted((fit.station_id, fit.days, fit.trips) for fit in fits if fit.trips) == expected
     assert len(fits) == len(duckdb_over(small_tables).view("stations"))
-    assert all((fit.const is None) == (fit.status == "no_departures") == (not fit.trips) for fit in fits)
+    for fit in fits:
+        assert (fit.const is None) == (fit.status == "no_departures") == (fit.trips == 0)
     assert sum(fit.status == "converged" for fit in fits) > 0.99 * len(expected)
     busiest = max(fits, key=lambda fit: fit.trips)
     assert busiest.rain_effect < 0 < busiest.heat_effect

@@ -163,7 +163,7 @@ def test_awkward_station_ids_survive_the_segment_files(spark, tmp_path):
     assert rows_of(legs, *schemas.PAIR) == [(" a ", r"\N"), ("two\nlines", '"q", r')]
 
 
-def test_a_file_with_records_that_span_lines_is_still_read_by_many_tasks(spark, configure, tmp_path):
+def test_records_that_span_lines_do_not_keep_a_file_in_one_task(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 50_000)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     # The second id spans the 10,000th line and holds what looks like a record.

@@ -108,7 +108,8 @@ def test_quantiles_without_keys_values_or_broadcasts(spark, no_broadcasts):
 
 def test_a_crowded_bin_is_divided_instead_of_sorted(spark):
     # All values share one bin, and a third of them are equal.
-    values = spark.range(30_000).selectExpr("id % 2 AS key", "7 + greatest(id, 10000) * 1e-9 AS value")
+    columns = "id % 2 AS key", "7 + greatest(id, 10000) * 1e-9 AS value"
+    values = spark.range(30_000).selectExpr(*columns)
     found = exact_quantiles(values, ["key"], "value", PERCENTILES, largest_bin=5)
     for key, _, _, quantiles in found.collect():
         own = 7 + np.maximum(np.arange(key, 30_000, 2), 10_000) * 1e-9

@@ -43,7 +43,8 @@ def test_an_entry_that_is_no_object_leaves_the_others_alone(spark):
 def test_awkward_names_are_written_unchanged_and_reported_if_they_would_not_load(spark, tmp_path):
     entries = [("1", "two\nlines"), ("2", r"\N"), ("3", "\0"), ("4", "")]
     feed = responses(spark, (1, "2024-01-01", feed_json(*entries)))
-    assert rows_of(station_refresh.refresh_station_list(feed, str(tmp_path)), "id", "name") == entries
+    listed = station_refresh.refresh_station_list(feed, str(tmp_path))
+    assert rows_of(listed, "id", "name") == entries
     problems = Snapshot(spark, f"{tmp_path}/feed_problems").read()
     assert rows_of(problems, "id", "problem") == [("1", "not_reloadable"), ("2", "not_reloadable")]
     reloaded = read_station_list(spark, str(tmp_path)).rows

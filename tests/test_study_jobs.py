@@ -70,7 +70,8 @@ def scans_of_trips(spark, tiny_tables, monkeypatch):
 def test_the_jobs_share_their_scans_and_leave_nothing_staged(
     spark, tiny_tables, tmp_path, scans_of_trips
 ):
-    tables, scratch = TableFolder(spark, tiny_tables), Path(shared_folder(spark).removeprefix("file:"))
+    tables = TableFolder(spark, tiny_tables)
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
     staged_before = set(scratch.rglob("*.parquet"))
     analysis.prepare_analysis_tables(tables, f"{tmp_path}/prepared")
     assert scans_of_trips() <= 7

@@ -102,7 +102,7 @@ def test_demand(tables):
 
 
 def test_road_usage(tables):
-    paths = {("a", "b"): [0, 1, 0, 1], ("a", "c"): [0, 1, 2], ("a", "a"): [5, 6], ("b", "c"): [7, 8]}
+    paths = {"ab": [0, 1, 0, 1], "ac": [0, 1, 2], "aa": [5, 6], "bc": [7, 8]}
     legs = [leg(*pair, *ends) for pair, path in paths.items() for ends in zip(path, path[1:])]
     responses = [
         dict(zip(schemas.PAIR, pair))
@@ -131,7 +131,7 @@ def test_zones(tables):
         {"gid": 3, "boroname": "Queens", "rings": [square(20, 20, 1)]},
         {"gid": 4, "boroname": "Queens"},
     ]
-    texts = ["header", line("", "2", "1"), line("1", "", "1"), line("", "", "5"), line("1", "2", "1")]
+    texts = ["header", line("", "2", 1), line("1", "", 1), line("", "", 5), line("1", "2", 1)]
     run = tables(
         [ride(1, "3.5"), ride(1, "4.5"), ride("5.5", 10), ride(None, 2)],
         census_tracts=tracts,
@@ -211,7 +211,7 @@ def test_delay_model_errors(tables):
 
 
 def test_riders_are_charted_from_1001_trips_on(tables):
-    rides = [commute("long", 400, 30, gender=1)] * 1000 + [commute("long", 400, 30, gender=2)] * 1001
+    rides = [commute("long", 400, 30, gender) for gender in [1] * 1000 + [2] * 1001]
     run = commutes(tables, rides)
     for name in ("speed_by_cohort", "delay_by_age", "speed_by_distance", "delay_model_errors"):
         assert run(name, "trips", "charted")[:2] == [(1000, False), (1001, True)]
