@@ -79,6 +79,11 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(lambda match: _UNESCAPES[match[0]], text)
 
 
+def format_turn(role: str, text: str) -> str:
+    """One turn between its markers."""
+    return _OPENING.format(escape(role)) + escape(text) + _CLOSING
+
+
 def parse_window(text: str) -> list[tuple[str, str]]:
     """The role and the original text of each turn in a window."""
     return [(unescape(role), unescape(said)) for role, said in _TURN.findall(text)]
@@ -143,7 +148,8 @@ def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
         text_of("role").alias("role"),
         text_of("text").alias("text"),
     )
-    is_system, is_late = F.col("role") == SYSTEM, F.pmod(number, size) >= size - budget.history_turns
+    is_system = F.col("role") == SYSTEM
+    is_late = F.pmod(number, size) >= size - budget.history_turns
     history = rows.filter(is_late & ~is_system).withColumn("section", F.col("section") + 1)
     first = F.min(F.struct("section", "turn", "role", "text")).alias("first")
     system = rows.filter(is_system).groupBy("conv_id").agg(first)
@@ -161,7 +167,7 @@ def _counted_turns(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterat
     encoder = None
     for part in _small_batches(batches):
         encoder, rows = encoder or Encoder(vocabulary), part.to_pylist()
-        formatted = [_OPENING.format(escape(r["role"])) + escape(r["text"]) + _CLOSING for r in rows]
+        formatted = [format_turn(row["role"], row["text"]) for row in rows]
         counts = np.diff(encoder.encode(pa.array(formatted))[1]).tolist()
         for row, text, tokens in zip(rows, formatted, counts):
             yield (row["conv_id"], row["section"]), _Turn(row["role"], text, tokens, row["is_new"])

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 
 from spokework.llm.texts import map_texts, spread, text_of
 
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPH_TAGS = _HEADINGS | set("address caption dd dt figcaption li p pre summary".split())
@@ -47,7 +49,8 @@ _FURNITURE_TAGS = frozenset(
     script select style svg template textarea title video""".split()
 )
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 _NEVER_ARTICLE_WORDS = frozenset(
     """ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments consent cookie

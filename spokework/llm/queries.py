@@ -80,7 +80,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds benchmark passages, and which item it holds most of."""
-    docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    docs = read_corpus_table(spark, folder, "documents")
+    benchmark = read_corpus_table(spark, folder, "benchmark")
     lengths = F.col("matches.matched_chars")
     longest = F.get("matches", F.array_position(lengths, F.array_max(lengths)).cast("int") - 1)
     return decontamination.find_contamination(docs, benchmark).select(

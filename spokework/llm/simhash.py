@@ -194,7 +194,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     for first in range(0, len(owners), _SHINGLES_AT_ONCE):
         part = slice(first, first + _SHINGLES_AT_ONCE)
         bounds = zip(begins[part].tolist(), ends[part].tolist())
-        hashes = np.array([xxh64_intdigest(normal[begin:end], SEED) for begin, end in bounds], "<u8")
+        hashes = np.array([xxh64_intdigest(normal[a:b], SEED) for a, b in bounds], "<u8")
         # Each bit gets a 16-bit lane, so that one addition counts four of them.
         lanes = np.unpackbits(hashes.view(np.uint8), bitorder="little").astype(np.uint16)
         firsts = np.flatnonzero(arrays.run_starts(owners[part]))

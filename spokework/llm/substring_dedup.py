@@ -155,7 +155,8 @@ def _without(data: Column, runs: Column) -> Column:
 
 def _for_each(items: Column, data: Column, function: Callable[[Column, Column], Column]) -> Column:
     """Apply a function to the data and each item. Unless bound so, the data is copied each time."""
-    return F.transform(F.array(data), lambda once: F.transform(items, lambda x: function(once, x)))[0]
+    nested = F.transform(F.array(data), lambda d: F.transform(items, lambda x: function(d, x)))
+    return nested[0]
 
 
 def _describe_spans(

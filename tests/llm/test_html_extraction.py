@@ -41,12 +41,13 @@ def test_furniture_goes_whether_around_or_inside_the_article(furniture, containe
 
 def test_scores_alone_find_the_article_and_its_continuation():
     page = f"<div><div>Sign in</div><div>{STORY * 3}</div><div>Share</div><div>{STORY}</div></div>"
-    assert main_text(f"<div>Welcome</div>{page}<div>Imprint</div>") == "\n\n".join([FIRST, SECOND] * 4)
+    found = main_text(f"<div>Welcome</div>{page}<div>Imprint</div>")
+    assert found == "\n\n".join([FIRST, SECOND] * 4)
 
 
 def test_a_wrapper_that_is_named_like_furniture_does_not_take_the_article_with_it():
-    page = f"<div class='sidebar-left'><div class='post tag-social'>{STORY}</div></div><div>Help</div>"
-    assert main_text(page) == f"{FIRST}\n\n{SECOND}"
+    page = f"<div class='sidebar-left'><div class='post tag-social'>{STORY}</div></div>"
+    assert main_text(f"{page}<div>Help</div>") == f"{FIRST}\n\n{SECOND}"
 
 
 def test_blocks_keep_their_order_and_text_is_decoded_and_trimmed():
@@ -74,7 +75,7 @@ def test_no_markup_is_too_broken(parts):
 
 
 def test_odd_rows_and_an_existing_text_column(spark):
-    rows = [(1, STORY, "old"), (1, STORY, "old"), (2, None, None), (3, "", ""), (None, "<nav>x", "")]
+    rows = [(1, STORY, "old")] * 2 + [(2, None, None), (3, "", ""), (None, "<nav>x", "")]
     pages = table(spark, "page_id long, html string, text string", rows)
     story = f"{FIRST}\n\n{SECOND}"
     found = rows_of(extract_main_text(pages), "page_id", "text")

@@ -22,7 +22,8 @@ def test_pruning_loses_no_match(spark, threshold):
     templates = [(f"L{n:02}", prose(n, 1 + n)) for n in range(20)] + [("L99", prose(9, 10))]
     for n in range(400):
         words = [word for word in draw.choice(templates)[1].split() if draw.random() < 0.9]
-        texts.append(" ".join(words[draw.randint(0, 3) :] + prose(n + 50, draw.randint(0, 6)).split()))
+        added = prose(n + 50, draw.randint(0, 6)).split()
+        texts.append(" ".join(words[draw.randint(0, 3) :] + added))
     found = by_id(scan_licenses(documents(spark, texts), templates, threshold))
     for n, text in enumerate(texts):
         negated, name = min((-dice(text, wording), name) for name, wording in templates)
@@ -42,10 +43,11 @@ def test_every_template_is_recognised_as_its_own_licence(spark):
 def test_notices_are_found_inside_documents_and_odd_rows_have_none(spark):
     grant = "\n".join(f"# {line.strip()}" for line in dict(TEMPLATES[::-1])["MIT"].splitlines())
     notice = "This work is LICENCED under the GNU General Public Licence (version 2)"
+    two_notices = "Licensed under CC BY-NC 4.0. Released under the MIT License."
     cases = [
         (0, f"# Copyright Nobody\n#\n{grant}\n#\nimport os\n{prose(1, 200)}", ["MIT"]),
         (1, f"{prose(2, 50_000)}\n{notice}\nlast line", ["GPL-2.0"]),
-        (2, f"{prose(3, 30)}. Licensed under CC BY-NC 4.0. Released under the MIT License.", ["CC-BY-NC-4.0", "MIT"]),
+        (2, f"{prose(3, 30)}. {two_notices}", ["CC-BY-NC-4.0", "MIT"]),
         (3, "The general public has a license to complain, and all rights.", []),
         (4, None, []),
         (5, "", []),

@@ -39,8 +39,10 @@ def close_pairs(prints, distance):
 
 @pytest.mark.parametrize("size", [1, 4])
 def test_fingerprints_follow_their_definition(spark, size):
-    texts = ["", " \t\r\n", "One", "É A\x0bb\x0cC\x1cd e", "a b c d e", "x " * 70_000, prose(1, 40_000)]
-    found = documents(spark, texts).coalesce(1).select("doc_id", simhash.fingerprint(F.col("text"), size))
+    texts = ["", " \t\r\n", "One", "É A\x0bb\x0cC\x1cd e", "a b c d e"]
+    texts += ["x " * 70_000, prose(1, 40_000)]
+    docs = documents(spark, texts).coalesce(1)
+    found = docs.select("doc_id", simhash.fingerprint(F.col("text"), size))
     assert rows_of(found) == [(n, signed(plain_fingerprint(t, size))) for n, t in enumerate(texts)]
 
 
@@ -68,7 +70,8 @@ def test_a_chain_and_a_star_that_span_many_tasks_become_one_component_each(spark
     shuffled = list(range(-200, 1000))
     random.Random(0).shuffle(shuffled)
     edges = [(shuffled[a], shuffled[b]) for a, b in edges]
-    found = connected_components(table(spark, "a long, b long", edges), edges_per_task=100).collect()
+    graph = table(spark, "a long, b long", edges)
+    found = connected_components(graph, edges_per_task=100).collect()
     assert len(found) == len({row.node for row in found})
     assert len({row.component for row in found}) == 3 and classes(found) == classes(edges)
 

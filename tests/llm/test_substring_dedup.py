@@ -27,8 +27,9 @@ def brute_force(ids, texts, length):
 
 def assert_like_brute_force(spark, texts, length, ids=None, **options):
     ids = ids or range(len(texts))
-    result = substring_dedup.remove_repeated_strings(documents(spark, texts, ids), length, **options)
-    found = [(n, size, list(map(tuple, runs)), bytes(kept)) for n, size, runs, kept in result.collect()]
+    docs = documents(spark, texts, ids)
+    rows = substring_dedup.remove_repeated_strings(docs, length, **options).collect()
+    found = [(n, size, list(map(tuple, runs)), bytes(kept)) for n, size, runs, kept in rows]
     assert in_order(found) == in_order(brute_force(ids, texts, length))
 
 
@@ -38,7 +39,8 @@ def test_suffixes_and_common_prefixes_equal_plain_sorting(bulk_bucket_size, monk
     draw, fibonacci = random.Random(0), [b"b", b"a"]
     for _ in range(12):
         fibonacci.append(fibonacci[-1] + fibonacci[-2])
-    cases = [b"", b"\0" * 40, b"\xff\0" * 33, bytes(range(256)), bytes(range(256))[::-1], *fibonacci]
+    cases = [b"", b"\0" * 40, b"\xff\0" * 33, bytes(range(256)), bytes(range(256))[::-1]]
+    cases += fibonacci
     for alphabet in (b"\0\1", b"abc", bytes(range(256))):
         cases += [bytes(draw.choices(alphabet, k=size)) * draw.randint(1, 3) for size in range(70)]
     for data in cases:
