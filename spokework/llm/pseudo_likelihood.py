@@ -202,11 +202,16 @@ def _frequency_classes(counts: np.ndarray, classes: int) -> np.ndarray:
 
 
 def _train_epoch(model: WindowModel, texts: DataFrame, epoch: int) -> WindowModel:
+    """Documents are mixed and the weights averaged over time, or the last ones read would rule."""
+
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, random = replace(model, weights=model.weights.copy()), np.random.default_rng(epoch)
-        parts = (part for batch in batches for _, part in slices(batch["text"], _SLICE_BYTES))
-        if tokens := sum(own.learn(part, random) for part in parts):
-            weighted = np.append(own.weights, np.float32(1)) * tokens
+        weighted = np.zeros(len(own.weights) + 1, np.float32)
+        for batch in batches:
+            for _, part in slices(batch["text"].take(random.permutation(len(batch))), _SLICE_BYTES):
+                tokens = own.learn(part, random)
+                weighted += tokens * np.append(own.weights, 1)
+        if weighted[-1]:
             yield pa.record_batch({"weighted": [weighted.tobytes()]})
 
     # Adding the tasks' weights up in a tree means that no machine receives more than a few.
