@@ -16,10 +16,10 @@ EDGES_PER_TASK = 500_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """`node` and `component`, one node that stands for all, from the long columns `a` and `b`.
 
-    Each round, tasks merge what is connected in their share of the edges, and the graph is
+    In each pass, tasks merge what is connected in their share of the edges, and the graph is
     contracted to the merged nodes. Shares are ranges of the sorted edges, so most nodes meet all
     of their neighbours while a node with very many is split. A constant fraction of the nodes is
-    expected to go in each round, also in a long chain. Every round is written to shared storage.
+    expected to go in each pass, also in a long chain. Every pass is written to shared storage.
     """
     levels, edges = [], staged(edges.select("a", "b").distinct())
     while True:

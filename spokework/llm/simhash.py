@@ -38,7 +38,9 @@ _SEGMENTS = BITS // SEGMENT_BITS
 _LOW_BITS = 0x5555555555555555
 # The chance that a segment has the same count in two unrelated fingerprints.
 _AGREEMENT = 3 / 8
-_CELL_MATES = 32
+# Comparing a point with this many others costs about as much as shuffling it once more.
+_CELL_MATES = 256
+_POINTS_PER_TASK = 500_000
 _MAX_GRIDS = 2000
 _SHINGLES_AT_ONCE = 2**15
 
@@ -105,7 +107,9 @@ def fingerprint_links(
     points is cut into slices, and each pair of slices is a tile of its own, so no task holds a
     crowded cell whole and no pair is lost.
     """
-    masks = _grid_masks(prints.count(), max_distance)
+    count, tasks = prints.count(), task_count(prints.sparkSession)
+    masks = _grid_masks(count, max_distance)
+    prints = prints.repartition(min(tasks, 1 + count * len(masks) // _POINTS_PER_TASK))
     points = prints.select(
         "fingerprint",
         _embedding(F.col("fingerprint")).alias("counts"),
@@ -124,7 +128,7 @@ def fingerprint_links(
         )
     )
     return (
-        tiles.repartition(task_count(prints.sparkSession), "tile")
+        tiles.repartition(tasks, "tile")
         .sortWithinPartitions("tile")
         .withColumn("counts", _embedding(F.col("fingerprint")))
         .mapInArrow(partial(_join_tiles, max_distance=max_distance), "a long, b long")
