@@ -42,7 +42,7 @@ def t_test(
 def invert_gram(gram: np.ndarray) -> tuple[np.ndarray, bool]:
     """A generalized inverse of a matrix X'X, and whether it is the true inverse.
 
-    Columns are brought to one scale first, so the units of the variables do not affect the verdict.
+    Columns are brought to one scale first, so the units of the variables do not affect the answer.
     """
     norms = np.sqrt(np.diag(gram))
     scale = np.outer(*2 * [np.where(norms > 0, norms, 1.0)])

@@ -14,6 +14,7 @@ from spokework.operators.integrity import IntegrityError, require_leg_keys
 from spokework.plans import route_import
 from spokework.queries import routes as route_queries
 from spokework.sources.directions import parse_directions, read_leg_files
+from spokework.sources.tables import read_tables
 from spokework.storage.snapshots import TableSet
 from spokework.store import Store
 from tests.raw_files import csv_text, directions_json, write_file
@@ -125,6 +126,16 @@ def test_estimates_add_up_to_their_steps_in_a_single_shuffle(spark, small_tables
     assert estimates.count() == len(database.sql(route_queries.DIRECTIONS_TO_LEGS_SQL))
 
 
+def test_refetched_routes_get_a_duration_for_every_segment(spark, small_tables):
+    (refetched,) = read_tables(spark, small_tables, "directions_refetches")
+    estimates = routes.estimate_leg_durations(routes.route_steps(parse_directions(refetched)))
+    rows = rows_of(estimates, "basis", "duration")
+    assert {basis for basis, _ in rows} == {"step", "route_pace", "default_pace"}
+    assert all(duration >= 0 for _, duration in rows)
+    segments = route_queries.DIRECTIONS_TO_LEGS_SQL.replace("_responses", "_refetches")
+    assert len(rows) == len(duckdb_over(small_tables).sql(segments))
+
+
 def test_lengths_skip_nulls_and_agree_with_the_sql_function(spark):
     north = dict(zip(schemas.SEGMENT, ("40.70", -74, "40.71", -74)))
     legs = [
