@@ -1,6 +1,10 @@
 """Token ids for batches of texts, from a vocabulary file of the `tokenizers` library."""
 
 import os
+import re
+import string
+from array import array
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -10,9 +14,11 @@ from tokenizers import Tokenizer
 
 from spokework.llm.arrays import expand_ranges, offsets_of
 
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 2000
+_REMEMBERED_WORDS, _REMEMBERED_TOKENS = 1_000_000, 8_000_000
 _PROBE = "  It's 12 o'clock,\n\n\tcafé  time -- isn't\r\nit ? "
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]?)")
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -27,7 +33,8 @@ class Encoder:
     """Gives the ids that the tokenizer gives, without added special tokens. Make one per task.
 
     A vocabulary that drops white space encodes a word alike wherever it stands. For those, each
-    distinct word goes through the tokenizer once and is looked up from then on.
+    distinct word is encoded once and looked up from then on. Words of Latin letters skip the
+    tokenizer's costly preparation, if that is seen to treat them letter by letter.
     """
 
     def __init__(self, vocabulary: str):
@@ -36,6 +43,13 @@ class Encoder:
         self._tokenizer.no_padding()
         word_by_word = [token for word in _PROBE.split() for token in self._ids(word)]
         self._drops_white_space = word_by_word == self._ids(_PROBE)
+        self._model = self._tokenizer.model
+        self._mark_ids = {mark: self._ids(mark) for mark in ["", *_MARKS]}
+        self._spelling = {ord(letter): self._prepared(letter) for letter in _LETTERS}
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probes = [_LETTERS + mark for mark in self._mark_ids] + [token.content for token in added]
+        if any(self._word_ids(word) != self._ids(word) for word in probes):
+            self._spelling = None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,31 +59,41 @@ class Encoder:
             return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
         words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
         distinct = words.flatten().dictionary_encode()
-        entries = self._entries(distinct.dictionary)[distinct.indices.to_numpy()]
-        lengths = self._lengths[entries]
-        ids = self._tokens[expand_ranges(offsets_of(self._lengths)[entries], lengths)]
+        entries, which = self._entries(distinct.dictionary), distinct.indices.to_numpy()
+        starts, stops = (np.asarray(self._offsets).take(at) for at in (entries, entries + 1))
+        lengths = (stops - starts).take(which)
+        ids = np.asarray(self._tokens, "<u4").take(expand_ranges(starts.take(which), lengths))
         return ids, offsets_of(lengths)[words.offsets.to_numpy()]
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _prepared(self, text: str) -> str:
+        """A text as the tokenizer hands it to its model."""
+        if normalizer := self._tokenizer.normalizer:
+            text = normalizer.normalize_str(text)
+        if splitter := self._tokenizer.pre_tokenizer:
+            text = "".join(part for part, _ in splitter.pre_tokenize_str(text))
+        return text
+
+    def _word_ids(self, word: str) -> list[int]:
+        if not (self._spelling and (plain := _PLAIN_WORD.fullmatch(word))):
+            return self._ids(word)
+        tokens = self._model.tokenize(plain[1].translate(self._spelling))
+        return [token.id for token in tokens] + self._mark_ids[plain[2]]
+
     def _forget(self) -> None:
         self._entry_of: dict[str, int] = {}
-        self._tokens, self._lengths = np.empty(0, "<u4"), np.empty(0, np.int64)
+        self._tokens, self._offsets = array("I"), array("q", [0])
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
         """Where each word is remembered, after encoding those that are new."""
-        if len(self._entry_of) > _REMEMBERED_WORDS:
+        if len(self._entry_of) > _REMEMBERED_WORDS or len(self._tokens) > _REMEMBERED_TOKENS:
             self._forget()
         entry_of, known = self._entry_of, len(self._entry_of)
-        numbered = [entry_of.setdefault(word, len(entry_of)) for word in distinct.to_pylist()]
-        entries = np.array(numbered, np.int64)
-        new = distinct.filter(entries >= known).to_pylist()
-        tokens, lengths = [self._tokens], [self._lengths]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            words = new[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            tokens.append(np.array(encoding.ids, "<u4"))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
-        self._tokens, self._lengths = np.concatenate(tokens), np.concatenate(lengths)
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        entries = np.array([entry_of.setdefault(word, len(entry_of)) for word in words], np.int64)
+        for word in compress(words, (entries >= known).tolist()):
+            self._tokens.fromlist(self._word_ids(word))
+            self._offsets.append(len(self._tokens))
         return entries

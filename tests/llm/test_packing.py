@@ -34,9 +34,10 @@ def test_the_encoder_gives_the_tokenizers_ids(name, monkeypatch):
     monkeypatch.setattr(tokenization, "_REMEMBERED_WORDS", 50)
     vocabulary = tokenization.read_vocabulary(name)
     encoder, tokenizer = tokenization.Encoder(vocabulary), Tokenizer.from_str(vocabulary)
+    any_text = st.text() | st.text("asTÉßÿ.,!' ") | st.sampled_from(AWKWARD_TEXTS)
 
     @settings(max_examples=200)
-    @given(st.lists(st.text() | st.sampled_from(AWKWARD_TEXTS), min_size=1))
+    @given(st.lists(any_text, min_size=1))
     def same_ids(texts):
         ids, offsets = encoder.encode(pa.array(texts))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
