@@ -101,13 +101,15 @@ def _misra_gries(digests: DataFrame, counters: int) -> DataFrame:
 
     Spark's `approx_top_k` family is the mergeable Misra-Gries summary: when its table is full it
     lowers all counters and forgets those that reach zero. Each task fills one, and they are
-    merged in two levels so that no task receives them all.
+    merged in two levels so that no task receives them all. The second level has a constant key
+    because, without one, a task with no rows would merge nothing, on which Spark fails.
     """
     merger = F.spark_partition_id() % task_count(digests.sparkSession)
     return (
         digests.select(_short_digest().alias("item"), merger.alias("merger"))
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(item, {counters})").alias("summary"))
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(summary, {counters})")))
         .select("item")

@@ -3,7 +3,6 @@
 import hashlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from spokework.llm import exact_dedup
 from tests.llm.support import assert_no_python, documents
@@ -29,7 +28,8 @@ def test_the_split_into_heavy_and_light_digests_changes_no_result(spark, heavy_s
         (8, 8, 2, True),
         (None, None, 1, True),
     ]
-    assert groups.filter("doc_id = 1").first().text_sha256 == hashlib.sha256("café".encode()).hexdigest()
+    digest = hashlib.sha256("café".encode()).hexdigest()
+    assert groups.filter("doc_id = 1").first().text_sha256 == digest
     assert_no_python(groups)
 
     kept = exact_dedup.drop_exact_duplicates(docs, heavy_share=heavy_share)
@@ -37,9 +37,12 @@ def test_the_split_into_heavy_and_light_digests_changes_no_result(spark, heavy_s
     assert rows_of(kept, "doc_id") == [(2,), (4,), (5,), (6,), (7,), (8,), (None,)]
 
 
-def test_the_summary_finds_exactly_the_heavy_digests_among_many_more_than_its_counters(spark):
-    text = F.expr("CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 90 = 1 THEN 'just' ELSE string(id) END")
-    digests = spark.range(0, 90_000, 1, 12).select(F.col("id").alias("doc_id"), text.alias("text_sha256"))
+def test_the_summary_finds_the_heavy_digests_among_many_more_than_its_counters(spark, configure):
+    configure("spark.sql.shuffle.partitions", 30)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    digests = spark.range(0, 90_000, 1, 12).selectExpr(
+        "id AS doc_id", "if(id % 3 = 0, 'third', if(id % 90 = 1, 'just', string(id))) text_sha256"
+    )
     heavy = exact_dedup.heavy_hitters(digests, heavy_share=0.01)
     assert rows_of(heavy) == [("just", 89_911, 1000), ("third", 89_997, 30_000)]
 
