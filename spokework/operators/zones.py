@@ -5,18 +5,17 @@ covers holes, islands and enclaves, and leaves borders outside. Where zones over
 `gid` wins. Longitude and latitude are taken as planar.
 """
 
-from functools import partial
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from spokework.frames import in_parallel
+from spokework.frames import union_all
 from spokework.functions.clock import month_start, seconds_between
 from spokework.functions.joins import as_lookup
 from spokework.functions.quantiles import exact_quantiles
 from spokework.operators.cleaning import is_docked
 from spokework.operators.demand import CENTRAL_BOROUGH, with_both_stations
-from spokework.operators.stations import upsert_stations
 from spokework.storage.scratch import pinned, scratch_space, staged
 
 # The borough left off the main map, and the island tract that is drawn over the routes.
@@ -30,14 +29,21 @@ CELLS_ACROSS_A_ZONE = 3
 
 
 def with_zone(points: DataFrame, zones: DataFrame, gid_column: str = "gid") -> DataFrame:
-    """Add the gid of the zone that holds each row's `longitude` and `latitude`, or null.
+    """Add the gid of the zone that holds each row's `longitude` and `latitude`, or null."""
+    return with_zones(points, {gid_column: zones})
+
+
+def with_zones(points: DataFrame, layers: Mapping[str, DataFrame]) -> DataFrame:
+    """`with_zone` for several layers in one pass, each adding the column that it is listed under.
 
     Rows must be distinct, so count repeated points first; that also defuses busy locations.
     On each grid, a point meets only the edges listed for its own cell, through an equi-join. The
     parity of the edges that an eastward ray crosses is then an ordinary aggregation.
     """
-    edges = as_lookup(edges_by_cell(zones))
-    pitches = [pitch for (pitch,) in edges.select("_pitch").distinct().collect()] or [1.0]
+    grids = Observation()
+    edges = union_all(edges_by_cell(layers[n]).withColumn("_layer", F.lit(n)) for n in layers)
+    edges = as_lookup(edges.observe(grids, F.collect_set("_pitch").alias("pitches")))
+    pitches = sorted(grids.get["pitches"]) or [1.0]
 
     x, y, x1, y1, x2, y2 = (F.col(name) for name in ("_x", "_y", "_x1", "_y1", "_x2", "_y2"))
     as_doubles = {"_x": F.col("longitude").cast("double"), "_y": F.col("latitude").cast("double")}
@@ -51,12 +57,13 @@ def with_zone(points: DataFrame, zones: DataFrame, gid_column: str = "gid") -> D
     westward = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
     touches = (westward == 0) & x.between(F.least(x1, x2), F.greatest(x1, x2))
     crosses = (westward > 0) & (y < y2)
+    holder = F.when(F.col("_holds"), F.col("_gid"))
     return (
         on_each_grid.join(edges, same_cell & y.between(y1, y2) & (touches | crosses), "left")
-        .groupBy(*points.columns, "_gid")
+        .groupBy(*points.columns, "_layer", "_gid")
         .agg(((F.count("_gid") % 2 == 1) & ~F.bool_or(touches)).alias("_holds"))
         .groupBy(*points.columns)
-        .agg(F.min(F.when(F.col("_holds"), F.col("_gid"))).alias(gid_column))
+        .agg(*(F.min(F.when(F.col("_layer") == name, holder)).alias(name) for name in layers))
     )
 
 
@@ -106,14 +113,13 @@ def map_stations_to_geos(
             "gid", "rings", "gid AS taxi_zone_gid", "zone_name AS taxi_zone_name"
         ),
     }
-    places = stations.select("normalized_id", "longitude", "latitude")
-    located = in_parallel(places.sparkSession, partial(with_zone, places), layers.values())
-    for (flag, layer), zoned in zip(layers.items(), located):
-        geography = layer.drop("gid", "rings").columns
-        holders = zoned.join(layer, "gid").select("normalized_id", *geography)
-        merged = upsert_stations(stations, holders)
-        stations = merged.withColumn(flag, F.col("action") == "updated").drop("action")
-    return stations
+    mapped = with_zones(stations, layers)
+    for flag, layer in layers.items():
+        geography, held = layer.drop("gid", "rings").columns, F.col(flag).isNotNull()
+        zones = layer.select(F.col("gid").alias(flag), F.struct(*geography).alias("_zone"))
+        changes = {n: F.when(held, F.col("_zone")[n]).otherwise(F.col(n)) for n in geography}
+        mapped = mapped.join(zones, flag, "left").withColumns(changes | {flag: held}).drop("_zone")
+    return mapped.select(*stations.columns, *layers)
 
 
 def trip_endpoints_by_tract(trips: DataFrame, tracts: DataFrame) -> DataFrame:
