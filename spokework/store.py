@@ -45,7 +45,9 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """A table's current rows. Trips carry `start_month`; filter on it to skip other months."""
         if name in _APPENDED:
-            return self._scan_loads(name, numbers_in(self.loads.facts().get("loads", [])))
+            facts = self.loads.facts()
+            # Version 0.1 listed the loads of each table by number.
+            return self._scan_loads(name, facts.get(name, []) + numbers_in(facts.get("loads", [])))
         return self._snapshot(name).read()
 
     def read_or_empty(self, name: str) -> DataFrame:
