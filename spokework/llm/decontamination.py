@@ -28,6 +28,7 @@ _MATCH_FIELDS = ("item_id", "item_chars", "matched_chars", "edits")
 _MATCHES = f"array<struct<{', '.join(f'{name}: long' for name in _MATCH_FIELDS)}>>"
 _BAND_STRIDE = 16
 _FILTER_BITS = 23
+_CHARS_AT_ONCE = 2**19
 _HITS_AT_ONCE = 1_000_000
 _WINDOWS_AT_ONCE = 8192
 
@@ -148,15 +149,16 @@ class QGramIndex:
         if self._filter is None:
             self._filter = np.zeros(2**_FILTER_BITS, bool)
             self._filter[self._hashes >> shift] = True
-        hashes = arrays.window_hashes(codes, self._rule.q)
-        places = np.flatnonzero(self._filter.take((hashes >> shift).view(np.int64)))
-        firsts = np.searchsorted(self._hashes, hashes[places])
-        counts = np.searchsorted(self._hashes, hashes[places], side="right") - firsts
         reach = self._rule.window + self._rule.max_edits
-        for first, stop in arrays.bounded_runs(arrays.offsets_of(counts), _HITS_AT_ONCE):
-            part = slice(first, np.searchsorted(places, places[stop - 1] + reach))
-            entries = arrays.expand_ranges(firsts[part], counts[part])
-            yield np.repeat(places[part], counts[part]), self._positions[entries]
+        for at in range(0, len(codes), _CHARS_AT_ONCE):
+            hashes = arrays.window_hashes(codes[at : at + _CHARS_AT_ONCE + reach], self._rule.q)
+            places = np.flatnonzero(self._filter.take((hashes >> shift).view(np.int64)))
+            firsts = np.searchsorted(self._hashes, hashes[places])
+            counts = np.searchsorted(self._hashes, hashes[places], side="right") - firsts
+            for first, stop in arrays.bounded_runs(arrays.offsets_of(counts), _HITS_AT_ONCE):
+                part = slice(first, np.searchsorted(places, places[stop - 1] + reach))
+                entries = arrays.expand_ranges(firsts[part], counts[part])
+                yield at + np.repeat(places[part], counts[part]), self._positions[entries]
 
     def _candidate_windows(
         self, in_text: np.ndarray, in_items: np.ndarray, offsets: np.ndarray

@@ -37,6 +37,7 @@ FAMILIES = {
 
 _NGRAM_LENGTHS = (1, 2, 3, 4)
 _FEATURE_BITS = 15
+_CHARS_AT_ONCE = 2**16
 _EXCERPT_CHARS = (12, 24, 60)
 _PENALTY = 2.0
 _MAX_EPOCHS = 30
@@ -206,8 +207,9 @@ def _ngrams(texts: pa.Array) -> Iterator[np.ndarray]:
     codes, offsets = folded(texts, np.strings.isalpha)
     features = np.zeros((len(_NGRAM_LENGTHS), len(codes)), np.uint16)
     for row, length in zip(features, _NGRAM_LENGTHS):
-        hashes = window_hashes(codes, length)
-        row[: len(hashes)] = hashes >> np.uint64(64 - _FEATURE_BITS)
+        for at in range(0, len(codes), _CHARS_AT_ONCE):
+            hashes = window_hashes(codes[at : at + _CHARS_AT_ONCE + length - 1], length)
+            row[at : at + len(hashes)] = hashes >> np.uint64(64 - _FEATURE_BITS)
         overhanging = (offsets[1:, None] - np.arange(1, length)).ravel()
         row[overhanging[overhanging >= 0]] = 0
     return (features[:, start:stop] for start, stop in pairwise(offsets.tolist()))
@@ -215,7 +217,9 @@ def _ngrams(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def _features(ngrams: np.ndarray) -> Features:
     """The square roots of the n-grams' frequencies: a sparse vector of length 1."""
-    counts = np.bincount(ngrams.ravel(), minlength=1)
+    counts = np.bincount(ngrams[:, :_CHARS_AT_ONCE].ravel(), minlength=2**_FEATURE_BITS)
+    for at in range(_CHARS_AT_ONCE, ngrams.shape[1], _CHARS_AT_ONCE):
+        counts += np.bincount(ngrams[:, at : at + _CHARS_AT_ONCE].ravel(), minlength=len(counts))
     counts[0] = 0
     indices = np.flatnonzero(counts > 0)
     counts = counts[indices].astype(np.float32)

@@ -80,7 +80,7 @@ def folded(texts: pa.Array, keep: Callable = np.strings.isalnum) -> tuple[np.nda
     offsets = offsets_of([len(text) + 1 for text in lowered])
     codes = np.frombuffer(" ".join([*lowered, ""]).encode(f"utf-32-{sys.byteorder[0]}e"), np.uint32)
     alphabet = np.arange(codes.max(initial=0) + 1, dtype=np.uint32)
-    codes = np.where(keep(alphabet.view("U1")), alphabet, np.uint32(SPACE)).take(codes)
+    codes = np.where(keep(alphabet.view("U1")), alphabet, np.uint32(SPACE))[codes]
     wanted = codes != SPACE
     wanted[1:] |= wanted[:-1].copy()
     dropped = np.flatnonzero(~wanted)

@@ -4,7 +4,7 @@ import os
 import re
 import string
 from array import array
-from itertools import compress
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +15,8 @@ from tokenizers import Tokenizer
 from spokework.llm.arrays import expand_ranges, offsets_of
 
 _REMEMBERED_WORDS, _REMEMBERED_TOKENS = 1_000_000, 8_000_000
+# Some 50,000 characters up to a lone space, or whatever is left of a text.
+_STRETCH = re.compile(r".{50000,}?(?<=\S)(?= \S)|.+", re.DOTALL)
 _PROBE = "  It's 12 o'clock,\n\n\tcafé  time -- isn't\r\nit ? "
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = ".,;:!?"
@@ -34,7 +36,8 @@ class Encoder:
 
     A vocabulary that drops white space encodes a word alike wherever it stands. For those, each
     distinct word is encoded once and looked up from then on. Words of Latin letters skip the
-    tokenizer's costly preparation, if that is seen to treat them letter by letter.
+    tokenizer's costly preparation, if that is seen to treat them letter by letter. Other
+    vocabularies get long texts in stretches, if cutting before a space is seen to change nothing.
     """
 
     def __init__(self, vocabulary: str):
@@ -43,6 +46,8 @@ class Encoder:
         self._tokenizer.no_padding()
         word_by_word = [token for word in _PROBE.split() for token in self._ids(word)]
         self._drops_white_space = word_by_word == self._ids(_PROBE)
+        apart = [token for part in re.split(r"(?<=\S)(?= \S)", _PROBE) for token in self._ids(part)]
+        self._cuts_at_spaces = apart == self._ids(_PROBE)
         self._model = self._tokenizer.model
         self._mark_ids = {mark: self._ids(mark) for mark in ["", *_MARKS]}
         self._spelling = {ord(letter): self._prepared(letter) for letter in _LETTERS}
@@ -55,7 +60,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, as little-endian uint32, and each text's offset."""
         if not self._drops_white_space:
-            encoded = [np.array(self._ids(text), "<u4") for text in texts.to_pylist()]
+            encoded = [self._text_ids(text) for text in texts.to_pylist()]
             return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
         words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
         distinct = words.flatten().dictionary_encode()
@@ -68,6 +73,10 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _text_ids(self, text: str) -> np.ndarray:
+        parts = _STRETCH.findall(text) if self._cuts_at_spaces else [text]
+        return np.fromiter(chain.from_iterable(map(self._ids, parts)), "<u4")
+
     def _prepared(self, text: str) -> str:
         """A text as the tokenizer hands it to its model."""
         if normalizer := self._tokenizer.normalizer:

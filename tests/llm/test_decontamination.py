@@ -47,6 +47,7 @@ def corrupted(draw, text, edits):
 @pytest.mark.parametrize("seed", range(12))
 def test_the_filter_loses_no_match_and_adds_none(seed, monkeypatch):
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 200 if seed % 2 else 10**6)
+    monkeypatch.setattr(decontamination, "_CHARS_AT_ONCE", 10**6 if seed % 3 else 50)
     draw, rule = random.Random(seed), MatchRule(window=16, max_edits=3, q=3, min_chars=6)
 
     def noise(most):

@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -38,6 +38,7 @@ def test_the_encoder_gives_the_tokenizers_ids(name, monkeypatch):
 
     @settings(max_examples=200)
     @given(st.lists(any_text, min_size=1))
+    @example([" ".join(AWKWARD_TEXTS) * 1500])
     def same_ids(texts):
         ids, offsets = encoder.encode(pa.array(texts))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
