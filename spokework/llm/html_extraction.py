@@ -5,72 +5,26 @@ to each further one. A container's points are discounted by the share of its tex
 links. The best container is kept, together with the siblings that look like more of the same.
 """
 
-import re
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spokework.llm.texts import map_texts, spread, text_of
-
-_VOID_TAGS = frozenset(
-    "area base br col embed hr img input link meta param source track wbr".split()
+from spokework.llm.html_tree import (
+    ARTICLE_TAGS,
+    BLOCK_TAGS,
+    PARAGRAPH_TAGS,
+    TEXT_GROUP_TAGS,
+    Block,
+    Element,
+    Page,
 )
-_HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PARAGRAPH_TAGS = _HEADINGS | set("address caption dd dt figcaption li p pre summary".split())
-_TEXT_GROUP_TAGS = frozenset("blockquote dl ol table ul".split())
-_BLOCK_TAGS = (
-    _PARAGRAPH_TAGS
-    | _TEXT_GROUP_TAGS
-    | set(
-        """article aside body center details dialog div fieldset figure footer form header hgroup hr
-        html main menu nav section tbody td tfoot th thead tr""".split()
-    )
-)
-_FORMATTING_TAGS = frozenset("b big em font i small span strong u".split())
-_ARTICLE_TAGS = frozenset(("article", "main"))
-
-# Elements whose end tag may be left out: what a start tag closes, and where that search stops.
-_IMPLIED_ENDS = {
-    "li": ({"li"}, {"ul", "ol", "menu"}),
-    "dd": ({"dd", "dt"}, {"dl"}),
-    "dt": ({"dd", "dt"}, {"dl"}),
-    "td": ({"td", "th"}, {"tr", "table"}),
-    "th": ({"td", "th"}, {"tr", "table"}),
-    "tr": ({"tr"}, {"table"}),
-    "a": ({"a"}, _BLOCK_TAGS),
-}
+from spokework.llm.texts import map_texts, spread, text_of
 
-# Elements, ARIA roles and words in a class or id that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer head iframe label menu nav noscript object option
-    script select style svg template textarea title video""".split()
-)
-_FURNITURE_ROLES = frozenset(
-    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
-    search""".split()
-)
-_NEVER_ARTICLE_WORDS = frozenset(
-    """ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments consent cookie
-    cookies newsletter pagination popup promo related replies reply share sharing social sponsor
-    sponsored subscribe""".split()
-)
-_RARELY_ARTICLE_WORDS = frozenset(
-    """alert banner copyright discussion foot footer header masthead menu modal nav navbar
-    navigation notice side sidebar signup toolbar topbar widget""".split()
-)
-_ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
-_STATE_WORDS = frozenset("category enabled free has no open tag with without".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_DISCUSSION_HEADING = re.compile(r"(?i)[\d\W]*(reader )?(comments?|replies|responses)[\d\W]*")
 _COMMAS = ",،、，"
-
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 25
 _SUSPECT_SHARE = 0.25
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 5
+_UNLIKE_SIBLING_FACTOR = 4
 _SHORT_PARAGRAPH, _LONG_PARAGRAPH = 25, 80
 
 
@@ -95,7 +49,7 @@ def main_text(html: str) -> str:
     Character references are decoded. Of containers with equal scores the first wins, and a page
     with nothing but furniture gives the empty text.
     """
-    page = _Page(html)
+    page = Page(html)
     blocks = [block for block in page.blocks if not block.element.dropped]
     for block in blocks:
         _award_points(block)
@@ -103,66 +57,23 @@ def main_text(html: str) -> str:
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
 
-    best = max(page.elements, key=_Element.score)
-    if not best.score():
+    best = max(page.elements, key=_score)
+    if not _score(best):
         return ""
     _keep_with_siblings(best)
     for element in page.elements[1:]:
-        is_aside = element.suspect and not element.dropped or element.is_link_list()
+        is_aside = element.suspect and not element.dropped or _is_link_list(element)
         element.kept |= element.parent.kept and not is_aside
     return "\n\n".join(block.text for block in blocks if block.element.kept)
 
 
-@dataclass(eq=False, slots=True)
-class _Element:
-    tag: str
-    parent: "_Element | None" = None
-    children: list = field(default_factory=list)
-    article: "_Element | None" = None
-    named_as_article: bool = False
-    holds_article: bool = False
-    furniture: bool = False
-    suspect: bool = False
-    in_suspect: bool = False
-    in_link: bool = False
-    dropped: bool = False
-    kept: bool = False
-    points: float = 0.0
-    chars: int = 0
-    link_chars: int = 0
-
-    def link_density(self) -> float:
-        return self.link_chars / max(self.chars, 1)
-
-    def score(self) -> float:
-        if not self.points:
-            return 0.0
-        points = self.points + _ARTICLE_BONUS * self.named_as_article
-        return points * (1 - self.link_density()) * (_SUSPECT_SHARE if self.in_suspect else 1)
-
-    def is_title(self) -> bool:
-        in_own_header = self.parent.tag == "header" and self.parent.parent is self.article
-        return self.tag in _HEADINGS and in_own_header and not self.article.dropped
-
-    def is_link_list(self) -> bool:
-        is_container = self.tag in _BLOCK_TAGS and self.tag not in _PARAGRAPH_TAGS
-        return is_container and self.tag not in ("td", "th", "tr") and self.link_density() > 0.5
-
-
-@dataclass(slots=True)
-class _Block:
-    element: _Element
-    text: str
-    link_chars: int
-
-
-def _award_points(block: _Block) -> None:
+def _award_points(block: Block) -> None:
     element, length = block.element, len(block.text)
     element.chars += length - block.text.count(" ")
     element.link_chars += block.link_chars
     commas = sum(map(block.text.count, _COMMAS))
     points = min(length / _SHORT_PARAGRAPH, 1) + commas + min(length / 100, 3)
-    if element.tag in _PARAGRAPH_TAGS:
+    if element.tag in PARAGRAPH_TAGS:
         element = element.parent
     for share in _ANCESTOR_SHARES:
         if element is None:
@@ -171,146 +82,34 @@ def _award_points(block: _Block) -> None:
         element = None if element.suspect and not element.dropped else element.parent
 
 
-def _keep_with_siblings(best: _Element) -> None:
+def _score(element: Element) -> float:
+    if not element.points:
+        return 0.0
+    points = element.points + _ARTICLE_BONUS * element.named_as_article
+    return points * (1 - element.link_density()) * (_SUSPECT_SHARE if element.in_suspect else 1)
+
+
+def _is_link_list(element: Element) -> bool:
+    is_container = element.tag in BLOCK_TAGS and element.tag not in PARAGRAPH_TAGS
+    return is_container and element.tag not in ("td", "th", "tr") and element.link_density() > 0.5
+
+
+def _keep_with_siblings(best: Element) -> None:
     """Mark the best container, or the article around it, and the siblings that continue it."""
-    enough = max(_SIBLING_SHARE * best.score(), min(_SIBLING_POINTS, best.score() / 2))
+    enough = max(_SIBLING_SHARE * _score(best), min(_SIBLING_POINTS, _score(best) / 2))
     best = best.article or best
-    while best.parent and best.parent.chars == best.chars and best.tag not in _ARTICLE_TAGS:
+    while best.parent and best.tag not in ARTICLE_TAGS:
+        is_one_section = best.tag == "section" and best.parent.named_as_article
+        if best.parent.chars > best.chars and not is_one_section:
+            break
         best = best.parent
     best.kept = True
     for sibling in best.parent.children if best.parent else ():
-        if best.tag in _ARTICLE_TAGS and sibling.tag != best.tag:
+        if best.tag in ARTICLE_TAGS and sibling.tag != best.tag:
             continues = sibling.tag == "p" and sibling.chars >= _LONG_PARAGRAPH
+        elif sibling.tag in PARAGRAPH_TAGS or sibling.tag in TEXT_GROUP_TAGS:
+            continues = True
         else:
-            is_prose = sibling.tag in _PARAGRAPH_TAGS or sibling.tag in _TEXT_GROUP_TAGS
-            continues = is_prose or sibling.score() >= enough
+            is_alike = sibling.classes == best.classes or sibling.named_as_article
+            continues = _score(sibling) >= enough * (1 if is_alike else _UNLIKE_SIBLING_FACTOR)
         sibling.kept |= continues and not sibling.suspect and sibling.link_density() < 0.25
-
-
-class _Page(HTMLParser):
-    """The elements and the blocks of text of a page, both in page order. Bad markup is mended."""
-
-    def __init__(self, html: str):
-        super().__init__()
-        self.elements = [_Element("html")]
-        self.blocks: list[_Block] = []
-        self._open = self.elements[:]
-        self._open_blocks = self.elements[:]
-        self._depths: dict[str, list[int]] = {}
-        self._parts: list[str] = []
-        self._link_chars = 0
-        # Browsers read a marked section as a comment, while the parser rejects unknown ones.
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
-        if not re.match(r"<[A-Za-z/!?]", self.rawdata):
-            self.close()
-        self._end_block()
-        self._drop_furniture()
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag not in _HEAD_TAGS and self._open[-1].tag == "head":
-            self._close("head")
-        if tag in _IMPLIED_ENDS:
-            closed, boundary = map(self._innermost, _IMPLIED_ENDS[tag])
-            if closed > boundary:
-                self._close(self._open[closed].tag)
-        if tag in _BLOCK_TAGS and (not self._open[-1].furniture or self._open[-1].tag == "p"):
-            self._close("p")
-            self._end_block()
-        if tag == "br":
-            self._parts.append(" ")
-        if tag not in _VOID_TAGS:
-            self._push(_new_element(tag, dict(attrs), self._open[-1]))
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _HEADINGS and (depth := self._innermost(_HEADINGS)):
-            tag = self._open[depth].tag
-        block = {self._open_blocks[-1].tag}
-        if tag not in _FORMATTING_TAGS or self._innermost({tag}) > self._innermost(block):
-            self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        element = self._open[-1]
-        if not element.furniture:
-            self._parts.append(data)
-            if element.in_link:
-                self._link_chars += sum(map(len, data.split()))
-
-    def _innermost(self, tags: set[str]) -> int:
-        """How deep the innermost open element with one of these tags lies; 0 if none is open."""
-        return max((self._depths[tag][-1] for tag in self._depths.keys() & tags), default=0)
-
-    def _push(self, element: _Element) -> None:
-        element.parent.children.append(element)
-        self.elements.append(element)
-        self._depths.setdefault(element.tag, []).append(len(self._open))
-        self._open.append(element)
-        if element.tag in _BLOCK_TAGS and not element.furniture:
-            self._open_blocks.append(element)
-
-    def _close(self, tag: str) -> None:
-        """Close the innermost open element with this tag, if any, and all that is open in it."""
-        depth = self._depths[tag][-1] if tag in self._depths else len(self._open)
-        while len(self._open) > depth:
-            element = self._open.pop()
-            self._depths[element.tag].pop()
-            if not self._depths[element.tag]:
-                del self._depths[element.tag]
-            if element is self._open_blocks[-1]:
-                self._end_block()
-                self._open_blocks.pop()
-
-    def _end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(_Block(self._open_blocks[-1], text, self._link_chars))
-        self._parts, self._link_chars = [], 0
-
-    def _drop_furniture(self) -> None:
-        """Suspects are spared if they wrap the article, and the article's own title is kept."""
-        for block in self.blocks:
-            heading, section = block.element, block.element.parent
-            if heading.tag in _HEADINGS and section.children[0] is heading and section.parent:
-                section.suspect |= bool(_DISCUSSION_HEADING.fullmatch(block.text))
-        for element in reversed(self.elements[1:]):
-            if not element.furniture:
-                element.parent.holds_article |= element.holds_article
-        for element in self.elements[1:]:
-            unwanted = element.furniture or element.suspect and not element.holds_article
-            element.dropped = unwanted or element.parent.dropped and not element.is_title()
-            doubted = element.suspect or element.parent.in_suspect
-            element.in_suspect = doubted and element.tag not in _ARTICLE_TAGS
-
-
-def _new_element(tag: str, attributes: dict, parent: _Element) -> _Element:
-    """An element with what its tag and attributes say about its part in the page."""
-    names = _names(attributes) if attributes else []
-    words = set().union(*names)
-    is_article = tag in _ARTICLE_TAGS or attributes.get("role") == "main"
-    is_layout = tag in ("html", "body", "main")
-    element = _Element(tag, parent, in_link=parent.in_link)
-    element.in_link |= tag == "a" and "href" in attributes
-    element.article = element if tag == "article" else parent.article
-    element.named_as_article = is_article or bool(words & _ARTICLE_WORDS) and not is_layout
-    element.furniture = (
-        parent.furniture
-        or tag in _FURNITURE_TAGS
-        or attributes.get("role") in _FURNITURE_ROLES
-        or not is_layout and (bool(words & _NEVER_ARTICLE_WORDS) or _is_hidden(attributes))
-    )
-    element.suspect = tag in ("form", "header") or (
-        not (is_layout or is_article) and bool(words & _RARELY_ARTICLE_WORDS)
-    )
-    element.holds_article = is_article or any(name <= _ARTICLE_WORDS for name in names)
-    return element
-
-
-def _names(attributes: dict) -> list[set[str]]:
-    """The words of an element's id and of each class, without names like `has-sidebar`."""
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
-    split = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
-    return [words for words in split if words and not words & _STATE_WORDS]
-
-
-def _is_hidden(attributes: dict) -> bool:
-    style = (attributes.get("style") or "").replace(" ", "").lower()
-    marked = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    return marked or "display:none" in style or "visibility:hidden" in style

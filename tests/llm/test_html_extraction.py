@@ -45,6 +45,16 @@ def test_scores_alone_find_the_article_and_its_continuation():
     assert found == "\n\n".join([FIRST, SECOND] * 4)
 
 
+def test_an_unlike_sibling_needs_a_far_higher_score_and_a_page_wide_form_is_no_furniture():
+    page = f"<form><div class='c1'>{STORY * 3}</div><div class='c2'>{STORY}</div></form>"
+    assert main_text(page) == "\n\n".join([FIRST, SECOND] * 3)
+
+
+def test_a_short_section_stays_with_a_long_one():
+    page = f"<main><section>{STORY * 30}</section><section>The<br> <br>end</section></main>"
+    assert main_text(page) == "\n\n".join([FIRST, SECOND] * 30 + ["The", "end"])
+
+
 def test_a_wrapper_that_is_named_like_furniture_does_not_take_the_article_with_it():
     page = f"<div class='sidebar-left'><div class='post tag-social'>{STORY}</div></div>"
     assert main_text(f"{page}<div>Help</div>") == f"{FIRST}\n\n{SECOND}"
