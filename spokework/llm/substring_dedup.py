@@ -55,7 +55,7 @@ def remove_repeated_strings(
     """
     if not 1 <= length <= MAX_LENGTH:
         raise ValueError(f"length must lie between 1 and {MAX_LENGTH}")
-    data = F.coalesce(named(text_column).cast("binary"), F.lit(b""))
+    data = F.coalesce(named(text_column).cast("string").cast("binary"), F.lit(b""))
     texts = spread(docs).select(named(id_column).alias("doc_id"), data.alias("data"))
     texts = texts.withColumn("text_key", F.struct("doc_id", F.xxhash64("data").alias("hash")))
 
