@@ -88,9 +88,10 @@ class WindowModel:
 
     def _layers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Views of the weights: the embeddings, the output layer and its bias."""
-        classes = self.shape.classes
-        rows = self.weights[:-classes].reshape(-1, self.shape.hidden)
-        return rows[:-classes], rows[-classes:], self.weights[-classes:, None]
+        # An unpickled array has its own copy of the type, for which `ufunc.at` is far slower.
+        classes, weights = self.shape.classes, self.weights.view(np.float32)
+        rows = weights[:-classes].reshape(-1, self.shape.hidden)
+        return rows[:-classes], rows[-classes:], weights[-classes:, None]
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hidden layer by token, and the logits by class and token."""
