@@ -61,9 +61,9 @@ def pack_documents(
 
     One row per piece: `doc_id`; its `ids` as little-endian uint32; their `start` and `length`
     among the document's `doc_tokens`; the `sequence_id` and the `offset` there; and the sequence's
-    `size_class`. Every token lies in exactly one piece. Apart from each task's last, no sequence
-    leaves more than `slack` of its room empty; from 0.5 on, only documents longer than a sequence
-    and a task's leftovers are cut.
+    `size_class`. Every token lies in exactly one piece. A sequence leaves at most `slack` of its
+    room empty, or else its length is a power of two and it needs no padding. From a slack of 0.5
+    on, only documents longer than a sequence and a task's leftovers are cut.
 
     A null or empty text is just `end_id`, and a long one spans many sequences. Repeated rows and
     rows with a null id are packed like any other. An empty table gives no rows. A task packs in
@@ -113,7 +113,8 @@ def harmonic_sequences(
 ) -> Iterator[tuple[int, list[Piece]]]:
     """The class and the pieces of each sequence. Only one sequence per class is open at a time.
 
-    What is still open at the end is laid end to end, in sequences of the `LEFTOVER_CLASS`.
+    What is still open at the end is laid end to end, in sequences of the `LEFTOVER_CLASS`: full
+    ones first, and then ever shorter powers of two.
     """
     longest_fit = _longest_fits(capacity, slack)
     open_sequences = defaultdict(list)
@@ -125,17 +126,17 @@ def harmonic_sequences(
             if len(open_sequences[size_class]) == size_class:
                 yield size_class, open_sequences.pop(size_class)
 
-    sequence, room = [], capacity
-    for rest in (piece for pieces in open_sequences.values() for piece in pieces):
+    leftovers = [piece for pieces in open_sequences.values() for piece in pieces]
+    left, sequence, room = sum(piece.length for piece in leftovers), [], 0
+    for rest in leftovers:
         while rest.length:
+            room = room or (capacity if left >= capacity else 2 ** (left.bit_length() - 1))
             piece, rest = rest.cut(min(rest.length, room))
             sequence.append(piece)
-            room -= piece.length
+            left, room = left - piece.length, room - piece.length
             if not room:
                 yield LEFTOVER_CLASS, sequence
-                sequence, room = [], capacity
-    if sequence:
-        yield LEFTOVER_CLASS, sequence
+                sequence = []
 
 
 def _longest_fits(capacity: int, slack: float) -> list[int]:

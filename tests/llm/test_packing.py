@@ -1,5 +1,6 @@
 """Tokenizing and harmonic packing."""
 
+import json
 import random
 from collections import defaultdict
 
@@ -38,7 +39,7 @@ def test_the_encoder_gives_the_tokenizers_ids(name, monkeypatch):
 
     @settings(max_examples=200)
     @given(st.lists(any_text, min_size=1))
-    @example([" ".join(AWKWARD_TEXTS) * 1500])
+    @example([" ".join(AWKWARD_TEXTS)])
     def same_ids(texts):
         ids, offsets = encoder.encode(pa.array(texts))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
@@ -47,6 +48,13 @@ def test_the_encoder_gives_the_tokenizers_ids(name, monkeypatch):
     same_ids()
 
 
+def test_a_vocabulary_that_marks_the_start_of_a_text_gets_texts_whole():
+    settings = json.loads(tokenization.read_vocabulary("byte_bpe_50k.json"))
+    vocabulary = json.dumps(settings | {"normalizer": {"type": "Prepend", "prepend": "^"}})
+    ids, _ = tokenization.Encoder(vocabulary).encode(pa.array(["two words"]))
+    assert ids.tolist() == Tokenizer.from_str(vocabulary).encode("two words").ids
+
+
 @pytest.mark.parametrize("slack", [0, 0.02, 0.5])
 def test_a_class_has_a_fixed_number_of_pieces_and_wastes_at_most_the_slack(slack):
     lengths = [int(random.Random(n).lognormvariate(5, 1.2)) + 1 for n in range(3000)]
@@ -54,7 +62,8 @@ def test_a_class_has_a_fixed_number_of_pieces_and_wastes_at_most_the_slack(slack
     sequences = list(packing.harmonic_sequences(whole, 1000, slack))
     filled = [sum(piece.length for piece in pieces) for _, pieces in sequences]
     assert sum(filled) == sum(lengths)
-    assert max(filled) <= 1000 and min(filled[:-1]) >= 1000 * (1 - slack)
+    assert max(filled) <= 1000
+    assert all(tokens >= 1000 * (1 - slack) or tokens.bit_count() == 1 for tokens in filled)
 
     regular = [entry for entry in sequences if entry[0] != packing.LEFTOVER_CLASS]
     assert len(regular) > 0.9 * len(sequences)

@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from collections import Counter
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -29,13 +30,13 @@ def test_exact_duplicate_groups_equal_their_sql(spark, small_tables):
 def test_packed_pieces_have_the_checksums_of_their_ids_and_little_padding(spark, tiny_tables):
     tokenizer = Tokenizer.from_str(read_vocabulary(queries.PACKING_VOCABULARY))
     ids = {n: [*tokenizer.encode(text).ids, 2] for n, text in texts_of(tiny_tables).items()}
-    pieces = queries.packed_pieces(spark, tiny_tables).collect()
-    for piece in pieces:
+    filled = Counter()
+    for piece in queries.packed_pieces(spark, tiny_tables).collect():
+        filled[piece.sequence_id] += piece.length
         own = ids[piece.doc_id][piece.start : piece.start + piece.length]
         assert piece.ids_crc32 == zlib.crc32(np.array(own, "<u4"))
-    total = sum(map(len, ids.values()))
-    assert sum(piece.length for piece in pieces) == total
-    assert len({piece.sequence_id for piece in pieces}) <= total / (0.98 * 4096) + 1
+    assert filled.total() == sum(map(len, ids.values()))
+    assert sum(4096 - n for n in filled.values() if n.bit_count() > 1) < 0.01 * filled.total()
 
 
 def test_simhash_components_equal_a_comparison_of_all_pairs(spark, tiny_tables):

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from spokework.functions.joins import BROADCAST_LIMIT_SETTING
 from spokework.llm import substring_dedup, suffix_array
 from tests.llm.support import documents, prose
 from tests.support import in_order
@@ -78,7 +79,9 @@ def test_only_repeats_of_the_full_length_go(spark):
 
 
 @pytest.mark.parametrize("length", [1, 12])
-def test_random_texts_over_two_letters(spark, length):
+def test_random_texts_when_nothing_is_small_enough_to_broadcast(spark, configure, length):
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     draw = random.Random(length)
     texts = ["".join(draw.choices("ab", k=draw.randint(0, 60))) for _ in range(60)]
     assert_like_brute_force(spark, [*texts, "c"], length)
