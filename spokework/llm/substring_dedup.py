@@ -13,7 +13,6 @@ bytes that tell them apart.
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -112,7 +111,7 @@ def _repeats(texts: DataFrame, length: int, choices: int, shard_bytes: int) -> D
 
 def _recut(variants: DataFrame, length: int, choices: int, shard_bytes: int) -> DataFrame:
     """Search the spans of crowded anchors as texts of their own. Two copies stand for all."""
-    variants = variants.withColumn("text_key", F.xxhash64("digest"))
+    variants = variants.withColumn("text_key", F.col("digest"))
     copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2))))
     texts = variants.withColumn("copy", copy)
     repeats = _repeats(texts, length, max(1, choices // _ANCHOR_NARROWING), shard_bytes)
