@@ -45,12 +45,6 @@ def hourly_station_transports(links: DataFrame) -> DataFrame:
     return _count_transports(links, F.hour("stop_time").alias("hour"), "end_station_id")
 
 
-def detailed_station_transports(links: DataFrame) -> DataFrame:
-    """Both breakdowns at once, so that one pass over the links serves every roll-up."""
-    month, hour = month_start("stop_time").alias("month"), F.hour("stop_time").alias("hour")
-    return _count_transports(links, month, hour, "end_station_id")
-
-
 def transport_rate(transports: DataFrame, *keys: str) -> DataFrame:
     """Roll station counts up to `keys`. `frac` is a ratio of totals, not a mean of ratios."""
     totals = transports.groupBy(*keys).agg(

@@ -55,6 +55,7 @@ LAYOUTS = {
     """.split(),
 }
 
+_ANY_DATA_LINE = 2
 _YEAR_AND_MONTH = "[0-9]{4}-?[0-9]{2}"
 
 
@@ -178,15 +179,12 @@ def read_trip_files(spark: SparkSession, folder: str, naming: FileNaming = NAMIN
     A header is no valid record and drops out by itself, so lines need no numbers and are read in
     place. Only a file whose first line would pass for a ride is numbered, to leave that line out.
     """
-
-    def as_data(lines: DataFrame) -> DataFrame:
-        return lines.withColumn("line_number", F.lit(2))
-
     names = find_trip_files(spark, folder, naming=naming)
     firsts = read_first_lines(spark, folder, names)
     ride_like = firsts.filter(csv.has_form_of_record(F.col("line_text"), FIELDS, LAYOUTS))
     doubtful = {row["file_path"] for row in ride_like.select("file_path").collect()}
-    lines = as_data(read_unnumbered_lines(spark, folder, sorted(set(names) - doubtful)))
+    lines = read_unnumbered_lines(spark, folder, sorted(set(names) - doubtful))
+    lines = lines.withColumn("line_number", F.lit(_ANY_DATA_LINE))
     if doubtful:
         lines = lines.unionByName(read_lines(spark, folder, sorted(doubtful)))
     return valid_records(parse_trip_lines(lines, naming))

@@ -2,7 +2,6 @@
 
 import math
 from datetime import date
-from decimal import Decimal
 
 import pytest
 
