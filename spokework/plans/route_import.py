@@ -1,17 +1,37 @@
 """Turn directions into stored route segments."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokework.operators import integrity, routes
+from spokework.schemas import DIRECTIONS_LEGS
+from spokework.sources.csv_tables import read_lines_as_records
 from spokework.sources.directions import parse_directions, read_leg_files
 from spokework.storage.scratch import scratch_space, staged
 from spokework.storage.snapshots import TableSet
 from spokework.store import Store
 
 
+class _BrokenLines(Exception):
+    """Some lines of the segment files are not records by themselves."""
+
+
 def load_directions_legs(store: Store, csv_path: str) -> DataFrame:
-    """Replace the store's route segments from CSV files. With a broken key, nothing is stored."""
+    """Replace the store's route segments from CSV files. With a broken key, nothing is stored.
+
+    The files are read once, unless it turns out that some record spans lines or is bad.
+    """
+    legs, lines = read_lines_as_records(store.spark, csv_path, DIRECTIONS_LEGS)
+
+    def check(stored: DataFrame) -> None:
+        if lines.get["broken"]:
+            raise _BrokenLines
+        integrity.require_leg_keys(stored)
+
+    with suppress(_BrokenLines):
+        return store.replace("directions_legs", legs, check)
     with scratch_space(store.spark):
         legs = read_leg_files(store.spark, csv_path)
         return store.replace("directions_legs", legs, check=integrity.require_leg_keys)

@@ -8,13 +8,13 @@ and the lines of each of its longer records are joined again.
 import posixpath
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokework.functions.csv_records import RECORD_END
 from spokework.functions.joins import as_lookup
-from spokework.schemas import TEXT
+from spokework.schemas import TEXT, record
 from spokework.sources.text import NumberedText, decode_line, relative_path
 from spokework.storage import files
 from spokework.storage.csv_export import CSV_DIALECT, ONLY_BARE_EMPTY_IS_NULL
@@ -35,6 +35,20 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return plain.filter(~uri.isin(*spanning)).unionByName(_parse(records, schema))
 
 
+def read_lines_as_records(
+    spark: SparkSession, path: str, schema: StructType
+) -> tuple[DataFrame, Observation]:
+    """`read_csv_table` in a single scan, on the assumption that every line is a sound record.
+
+    Once the rows have been read, the observation gives the number of `broken` lines. Unless that
+    is zero, the rows must not be used.
+    """
+    options = _OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_broken"}
+    rows = spark.read.schema(StructType([*schema, *record(_broken=TEXT)])).csv(path, **options)
+    lines = Observation()
+    return rows.observe(lines, F.count("_broken").alias("broken")).drop("_broken"), lines
+
+
 def _has_odd_quotes() -> Column:
     return F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
 

@@ -1,6 +1,7 @@
 """Every query that SQL can state, against DuckDB, on tables made dirtier and more skewed."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from spokework.queries.catalog import all_queries, sql_of
 from tests.support import assert_same_table, duckdb_over
@@ -40,14 +41,30 @@ def rough_tables(small_tables, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def stored_frames(spark, monkeypatch):
+    """Every frame that is checkpointed or written during a test."""
+    frames, frame_type = [], type(spark.range(0))
+    checkpoint, writer = frame_type.checkpoint, DataFrameWriter.__init__
+
+    def noted(frame):
+        frames.append(frame)
+        return frame
+
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: checkpoint(noted(frame)))
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda new, frame: writer(new, noted(frame)))
+    return frames
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql_and_has_no_cross_join(spark, rough_tables, name):
+def test_query_equals_its_sql_and_has_no_cross_join(spark, rough_tables, stored_frames, name):
     query = STATED[name]
     result = query(spark, rough_tables)
     expected = duckdb_over(rough_tables).sql(sql_of(query)).to_arrow_table()
     assert expected.num_rows > 0
     assert_same_table(result.toArrow(), expected)
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+    for step in [*stored_frames, result]:
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert operator not in plan

@@ -170,9 +170,15 @@ def test_fetched_routes_replace_stored_ones_of_the_same_pair(spark, tmp_path):
 
 def test_awkward_station_ids_survive_the_segment_files(spark, tmp_path):
     lines = ['1,," a ",\\N,1,,,,,', '2,,"two\nlines","""q"", r",1,,,,,']
-    legs = read_leg_files(spark, str(write_file(tmp_path, "legs.csv", csv_text(lines))))
+    store, path = Store(spark, f"{tmp_path}/store"), write_file(tmp_path, "a.csv", csv_text(lines))
+    legs = route_import.load_directions_legs(store, str(path))
     assert rows_of(legs, *schemas.PAIR) == [(" a ", r"\N"), ("two\nlines", '"q", r')]
 
+    write_file(tmp_path, "a.csv", csv_text(["1,,a,b,no number,,,,,"]))
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        route_import.load_directions_legs(store, str(path))
+    assert store.read("directions_legs").count() == 2
+
 
 def test_records_that_span_lines_do_not_keep_a_file_in_one_task(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 50_000)
