@@ -6,7 +6,7 @@ others. See Nong, Zhang and Chan, "Two Efficient Algorithms for Linear Time Suff
 Construction", and Kärkkäinen, Manzini and Puglisi, "Permuted Longest-Common-Prefix Array".
 """
 
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 
@@ -106,14 +106,18 @@ def _scan_one_by_one(
 
     `targets` gives that bucket, or `symbols` for a suffix that this scan does not order.
     """
-    buckets = [[] for _ in range(symbols + 1)]
-    target_of, seeds = memoryview(targets), seeds.tolist()
-    bounds = pairwise(offsets_of(np.bincount(seed_buckets, minlength=symbols)).tolist())
-    for bucket, (first, stop) in zip(buckets, bounds):
-        for suffix in chain(bucket, seeds[first:stop]):
-            suffix -= 1
-            buckets[target_of[suffix]].append(suffix)
-    return np.fromiter(chain.from_iterable(buckets[:symbols]), np.int64)
+    starts = offsets_of(np.bincount(targets, minlength=symbols)[:symbols])
+    seed_places = starts[1:][seed_buckets] + np.arange(len(seeds))
+    slots = np.zeros(starts[-1] + len(seeds), np.int32)
+    slots[seed_places] = seeds
+    heads = (starts[:-1] + np.searchsorted(seed_buckets, np.arange(symbols))).tolist()
+    queue, target_of = memoryview(slots), memoryview(targets)
+    for suffix in queue:
+        suffix -= 1
+        if (bucket := target_of[suffix]) != symbols:
+            head = heads[bucket]
+            queue[head], heads[bucket] = suffix, head + 1
+    return np.delete(slots, seed_places).astype(np.int64)
 
 
 def _scan_in_bulk(
