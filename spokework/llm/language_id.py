@@ -12,7 +12,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokework.llm.arrays import window_hashes
@@ -107,10 +107,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on at most `texts_per_language` distinct texts of at most `MAX_LANGUAGES` languages.
 
-    The sample is the texts with the lowest hashes, so it depends on neither ids nor row order,
-    and copies count once. Each text is learned whole and as a few excerpts, which teach the
-    machines short texts. Rows without a label or a letter are left out; with none left, the model
-    calls every text undetermined.
+    A language's texts are hashed into that many strata, and each gives its lowest hash. So the
+    sample depends on neither ids nor row order, and copies count once. Each text is learned whole
+    and as a few excerpts, which teach the machines short texts. Rows without a label or a letter
+    are left out; with none left, the model calls every text undetermined.
     """
     rows = labelled.select(
         named(label_column).cast("string").alias("lang"), text_of(text_column).alias("text")
@@ -124,7 +124,8 @@ def fit_language_model(
     for row in sample.sort_by(order).to_pylist():
         language = row["lang"]
         family = family_of.get(re.split("[-_]", language.lower())[0], language)
-        features = np.frombuffer(row["indices"], np.uint16), np.frombuffer(row["values"], np.float32)
+        indices = np.frombuffer(row["indices"], np.uint16)
+        features = indices, np.frombuffer(row["values"], np.float32)
         examples.setdefault(family, {}).setdefault(language, []).append(features)
     pooled = {family: sum(own.values(), []) for family, own in examples.items()}
     within = {family: OneVersusOne.fit(own) for family, own in examples.items()}
@@ -173,13 +174,12 @@ def _prediction(model: LanguageModel, text: Column) -> Column:
 
 
 def _sample(rows: DataFrame, texts_per_language: int) -> DataFrame:
-    """Rank hashes rather than texts, so that only the chosen texts are shuffled."""
+    """Choose among hashes, which are reduced map-side, so that only chosen texts are shuffled."""
     if (languages := rows.select("lang").distinct().count()) > MAX_LANGUAGES:
         raise ValueError(f"The labels name {languages} languages; at most {MAX_LANGUAGES} fit")
     rows = rows.filter(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    draws = rows.select("lang", "draw").distinct().withColumn("place", place)
-    chosen = draws.filter(F.col("place") <= texts_per_language)
+    strata = rows.groupBy("lang", F.pmod("draw", F.lit(texts_per_language)))
+    chosen = strata.agg(F.min("draw").alias("draw"))
     return rows.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
 
 
