@@ -4,7 +4,7 @@ import os
 import re
 import string
 from array import array
-from itertools import chain, compress
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -15,12 +15,11 @@ from tokenizers import Tokenizer
 from spokework.llm.arrays import expand_ranges, offsets_of
 
 _REMEMBERED_WORDS, _REMEMBERED_TOKENS = 1_000_000, 8_000_000
-# Some 50,000 characters up to a lone space, or whatever is left of a text.
-_STRETCH = re.compile(r".{50000,}?(?<=\S)(?= \S)|.+", re.DOTALL)
+_BEFORE_SPACE = re.compile(r"(?= )(?<=\S)")
 _PROBE = "  It's 12 o'clock,\n\n\tcafé  time -- isn't\r\nit ? "
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]?)")
+_PLAIN_WORD = re.compile(f"( ?[{_LETTERS}]+)([{_MARKS}]?)")
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -34,35 +33,37 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives, without added special tokens. Make one per task.
 
-    A vocabulary that drops white space encodes a word alike wherever it stands. For those, each
-    distinct word is encoded once and looked up from then on. Words of Latin letters skip the
-    tokenizer's costly preparation, if that is seen to treat them letter by letter. Other
-    vocabularies get long texts in stretches, if cutting before a space is seen to change nothing.
+    Most vocabularies encode a word alike wherever it stands, either without the white space around
+    it or with the space before it. For those, each distinct word is encoded once and looked up
+    from then on, and words of Latin letters skip the tokenizer's costly preparation. Each shortcut
+    is taken only if it is seen to give the tokenizer's own ids on some probes.
     """
 
     def __init__(self, vocabulary: str):
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        word_by_word = [token for word in _PROBE.split() for token in self._ids(word)]
-        self._drops_white_space = word_by_word == self._ids(_PROBE)
-        apart = [token for part in re.split(r"(?<=\S)(?= \S)", _PROBE) for token in self._ids(part)]
-        self._cuts_at_spaces = apart == self._ids(_PROBE)
+        self._drops_white_space = self._encodes_like_probe(_PROBE.split())
+        self._cuts_before_spaces = self._encodes_like_probe(_BEFORE_SPACE.split(_PROBE))
         self._model = self._tokenizer.model
         self._mark_ids = {mark: self._ids(mark) for mark in ["", *_MARKS]}
-        self._spelling = {ord(letter): self._prepared(letter) for letter in _LETTERS}
+        self._spelling = {ord(letter): self._prepared(letter) for letter in " " + _LETTERS}
         added = self._tokenizer.get_added_tokens_decoder().values()
-        probes = [_LETTERS + mark for mark in self._mark_ids] + [token.content for token in added]
+        probes = [space + _LETTERS + mark for space in ("", " ") for mark in self._mark_ids]
+        probes += [token.content for token in added]
         if any(self._word_ids(word) != self._ids(word) for word in probes):
             self._spelling = None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, as little-endian uint32, and each text's offset."""
-        if not self._drops_white_space:
-            encoded = [self._text_ids(text) for text in texts.to_pylist()]
+        if self._drops_white_space:
+            words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        elif self._cuts_before_spaces:
+            words = pa.array(map(_BEFORE_SPACE.split, texts.to_pylist()), pa.list_(pa.string()))
+        else:
+            encoded = [np.array(self._ids(text), "<u4") for text in texts.to_pylist()]
             return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
-        words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
         distinct = words.flatten().dictionary_encode()
         entries, which = self._entries(distinct.dictionary), distinct.indices.to_numpy()
         starts, stops = (np.asarray(self._offsets).take(at) for at in (entries, entries + 1))
@@ -73,9 +74,8 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _text_ids(self, text: str) -> np.ndarray:
-        parts = _STRETCH.findall(text) if self._cuts_at_spaces else [text]
-        return np.fromiter(chain.from_iterable(map(self._ids, parts)), "<u4")
+    def _encodes_like_probe(self, parts: list[str]) -> bool:
+        return [token for part in parts for token in self._ids(part)] == self._ids(_PROBE)
 
     def _prepared(self, text: str) -> str:
         """A text as the tokenizer hands it to its model."""
