@@ -10,7 +10,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, chain, groupby, islice, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from spokework.frames import task_count, union_all
 from spokework.functions.joins import join_matching_nulls
@@ -38,9 +38,10 @@ _ESCAPED = re.compile("|".join(_UNESCAPES))
 
 _UNNUMBERED_SECTION = 2**63 - 1
 _ROWS_PER_BATCH = 256
+_WINDOWS_HELD = 256
 _WINDOW_COLUMNS = """section long, window long, text string, n_tokens long, oversized boolean,
-    repeated_turns long, loss_spans array<struct<start: long, stop: long>>"""
-_DIGEST_COLUMNS = """n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
+    repeated_turns long, loss_spans array<struct<start: long, stop: long>>, completes boolean"""
+_DIGEST_COLUMNS = """n_turns long, turns_sha256 binary, loss_chars long, loss_sha256 binary,
     formatted_chars long, n_windows long"""
 
 
@@ -63,7 +64,7 @@ class Budget:
 
 
 class _Turn(NamedTuple):
-    role: str
+    role: str | None
     formatted: str
     tokens: int
     is_new: bool
@@ -95,7 +96,8 @@ def format_conversations(turns: DataFrame, vocabulary: str, budget: Budget = Bud
     One row per window: `conv_id`; `section` and `window`, which put a conversation's windows in
     order; the `text` and its `n_tokens`; how many `repeated_turns` open it; and the `loss_spans`,
     as offsets in code points. Turns are never cut: one that does not fit beside the system turn
-    gets a window marked `oversized`. The system turn is the first one with that role.
+    gets a window marked `oversized`. The system turn is the first one with that role. If a
+    conversation has just one section, its last window `completes` it.
 
     A null role or text is empty, turns without a number come last, and rows without a `conv_id`
     form one conversation. Rows with the same number are all kept, in order of role and text. An
@@ -106,8 +108,8 @@ def format_conversations(turns: DataFrame, vocabulary: str, budget: Budget = Bud
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for section, keyed in groupby(_counted_turns(batches, vocabulary), itemgetter(0)):
-            for number, parts in enumerate(_section_windows(map(itemgetter(1), keyed), budget)):
-                yield *section, number, *_render(*parts, budget)
+            for window in _format_section(map(itemgetter(1), keyed), budget):
+                yield *section, *window
 
     return (
         rows.repartition(task_count(turns.sparkSession), "conv_id", "section")
@@ -120,25 +122,34 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     """Read windows back, to show for each conversation that nothing was lost, changed or doubled.
 
     `n_turns` and `turns_sha256` cover role, line end, text and line end of each turn that is not a
-    repeat. `loss_chars` and `loss_sha256` cover the unescaped text under the loss mask. A digest
-    can only be computed in order, so each conversation streams through one task.
-    """
-    schema = StructType([windows.schema["conv_id"], *StructType.fromDDL(_DIGEST_COLUMNS)])
-
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        rows = (row for part in _small_batches(batches) for row in part.to_pylist())
-        for conv_id, own in groupby(rows, itemgetter("conv_id")):
-            yield conv_id, *_digest(own)
+    repeat. `loss_chars` and `loss_sha256` cover the unescaped text under the loss mask.
 
+    The windows may come in any order. A conversation that a task finds complete and in order, as
+    most are straight after formatting, is digested there. Only the texts of the others are
+    shuffled, and each of those streams through one task: a digest can only be computed in order.
+    """
+    windows = windows.select(
+        "conv_id", "section", "window", "text", "repeated_turns", "loss_spans", "completes"
+    )
+    digest = StructField("digest", StructType.fromDDL(_DIGEST_COLUMNS))
+    mixed = StructType([*windows.schema, digest])
+    final = StructType([windows.schema["conv_id"], digest])
     return (
-        windows.repartition("conv_id")
+        windows.mapInArrow(lambda batches: _as_batches(_digest_complete(batches), mixed), mixed)
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", "section", "window")
-        .mapInArrow(lambda batches: _as_batches(digests(batches), schema), schema)
+        .mapInArrow(lambda batches: _as_batches(_digest_rest(batches), final), final)
+        .select("conv_id", "digest.*")
+        .withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})
     )
 
 
 def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Each turn in its section, and copies of those that later sections open with."""
+    """Each turn in its section, and copies of those that later sections open with.
+
+    Where a conversation has several sections, each gets a row that is not new: the system turn if
+    that lies in an earlier section, and otherwise a placeholder without a role.
+    """
     number, size = F.col("turn").cast("long"), budget.section_turns
     section = F.coalesce(F.floor(number / size), F.lit(_UNNUMBERED_SECTION))
     rows = turns.select(
@@ -151,14 +162,19 @@ def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
     is_system = F.col("role") == SYSTEM
     is_late = F.pmod(number, size) >= size - budget.history_turns
     history = rows.filter(is_late & ~is_system).withColumn("section", F.col("section") + 1)
-    first = F.min(F.struct("section", "turn", "role", "text")).alias("first")
-    system = rows.filter(is_system).groupBy("conv_id").agg(first)
-    system = (
-        join_matching_nulls(rows.select("conv_id", "section").distinct(), system, ["conv_id"])
-        .filter("section > first.section")
-        .select("conv_id", "section", "first.turn", "first.role", "first.text")
+    divided = (
+        rows.withColumn("system", F.when(is_system, F.struct("section", "turn", "role", "text")))
+        .groupBy("conv_id")
+        .agg(F.min("system").alias("system"), (F.min("section") < F.max("section")).alias("many"))
+        .filter("many")
     )
-    parts = ((rows, True), (history, False), (system, False))
+    openings = (
+        join_matching_nulls(rows.select("conv_id", "section").distinct(), divided, ["conv_id"])
+        .withColumn("system", F.when(F.col("section") > F.col("system.section"), F.col("system")))
+        .select("conv_id", "section", "system.turn", "system.role", "system.text")
+        .fillna({"text": ""})
+    )
+    parts = ((rows, True), (history, False), (openings, False))
     return union_all(part.withColumn("is_new", F.lit(is_new)) for part, is_new in parts)
 
 
@@ -167,12 +183,21 @@ def _counted_turns(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterat
     encoder = None
     for part in _small_batches(batches):
         encoder, rows = encoder or Encoder(vocabulary), part.to_pylist()
-        formatted = [format_turn(row["role"], row["text"]) for row in rows]
+        formatted = [format_turn(row["role"] or "", row["text"]) for row in rows]
         counts = np.diff(encoder.encode(pa.array(formatted))[1]).tolist()
         for row, text, tokens in zip(rows, formatted, counts):
             yield (row["conv_id"], row["section"]), _Turn(row["role"], text, tokens, row["is_new"])
 
 
+def _format_section(turns: Iterator[_Turn], budget: Budget) -> Iterator[tuple]:
+    """A section's windows. One that opens with a new turn is its conversation's only section."""
+    first = next(turns)
+    spoken = (turn for turn in chain([first], turns) if turn.role is not None)
+    windows = chain(_section_windows(spoken, budget), [None])
+    for number, (parts, following) in enumerate(pairwise(windows)):
+        yield number, *_render(*parts, budget), first.is_new and following is None
+
+
 def _section_windows(turns: Iterator[_Turn], budget: Budget) -> Iterator[tuple[list, list]]:
     """The repeated and the new turns of each window. Turns are taken in bounded portions."""
     system, history = [], []
@@ -215,6 +240,20 @@ def _render(repeated: list[_Turn], new: list[_Turn], budget: Budget) -> tuple:
     return text, tokens, tokens > budget.tokens, len(repeated), spans
 
 
+def _digest_complete(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """A digest in place of each run of windows that is a whole conversation, and all others."""
+    for conv_id, run in groupby(_rows(batches), itemgetter("conv_id")):
+        held = list(islice(run, _WINDOWS_HELD))
+        if held[-1]["completes"] and all(row["window"] == at for at, row in enumerate(held)):
+            held = [{"conv_id": conv_id, "text": "", "digest": _digest(held)}]
+        yield from chain(held, run)
+
+
+def _digest_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for (conv_id, digest), run in groupby(_rows(batches), itemgetter("conv_id", "digest")):
+        yield conv_id, tuple(digest.values()) if digest else _digest(run)
+
+
 def _digest(windows: Iterable[dict]) -> tuple:
     all_turns, targets = hashlib.sha256(), hashlib.sha256()
     turns = target_chars = chars = count = 0
@@ -228,7 +267,11 @@ def _digest(windows: Iterable[dict]) -> tuple:
             said = unescape(text[span["start"] : span["stop"]])
             targets.update(said.encode())
             target_chars += len(said)
-    return turns, all_turns.hexdigest(), target_chars, targets.hexdigest(), chars, count
+    return turns, all_turns.digest(), target_chars, targets.digest(), chars, count
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for part in _small_batches(batches) for row in part.to_pylist())
 
 
 def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,7 +280,7 @@ def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield batch.slice(first, len(texts))
 
 
-def _as_batches(rows: Iterator[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
+def _as_batches(rows: Iterator[tuple | dict], schema: StructType) -> Iterator[pa.RecordBatch]:
     row_type = pa.struct(to_arrow_schema(schema))
     while some := list(islice(rows, _ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))

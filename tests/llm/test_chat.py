@@ -83,6 +83,31 @@ def test_odd_conversations_survive_the_round_trip(spark, vocabulary):
     assert chat.parse_window(oversized.text) == [("system", "s"), ("assistant", long)]
 
 
+def test_only_a_conversation_of_one_section_is_marked_complete(spark, vocabulary):
+    numbers = {1: range(6), 2: [0, 1, 40, 41], 3: range(12), 4: [24], 5: [0, None]}
+    rows = [(n, turn, "assistant", prose(n, 8)) for n, own in numbers.items() for turn in own]
+    budget = chat.Budget(80, section_turns=8)
+    windows = chat.format_conversations(conversations(spark, rows), vocabulary, budget).collect()
+    last = max(window.window for window in windows if window.conv_id == 1)
+    assert last > 0
+    assert sorted((w.conv_id, w.window) for w in windows if w.completes) == [(1, last), (4, 0)]
+
+
+def test_digests_do_not_depend_on_how_the_windows_are_laid_out(spark, vocabulary):
+    lengths = {1: 1, 2: 9, 3: 300, 4: 450}
+    said = {
+        n: [(("user", "assistant")[turn % 2], prose(n + turn, 6)) for turn in range(length)]
+        for n, length in lengths.items()
+    }
+    rows = [(n, number, *turn) for n, own in said.items() for number, turn in enumerate(own)]
+    budget = chat.Budget(30, section_turns=400)
+    windows = chat.format_conversations(conversations(spark, rows), vocabulary, budget)
+    backwards = windows.orderBy("conv_id", "section", "window", ascending=False)
+    for layout in (windows, windows.repartition(5), backwards):
+        found = by_id(chat.conversation_digests(layout), "conv_id")
+        assert {n: row[1:5] for n, row in found.items()} == {n: digests(said[n]) for n in said}
+
+
 def test_an_empty_table_gives_no_rows(spark, vocabulary):
     windows = chat.format_conversations(conversations(spark, []), vocabulary)
     assert chat.conversation_digests(windows).isEmpty()
