@@ -6,10 +6,13 @@ completes the probability. The word itself is masked: it is never an input to it
 Summing the log-probabilities of all words gives a document's pseudo-log-likelihood.
 
 Every task trains the same starting weights on its own documents, and the results are averaged.
+Tasks hold the counts of the frequent words only. Those of all others stay in a table, which the
+documents' rare words are joined to, so every word has its own probability at any corpus size.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from spokework.llm.arrays import offsets_of
 from spokework.llm.texts import map_texts, slices, spread, text_of, text_rows
-from spokework.storage.scratch import scratch_space, staged
+from spokework.storage.scratch import staged
 
 _PUNCTUATION = ".,;:?\"'()"
 _SLICE_BYTES = 2 * 2**20
@@ -33,11 +36,11 @@ _MOST_OCCURRENCES = 8
 
 @dataclass(frozen=True)
 class Shape:
-    """The size of a model, which is all that its memory depends on.
+    """The size of a network, which is all that its memory depends on.
 
-    The `vocabulary` most frequent words have their own probability, and all others share the rest
-    evenly. As neighbours, the `embedded` most frequent have their own embedding and the others
-    that of their class. A word is predicted from `radius` words on either side.
+    It knows the `vocabulary` most frequent words; all others are *rare* and lie in one class. As
+    neighbours, the `embedded` most frequent have their own embedding and the others that of their
+    class. A word is predicted from `radius` words on either side.
     """
 
     vocabulary: int = 200_000
@@ -53,8 +56,11 @@ class Shape:
 
 
 @dataclass(frozen=True)
-class WindowModel:
-    """Words by falling frequency, three tables by word with a last row for all others, weights."""
+class Network:
+    """Words by falling frequency, three tables by word, and the weights.
+
+    The tables' last row stands for a rare word that was counted once.
+    """
 
     shape: Shape
     words: pa.Array
@@ -64,8 +70,9 @@ class WindowModel:
     weights: np.ndarray
 
     def score(self, texts: pa.Array) -> pa.Array:
-        """The number of tokens and the pseudo-log-likelihood of each text."""
-        tokens, owners, contexts = self._examples(texts)
+        """Each text's number of tokens, its score if all rare words counted 1, and those words."""
+        words, owners = _words(texts)
+        tokens, contexts = self._examples(words, owners)
         logs = self.log_share[tokens]
         for first in range(0, len(tokens), _BATCH_TOKENS):
             part = slice(first, first + _BATCH_TOKENS)
@@ -75,11 +82,14 @@ class WindowModel:
             logs[part] -= np.log(np.exp(logits, out=logits).sum(axis=0))
         counts = np.bincount(owners, minlength=len(texts))
         sums = np.bincount(owners, logs, len(texts)).astype(np.float64)
-        return pa.StructArray.from_arrays([counts, sums], ["n_tokens", "log_likelihood"])
+        is_rare = tokens == len(self.words)
+        lists = offsets_of(np.bincount(owners[is_rare], minlength=len(texts))).astype(np.int32)
+        rare = pa.ListArray.from_arrays(lists, words.filter(is_rare).cast(pa.string()))
+        return pa.StructArray.from_arrays([counts, sums, rare], ["n_tokens", "base", "rare"])
 
     def learn(self, texts: pa.Array, random: np.random.Generator) -> int:
         """Change the weights by gradient descent on every token once, and count the tokens."""
-        tokens, _, contexts = self._examples(texts)
+        tokens, contexts = self._examples(*_words(texts))
         order = random.permutation(len(tokens))
         for first in range(0, len(tokens), _BATCH_TOKENS):
             chosen = order[first : first + _BATCH_TOKENS]
@@ -118,17 +128,23 @@ class WindowModel:
         steps = rates[:, :, None] * hidden_errors
         np.subtract.at(embeddings.ravel(), cells.ravel(), steps.ravel())
 
-    def _examples(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every token, its text, and the embeddings of its neighbours by position and token."""
-        words, owners = _words(texts)
+    def _examples(self, words: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every token, and the embeddings of its neighbours by position and token."""
         tokens = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
         radius, inputs = self.shape.radius, self.shape.inputs
         places = np.arange(len(tokens)) + radius * (owners + 1)
-        padded = np.full(len(tokens) + radius * (len(texts) + 1), inputs - 1, np.int32)
+        padded = np.full(places.max(initial=0) + radius + 1, inputs - 1, np.int32)
         padded[places] = self.input_of[tokens]
         shifts = [shift for shift in range(-radius, radius + 1) if shift]
         contexts = [padded[places + shift] + slot * inputs for slot, shift in enumerate(shifts)]
-        return tokens, owners, np.stack(contexts)
+        return tokens, np.stack(contexts)
+
+
+class WindowModel(NamedTuple):
+    """The network, and a stored table of every `word` of the corpus with its count `n`."""
+
+    network: Network
+    word_counts: DataFrame
 
 
 def train_window_model(
@@ -141,11 +157,12 @@ def train_window_model(
     to which all words are alike.
     """
     texts = spread(docs).select(text_of(text_column).alias("text"))
-    with scratch_space(docs.sparkSession):
-        model = _untrained_model(texts, shape)
+    counted = texts.mapInArrow(_count_words, "word string, n long")
+    counted = staged(counted.groupBy("word").agg(F.sum("n").alias("n")))
+    network = _untrained_network(counted, shape)
     for epoch in range(epochs):
-        model = _train_epoch(model, texts, epoch)
-    return model
+        network = _train_epoch(network, texts, epoch)
+    return WindowModel(network, counted)
 
 
 def score_documents(
@@ -153,34 +170,45 @@ def score_documents(
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_tokens`, `log_likelihood` and `pseudo_perplexity`.
 
-    Every token of a text counts, however long it is. A text without tokens, such as a null or
-    empty one, has log-likelihood 0 and a null perplexity. Null ids and repeated rows pass
-    through, and an empty table gives no rows.
+    Every token of a text counts, however long it is, and a word that the corpus lacks counts as
+    seen once. A text without tokens, such as a null or empty one, has log-likelihood 0 and a null
+    perplexity. Null ids and repeated rows pass through, and an empty table gives no rows.
     """
-    columns = "n_tokens long, log_likelihood double"
-    score = map_texts(model.score, columns, F.col("text"), _SLICE_BYTES)
-    return (
+    columns = "n_tokens long, base double, rare array<string>"
+    score = map_texts(model.network.score, columns, F.col("text"), _SLICE_BYTES)
+    scored = staged(
         text_rows(docs, id_column, text_column)
         .select("doc_id", score.alias("score"))
-        .select("doc_id", "score.*")
+        .select(F.monotonically_increasing_id().alias("row"), "doc_id", "score.*")
+    )
+    # Decimals add up alike in any order, so equal texts get equal scores.
+    log_count = F.log("n").cast("decimal(8, 6)").alias("log_count")
+    # Both sides are plain scans, so adaptive execution can split a word that floods other texts.
+    rare = (
+        scored.select("row", F.explode("rare").alias("word"))
+        .join(model.word_counts.filter("n > 1").select("word", log_count), "word")
+        .groupBy("row")
+        .agg(F.sum("log_count").cast("double").alias("log_counts"))
+    )
+    total = F.col("base") + F.coalesce("log_counts", F.lit(0.0))
+    return (
+        scored.join(rare, "row", "left")
+        .select("doc_id", "n_tokens", total.alias("log_likelihood"))
         .withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
     )
 
 
-def _untrained_model(texts: DataFrame, shape: Shape) -> WindowModel:
-    """A model that predicts from word frequencies alone, apart from small random weights."""
-    counted = texts.mapInArrow(_count_words, "word string, n long")
-    counted = staged(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    distinct, total = counted.agg(F.count("*"), F.sum("n")).first()
+def _untrained_network(counted: DataFrame, shape: Shape) -> Network:
+    """A network that predicts from word frequencies alone, apart from small random weights."""
+    [total] = counted.agg(F.sum("n")).first()
     frequent = counted.orderBy(F.desc("n"), "word").limit(shape.vocabulary).toArrow()
 
-    # All other words share the last row, with one count more for the words never seen.
+    # The last row has all rare words, with one count more for the words never seen.
     counts = frequent["n"].to_numpy()
     counts = np.append(counts, (total or 0) - counts.sum() + 1)
     class_of = _frequency_classes(counts, shape.classes)
     class_counts = np.bincount(class_of, counts, shape.classes)
-    log_share = np.log(counts / class_counts[class_of])
-    log_share[-1] -= np.log(distinct - len(frequent) + 1)
+    log_share = np.log(np.append(counts[:-1], 1) / class_counts[class_of])
     ranks = np.arange(len(counts))
     input_of = np.where(ranks < shape.embedded, ranks, shape.embedded + class_of).astype(np.int32)
 
@@ -189,7 +217,7 @@ def _untrained_model(texts: DataFrame, shape: Shape) -> WindowModel:
     bias = np.log(np.maximum(class_counts / counts.sum(), np.finfo(np.float32).eps ** 2))
     weights = np.concatenate((embeddings, output, bias)).astype(np.float32)
     words = frequent["word"].combine_chunks().cast(pa.large_string())
-    return WindowModel(shape, words, class_of, input_of, log_share, weights)
+    return Network(shape, words, class_of, input_of, log_share, weights)
 
 
 def _frequency_classes(counts: np.ndarray, classes: int) -> np.ndarray:
@@ -202,7 +230,7 @@ def _frequency_classes(counts: np.ndarray, classes: int) -> np.ndarray:
     return class_of
 
 
-def _train_epoch(model: WindowModel, texts: DataFrame, epoch: int) -> WindowModel:
+def _train_epoch(model: Network, texts: DataFrame, epoch: int) -> Network:
     """Documents are mixed and the weights averaged over time, or the last ones read would rule."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,6 @@ import math
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from spokework.llm.pseudo_likelihood import Shape, score_documents, train_window_model
@@ -37,16 +36,29 @@ def plain_distribution(model, tokens, at):
     return (odds / odds.sum())[model.class_of] * np.exp(model.log_share)
 
 
-def test_a_score_is_the_sum_of_each_words_conditional_log_probability(model):
+def test_a_score_is_the_sum_of_each_words_conditional_log_probability(spark, model):
     texts = ["W1, (w2) w3.", "w5", "unseen w0 w9 w9 w11 w4"]
-    rank = {word: n for n, word in enumerate(model.words.to_pylist())}
-    for text, found in zip(texts, model.score(pa.array(texts)).to_pylist()):
-        tokens = [rank.get(word.strip(",()."), len(rank)) for word in text.lower().split()]
-        chances = [plain_distribution(model, tokens, at) for at in range(len(tokens))]
-        # The last row stands for the one word left out of the vocabulary and for unseen words.
-        assert all(own.sum() + own[-1] == pytest.approx(1) for own in chances)
+    rank = {word: n for n, word in enumerate(model.network.words.to_pylist())}
+    rare_counts = {"w9": 6000}
+    assert set(WORDS) - set(rank) == set(rare_counts)
+    found = by_id(score_documents(documents(spark, texts), model))
+    for doc_id, text in enumerate(texts):
+        words = [word.strip(",().") for word in text.lower().split()]
+        tokens = [rank.get(word, len(rank)) for word in words]
+        chances = [plain_distribution(model.network, tokens, at) for at in range(len(tokens))]
+        # The last row is an unseen word, and the rare word is so many times as likely.
+        assert all(own.sum() + own[-1] * rare_counts["w9"] == pytest.approx(1) for own in chances)
         total = sum(math.log(own[token]) for own, token in zip(chances, tokens))
-        assert found == {"n_tokens": len(tokens), "log_likelihood": pytest.approx(total, rel=1e-4)}
+        total += sum(math.log(rare_counts.get(word, 1)) for word in words)
+        assert found[doc_id][1:3] == (len(tokens), pytest.approx(total, rel=1e-4))
+
+
+def test_rare_words_are_as_likely_as_their_own_counts_say(spark):
+    corpus = documents(spark, [cycle(0, 1200), "often " * 40 + "seldom " * 5 + "once"])
+    words = ["often", "seldom", "once", "never"]
+    found = by_id(score_documents(documents(spark, words), train_window_model(corpus, SHAPE)))
+    odds = [math.exp(found[n].log_likelihood - found[3].log_likelihood) for n in range(4)]
+    assert odds == pytest.approx([40, 5, 1, 1], rel=1e-4)
 
 
 def test_word_order_is_learned(spark, model):
