@@ -84,18 +84,32 @@ class OneVersusOne:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The machines between families and within each. Its size depends only on the languages."""
+    """The machines between families and within each. Its size depends only on the languages.
+
+    The `alphabet` marks the features of the single characters that were seen in training.
+    """
 
     between: OneVersusOne
     within: dict[str, OneVersusOne]
+    alphabet: np.ndarray
+
+    def predict(self, ngrams: np.ndarray) -> tuple[str, float, str | None]:
+        """The language, a confidence from 0 to 1, and the family.
 
-    def predict(self, features: Features) -> tuple[str, float, str | None]:
-        """The language, a confidence from 0 to 1, and the family."""
+        Some label wins the duels even for a text in a script that was never learned, so the
+        confidence is scaled by the share of the letters that are in the alphabet.
+        """
+        features = _features(ngrams)
         if not self.within or not len(features[0]):
             return UNDETERMINED, 0.0, None
         family, family_confidence = self.between.predict(features)
         language, confidence = self.within[family].predict(features)
-        return language, family_confidence * confidence, family
+        return language, family_confidence * confidence * self._known_share(ngrams[0]), family
+
+    def _known_share(self, characters: np.ndarray) -> float:
+        """A folded text holds only letters and spaces, and it ends in a space."""
+        letters = np.count_nonzero(characters != characters[-1])
+        return 1 - np.count_nonzero(~self.alphabet[characters]) / max(letters, 1)
 
 
 def fit_language_model(
@@ -115,11 +129,12 @@ def fit_language_model(
     rows = labelled.select(
         named(label_column).cast("string").alias("lang"), text_of(text_column).alias("text")
     ).filter(F.col("lang").isNotNull())
-    schema = "lang string, draw long, part long, indices binary, values binary"
+    schema = "lang string, draw long, part long, indices binary, values binary, letters binary"
     sample = _sample(rows, texts_per_language).mapInArrow(_training_examples, schema).toArrow()
 
     family_of = {code: family for family, codes in families.items() for code in codes}
     examples: dict[str, dict[str, list[Features]]] = {}
+    alphabet = np.zeros(2**_FEATURE_BITS, bool)
     order = [(name, "ascending") for name in ("lang", "draw", "part")]
     for row in sample.sort_by(order).to_pylist():
         language = row["lang"]
@@ -127,9 +142,10 @@ def fit_language_model(
         indices = np.frombuffer(row["indices"], np.uint16)
         features = indices, np.frombuffer(row["values"], np.float32)
         examples.setdefault(family, {}).setdefault(language, []).append(features)
+        alphabet[np.frombuffer(row["letters"], np.uint16)] = True
     pooled = {family: sum(own.values(), []) for family, own in examples.items()}
     within = {family: OneVersusOne.fit(own) for family, own in examples.items()}
-    return LanguageModel(OneVersusOne.fit(pooled), within)
+    return LanguageModel(OneVersusOne.fit(pooled), within, alphabet)
 
 
 def identify_languages(
@@ -138,7 +154,8 @@ def identify_languages(
     """One row per input row: `doc_id`, `lang_pred`, `score` from 0 to 1, and `family`.
 
     Only the text is looked at, and all of it. A text that is null or has no letter is `und`, with
-    score 0 and no family. Null ids and repeated rows pass through; an empty table gives no rows.
+    score 0 and no family. Letters that no training text has lower the score by their share. Null
+    ids and repeated rows pass through; an empty table gives no rows.
     """
     prediction = _prediction(model, F.col("text"))
     rows = text_rows(docs, id_column, text_column)
@@ -168,7 +185,7 @@ def _prediction(model: LanguageModel, text: Column) -> Column:
     kind = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "family": pa.string()})
 
     def predict(texts: pa.Array) -> pa.Array:
-        return pa.array([model.predict(_features(text)) for text in _ngrams(texts)], kind)
+        return pa.array([model.predict(ngrams) for ngrams in _ngrams(texts)], kind)
 
     return map_texts(predict, "lang_pred string, score double, family string", text)
 
@@ -192,8 +209,10 @@ def _training_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 random = np.random.default_rng(labels[row]["draw"] % 2**64)
                 starts = random.integers(np.maximum(ngrams.shape[1] - np.array(_EXCERPT_CHARS), 1))
                 excerpts = [ngrams[:, at : at + n] for at, n in zip(starts, _EXCERPT_CHARS)]
-                for part, (indices, values) in enumerate(map(_features, [ngrams, *excerpts])):
+                for part, own in enumerate([ngrams, *excerpts]):
+                    indices, values = _features(own)
                     vector = {"indices": indices.astype(np.uint16), "values": values}
+                    vector["letters"] = np.unique(own[0])
                     packed = {name: array.tobytes() for name, array in vector.items()}
                     examples.append(labels[row] | {"part": part} | packed)
             yield pa.RecordBatch.from_pylist(examples)

@@ -62,6 +62,16 @@ def test_texts_without_letters_are_undetermined_and_rejected(spark, model):
     assert language_id.keep_identified(documents(spark, ["жизнь"]), model, min_score=0.9).isEmpty()
 
 
+def test_letters_that_were_never_learned_lower_the_score_by_their_share(spark, model):
+    foreign = [prose(n, 1 + n, script) for script in ("жизньрад", "αβγδελμο") for n in range(50)]
+    german = "schung eiten " * 30
+    docs = documents(spark, [german, german + "жизнь " * 10, *foreign])
+    found = by_id(language_id.identify_languages(docs, model))
+    assert found[1].score == pytest.approx(found[0].score * 330 / 380, abs=0.05)
+    assert {found[n + 2].score for n in range(len(foreign))} == {0}
+    assert rows_of(language_id.keep_identified(docs, model), "doc_id") == [(0,), (1,)]
+
+
 def test_empty_tables(spark, labelled, model):
     assert language_id.identify_languages(documents(spark, []), model).count() == 0
     untrained = language_id.fit_language_model(labelled.limit(0))
