@@ -7,6 +7,8 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from spokework.storage import scratch
+
 pytest.register_assert_rewrite("tests.support")
 
 # Every example runs a Spark job, so a few large examples serve better than many small ones.
@@ -55,6 +57,17 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def own_scratch(spark, tmp_path, monkeypatch):
+    """An empty folder for all that one test stages, since other jobs may use the shared one."""
+    scratch.shared_folder(spark)
+    folder = tmp_path / "scratch"
+    folder.mkdir()
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(folder))
+    assert scratch.scratch_path(spark, "any").startswith(str(folder))
+    return folder
+
+
 @pytest.fixture(scope="session")
 def tiny_tables():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -10,7 +10,6 @@ from spokework.operators import integrity
 from spokework.plans import analysis, audit, report
 from spokework.queries.catalog import all_queries, sql_of
 from spokework.sources.tables import TableFolder
-from spokework.storage.scratch import shared_folder
 from spokework.storage.snapshots import Snapshot, TableSet
 from spokework.study import Study
 from tests.support import assert_same_table, duckdb_over, frame, rows_of, station, trip
@@ -68,11 +67,9 @@ def scans_of_trips(spark, tiny_tables, monkeypatch):
 
 
 def test_the_jobs_share_their_scans_and_leave_nothing_staged(
-    spark, tiny_tables, tmp_path, scans_of_trips
+    spark, tiny_tables, tmp_path, scans_of_trips, own_scratch
 ):
     tables = TableFolder(spark, tiny_tables)
-    scratch = Path(shared_folder(spark).removeprefix("file:"))
-    staged_before = set(scratch.rglob("*.parquet"))
     analysis.prepare_analysis_tables(tables, f"{tmp_path}/prepared")
     assert scans_of_trips() <= 7
     counts = rows_of(report.publish_analysis_report(tables, f"{tmp_path}/report"))
@@ -83,7 +80,7 @@ def test_the_jobs_share_their_scans_and_leave_nothing_staged(
     for name in ("speed_by_cohort", "unique_trip_fraction"):
         all_queries()[name](spark, tiny_tables).collect()
         assert scans_of_trips() == 1
-    assert set(scratch.rglob("*.parquet")) == staged_before
+    assert not list(own_scratch.rglob("*.parquet"))
 
 
 def test_a_rerun_with_other_parameters_replaces_the_tables(spark, tmp_path):

@@ -1,7 +1,6 @@
 """Loading trip files exactly once."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -9,7 +8,6 @@ from spokework import store as store_module
 from spokework.plans import daily_series, trip_import
 from spokework.queries.demand import station_to_station_counts
 from spokework.sources.trip_files import FileNaming, read_trip_files
-from spokework.storage.scratch import shared_folder
 from spokework.store import Store
 from tests.raw_files import LEGACY_PATH, MODERN_PATH, csv_text, trip_line, write_file
 from tests.support import rows_of, trip, trips_frame
@@ -97,12 +95,10 @@ def test_other_file_names_load_when_their_pattern_is_given(store, tmp_path):
     assert rows_of(store.read("trips").filter("id > 900"), "ride_id") == [("A1",)]
 
 
-def test_reading_and_loading_leave_no_copy_of_the_text(spark, store, data):
-    scratch = Path(shared_folder(spark).removeprefix("file:"))
-    staged_before = set(scratch.rglob("*.parquet"))
+def test_reading_and_loading_leave_no_copy_of_the_text(spark, store, data, own_scratch):
     assert read_trip_files(spark, data).count() == 5
     trip_import.load_new_files(store, data)
-    assert set(scratch.rglob("*.parquet")) == staged_before
+    assert not list(own_scratch.rglob("*.parquet"))
 
 
 def test_a_first_line_is_a_header_even_if_it_looks_like_a_ride(spark, data):
