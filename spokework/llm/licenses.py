@@ -1,16 +1,18 @@
 """Finding licence texts and notices by the Dice coefficient of their word bigrams.
 
 A licence is seldom a whole document, so the document, each paragraph, each line and each sentence
-are all compared with the templates. Two bounds spare most comparisons and lose no match. A passage
-can reach the threshold only against templates of similar size. And it must share so many of a
-template's bigrams that it cannot avoid all of the template's longest words.
+are all compared with the templates, and so is every run of words within a template's size bounds,
+wherever it begins and ends. Three facts spare most comparisons and lose no match. A passage can
+reach the threshold only against templates of similar size. It must share so many of a template's
+bigrams that it cannot avoid all of the template's longest words. And a run never scores less for
+taking in an adjacent bigram of the template, so runs are put together from whole stretches of them.
 
 Everything here is built-in Spark functions, in one pass without a shuffle.
 """
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,9 @@ MAX_TEMPLATE_CHARS = 8_000_000
 _WORD = r"[\p{L}\p{N}]+"
 # What ends a paragraph, a line, a sentence, and either of the last two.
 _PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s", r"[.!?]\s|\n")
-_TEMPLATE_TYPE = "array<struct<license: string, bigrams: array<string>, fewest: int, most: int>>"
+_TEMPLATE_TYPE = (
+    "array<struct<license: string, bigrams: array<string>, fewest: int, most: int, longest: int>>"
+)
 _ROUNDING = 1e-9
 
 
@@ -42,6 +46,10 @@ def scan_licenses(
     resembles most, if their Dice coefficient reaches `threshold`; ties go to the first licence by
     name. Case, punctuation, layout and the spelling "licence" make no difference.
 
+    A run of words that begins or ends within a line and sentence counts as at least as large as
+    the template, or cutting off the name of an unknown licence would make its notice a match. A run
+    of which half or more lies in better runs is left out, so a licence does not bring its siblings.
+
     Texts of any length are read whole. One without a match, such as a null or empty one, has a
     null `license` and `dice` and no `licenses`. Null ids and repeated rows pass through, and an
     empty table gives no rows.
@@ -52,10 +60,15 @@ def scan_licenses(
         raise ValueError(f"Templates go to every task and may have {MAX_TEMPLATE_CHARS} characters")
     compiled, cues = _compile(docs.sparkSession, templates, threshold)
     text = F.col("text")
-    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, e) for e in _PASSAGE_ENDS)))
-    promising = F.filter(F.transform(passages, _words), lambda words: F.arrays_overlap(words, cues))
-    closest = F.transform(F.transform(promising, _bigrams), lambda own: _closest(own, compiled))
-    matches = F.filter(closest, lambda match: -match["negated_dice"] >= threshold)
+
+    def search(possible: Column) -> Column:
+        matches = F.concat(
+            _passage_matches(text, possible, cues, threshold),
+            _run_matches(text, possible, threshold),
+        )
+        return F.when(F.size(possible) > 0, matches)
+
+    matches = _let(_possible_templates(text, compiled), search)
     found = {"matches": F.when(F.arrays_overlap(_words(text), cues), matches)}
 
     best = F.array_min("matches")
@@ -68,14 +81,49 @@ def scan_licenses(
     )
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once, even if a function over an array mentions it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _section(values: Column, first: Column, last: Column) -> Column:
+    """The values from one index through another. `slice` would copy the whole array each time."""
+    return F.transform(F.sequence(first, last), lambda i: values[i])
+
+
 def _words(text: Column) -> Column:
     normal = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     return F.regexp_extract_all(normal, F.lit(_WORD), 0)
 
 
+def _pairs(words: Column) -> Column:
+    """The bigram that begins at each word; null at the last."""
+    return F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
+
+
 def _bigrams(words: Column) -> Column:
-    pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
-    return F.array_distinct(F.array_compact(pairs))
+    return F.array_distinct(F.array_compact(_pairs(words)))
+
+
+def _possible_templates(text: Column, templates: Column) -> Column:
+    """The templates of which the text as a whole has enough bigrams."""
+    known = F.array_intersect(_let(_words(text), _bigrams), F.flatten(templates["bigrams"]))
+
+    def possible(own: Column) -> Column:
+        return F.filter(
+            templates, lambda t: F.size(F.array_intersect(t["bigrams"], own)) >= t["fewest"]
+        )
+
+    return _let(known, possible)
+
+
+def _passage_matches(text: Column, templates: Column, cues: Column, threshold: float) -> Column:
+    """The matches of the whole text and of its single paragraphs, lines and sentences."""
+    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, e) for e in _PASSAGE_ENDS)))
+    promising = F.filter(F.transform(passages, _words), lambda words: F.arrays_overlap(words, cues))
+    own_bigrams = F.transform(promising, _bigrams)
+    closest = F.transform(own_bigrams, lambda own: _closest(own, templates))
+    return F.filter(closest, lambda match: -match["negated_dice"] >= threshold)
 
 
 def _closest(bigrams: Column, templates: Column) -> Column:
@@ -90,21 +138,163 @@ def _closest(bigrams: Column, templates: Column) -> Column:
     return F.array_min(F.transform(similar_in_size, match))
 
 
+def _run_matches(text: Column, templates: Column, threshold: float) -> Column:
+    """The matches of runs of words, which may lie within a sentence or span many paragraphs."""
+
+    def margins(words: Column) -> Column:
+        last = F.size(words) - 1
+        return F.transform(words, lambda _, i: F.struct(i.alias("left"), (last - i).alias("right")))
+
+    def layout(parts: Column) -> Column:
+        """By word: its bigram, and how many words of its line and sentence lie on either side."""
+        return F.struct(
+            _let(F.flatten(parts), _pairs).alias("pairs"),
+            F.flatten(F.transform(parts, margins)).alias("margins"),
+        )
+
+    def search(doc: Column) -> Column:
+        return F.flatten(F.transform(templates, lambda t: _matching_runs(doc, t, threshold)))
+
+    parts = F.transform(F.split(text, _PASSAGE_ENDS[-1]), _words)
+    runs = _let(F.sort_array(_let(_let(parts, layout), search)), _best_runs)
+    return F.transform(
+        runs, lambda run: F.struct(*(run[name].alias(name) for name in ("negated_dice", "license")))
+    )
+
+
+def _stretches(doc: Column, template: Column) -> Column:
+    """Where the template's bigrams follow each other, cut at the ends of lines and sentences.
+
+    A stretch has its `first` and `last` place, and the number of hits `before` and `through` it.
+    """
+
+    def cut(hits: Column) -> Column:
+        def opening(at: Column, i: Column) -> Column:
+            margin = doc["margins"][at]
+            goes_on = F.get(hits, i - 1).eqNullSafe(at - 1)
+            return F.when(~goes_on | (margin["left"] == 0) | (margin["right"] == 0), i)
+
+        def stretch(start: Column, stop: Column) -> Column:
+            places = hits[start].alias("first"), hits[stop - 1].alias("last")
+            return F.struct(*places, start.alias("before"), stop.alias("through"))
+
+        return _map_ranges(hits, opening, stretch)
+
+    wanted = template["bigrams"]
+    places = F.transform(doc["pairs"], lambda pair, at: F.when(F.array_contains(wanted, pair), at))
+    return _let(F.array_compact(places), cut)
+
+
+def _map_ranges(values: Column, opening: Callable, function: Callable) -> Column:
+    """Cut an array at the indexes that `opening` gives, and map each range's start and stop."""
+
+    def apply(starts: Column) -> Column:
+        return F.transform(
+            starts, lambda at, i: function(at, F.coalesce(F.get(starts, i + 1), F.size(values)))
+        )
+
+    return _let(F.array_compact(F.transform(values, opening)), apply)
+
+
+def _matching_runs(doc: Column, template: Column, threshold: float) -> Column:
+    """The runs from one stretch to another that match, and gain by their last stretch."""
+
+    def gaining(runs: Column) -> Column:
+        def gains(run: Column, i: Column) -> Column:
+            shorter = F.slice(runs, 1, i)
+            return F.forall(shorter, lambda other: run["negated_dice"] < other["negated_dice"])
+
+        return F.filter(runs, gains)
+
+    def search(stretches: Column) -> Column:
+        def runs_from(start: Column, i: Column) -> Column:
+            def in_bounds(end: Column) -> Column:
+                enough = end["through"] - start["before"] >= template["fewest"]
+                return enough & (end["first"] - start["last"] < template["longest"])
+
+            farthest = F.least(i + template["longest"], F.size(stretches) - 1)
+            ends = F.filter(_section(stretches, i, farthest), in_bounds)
+            runs = F.transform(ends, lambda end: _run(doc, template, start["first"], end["last"]))
+            return _let(F.filter(runs, lambda run: -run["negated_dice"] >= threshold), gaining)
+
+        return F.flatten(F.transform(stretches, runs_from))
+
+    return _let(_stretches(doc, template), search)
+
+
+def _run(doc: Column, template: Column, first: Column, last: Column) -> Column:
+    """Score some bigrams as they are or filled up to whole lines and sentences, if that is more."""
+
+    def between(start: Column, end: Column) -> Column:
+        return F.array_distinct(_section(doc["pairs"], start, end))
+
+    left, right = doc["margins"][first]["left"], doc["margins"][last + 1]["right"]
+    filled = F.when(left + right < template["longest"], F.size(between(first - left, last + right)))
+    wanted = F.size(template["bigrams"])
+
+    def score(own: Column) -> Column:
+        shared = F.size(F.array_intersect(own, template["bigrams"]))
+        dice = 2 * shared / (F.least(F.greatest(F.size(own), wanted), filled) + wanted)
+        return F.struct(
+            first.alias("first"),
+            last.alias("last"),
+            (-dice).alias("negated_dice"),
+            (first - last - 1).alias("negated_length"),
+            template["license"].alias("license"),
+        )
+
+    return _let(between(first, last), score)
+
+
+def _best_runs(runs: Column) -> Column:
+    """Of runs sorted by place, those that lie mostly outside better ones that are kept.
+
+    Each group of overlapping runs is settled on its own, by falling coefficient and length.
+    """
+
+    def ranked(run: Column) -> Column:
+        order = ("negated_dice", "negated_length", "license", "first", "last")
+        return F.struct(*(run[name].alias(name) for name in order))
+
+    def keep_if_new(kept: Column, run: Column) -> Column:
+        def add_overlap(total: Column, other: Column) -> Column:
+            start = F.greatest(run["first"], other["first"])
+            return total + F.greatest(F.least(run["last"], other["last"]) - start + 1, F.lit(0))
+
+        is_new = 2 * F.aggregate(kept, F.lit(0), add_overlap) < -run["negated_length"]
+        return F.when(is_new, F.concat(kept, F.array(run))).otherwise(kept)
+
+    def settle(start: Column, stop: Column) -> Column:
+        group = F.sort_array(F.transform(_section(runs, start, stop - 1), ranked))
+        return _let(group, lambda own: F.aggregate(own, F.slice(own, 1, 1), keep_if_new))
+
+    def by_group(lasts: Column) -> Column:
+        def opening(run: Column, i: Column) -> Column:
+            return F.when((i == 0) | (run["first"] > F.get(lasts, i - 1)), i)
+
+        return F.flatten(_map_ranges(runs, opening, settle))
+
+    return _let(F.sort_array(runs["last"]), by_group)
+
+
 def _compile(
     spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: float
 ) -> tuple[Column, Column]:
     """The templates with their size bounds, and words of which every match has one, as constants.
 
     A Dice coefficient of t with n bigrams needs at least n * t / (2 - t) of them, and allows at
-    most n * (2 - t) / t bigrams in all.
+    most n * (2 - t) / t bigrams in all. The same bound with repeats counted is the `longest` run.
     """
     rows = local_frame(spark, templates, StructType.fromDDL("license string, text string"))
     ratio, compiled, cues = threshold / (2 - threshold), [], set()
     rows = rows.select("license", _words(F.col("text")).alias("words"))
-    for license_id, bigrams in rows.select("license", _bigrams(F.col("words"))).collect():
+    rows = rows.select("license", _bigrams(F.col("words")), F.size("words"))
+    for license_id, bigrams, words in rows.collect():
         fewest = max(1, math.ceil(len(bigrams) * ratio - _ROUNDING))
         most = math.floor(len(bigrams) / ratio + _ROUNDING)
-        compiled.append({"license": license_id, "bigrams": bigrams, "fewest": fewest, "most": most})
+        longest = math.floor(max(words - 1, 0) / ratio + _ROUNDING)
+        bounds = {"fewest": fewest, "most": most, "longest": longest}
+        compiled.append({"license": license_id, "bigrams": bigrams, **bounds})
         longer_words = sorted((max(pair.split(), key=len) for pair in bigrams), key=len)
         cues.update(longer_words[fewest - 1 :])
     return (

@@ -1,7 +1,8 @@
 """Licence scans."""
 
 import random
-from itertools import pairwise
+import re
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -16,6 +17,14 @@ def dice(left, right):
     return 2 * len(a & b) / max(len(a) + len(b), 1)
 
 
+def best_dice(text, wording):
+    """The best coefficient of a one-line text or of any run of its words, by trying them all."""
+    pairs, wanted = list(pairwise(text.split())), set(pairwise(wording.split()))
+    runs = (set(pairs[start:stop]) for start, stop in combinations(range(len(pairs) + 1), 2))
+    scores = (2 * len(run & wanted) / (max(len(run), len(wanted)) + len(wanted)) for run in runs)
+    return max([dice(text, wording), *scores])
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 0.8, 1])
 def test_pruning_loses_no_match(spark, threshold):
     draw, texts = random.Random(0), []
@@ -26,7 +35,7 @@ def test_pruning_loses_no_match(spark, threshold):
         texts.append(" ".join(words[draw.randint(0, 3) :] + added))
     found = by_id(scan_licenses(documents(spark, texts), templates, threshold))
     for n, text in enumerate(texts):
-        negated, name = min((-dice(text, wording), name) for name, wording in templates)
+        negated, name = min((-best_dice(text, wording), name) for name, wording in templates)
         expected = (name, -negated) if -negated >= threshold else (None, None)
         assert (found[n].license, found[n].dice) == expected
     assert any(row.license for row in found.values())
@@ -59,3 +68,42 @@ def test_notices_are_found_inside_documents_and_odd_rows_have_none(spark):
     assert rows_of(scan_licenses(docs), "doc_id", "licenses") == [(n, hit) for n, _, hit in cases]
     assert scan_licenses(docs, templates=[]).filter("license IS NOT NULL").isEmpty()
     assert scan_licenses(docs.limit(0)).isEmpty()
+
+
+def test_a_licence_of_several_paragraphs_is_found_in_a_long_document(spark):
+    # Source files made up for the test, with a licence between random words.
+    def source_file(terms):
+        header = re.sub(r"\s+(?=\d\. |THIS SOFTWARE IS)", "\n\n", terms).replace("\n", "\n# ")
+        return f"{prose(1, 300)}\n\n# {header}\n\n{prose(2, 3000)}"
+
+    two, three = (dict(TEMPLATES[::-1])[f"BSD-{n}-Clause"] for n in (2, 3))
+    shortened = two[: two.index(" HOWEVER CAUSED")]
+    interrupted = three.replace("3. Neither", "All rights reserved. 3. Neither")
+    cases = [
+        (source_file(two), ["BSD-2-Clause"]),
+        (source_file(three), ["BSD-3-Clause"]),
+        (source_file(shortened), ["BSD-2-Clause"]),
+        (shortened, ["BSD-2-Clause"]),
+        (source_file(f"{two}\n\n{three}"), ["BSD-2-Clause", "BSD-3-Clause"]),
+        (source_file(interrupted), ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved"]),
+    ]
+    found = by_id(scan_licenses(documents(spark, (text for text, _ in cases))))
+    assert [found[n].licenses for n in range(len(cases))] == [names for _, names in cases]
+    assert found[0].dice == found[1].dice == 1
+    assert found[2].dice == found[3].dice < 1
+
+
+def test_a_notice_is_found_within_a_sentence_without_its_siblings(spark):
+    # Notices made up for the test.
+    gpl = "licensed under the GNU General Public License, version 3"
+    cases = [
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        (f"{prose(1, 40)} {gpl} {prose(2, 40)}", ["GPL-3.0"]),
+        (f"The tool is {gpl} and its manual released under CC BY 4.0", ["CC-BY-4.0", "GPL-3.0"]),
+        ("it is released under the ISC License " * 5000, ["ISC"]),
+        ("SPDX-License-Identifier: Zlib", []),
+        ("Distributed under the terms of the agreement that both sides signed.", []),
+    ]
+    found = by_id(scan_licenses(documents(spark, (text for text, _ in cases))))
+    assert [found[n].licenses for n in range(len(cases))] == [names for _, names in cases]
+    assert all(row.dice == 1 for row in found.values() if row.licenses)
