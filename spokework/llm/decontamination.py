@@ -6,11 +6,13 @@ window + 1 - q * (max_edits + 1) q-grams, on at most max_edits + 1 neighbouring
 q-grams are counted in overlapping bands of diagonals, and only the windows that reach the bound
 are aligned, within their band. The filter loses no match.
 
-The benchmark goes to the tasks in blocks of bounded size. The documents are never shuffled.
+The benchmark goes to the tasks in blocks of bounded size, and the documents are read once per
+block. With one block nothing is shuffled. With more, the earlier blocks' matches are joined back.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -70,7 +72,7 @@ def find_contamination(
     lists are empty, and an empty table gives no rows.
     """
     rows = text_rows(docs, id_column, text_column)
-    return _with_matches(rows, F.col("text"), benchmark, rule, block_chars).drop("text")
+    return _with_matches(rows, benchmark, rule, block_chars)
 
 
 def drop_contaminated(
@@ -82,19 +84,35 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` finds nothing."""
     rows = spread(docs).select(F.struct("*").alias("row"), text_of(text_column).alias("text"))
-    rows = _with_matches(rows, F.col("text"), benchmark, rule, block_chars)
+    rows = _with_matches(rows, benchmark, rule, block_chars)
     return rows.filter(F.size("matches") == 0).select("row.*")
 
 
 def _with_matches(
-    rows: DataFrame, text: Column, benchmark: DataFrame, rule: MatchRule, block_chars: int
+    rows: DataFrame, benchmark: DataFrame, rule: MatchRule, block_chars: int
 ) -> DataFrame:
-    """Add `matches`, in one pass per block, so that only one block is in memory at a time."""
-    rows = rows.withColumn("matches", F.array().cast(_MATCHES))
+    """Replace `text` by `matches`, in one pass per block, so that a task holds one block only.
+
+    Each pass but the last stores just its matches, under the text's digest since ids may repeat.
+    """
+    digest, nothing = F.unhex(F.sha2("text", 256)), F.array().cast(_MATCHES)
+    found, passes = nothing, []
     for number, items in enumerate(_blocks(benchmark, block_chars)):
-        found = map_texts(QGramIndex(items, rule).search, _MATCHES, text)
-        rows = (staged(rows) if number else rows).withColumn("matches", F.concat("matches", found))
-    return rows.withColumn("matches", F.sort_array("matches"))
+        if number:
+            hits = rows.withColumn("earlier", found).filter(F.size("earlier") > 0)
+            passes.append(staged(hits.select(digest.alias("digest"), "earlier").distinct()))
+        found = map_texts(QGramIndex(items, rule).search, _MATCHES, F.col("text"))
+    rows = rows.withColumn("matches", found)
+    if passes:
+        by_text = reduce(DataFrame.union, passes).groupBy("digest")
+        earlier = staged(by_text.agg(F.flatten(F.collect_list("earlier")).alias("earlier")))
+        rows = (
+            rows.withColumn("digest", digest)
+            .drop("text")
+            .join(earlier, "digest", "left")
+            .withColumn("matches", F.concat("matches", F.coalesce("earlier", nothing)))
+        )
+    return rows.withColumn("matches", F.sort_array("matches")).drop("text", "digest", "earlier")
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:

@@ -87,6 +87,19 @@ def test_reworded_and_partial_passages_are_found_and_clean_documents_stay(spark,
     assert rows_of(clean, "doc_id", "text") == [(n, text) for n, text, hits in cases if not hits]
 
 
+def test_several_blocks_store_no_texts_and_give_the_same_matches(spark, own_scratch):
+    passages = [prose(n, 50) for n in range(3)]
+    items = [(0, passages[0]), *enumerate(passages)]
+    benchmark = table(spark, "item_id long, text string", items)
+    leaking = " ".join([prose(7, 50_000), *passages])
+    docs = documents(spark, [leaking, leaking, prose(8, 50_000), passages[1]], [1, 1, 1, None])
+    found = decontamination.find_contamination(docs, benchmark, block_chars=1)
+    at_once = decontamination.find_contamination(docs, benchmark)
+    assert sorted(found.collect(), key=str) == sorted(at_once.collect(), key=str)
+    assert sorted(len(row.matches) for row in found.collect()) == [0, 1, 4, 4]
+    assert sum(path.stat().st_size for path in own_scratch.rglob("*.parquet")) < 50_000
+
+
 def test_empty_tables(spark):
     benchmark = table(spark, "item_id long, text string", [(1, prose(1, 50))])
     assert decontamination.find_contamination(documents(spark, []), benchmark).count() == 0
