@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokework.llm import arrays
-from spokework.llm.texts import folded, map_texts, named, spread, text_of, text_rows
+from spokework.llm.texts import SPACE, folded, map_texts, named, spread, text_of, text_rows
 from spokework.storage.scratch import staged
 
 BLOCK_CHARS = 4_000_000
@@ -33,6 +33,7 @@ _FILTER_BITS = 23
 _CHARS_AT_ONCE = 2**19
 _HITS_AT_ONCE = 1_000_000
 _WINDOWS_AT_ONCE = 8192
+_WORDS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,8 @@ class MatchRule:
     """What counts as a match, in characters of lower-cased words joined by single spaces.
 
     An item shorter than `window` must match whole, with fewer edits in proportion. One shorter
-    than `min_chars` could occur by chance and never matches.
+    than `min_chars` could occur by chance, so it counts only as exactly these whole words, and is
+    reported apart from the matches.
     """
 
     window: int = 64
@@ -70,6 +72,8 @@ def find_contamination(
     read whole; null and empty ones match nothing. A repeated row gets the same answer each time
     and a repeated item is listed each time. Null ids pass through. With an empty benchmark all
     lists are empty, and an empty table gives no rows.
+
+    Items under the rule's `min_chars` are listed in the same way in `short_matches`.
     """
     rows = text_rows(docs, id_column, text_column)
     return _with_matches(rows, benchmark, rule, block_chars)
@@ -81,17 +85,23 @@ def drop_contaminated(
     rule: MatchRule = MatchRule(),
     text_column: str = "text",
     block_chars: int = BLOCK_CHARS,
+    drop_short_matches: bool = False,
 ) -> DataFrame:
-    """The rows, with all their columns, in which `find_contamination` finds nothing."""
+    """The rows, with all their columns, in which `find_contamination` finds no `matches`.
+
+    Rows with only `short_matches` go on request, since an item such as "yes" is in many texts.
+    """
     rows = spread(docs).select(F.struct("*").alias("row"), text_of(text_column).alias("text"))
     rows = _with_matches(rows, benchmark, rule, block_chars)
+    if drop_short_matches:
+        rows = rows.filter(F.size("short_matches") == 0)
     return rows.filter(F.size("matches") == 0).select("row.*")
 
 
 def _with_matches(
     rows: DataFrame, benchmark: DataFrame, rule: MatchRule, block_chars: int
 ) -> DataFrame:
-    """Replace `text` by `matches`, in one pass per block, so that a task holds one block only.
+    """Replace `text` by `matches` and `short_matches`, in one pass per block of the benchmark.
 
     Each pass but the last stores just its matches, under the text's digest since ids may repeat.
     """
@@ -101,7 +111,7 @@ def _with_matches(
         if number:
             hits = rows.withColumn("earlier", found).filter(F.size("earlier") > 0)
             passes.append(staged(hits.select(digest.alias("digest"), "earlier").distinct()))
-        found = map_texts(QGramIndex(items, rule).search, _MATCHES, F.col("text"))
+        found = map_texts(QGramIndex(items, rule).search_all, _MATCHES, F.col("text"))
     rows = rows.withColumn("matches", found)
     if passes:
         by_text = reduce(DataFrame.union, passes).groupBy("digest")
@@ -112,7 +122,12 @@ def _with_matches(
             .join(earlier, "digest", "left")
             .withColumn("matches", F.concat("matches", F.coalesce("earlier", nothing)))
         )
-    return rows.withColumn("matches", F.sort_array("matches")).drop("text", "digest", "earlier")
+    ordered = F.sort_array("matches")
+    lists = {
+        "matches": F.filter(ordered, lambda match: match["item_chars"] >= rule.min_chars),
+        "short_matches": F.filter(ordered, lambda match: match["item_chars"] < rule.min_chars),
+    }
+    return rows.withColumns(lists).drop("text", "digest", "earlier")
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
@@ -129,6 +144,11 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
         yield block
 
 
+def _strings(codes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """The strings of `length` code points that begin at `starts`."""
+    return codes[starts[:, None] + np.arange(length)].ravel().view(f"U{length}")
+
+
 class QGramIndex:
     """The q-grams of some items, which are laid end to end, and the search for them in texts."""
 
@@ -150,16 +170,51 @@ class QGramIndex:
         self._hashes, self._positions = hashes[order], positions[order]
         self._filter = None
 
+        self._short = []
+        for length in np.intersect1d(self._lengths, np.arange(1, rule.min_chars)):
+            starts = self._offsets[:-1][self._lengths == length]
+            wordings = _strings(self._codes, starts, length)
+            order = np.argsort(wordings)
+            self._short.append((length, wordings[order], starts[order]))
+
     def search(self, texts: pa.Array) -> pa.Array:
         """The list of matches of each text."""
+        return self._matches(*self._aligned_windows(*folded(texts)), len(texts))
+
+    def search_all(self, texts: pa.Array) -> pa.Array:
+        """Like `search`, together with the exact copies of items under `min_chars`."""
         codes, offsets = folded(texts)
+        found = [self._aligned_windows(codes, offsets), *self._short_copies(codes, offsets)]
+        return self._matches(*np.concatenate(found, axis=1), len(texts))
+
+    def _aligned_windows(self, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The text, start and edits of every window that matches."""
         verified = [np.empty((3, 0), np.int64)]
         for in_text, in_items in self._shared_grams(codes):
             candidates = self._candidate_windows(in_text, in_items, offsets)
             for first in range(0, candidates.shape[1], _WINDOWS_AT_ONCE):
                 some = candidates[:, first : first + _WINDOWS_AT_ONCE]
                 verified.append(self._verify(*some, codes, offsets))
-        return self._matches(*np.concatenate(verified, axis=1), len(texts))
+        return np.concatenate(verified, axis=1)
+
+    def _short_copies(self, codes: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """The text, start and edits of the short items that equal some whole words of a text."""
+        if not self._short:
+            return
+        words = np.flatnonzero(np.roll(codes, 1) == SPACE)
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            places = words[at : at + _WORDS_AT_ONCE]
+            owners = arrays.owner_of(offsets, places)
+            room = offsets[owners + 1] - places
+            for length, wordings, starts in self._short:
+                whole = (length < room) & (codes.take(places + length, mode="clip") == SPACE)
+                own = _strings(codes, places[whole], length)
+                firsts = np.searchsorted(wordings, own)
+                equal = wordings.take(firsts, mode="clip") == own
+                text, firsts = np.unique(np.stack((owners[whole], firsts))[:, equal], axis=1)
+                counts = np.searchsorted(wordings, wordings[firsts], side="right") - firsts
+                start = starts[arrays.expand_ranges(firsts, counts)]
+                yield np.stack((np.repeat(text, counts), start, np.zeros_like(start)))
 
     def _shared_grams(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Both positions of each shared q-gram, in bounded portions that overlap by a window."""

@@ -79,7 +79,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds benchmark passages, and which item it holds most of."""
+    """Whether each document holds benchmark passages, and which item it holds most of.
+
+    `short_item_ids` are the items that it holds word for word but that could occur by chance.
+    """
     docs = read_corpus_table(spark, folder, "documents")
     benchmark = read_corpus_table(spark, folder, "benchmark")
     lengths = F.col("matches.matched_chars")
@@ -91,6 +94,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         longest["item_id"].alias("item_id"),
         longest["matched_chars"].alias("matched_chars"),
         (longest["matched_chars"] / longest["item_chars"]).alias("item_coverage"),
+        F.col("short_matches.item_id").alias("short_item_ids"),
     )
 
 

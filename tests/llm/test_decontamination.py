@@ -100,6 +100,33 @@ def test_several_blocks_store_no_texts_and_give_the_same_matches(spark, own_scra
     assert sum(path.stat().st_size for path in own_scratch.rglob("*.parquet")) < 50_000
 
 
+@pytest.mark.parametrize("block_chars", [40, 10**6])
+def test_short_items_are_reported_apart_if_they_occur_exactly_and_whole(spark, block_chars):
+    # Questions made up for the test.
+    question, passage = "Who built the café?", prose(1, 50)
+    items = [(1, question), (2, question.upper()), (3, "Yes"), (4, "?"), (5, None), (6, passage)]
+    benchmark = table(spark, "item_id long, text string", items)
+    cases = [
+        (question, [], [1, 2]),
+        ("Quiz: WHO built,\nthe café... yes, yes", [], [1, 2, 3]),
+        ("Who built the cafés? Eyes built the café", [], []),
+        ("Who built", [], []),
+        ("the café", [], []),
+        (f"{passage} yes", [6], [3]),
+        (None, [], []),
+    ]
+    docs = documents(spark, (text for text, _, _ in cases)).coalesce(1)
+    found = decontamination.find_contamination(docs, benchmark, block_chars=block_chars)
+    assert rows_of(found, "doc_id", "matches.item_id", "short_matches.item_id") == [
+        (n, *hits) for n, (_, *hits) in enumerate(cases)
+    ]
+    for strict, kept in ((False, [0, 1, 2, 3, 4, 6]), (True, [2, 3, 4, 6])):
+        clean = decontamination.drop_contaminated(
+            docs, benchmark, block_chars=block_chars, drop_short_matches=strict
+        )
+        assert rows_of(clean, "doc_id") == [(n,) for n in kept]
+
+
 def test_empty_tables(spark):
     benchmark = table(spark, "item_id long, text string", [(1, prose(1, 50))])
     assert decontamination.find_contamination(documents(spark, []), benchmark).count() == 0
