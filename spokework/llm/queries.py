@@ -24,6 +24,7 @@ from spokework.llm.tokenization import read_vocabulary
 PACKING_VOCABULARY = "word_bpe_49k.json"
 CHAT_VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
+PASSAGE_WORDS = 50
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,14 +106,21 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that repeat, and what is left."""
+    """How much of each document lies in strings of 400 bytes that repeat, and what is left.
+
+    A passage of 50 words is often shorter than that and then stays. `n_passage_bytes` and
+    `n_passages` count all repeated passages of that many words or more, removed or not.
+    """
     docs = read_corpus_table(spark, folder, "documents")
-    return substring_dedup.remove_repeated_strings(docs).select(
+    covered = F.aggregate("passages", F.lit(0), lambda total, run: total + (run.stop - run.start))
+    return substring_dedup.remove_repeated_strings(docs, passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        covered.cast("long").alias("n_passage_bytes"),
+        F.size("passages").cast("long").alias("n_passages"),
     )
 
 

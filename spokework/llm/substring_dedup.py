@@ -9,22 +9,25 @@ Only descriptions of spans are shuffled at first. A span whose anchor occurs now
 hold a repeat, and identical spans enter their shard once, with a count. If an anchor still has more
 different spans than fit in a shard, these are cut again with longer anchors, which take in the
 bytes that tell them apart.
+
+Repeated passages are found in the same way, with words in place of bytes as the *symbols*.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from spokework.frames import task_count
 from spokework.functions.joins import as_lookup
 from spokework.llm import arrays
 from spokework.llm.suffix_array import permuted_lcp, suffix_array
-from spokework.llm.texts import named, slices, spread, utf8_bytes
+from spokework.llm.texts import SPACE, named, slices, spread, utf8_bytes
 from spokework.storage.scratch import scratch_space, staged
 
 SHARD_BYTES = 2**20
@@ -33,16 +36,34 @@ MAX_LENGTH = 2**20
 _WINDOWS_AT_ONCE = 2**15
 _ANCHOR_NARROWING = 16
 _PLACE_MASK = np.uint64(2**24 - 1)
-_SPAN_COLUMNS = "first int, windows int, anchor long, digest binary, periodic boolean"
+_SPAN_COLUMNS = "first int, size int, anchor long, digest binary, periodic boolean"
 _RUNS = "array<struct<start: int, stop: int>>"
 
 
+class _Symbols(NamedTuple):
+    """The symbols of some texts end to end, each with the bytes at which it starts and stops.
+
+    `ids` are small and hold among these texts only, while `keys` are the same in every task.
+    `offsets` count the symbols before each text.
+    """
+
+    ids: np.ndarray
+    keys: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    offsets: np.ndarray
+
+
+_Split = Callable[[np.ndarray, np.ndarray], _Symbols]
+
+
 def remove_repeated_strings(
     docs: DataFrame,
     length: int = 400,
     id_column: str = "doc_id",
     text_column: str = "text",
     shard_bytes: int = SHARD_BYTES,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove every byte covered by a string of `length` bytes that also starts somewhere else.
 
@@ -51,37 +72,53 @@ def remove_repeated_strings(
     string go, also overlapping ones in one document, and matches never cross documents. A null or
     empty text keeps no bytes and a long one is read whole. Repeated rows are copies of each other.
     Null ids pass through, and an empty table gives no rows.
+
+    With `passage_words`, a further column `passages` has the maximal runs of bytes covered by so
+    many words in a row that also occur somewhere else, whatever ASCII white space parts them.
+    They are only reported, and finding them takes a second search.
     """
     if not 1 <= length <= MAX_LENGTH:
         raise ValueError(f"length must lie between 1 and {MAX_LENGTH}")
+    if passage_words is not None and not 1 <= passage_words <= MAX_LENGTH:
+        raise ValueError(f"passage_words must lie between 1 and {MAX_LENGTH}")
     data = F.coalesce(named(text_column).cast("string").cast("binary"), F.lit(b""))
     texts = spread(docs).select(named(id_column).alias("doc_id"), data.alias("data"))
     texts = texts.withColumn("text_key", F.struct("doc_id", F.xxhash64("data").alias("hash")))
 
-    with scratch_space(docs.sparkSession):
-        repeats = _repeats(texts, length, max(1, length * 3 // 4), shard_bytes)
+    def with_runs(rows: DataFrame, name: str, split: _Split, symbols: int) -> DataFrame:
+        rows = rows.join(_maximal_runs(texts, split, symbols, shard_bytes), "text_key", "left")
+        return rows.withColumn(name, F.coalesce("runs", F.array().cast(_RUNS))).drop("runs")
+
+    rows = with_runs(texts, "removed", _split_bytes, length)
+    columns = [
+        "doc_id",
+        F.length("data").cast("long").alias("n_bytes"),
+        "removed",
+        _without(F.col("data"), F.col("removed")).alias("kept"),
+    ]
+    if passage_words is None:
+        return rows.select(*columns)
+    return with_runs(rows, "passages", _split_words, passage_words).select(*columns, "passages")
+
+
+def _maximal_runs(texts: DataFrame, split: _Split, length: int, shard_bytes: int) -> DataFrame:
+    """A lookup from `text_key` to the `runs` of bytes in repeated windows of `length` symbols."""
+    with scratch_space(texts.sparkSession):
+        repeats = _repeats(texts, split, length, max(1, length * 3 // 4), shard_bytes)
         runs = F.sort_array(F.collect_set(F.struct("start", "stop")))
-        removed = repeats.groupBy("text_key").agg(runs.alias("runs"))
-        removed = as_lookup(removed.select("text_key", _merged(F.col("runs")).alias("removed")))
-    return (
-        texts.join(removed, "text_key", "left")
-        .withColumn("removed", F.coalesce("removed", F.array().cast(_RUNS)))
-        .select(
-            "doc_id",
-            F.length("data").cast("long").alias("n_bytes"),
-            "removed",
-            _without(F.col("data"), F.col("removed")).alias("kept"),
-        )
-    )
+        found = repeats.groupBy("text_key").agg(runs.alias("runs"))
+        return as_lookup(found.withColumn("runs", _merged(F.col("runs"))))
 
 
-def _repeats(texts: DataFrame, length: int, choices: int, shard_bytes: int) -> DataFrame:
+def _repeats(
+    texts: DataFrame, split: _Split, length: int, choices: int, shard_bytes: int
+) -> DataFrame:
     """`text_key`, `start` and `stop` of runs of repeated windows in the `data` of some texts.
 
     A window has so many `choices` of anchor. Fewer choices mean longer anchors and shorter spans;
-    with one choice, an anchor stands for a single window and cannot be crowded.
+    with one choice, an anchor stands for a single window, whose copies differ in spacing at most.
     """
-    describe = partial(_describe_spans, length=length, choices=choices)
+    describe = partial(_describe_spans, split=split, length=length, choices=choices)
     schema = f"text_key {texts.schema['text_key'].dataType.simpleString()}, {_SPAN_COLUMNS}"
     spans = staged(texts.select("text_key", "data").mapInArrow(describe, schema))
     sightings = F.sum(1 + F.col("periodic").cast("int")).alias("sightings")
@@ -89,43 +126,45 @@ def _repeats(texts: DataFrame, length: int, choices: int, shard_bytes: int) -> D
     # Staged sides are plain scans, so adaptive execution can split a hot key in these joins.
     spans = staged(spans.join(staged(shared), "anchor", "left_semi"))
 
-    example = F.min(F.struct("text_key", "first", "windows")).alias("example")
+    example = F.min(F.struct("text_key", "first", "size")).alias("example")
     variants = spans.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), example)
     variants = staged(variants.select("anchor", "digest", "copies", "example.*"))
-    sizes = variants.groupBy("anchor").agg(F.sum(F.col("windows") + length).alias("bytes"))
+    # One span of very long words may exceed a shard by itself, which cutting again cannot help.
+    sizes = variants.groupBy("anchor").agg((F.sum("size") - F.max("size")).alias("bytes"))
     crowded = as_lookup(sizes.filter((F.col("bytes") > shard_bytes) & F.lit(choices > 1)))
 
-    search = partial(_search_shards, length=length, shard_bytes=shard_bytes)
+    search = partial(_search_shards, split=split, length=length, shard_bytes=shard_bytes)
     found = (
-        _with_data(variants.join(crowded, "anchor", "left_anti"), texts, length)
+        _with_data(variants.join(crowded, "anchor", "left_anti"), texts)
         .repartition(task_count(texts.sparkSession), "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(search, "digest binary, start int, stop int")
     )
     if not crowded.isEmpty():
-        rest = staged(_with_data(variants.join(crowded, "anchor", "left_semi"), texts, length))
-        found = found.unionByName(_recut(rest, length, choices, shard_bytes))
+        rest = staged(_with_data(variants.join(crowded, "anchor", "left_semi"), texts))
+        found = found.unionByName(_recut(rest, split, length, choices, shard_bytes))
     start, stop = ((F.col("first") + F.col(end)).alias(end) for end in ("start", "stop"))
     return spans.join(staged(found), "digest").select("text_key", start, stop)
 
 
-def _recut(variants: DataFrame, length: int, choices: int, shard_bytes: int) -> DataFrame:
+def _recut(
+    variants: DataFrame, split: _Split, length: int, choices: int, shard_bytes: int
+) -> DataFrame:
     """Search the spans of crowded anchors as texts of their own. Two copies stand for all."""
     variants = variants.withColumn("text_key", F.col("digest"))
     copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2))))
     texts = variants.withColumn("copy", copy)
-    repeats = _repeats(texts, length, max(1, choices // _ANCHOR_NARROWING), shard_bytes)
+    repeats = _repeats(texts, split, length, max(1, choices // _ANCHOR_NARROWING), shard_bytes)
     return repeats.distinct().join(variants, "text_key").select("digest", "start", "stop")
 
 
-def _with_data(variants: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+def _with_data(variants: DataFrame, texts: DataFrame) -> DataFrame:
     """Cut each span's bytes out of its text, once even if the text's row is repeated."""
-    span = F.struct("anchor", "digest", "copies", "first", "windows")
+    span = F.struct("anchor", "digest", "copies", "first", "size")
     wanted = variants.groupBy("text_key").agg(F.collect_list(span).alias("spans"))
 
     def cut(data: Column, span: Column) -> Column:
-        size = span["windows"] + length - 1
-        return span.withField("data", F.substring(data, span["first"] + 1, size))
+        return span.withField("data", F.substring(data, span["first"] + 1, span["size"]))
 
     examples = texts.join(as_lookup(wanted), "text_key")
     return examples.select(F.inline(_for_each(F.col("spans"), F.col("data"), cut))).distinct()
@@ -158,25 +197,48 @@ def _for_each(items: Column, data: Column, function: Callable[[Column, Column],
     return nested[0]
 
 
+def _split_bytes(data: np.ndarray, offsets: np.ndarray) -> _Symbols:
+    places = np.arange(len(data) + 1, dtype=np.uint32)
+    return _Symbols(data, data, places[:-1], places[1:], offsets)
+
+
+def _split_words(data: np.ndarray, offsets: np.ndarray) -> _Symbols:
+    """A word ends at ASCII white space or with its text."""
+    inside = (data != SPACE) & ((data < ord("\t")) | (data > ord("\r")))
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = inside[:-1] & inside[1:]
+    joined[offsets] = False
+    starts, stops = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+
+    buffers = [None, pa.py_buffer(arrays.offsets_of(stops - starts)), pa.py_buffer(data[inside])]
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    ids, distinct = words.indices.to_numpy(), words.dictionary.to_numpy(zero_copy_only=False)
+    keys = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    return _Symbols(ids, keys[ids], starts, stops, np.searchsorted(starts, offsets))
+
+
 def _describe_spans(
-    batches: Iterator[pa.RecordBatch], length: int, choices: int
+    batches: Iterator[pa.RecordBatch], split: _Split, length: int, choices: int
 ) -> Iterator[pa.RecordBatch]:
     """A span is `periodic` if its anchor recurs within it, so that it may repeat itself."""
     for batch in batches:
         for row, texts in slices(batch["data"]):
             data, offsets = utf8_bytes(texts)
-            if len(data) < length:
+            symbols = split(data, offsets)
+            if len(symbols.keys) < length:
                 continue
-            moves, anchors = _anchor_moves(data, length, choices)
-            first, windows, text = _cut_spans(moves[arrays.run_starts(anchors)], offsets, length)
+            moves, anchors = _anchor_moves(symbols.keys, length, choices)
+            changes = moves[arrays.run_starts(anchors)]
+            first, windows, text = _cut_spans(changes, symbols.offsets, length)
             opening, closing = (arrays.owner_of(moves, at) for at in (first, first + windows - 1))
-            stop, view = first + windows + length - 1, memoryview(data)
-            digests = [xxh3_128_digest(view[a:b]) for a, b in zip(first.tolist(), stop.tolist())]
+            start, stop = symbols.starts[first], symbols.stops[first + windows + length - 2]
+            view = memoryview(data)
+            digests = [xxh3_128_digest(view[a:b]) for a, b in zip(start.tolist(), stop.tolist())]
             yield pa.record_batch(
                 {
                     "text_key": batch["text_key"].take(row + text),
-                    "first": (first - offsets[text]).astype(np.int32),
-                    "windows": windows.astype(np.int32),
+                    "first": (start - offsets[text]).astype(np.int32),
+                    "size": (stop - start).astype(np.int32),
                     "anchor": anchors[opening].view(np.int64),
                     "digest": pa.array(digests, pa.binary()),
                     "periodic": opening != closing,
@@ -213,36 +275,38 @@ def _cut_spans(
 
 
 def _search_shards(
-    batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int
+    batches: Iterator[pa.RecordBatch], split: _Split, length: int, shard_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Gather whole anchors into shards. Small shards sort faster, so most are a quarter full."""
     for batch in arrays.whole_groups(batches, "anchor"):
         groups = np.flatnonzero(np.append(arrays.run_starts(batch["anchor"].to_numpy()), True))
         offsets = utf8_bytes(batch["data"])[1][groups]
         for first, stop in arrays.bounded_runs(offsets, shard_bytes // 4):
-            yield _search_shard(batch[groups[first] : groups[stop]], length)
+            yield _search_shard(batch[groups[first] : groups[stop]], split, length)
 
 
-def _search_shard(spans: pa.RecordBatch, length: int) -> pa.RecordBatch:
+def _search_shard(spans: pa.RecordBatch, split: _Split, length: int) -> pa.RecordBatch:
     """The bytes of each span that runs of repeated windows cover.
 
-    Suffixes with a common prefix of `length` bytes are adjacent in the suffix array. Each counts
+    Suffixes with a common prefix of `length` symbols are adjacent in the suffix array. Each counts
     as often as its span occurs, or not at all if the prefix runs over the end of its span.
     """
     data, offsets = utf8_bytes(spans["data"])
-    windows, weights = spans["windows"].to_numpy(), np.zeros(len(data), np.int64)
-    starts = arrays.expand_ranges(offsets[:-1], windows)
+    symbols = split(data, offsets)
+    windows, weights = np.diff(symbols.offsets) - length + 1, np.zeros(len(symbols.ids), np.int64)
+    starts = arrays.expand_ranges(symbols.offsets[:-1], windows)
     weights[starts] = np.repeat(spans["copies"].to_numpy(), windows)
 
-    suffixes = suffix_array(data)
-    opens = np.flatnonzero(permuted_lcp(data, suffixes)[suffixes] < length)
+    suffixes = suffix_array(symbols.ids)
+    opens = np.flatnonzero(permuted_lcp(symbols.ids, suffixes)[suffixes] < length)
     totals = np.add.reduceat(weights[suffixes], opens)
-    weights[suffixes] = np.repeat(totals, np.diff(opens, append=len(data)))
+    weights[suffixes] = np.repeat(totals, np.diff(opens, append=len(suffixes)))
 
     repeated = starts[weights[starts] > 1]
-    span = arrays.owner_of(offsets, repeated)
+    span = arrays.owner_of(symbols.offsets, repeated)
     runs = np.flatnonzero(arrays.run_starts(repeated - np.arange(len(repeated)), span))
-    start = repeated[runs] - offsets[span[runs]]
-    stop = start + np.diff(runs, append=len(repeated)) + length - 1
+    last = repeated[runs] + np.diff(runs, append=len(repeated)) + length - 2
+    start = symbols.starts[repeated[runs]] - offsets[span[runs]]
+    stop = symbols.stops[last] - offsets[span[runs]]
     columns = [spans["digest"].take(span[runs]), start.astype(np.int32), stop.astype(np.int32)]
     return pa.record_batch(columns, ["digest", "start", "stop"])

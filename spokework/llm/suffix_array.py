@@ -10,24 +10,25 @@ from itertools import pairwise
 
 import numpy as np
 
-from spokework.llm.arrays import expand_ranges, offsets_of, run_starts
+from spokework.llm.arrays import offsets_of, run_starts
 
 # Buckets this full on average are moved in bulk; for emptier ones a plain loop is faster.
 _BULK_BUCKET_SIZE = 200
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes of some bytes, in lexicographic order."""
+    """The starts of all suffixes of some bytes or other small ids, in lexicographic order."""
     if not len(data):
         return np.empty(0, np.int64)
-    return _sort_suffixes(np.append(data.astype(np.uint16) + 1, np.uint16(0)))[1:]
+    wide = data.astype(np.promote_types(data.dtype, np.uint16))
+    return _sort_suffixes(np.append(wide + 1, np.uint16(0)))[1:]
 
 
 def permuted_lcp(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """For each position, how many bytes its suffix shares with the one sorted just before it.
+    """For each position, how many symbols its suffix shares with the one sorted just before it.
 
-    Where both suffixes are preceded by the same byte, the length is one less than at the position
-    before. Only the others are compared, eight bytes at a time.
+    Where both suffixes are preceded by the same symbol, the length is one less than at the
+    position before. Only the others are compared, eight bytes at a time.
     """
     size, positions = len(data), np.arange(len(data))
     before = np.full(size, size)
@@ -35,29 +36,25 @@ def permuted_lcp(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     follows = (before[1:] == before[:-1] + 1) & (data[:-1] == data.take(before[:-1], mode="clip"))
     compared = np.flatnonzero(np.concatenate(([size > 0], ~follows)))
 
-    words = np.ndarray(size + 1, "<u8", data.tobytes() + bytes(8), strides=(1,))
+    width, step = data.itemsize, 8 // data.itemsize
+    words = np.ndarray(size + 1, "<u8", data.tobytes() + bytes(8), strides=(width,))
     reach, left, right = np.zeros(size, np.int64), compared, before[compared]
     while len(compared):
         difference = words[left] ^ words[right]
-        equal = np.bitwise_count(~difference & (difference - np.uint64(1))) // 8
+        equal = np.bitwise_count(~difference & (difference - np.uint64(1))) // (8 * width)
         equal = np.minimum(equal, size - np.maximum(left, right))
         reach[compared] = left + equal
-        going = np.flatnonzero(equal == 8)
-        compared, left, right = compared[going], left[going] + 8, right[going] + 8
+        going = np.flatnonzero(equal == step)
+        compared, left, right = compared[going], left[going] + step, right[going] + step
     return np.maximum.accumulate(reach) - positions
 
 
 def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     """The suffix array of at least two symbols, of which only the last is zero."""
     smaller = _classify(text)
-    is_lms = np.concatenate(([False], smaller[1:] & ~smaller[:-1]))
-    lms = np.flatnonzero(is_lms)
-
-    roughly_sorted = _induce(text, smaller, lms)
-    order = (np.cumsum(is_lms) - 1)[roughly_sorted[is_lms[roughly_sorted]]]
-    names = _name_substrings(text, lms, order)
-    if names.max() < len(lms) - 1:
-        order = _sort_suffixes(names)
+    lms = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+    names = _name_substrings(text, smaller, lms)
+    order = _sort_suffixes(names) if names.max() < len(lms) - 1 else names.argsort()
     return _induce(text, smaller, lms[order])
 
 
@@ -68,18 +65,28 @@ def _classify(text: np.ndarray) -> np.ndarray:
     return np.append(np.repeat(rising, np.diff(run_ends, prepend=-1)), True)
 
 
-def _name_substrings(text: np.ndarray, lms: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """The rank of each substring from one LMS position through the next, given their order."""
-    starts, lengths = lms[order], np.diff(lms, append=lms[-1])[order] + 1
-    alike = np.flatnonzero(lengths[1:] == lengths[:-1])
-    lengths = lengths[alike]
-    left = expand_ranges(starts[alike], lengths)
-    right = left + np.repeat(starts[alike + 1] - starts[alike], lengths)
-    is_new = np.ones(len(lms), bool)
-    is_new[alike + 1] = np.logical_or.reduceat(text[left] != text[right], offsets_of(lengths)[:-1])
-    names = np.empty(len(lms), np.int64)
-    names[order] = np.cumsum(is_new) - 1
-    return names
+def _name_substrings(text: np.ndarray, smaller: np.ndarray, lms: np.ndarray) -> np.ndarray:
+    """The rank of each substring from one LMS position through the next.
+
+    They are short, so a radix sort is faster than inducing their order. Each pass breaks ties by
+    as many symbols as fit in an integer beside the rank so far. With every symbol marked by its
+    kind, no substring is the beginning of a longer one.
+    """
+    marked, ends = 2 * text.astype(np.int64) + smaller, np.append(lms[1:], lms[-1])
+    bits = int(marked.max()).bit_length()
+    ranks, tied, depth = np.zeros(len(lms), np.int64), np.arange(len(lms)), 0
+    while len(tied):
+        keys, first, last = ranks[tied], lms[tied] + depth, ends[tied]
+        step = (63 - int(keys.max()).bit_length()) // bits
+        for ahead in range(step):
+            keys = keys << bits | marked[np.minimum(first + ahead, last)]
+        order, places = keys.argsort(), np.arange(len(tied))
+        tied, opens = tied[order], run_starts(keys[order])
+        earlier_opening = np.maximum.accumulate(places * run_starts(ranks[tied]))
+        ranks[tied] += np.maximum.accumulate(places * opens) - earlier_opening
+        alone = opens & np.append(opens[1:], True)
+        tied, depth = tied[~alone & (first + step <= last)[order]], depth + step
+    return np.cumsum(np.bincount(ranks) > 0)[ranks] - 1
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, lms: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from spokework.llm.tokenization import read_vocabulary
 from spokework.storage.scratch import staged
 from tests.llm.support import by_id, prose, table, with_clashing_columns
 from tests.llm.test_simhash import classes, close_pairs, plain_fingerprint
-from tests.llm.test_substring_dedup import brute_force
+from tests.llm.test_substring_dedup import brute_force, brute_force_passages
 from tests.support import assert_same_table, duckdb_over, rows_of
 
 
@@ -51,12 +51,27 @@ def test_simhash_components_equal_a_comparison_of_all_pairs(spark, tiny_tables):
 
 def test_repeated_string_removal_equals_counting_all_windows(spark, tiny_tables):
     texts = texts_of(tiny_tables)
+    passages = dict(zip(texts, brute_force_passages(texts.values(), 50)))
     assert rows_of(queries.repeated_string_removal(spark, tiny_tables)) == sorted(
         (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
+        + (sum(stop - start for start, stop in passages[doc_id]), len(passages[doc_id]))
         for doc_id, size, runs, kept in brute_force(texts, texts.values(), 400)
     )
 
 
+def test_a_shared_passage_under_400_bytes_is_reported_and_kept(spark, tmp_path):
+    passage = prose(0, 51)
+    texts = [f"{prose(1, 80)} one {passage}", f"{passage} two {prose(2, 80)}", prose(3, 200)]
+    docs = table(spark, "doc_id long, text string", enumerate(texts))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    result, size = queries.repeated_string_removal(spark, str(tmp_path)), len(passage.encode())
+    assert rows_of(result, "doc_id", "n_removed", "n_passage_bytes", "n_passages") == [
+        (0, 0, size, 1),
+        (1, 0, size, 1),
+        (2, 0, 0, 0),
+    ]
+
+
 def test_languages_of_held_out_documents(spark, small_tables):
     docs = queries.read_corpus_table(spark, small_tables, "documents")
     rows = queries.document_languages(spark, small_tables).join(docs, "doc_id").collect()

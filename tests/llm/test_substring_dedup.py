@@ -26,6 +26,19 @@ def brute_force(ids, texts, length):
         yield doc_id, len(data), runs, bytes(b for b, gone in zip(data, covered) if not gone)
 
 
+def brute_force_passages(texts, length):
+    split = [list(re.finditer(rb"\S+", (text or "").encode())) for text in texts]
+    windows = [[own[at : at + length] for at in range(len(own) - length + 1)] for own in split]
+    counts = Counter(tuple(word[0] for word in window) for own in windows for window in own)
+    for text, own in zip(texts, windows):
+        covered = bytearray(len((text or "").encode()))
+        for window in own:
+            if counts[tuple(word[0] for word in window)] > 1:
+                start, stop = window[0].start(), window[-1].end()
+                covered[start:stop] = b"x" * (stop - start)
+        yield [match.span() for match in re.finditer(b"x+", covered)]
+
+
 def assert_like_brute_force(spark, texts, length, ids=None, **options):
     ids = ids or range(len(texts))
     docs = documents(spark, texts, ids)
@@ -34,6 +47,18 @@ def assert_like_brute_force(spark, texts, length, ids=None, **options):
     assert in_order(found) == in_order(brute_force(ids, texts, length))
 
 
+def assert_passages_like_brute_force(spark, texts, words, ids=None, **options):
+    ids = ids or range(len(texts))
+    docs = documents(spark, texts, ids)
+    rows = substring_dedup.remove_repeated_strings(docs, passage_words=words, **options).collect()
+    found = [
+        (n, size, list(map(tuple, runs)), bytes(kept), list(map(tuple, passages)))
+        for n, size, runs, kept, passages in rows
+    ]
+    expected = zip(brute_force(ids, texts, 400), brute_force_passages(texts, words))
+    assert in_order(found) == in_order((*row, passages) for row, passages in expected)
+
+
 @pytest.mark.parametrize("bulk_bucket_size", [0, 10**9])
 def test_suffixes_and_common_prefixes_equal_plain_sorting(bulk_bucket_size, monkeypatch):
     monkeypatch.setattr(suffix_array, "_BULK_BUCKET_SIZE", bulk_bucket_size)
@@ -54,6 +79,18 @@ def test_suffixes_and_common_prefixes_equal_plain_sorting(bulk_bucket_size, monk
         assert found[suffixes].tolist() == common
 
 
+@pytest.mark.parametrize("alphabet", [(0, 256, 65_535, 65_536), range(1000)])
+def test_symbols_may_be_wider_than_a_byte(alphabet):
+    data = random.Random(0).choices(alphabet, k=151) * 2
+    expected = sorted(range(len(data)), key=lambda at: data[at:])
+    suffixes = suffix_array.suffix_array(np.array(data, np.int32))
+    assert suffixes.tolist() == expected
+    tails = [data[at:] for at in expected]
+    common = [len(os.path.commonprefix(pair)) for pair in zip([[], *tails], tails)]
+    found = suffix_array.permuted_lcp(np.array(data, np.int32), suffixes)
+    assert found[suffixes].tolist() == common
+
+
 def test_only_repeats_of_the_full_length_go(spark):
     passage, long = prose(0, 400).replace("é", "e"), prose(1, 30_000)
     texts = [
@@ -97,5 +134,45 @@ def test_a_passage_with_more_contexts_than_fit_in_a_shard_is_still_exact(spark):
     assert_like_brute_force(spark, texts + texts[:5], 48, shard_bytes=600)
 
 
+def test_repeated_passages_are_reported_however_few_bytes_they_have(spark):
+    passage, too_few, long = prose(0, 50), prose(1, 49), prose(2, 40_000)
+    texts = [
+        f"before {passage} after",
+        passage,
+        " \n" + passage.replace(" ", "\t\r\n", 7) + " ",
+        f"one {too_few} two",
+        f"three {too_few} four",
+        "a " * 51,
+        "b " * 50,
+        prose(3, 25),
+        prose(4, 25),
+        f"{prose(3, 25)} {prose(4, 25)}",
+        long,
+        " ".join(long.split()[32_740:32_800] + long.split()[-50:]),
+        None,
+        "",
+        " \n ",
+        prose(5, 55),
+        prose(5, 55),
+    ]
+    assert len(passage.encode()) < 400
+    assert_passages_like_brute_force(spark, texts, 50, [None, *range(14), 99, 99])
+
+
+def test_passages_with_more_contexts_than_fit_in_a_shard_are_all_reported(spark):
+    draw, short, long = random.Random(0), prose(1, 25), prose(2, 52)
+
+    def context():
+        return " ".join(draw.choices("ab", k=draw.randint(0, 20)))
+
+    texts = [f"{context()} {draw.choice([short, long])} {context()}" for _ in range(100)]
+    assert_passages_like_brute_force(spark, texts + texts[:5], 50, shard_bytes=2000)
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", " "]])
+def test_a_corpus_without_words_has_no_passages(spark, texts):
+    assert_passages_like_brute_force(spark, texts, 1)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert_like_brute_force(spark, [], 400)
